@@ -1,0 +1,24 @@
+"""Every query that SQL can state returns what DuckDB does, on the sample tables and on awkward ones."""
+
+import pytest
+
+from balancete.catalog import all_queries, equivalent_sql
+from tests.books import messy_tables, write_tables
+from tests.compare import assert_matches_sql
+
+STATED = [pytest.param(query, id=name) for name, query in all_queries().items() if equivalent_sql(query)]
+
+
+@pytest.fixture(scope="module")
+def messy_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("messy"), **messy_tables())
+
+
+@pytest.mark.parametrize("query", STATED)
+def test_on_sample_tables(spark, sample_dir, query):
+    assert_matches_sql(query(spark, sample_dir), query, sample_dir)
+
+
+@pytest.mark.parametrize("query", STATED)
+def test_on_messy_tables(spark, messy_dir, query):
+    assert_matches_sql(query(spark, messy_dir), query, messy_dir)
