@@ -27,13 +27,16 @@ def all_queries() -> dict[str, Query]:
     return found
 
 
+def with_common_sql(statement: str) -> str:
+    """A DuckDB statement that may use the definitions in `common.sql`."""
+    common = resources.files("balancete") / "common.sql"
+    return f"{common.read_text(encoding='utf-8')}SELECT * FROM (\n{statement})"
+
+
 def equivalent_sql(query: Query) -> str | None:
     """DuckDB SQL that returns the same rows from views named after the input tables, if there is any.
 
-    It is the file `sql/<name>.sql` beside the query's module, after the definitions in `common.sql`.
+    It is the file `sql/<name>.sql` beside the query's module.
     """
     own = resources.files(query.__module__.rpartition(".")[0]) / "sql" / f"{query.__name__}.sql"
-    if not own.is_file():
-        return None
-    common = resources.files("balancete") / "common.sql"
-    return f"{common.read_text(encoding='utf-8')}SELECT * FROM (\n{own.read_text(encoding='utf-8')})"
+    return with_common_sql(own.read_text(encoding="utf-8")) if own.is_file() else None

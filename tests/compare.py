@@ -7,7 +7,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from balancete.catalog import Query, equivalent_sql
+from balancete.catalog import Query, equivalent_sql, with_common_sql
 from balancete.sources.tables import SCHEMAS
 
 
@@ -49,6 +49,11 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def select(data_dir: str, statement: str) -> list[tuple]:
+    """The rows of a DuckDB statement over the folder's tables and the library's common definitions."""
+    return connect(data_dir).sql(with_common_sql(statement)).fetchall()
+
+
 def assert_matches_sql(frame: DataFrame, query: Query, data_dir: str) -> None:
     """The frame has the columns and rows that the query's SQL gives on the folder."""
     expected = connect(data_dir).sql(equivalent_sql(query))
