@@ -10,6 +10,7 @@ from balancete.operators.filters import dated, named_items
 from balancete.operators.totals import month_key, sums
 from balancete.sources.ledger import read_ledger, read_purchases
 from balancete.sources.sheets import CASH_SHEETS
+from balancete.storage import materialize
 
 # 2^14 registers give a standard error of 0.8%.
 HLL_LOG_REGISTERS = 14
@@ -46,9 +47,11 @@ def approx_distinct_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def amount_quantiles(ledger: DataFrame) -> DataFrame:
     """Per sheet, folded category and year: exact count and extremes, and approximate quantiles."""
+    entries = dated(ledger).withColumn("typed", F.coalesce("category", F.lit(""))).drop("category")
+    # Folding is costly and categories are few, so each spelling is folded once and joined back.
+    spellings = materialize(entries.select("typed").distinct().withColumn("category", folded("typed")))
     groups = (
-        dated(ledger)
-        .withColumn("category", folded("category"))
+        entries.join(spellings, "typed")
         .groupBy("source", "category", F.year("ts").alias("year"))
         .agg(
             F.count("cents").alias("entries"),

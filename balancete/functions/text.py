@@ -12,8 +12,14 @@ WHITE_SPACE = "\t\n\v\f\r " + "".join(
 
 
 def trimmed(text: ColumnLike) -> Column:
-    """The text without white space at either end."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    """The text without white space at either end.
+
+    Trimming by a set of characters is slow, so text that starts and ends in visible ASCII skips it.
+    """
+    text = as_column(text)
+    last_byte = F.substring(text.cast("binary"), -1, 1)
+    is_tidy = F.ascii(text).between(ord("!"), ord("~")) & last_byte.between(b"!", b"~")
+    return F.when(is_tidy, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def trimmed_or_null(text: ColumnLike) -> Column:

@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from balancete.functions.columns import conform
@@ -48,11 +48,16 @@ def _commonest(training: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _with_features(names: DataFrame) -> DataFrame:
-    padded = F.concat(F.lit("^^"), F.regexp_replace(without_remarks("name"), "[0-9]+", "0"), F.lit(" "))
-    runs = F.array_distinct(F.regexp_extract_all(padded, F.lit("(?=(.{4}))."), 1))
+def _wording() -> Column:
+    """What the classifier sees of a name: no remarks, all numbers alike, and a mark at its start."""
+    bare = F.trim(F.regexp_replace(without_remarks("name"), "[0-9]+", "0"))
+    return F.concat(F.lit("^^"), bare, F.lit(" ")).alias("wording")
+
+
+def _with_features(wordings: DataFrame) -> DataFrame:
+    runs = F.array_distinct(F.regexp_extract_all("wording", F.lit("(?=(.{4}))."), 1))
     hashing = HashingTF(inputCol="runs", outputCol="features", numFeatures=HASHED_FEATURES)
-    return hashing.transform(names.withColumn("runs", runs))
+    return hashing.transform(wordings.withColumn("runs", runs))
 
 
 def tally_names(purchases: DataFrame, cut_off: datetime) -> DataFrame:
@@ -74,23 +79,23 @@ def suggestions(tally: DataFrame) -> DataFrame:
         return conform(tally.limit(0), SUGGESTION_SCHEMA)
 
     label = F.array_position(F.lit(categories), F.col("actual")) - 1
-    examples = training.groupBy("name", label.alias("label")).agg(*sums("entries")).where(F.col("label") >= 0)
+    examples = training.where(label >= 0).groupBy(_wording(), label.alias("label")).agg(*sums("entries"))
     model = NaiveBayes(weightCol="entries", smoothing=0.01).fit(_with_features(examples))
 
     wanted = tally.where(~F.col("is_training")).select("item", "name").distinct()
     exact = _commonest(training, "item").select("item", F.col("choice").alias("baseline"))
-    is_known = F.col("votes") >= MIN_VOTES
+    is_known, agreement = F.col("votes") >= MIN_VOTES, F.col("votes") / (F.col("entries") + 1)
     guess = F.get(F.lit(categories), F.col("prediction").cast("int"))
     certainty = F.least(F.array_max(vector_to_array(F.col("probability"))), F.lit(1.0))
     return (
-        model.transform(_with_features(wanted))
+        model.transform(_with_features(wanted.select("*", _wording())))
         .select("item", "name", guess.alias("guess"), certainty.alias("certainty"))
         .join(_commonest(training, "name"), "name", "left")
         .join(exact, "item", "left")
         .select(
             "item",
             F.when(is_known, F.col("choice")).otherwise(F.col("guess")).alias("predicted"),
-            F.when(is_known, F.col("votes") / (F.col("entries") + 1)).otherwise(F.col("certainty")).alias("confidence"),
+            F.when(is_known, agreement).otherwise(F.col("certainty")).alias("confidence"),
             F.coalesce("baseline", F.lit(categories[0])).alias("baseline"),
         )
     )
@@ -118,9 +123,12 @@ def predict_missing_category(
         tally = materialize(tally_names(purchases, cut_off))
         suggested = run.replace("category_suggestions", suggestions(tally))
         run.replace("category_accuracy", held_out_accuracy(tally, suggested))
-        entries = _with_actual(purchases.withColumn("is_early", F.col("saved_at") < instant(cut_off)))
+        entries = purchases.withColumn("is_early", F.col("saved_at") < instant(cut_off))
+        # A visible ASCII character survives folding, which settles nearly all training entries cheaply.
+        plainly_labelled = F.coalesce(F.col("category").rlike("[!-~]"), F.lit(False))
         return (
-            entries.where(~F.col("is_training"))
+            _with_actual(entries.where(~(F.col("is_early") & plainly_labelled)))
+            .where(~F.col("is_training"))
             .join(suggested, "item")
             .select("entry_id", "actual", "predicted", "confidence")
         )

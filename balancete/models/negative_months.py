@@ -5,11 +5,12 @@ from datetime import date
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from balancete.functions.periods import month_index
 from balancete.operators import statements
+from balancete.operators.totals import months_side_by_side
 from balancete.sinks.run import Run
 from balancete.sources.ledger import read_ledger
 from balancete.sources.sheets import CASH_SHEETS
@@ -17,31 +18,45 @@ from balancete.storage import materialize
 
 # With fewer examples of either outcome, a shop's own record of negative months is used instead.
 MIN_EXAMPLES = 20
+# A month is full if its entries span this many days. One whose entries end early hints at a closing shop.
+FULL_MONTH_DAYS = 20
+FELL_SILENT_BEFORE_DAY = 24
 
 
 def histories(ledger: DataFrame) -> DataFrame:
     """Each active month that follows an active month, with `features` taken only from earlier months.
 
     A month's margin is its balance over all the money that moved: from -1 to 1 for shops of any size.
+    What is usual for a shop is judged by its full months, as stray and opening months mislead.
     """
     by_month = Window.partitionBy("shop_id").orderBy("month_no")
-    ever, quarter, last = (by_month.rangeBetween(first, -1) for first in (Window.unboundedPreceding, -3, -1))
-    moved = F.abs("receipts") + F.abs("purchases") + F.abs("costs")
-    known = F.count("*").over(ever)
-    usual_margin = F.sum("margin").over(ever) / (known + 1)
-    record = (F.count_if("was_negative").over(ever) + 0.5) / (known + 1)
+    ever, last = by_month.rangeBetween(Window.unboundedPreceding, -1), by_month.rangeBetween(-1, -1)
+    is_full = F.col("last_day") - F.col("first_day") >= FULL_MONTH_DAYS
+
+    def in_full_months(value: Column) -> Column:
+        return F.zeroifnull(F.sum(F.when(is_full, value)).over(ever))
+
+    def share(one: Column, other: Column) -> Column:
+        return (one + 1) / (one + other + 2)
+
+    known, full = F.count("*").over(ever), in_full_months(F.lit(1))
+
+    def against_usual(measure: str) -> Column:
+        return share(F.sum(F.abs(measure)).over(last) * full, in_full_months(F.abs(measure)))
+
     features = [
-        F.log(record / (1 - record)),
-        usual_margin,
-        F.tanh(usual_margin / (F.stddev_pop("margin").over(ever) + 0.1)),
-        F.avg("margin").over(quarter),
-        F.avg("margin").over(last),
-        F.avg(F.col("has_receipts").cast("double")).over(quarter),
-        F.avg(F.col("has_purchases").cast("double")).over(quarter),
+        in_full_months(F.tanh(F.col("margin") * 10)) / (full + 2),
+        F.sum("margin").over(last),
+        against_usual("receipts"),
+        against_usual("purchases"),
+        share(F.sum(F.abs("costs")).over(ever), F.sum(F.abs("receipts")).over(ever)),
+        (F.max("last_day").over(last) < FELL_SILENT_BEFORE_DAY).cast("double"),
         1 / (known + 1),
     ]
+    days = {"first_day": F.dayofmonth(F.min("ts")), "last_day": F.dayofmonth(F.max("ts"))}
+    moved = F.abs("receipts") + F.abs("purchases") + F.abs("costs")
     return (
-        statements.active_months(ledger)
+        statements.with_balance(months_side_by_side(ledger, CASH_SHEETS, **days))
         .withColumns(
             {
                 "month_no": month_index("month_start"),
@@ -49,7 +64,13 @@ def histories(ledger: DataFrame) -> DataFrame:
                 "was_negative": F.col("balance") < 0,
             }
         )
-        .withColumns({"record": record, "features": F.array(*features), "follows": F.count("*").over(last) > 0})
+        .withColumns(
+            {
+                "features": F.array(*features),
+                "record": (F.count_if("was_negative").over(ever) + 0.5) / (known + 1),
+                "follows": F.count("*").over(last) > 0,
+            }
+        )
         .where("follows")
         .select("shop_id", "month_start", "period", "was_negative", "record", "features")
     )

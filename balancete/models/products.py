@@ -1,8 +1,8 @@
 """A product list shared by all shops, learned from the item names that they type.
 
 Remarks, lot numbers and pack sizes are removed by pattern. Brands need no list: a product is named first
-and many shops type it bare, so a name is cut back to the opening words that far more shops use on their
-own. What is then one typo away from a far commoner name joins that one.
+and many shops type it bare, so a name's stem is the opening words that far more shops use on their own.
+The common stems are the products, and each name gets the longest one that it opens with, typos allowed.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -65,53 +65,57 @@ def _with_openings(names: DataFrame) -> DataFrame:
     )
 
 
-def _stems(names: DataFrame) -> DataFrame:
+def _stems(openings: DataFrame, names: DataFrame) -> DataFrame:
     """Each name's `stem`: the opening that most shops type bare, unless the name holds its own."""
     bare = names.select(F.col("name").alias("opening"), F.col("shops").alias("bare_shops"))
     best = F.min_by("opening", F.struct(-F.col("bare_shops"), "opening"))
     holds_own = (F.col("shops") >= MIN_OWN_SHOPS) & (F.col("shops") > F.max("bare_shops") * MIN_OWN_SHARE)
     return (
-        _with_openings(names)
-        .join(bare, "opening")
+        openings.join(bare, "opening")
         .groupBy("name", "shops", "entries")
         .agg(F.when(holds_own, F.col("name")).otherwise(best).alias("stem"))
     )
 
 
-def _typo_links(stems: DataFrame) -> DataFrame:
-    """Link a stem to the commonest far commoner one that is a typo away from one of its openings."""
-    common = stems.where((F.col("entries") >= TYPO_RATIO) & (F.length("name") >= MIN_TYPO_LENGTH))
-    targets = spelling.with_gaps(common, "name").groupBy("rest").agg(
-        F.min("id").alias("other"), F.max("entries").alias("other_entries")
-    )
+def _readings(openings: DataFrame, stems: DataFrame) -> DataFrame:
+    """The common stem that each opening is, or is a typo of. Only a far commoner one beats its spelling."""
+    common = stems.groupBy("stem").agg(*sums("entries")).where(F.col("entries") >= TYPO_RATIO)
+    texts = openings.select("opening").distinct()
+    exact = texts.join(common, F.col("opening") == F.col("stem"))
+
+    long_enough, length = common.where(F.length("stem") >= MIN_TYPO_LENGTH), F.length("stem")
+    commonest = F.max(F.struct("entries", "stem")).alias("commonest")
+    targets = spelling.with_gaps(long_enough, "stem").groupBy("rest").agg(commonest)
     # Only openings about as long as some target can match, which spares long texts most of the work.
-    length = F.length("name")
-    lengths = common.select(F.explode(F.sequence(length - 1, length + 1)).alias("length")).distinct()
-    openings = _with_openings(stems).withColumn("length", F.length("opening")).join(lengths, "length")
-    return (
-        spelling.with_gaps(openings, "opening")
-        .join(targets, "rest")
-        .where(F.col("other_entries") >= F.col("entries") * TYPO_RATIO)
-        .groupBy("id")
-        .agg(F.min("other").alias("other"))
-    )
+    lengths = long_enough.select(F.explode(F.sequence(length - 1, length + 1)).alias("length")).distinct()
+    probes = spelling.with_gaps(texts.join(lengths, F.length("opening") == F.col("length")), "opening")
+    mistyped = probes.join(targets, "rest").select("opening", "commonest.*")
+
+    weight = F.col("entries") * F.when(F.col("opening") == F.col("stem"), TYPO_RATIO).otherwise(1)
+    reading = F.min_by("stem", F.struct(-weight, "stem")).alias("reading")
+    return exact.unionByName(mistyped).groupBy("opening").agg(reading)
 
 
 def match_items(purchases: DataFrame) -> DataFrame:
-    """Per trimmed item: its `product`, `pack_size`, `entries`, and `matched_by`: 'name', 'opening' or 'typo'."""
-    uses = materialize(parse_items(totals_by(named_items(purchases), "item", "shop_id").drop("millis", "cents")))
-    names = materialize(uses.groupBy("name").agg(F.count_distinct("shop_id").alias("shops"), *sums("entries")))
-    stemmed = materialize(_stems(names))
-    stems = spelling.by_popularity(stemmed.groupBy(F.col("stem").alias("name")).agg(*sums("entries")))
-    products = spelling.with_canonical(stems, _typo_links(stems)).select(
-        F.col("name").alias("stem"), F.col("canonical").alias("product")
+    """Per trimmed item: its `product`, `pack_size` and `entries`, and what it was `matched_by`.
+
+    That is its whole 'name', the 'opening' words of it, or those with a 'typo'.
+    """
+    uses = [F.count_distinct("shop_id").alias("shops"), F.count("*").alias("entries")]
+    items = materialize(parse_items(named_items(purchases).groupBy("item").agg(*uses)))
+    names = items.groupBy("name").agg(F.max("shops").alias("shops"), *sums("entries"))
+    stems = materialize(_stems(_with_openings(names), names))
+    openings = _with_openings(stems)
+    longest = F.max_by("reading", F.when(F.isnotnull("reading"), F.length("opening")))
+    products = (
+        openings.join(_readings(openings, stems), "opening", "left")
+        .groupBy("name", "stem")
+        .agg(F.coalesce(longest, "stem").alias("product"))
     )
-    matched_by = F.when(F.col("product") == F.col("name"), "name").when(F.col("product") == F.col("stem"), "opening")
-    return (
-        uses.groupBy("item", "name", "pack_size")
-        .agg(*sums("entries"))
-        .join(stemmed.select("name", "stem").join(products, "stem"), "name")
-        .select("item", "product", "pack_size", matched_by.otherwise("typo").alias("matched_by"), "entries")
+    name, product = F.col("name"), F.col("product")
+    matched_by = F.when(name == product, "name").when(name.startswith(F.concat(product, F.lit(" "))), "opening")
+    return items.join(products, "name").select(
+        "item", "product", "pack_size", matched_by.otherwise("typo").alias("matched_by"), "entries"
     )
 
 

@@ -29,9 +29,9 @@ def with_overall_shares(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def numbered(rows: DataFrame, keys: Sequence[str], *order: ColumnLike) -> DataFrame:
-    """Add `seq`, which counts each key's rows from 1 in the given order."""
-    return rows.withColumn("seq", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+def numbered(rows: DataFrame, keys: Sequence[str], *order: ColumnLike, name: str = "seq") -> DataFrame:
+    """Add a column that counts each key's rows from 1 in the given order."""
+    return rows.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
 
 
 def with_week_no(rows: DataFrame, keys: Sequence[str], week: str) -> DataFrame:

@@ -7,18 +7,21 @@ what the earlier slices add up to is then carried into each. The results are exa
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from balancete import storage
 from balancete.functions.columns import ColumnLike, as_column
 
 # At most 2^14 - 1 cuts are made, whatever the size of the input. That bounds both broadcasts below.
 MAX_CUT_BITS = 14
-CUTS_PER_PARTITION = 4
+CUTS_PER_PARTITION = 8
+
+Measures = Mapping[str, ColumnLike]
 
 
 def _sliced(rows: DataFrame, group: Sequence[str], order: Sequence[ColumnLike]) -> DataFrame:
-    """Add `_slice`, which rises along the order in a group that was cut and is null in any other.
+    """Add `_slice`, which rises along the order within a group, and `_is_cut`, false if it has only one.
 
     The cuts are the rows with the smallest hashes: a uniform sample, of which a group gets its fair
     share, and the same one every time that a lost task is run again.
@@ -34,13 +37,30 @@ def _sliced(rows: DataFrame, group: Sequence[str], order: Sequence[ColumnLike])
         .orderBy("_lot", "_group", "_place")
         .limit(2**bits - 1)
         .groupBy("_group")
-        .agg(F.sort_array(F.collect_list("_place")).alias("_cuts"), F.lit(0).alias("_slice"))
+        .agg(F.sort_array(F.collect_list("_place")).alias("_cuts"))
     )
-    sliced = keyed.join(F.broadcast(cuts), "_group", "left")
+    sliced = keyed.join(F.broadcast(cuts), "_group", "left").withColumn("_slice", F.lit(0))
+    # A binary search, one projection per step. Never filter on `_slice`: Spark would inline all the
+    # steps into the condition, which triples in size with each of them.
     for step in (2**bit for bit in reversed(range(bits))):
         search = f"if(get(_cuts, _slice + {step - 1}) <= _place, _slice + {step}, _slice)"
         sliced = sliced.withColumn("_slice", F.expr(search))
-    return sliced.select(*rows.columns, "_slice")
+    return sliced.select(*rows.columns, "_slice", F.isnotnull("_cuts").alias("_is_cut"))
+
+
+def _windows(
+    keys: Sequence[str], order: Sequence[ColumnLike], running: Measures, overall: Measures, highest: Measures
+) -> dict[str, Column]:
+    ordered = Window.partitionBy(*keys).orderBy(*order)
+    before, so_far, whole = (
+        ordered.rowsBetween(Window.unboundedPreceding, last)
+        for last in (-1, Window.currentRow, Window.unboundedFollowing)
+    )
+    return {
+        **{name: F.sum(F.zeroifnull(value)).over(so_far) for name, value in running.items()},
+        **{name: F.sum(F.zeroifnull(value)).over(whole) for name, value in overall.items()},
+        **{name: F.max(value).over(before) for name, value in highest.items()},
+    }
 
 
 def scan_groups(
@@ -49,9 +69,9 @@ def scan_groups(
     order: Sequence[ColumnLike],
     *,
     position: str | None = None,
-    running: Mapping[str, ColumnLike] | None = None,
-    overall: Mapping[str, ColumnLike] | None = None,
-    highest_before: Mapping[str, ColumnLike] | None = None,
+    running: Measures | None = None,
+    overall: Measures | None = None,
+    highest_before: Measures | None = None,
 ) -> DataFrame:
     """Walk through each group in ascending `order` and add the named columns.
 
@@ -61,14 +81,15 @@ def scan_groups(
     highest_before  maxima over the earlier rows, null if there are none
 
     Negate a number to walk downwards. `rows` must be deterministic, and is best the result of an
-    aggregate or a stored table, as it is read three times.
+    aggregate or a stored table, as it is read three times. An input so small that one task could
+    take all of it is not sliced.
     """
-    running, overall, highest = dict(running or {}), dict(overall or {}), dict(highest_before or {})
-    if position:
-        running[position] = F.lit(1)
-    sliced = _sliced(rows, group, order)
-    slice_key = F.struct(*group, "_slice").alias("_key")
+    running = {**({position: F.lit(1)} if position else {}), **(running or {})}
+    overall, highest = dict(overall or {}), dict(highest_before or {})
+    if storage.fits_in_tasks(rows, 1):
+        return rows.withColumns(_windows(group, order, running, overall, highest))
 
+    sliced, slice_keys = _sliced(rows, group, order), [*group, "_slice"]
     all_slices = Window.partitionBy(*group)
     earlier_slices = all_slices.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carry = F.struct(
@@ -77,35 +98,24 @@ def scan_groups(
         *(F.max(name).over(earlier_slices).alias(name) for name in highest),
     )
     carried = (
-        sliced.where(F.isnotnull("_slice"))
-        .groupBy(*group, "_slice")
+        sliced.where("_is_cut")
+        .groupBy(*slice_keys)
         .agg(
             *(F.sum(value).alias(name) for name, value in (running | overall).items()),
             *(F.max(value).alias(name) for name, value in highest.items()),
         )
-        .select(slice_key, carry.alias("_carry"))
+        .select(F.struct(*slice_keys).alias("_key"), carry.alias("_carry"))
     )
-
-    in_slice = Window.partitionBy(*group, "_slice").orderBy(*order)
-    before = in_slice.rowsBetween(Window.unboundedPreceding, -1)
-    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    local = {
-        **{name: F.sum(value).over(so_far) for name, value in running.items()},
-        **{name: F.sum(value).over(whole) for name, value in overall.items()},
-        **{name: F.max(value).over(before) for name, value in highest.items()},
-    }
     combined = {
-        **{name: F.zeroifnull(name) + F.zeroifnull(f"_carry.{name}") for name in running},
-        **{name: F.coalesce(f"_carry.{name}", name, F.lit(0)) for name in overall},
+        **{name: F.col(name) + F.zeroifnull(f"_carry.{name}") for name in running},
+        **{name: F.coalesce(f"_carry.{name}", name) for name in overall},
         **{name: F.greatest(f"_carry.{name}", name) for name in highest},
     }
     return (
-        sliced.withColumns(local)
-        .select("*", slice_key)
+        sliced.withColumns(_windows(slice_keys, order, running, overall, highest))
+        .withColumn("_key", F.struct(*slice_keys))
         .join(F.broadcast(carried), "_key", "left")
-        .withColumns(combined)
-        .drop("_key", "_slice", "_carry")
+        .select(*rows.columns, *(value.alias(name) for name, value in combined.items()))
     )
 
 
@@ -116,7 +126,10 @@ def ranked(rows: DataFrame, group: Sequence[str], order: Sequence[ColumnLike], *
 
 
 def exact_medians(rows: DataFrame, group: Sequence[str], value: ColumnLike) -> DataFrame:
-    """Per group, the `size` and `median` of its non-null values; for an even size, the middle two's mean."""
+    """Per group, the `size` and `median` of its non-null values; for an even size, the middle two's mean.
+
+    The result is stored, so that joining it back to `rows` is planned on its real size.
+    """
     tally = (
         rows.where(as_column(value).isNotNull())
         .groupBy(*group, as_column(value).alias("value"))
@@ -125,4 +138,5 @@ def exact_medians(rows: DataFrame, group: Sequence[str], value: ColumnLike) -> D
     scanned = scan_groups(tally, group, ["value"], running={"through": "copies"}, overall={"size": "copies"})
     through, size = F.col("through"), F.col("size")
     middle = scanned.where((through * 2 >= size) & ((through - F.col("copies")) * 2 <= size))
-    return middle.groupBy(*group, "size").agg(((F.min("value") + F.max("value")) / 2).alias("median"))
+    median = (F.min("value") + F.max("value")) / 2
+    return storage.materialize(middle.groupBy(*group, "size").agg(median.alias("median")))

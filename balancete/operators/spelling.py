@@ -4,12 +4,11 @@ Two such names become equal when the odd character is taken out, so each name is
 character under what remains, and names meet by grouping.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from balancete.functions.columns import ColumnLike, as_column
 from balancete.operators.components import connected_components
-from balancete.storage import materialize
+from balancete.storage import materialize, spread_if_small
 
 
 def by_popularity(names: DataFrame) -> DataFrame:
@@ -25,14 +24,27 @@ def with_gaps(names: DataFrame, text: str) -> DataFrame:
 
     `rest` is a 128-bit digest of the text without the character at the gap.
     """
-    cores = names.sparkSession.sparkContext.defaultParallelism
-    spread = names.repartition(cores) if len(names.inputFiles()) < cores else names
-    gaps = spread.withColumn("gap", F.explode(F.sequence(F.lit(0), F.length(text))))
-    return gaps.withColumn("rest", F.unhex(F.md5(_without(text, F.col("gap")))))
+    gaps = spread_if_small(names, text).withColumn("gap", F.explode(F.sequence(F.lit(0), F.length(text))))
+    rest = F.when(F.col("gap") == 0, F.col(text)).otherwise(F.overlay(text, F.lit(""), "gap", 1))
+    return gaps.withColumn("rest", F.unhex(F.md5(rest)))
 
 
-def _without(text: ColumnLike, gap: Column) -> Column:
-    return F.when(gap == 0, as_column(text)).otherwise(F.overlay(text, F.lit(""), gap, 1))
+def _with_a_possible_partner(names: DataFrame) -> DataFrame:
+    """Rule out most lot numbers and long remarks, at four keys per name instead of one per character.
+
+    Two linked names have the same digits, and one edit leaves the shorter one's first or last half intact.
+    """
+    name, digits = F.col("name"), F.col("digits")
+    keys = [
+        F.xxhash64(digits, F.lit(side.__name__), length, side(name, (length / 2).cast("int")))
+        for length in (F.length(name), F.length(name) - 1)
+        for side in (F.left, F.right)
+    ]
+    halves = names.withColumn("digits", F.regexp_replace(name, "[^0-9]+", "")).select(
+        "id", F.explode(F.array(*keys)).alias("half")
+    )
+    shared = halves.groupBy("half").count().where(F.col("count") > 1)
+    return names.join(halves.join(shared, "half", "left_semi"), "id", "left_semi")
 
 
 def one_edit_links(names: DataFrame, min_length: int) -> DataFrame:
@@ -43,8 +55,9 @@ def one_edit_links(names: DataFrame, min_length: int) -> DataFrame:
     """
     gap = F.col("gap")
     is_digit = F.substring("name", gap, 1).between("0", "9")
-    variants = with_gaps(names.where(F.length("name") >= min_length), "name").where((gap == 0) | ~is_digit)
-    shorter = F.min(F.when(gap == 0, F.col("id"))).over(Window.partitionBy("rest"))
+    candidates = _with_a_possible_partner(names.where(F.length("name") >= min_length))
+    variants = with_gaps(candidates, "name").where((gap == 0) | ~is_digit)
+    shorter = F.min(F.when(gap == 0, F.col("id"))).over(Window.partitionBy("rest").orderBy("gap"))
     same_gap = F.min("id").over(Window.partitionBy("rest", "gap"))
     return variants.withColumn("shorter", shorter).select("id", F.coalesce("shorter", same_gap).alias("other"))
 

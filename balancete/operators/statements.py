@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from balancete.functions.columns import unfold
+from balancete.functions.columns import ColumnLike, unfold
 from balancete.functions.money import percent, percent_or_zero
 from balancete.operators.filters import dated
 from balancete.operators.totals import SHOP, months_side_by_side, side_by_side, sums
@@ -37,7 +37,7 @@ def with_profit(totals: DataFrame) -> DataFrame:
     return with_outflow(totals).withColumn("profit", F.col("sales") - F.col("outflow"))
 
 
-def where_any(rows: DataFrame, flag: str, keys: Sequence[str]) -> DataFrame:
+def where_any(rows: DataFrame, flag: ColumnLike, keys: Sequence[str]) -> DataFrame:
     """Keep the groups in which some row has the flag: a semi-join that needs no second scan."""
     found = F.bool_or(flag).over(Window.partitionBy(*keys))
     return rows.withColumn("_found", found).where("_found").drop("_found")

@@ -8,7 +8,7 @@ from balancete.functions.columns import stack, unfold
 from balancete.functions.periods import monday_week
 from balancete.functions.sentences import week_heading
 from balancete.operators import statements
-from balancete.operators.breakdowns import labelled_shares, numbered, with_week_no
+from balancete.operators.breakdowns import labelled_shares, numbered, with_overall_shares, with_week_no
 from balancete.operators.filters import DateRange, dated, is_from
 from balancete.operators.ordered import scan_groups
 from balancete.operators.statements import CASH_MEASURES
@@ -19,11 +19,16 @@ WEEK = ("shop_id", "week_start")
 
 
 def _weekly_totals(ledger: DataFrame, span: DateRange) -> DataFrame:
-    """Per week, sheet and category: `inside_cents`, and `cents`, which only for purchases is cut as well."""
+    """Cents per week, sheet and category, `inside` the range or not. Purchases outside it are left out."""
     whole_weeks = is_from(COSTS, RECEIPTS) & span.covers_week()
     entries = ledger.where(whole_weeks | (is_from(PURCHASES) & span.covers()))
-    weeks = entries.groupBy("shop_id", monday_week().alias("week_start"), "source", "kind", "category")
-    return weeks.agg(*sums("cents"), total(F.when(span.covers(), F.col("cents"))).alias("inside_cents"))
+    keys = [monday_week().alias("week_start"), "source", "kind", "category", span.covers().alias("inside")]
+    return entries.groupBy("shop_id", *keys).agg(*sums("cents"))
+
+
+def _cut(totals: DataFrame) -> DataFrame:
+    """Blank the cents outside the range. A filter would reach the scan and so cause a second one."""
+    return totals.withColumns({"cents": F.when(F.col("inside"), F.col("cents")), "uncut": F.col("cents")})
 
 
 def purchase_weeks(ledger: DataFrame, span: DateRange) -> DataFrame:
@@ -31,13 +36,14 @@ def purchase_weeks(ledger: DataFrame, span: DateRange) -> DataFrame:
 
     Weeks don't overlap, so matching entries to them takes a key and no range join.
     """
-    totals = _weekly_totals(ledger, span).withColumn("bought", is_from(PURCHASES)).repartition("shop_id")
-    return with_week_no(statements.where_any(totals, "bought", WEEK), SHOP, "week_start")
+    totals = _weekly_totals(ledger, span).repartition("shop_id")
+    totals = totals.groupBy(*WEEK, "source", "kind", "category").agg(*sums("cents"))
+    return with_week_no(statements.where_any(totals, is_from(PURCHASES), WEEK), SHOP, "week_start")
 
 
 def closing(ledger: DataFrame, span: DateRange) -> DataFrame:
     """Each shop's cash measures inside the range, in cents."""
-    totals = side_by_side(ledger.where(span.covers()), CASH_SHEETS, "shop_id")
+    totals = side_by_side(_cut(_weekly_totals(ledger, span)), CASH_SHEETS, "shop_id")
     return statements.with_balance(totals.where("has_purchases"))
 
 
@@ -48,22 +54,18 @@ def statement(ledger: DataFrame, span: DateRange, clip_weeks: bool = False) -> D
     unless `clip_weeks` cuts them to the range like the purchases.
     """
     ledger = ledger.where(span.covers()) if clip_weeks else ledger
-    breakdown = [*WEEK, "source"]
-    weeks = purchase_weeks(ledger, span).withColumn("whole", F.sum("cents").over(Window.partitionBy(*breakdown)))
-    shares = labelled_shares(weeks, breakdown).withColumn("pct", F.when(F.col("bought"), F.col("pct")))
+    breakdown, is_purchase = [*WEEK, "source"], is_from(PURCHASES)
+    weeks = with_overall_shares(purchase_weeks(ledger, span), breakdown)
+    shares = labelled_shares(weeks, breakdown).withColumn("pct", F.when(is_purchase, F.col("pct")))
     # A week's total rides on its first purchase category, so a wholly unlabelled week has none.
-    lines = unfold(
-        ["section", "label", "line_cents", "line_pct"],
-        [
-            (F.col("kind"), F.col("category"), F.col("cents"), F.col("pct")),
-            (F.when(F.col("bought") & (F.col("seq") == 1), "week_total"), "total", F.col("whole"), None),
-        ],
-    )
+    lines = [
+        (F.col("kind"), F.col("category"), F.col("cents"), F.col("pct")),
+        (F.when(is_purchase & (F.col("seq") == 1), "week_total"), "total", F.col("whole"), None),
+    ]
     weekly = (
         numbered(shares, breakdown, F.desc("pct"), "category")
-        .select(*WEEK, "week_no", "seq", lines)
+        .select(*WEEK, "week_no", "seq", unfold(["section", "label", "cents", "pct"], lines))
         .where(F.isnotnull("section"))
-        .withColumnsRenamed({"line_cents": "cents", "line_pct": "pct"})
     )
     closing_lines = statements.closing_composition(closing(ledger, span)).withColumns(
         {"section": F.lit("closing"), "week_no": F.lit(0)}
@@ -76,10 +78,11 @@ def statement(ledger: DataFrame, span: DateRange, clip_weeks: bool = False) -> D
 def clipped_weeks(ledger: DataFrame, span: DateRange) -> DataFrame:
     """Each purchase week's cash measures inside the range, beside its whole costs and receipts."""
     whole_weeks = {
-        f"whole_week_{sheet.measure}": total(F.when(is_from(sheet), F.col("uncut"))) for sheet in (COSTS, RECEIPTS)
+        f"whole_week_{sheet.measure}": total(F.when(is_from(sheet), F.col("uncut")))
+        for sheet in (COSTS, RECEIPTS)
     }
-    cut = _weekly_totals(ledger, span).withColumnsRenamed({"cents": "uncut", "inside_cents": "cents"})
-    weeks = side_by_side(cut.repartition("shop_id"), CASH_SHEETS, *WEEK, **whole_weeks).where("has_purchases")
+    totals = _cut(_weekly_totals(ledger, span)).repartition("shop_id")
+    weeks = side_by_side(totals, CASH_SHEETS, *WEEK, **whole_weeks).where("has_purchases")
     return with_week_no(statements.with_balance(weeks), SHOP, "week_start").select(
         *WEEK,
         "week_no",

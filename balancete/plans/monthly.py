@@ -1,12 +1,12 @@
 """The four monthly reports, made for each shop and month in which something was bought.
 
-A report's sections are branches over the same aggregate, so Spark scans and shuffles the entries once.
-Weeks are ISO weeks, cut at the ends of the month.
+A report's sections are branches over the same aggregate, so they share its scan and shuffle. Only
+items need an aggregate of their own. Weeks are ISO weeks, cut at the ends of the month.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from balancete.functions import money
@@ -22,28 +22,27 @@ from balancete.sources.sheets import CASH_SHEETS, COSTS, OUTFLOW_SHEETS, PURCHAS
 MONTH = ("shop_id", "month_start")
 
 
-def _by_week_and_category(ledger: DataFrame, sheets: Sequence[Sheet]) -> DataFrame:
-    """Monthly cents per sheet and category; those of purchases also per week, named by its `monday`."""
-    monday = F.when(is_from(PURCHASES), monday_week()).alias("monday")
-    totals = dated(ledger, sheets).groupBy("shop_id", month_key(), "source", monday, "category")
-    return totals.agg(*sums("cents")).withColumn("iso_week", iso_week("monday"))
+def _by_week_and_category(ledger: DataFrame, sheets: Sequence[Sheet], week: Column) -> DataFrame:
+    """Monthly cents per sheet and category; those of purchases also per `week`."""
+    week = F.when(is_from(PURCHASES), week).alias("week")
+    totals = dated(ledger, sheets).groupBy("shop_id", month_key(), "source", week, "category")
+    return totals.agg(*sums("cents"))
 
 
-def _mix_sections(totals: DataFrame, week_order: str = "iso_week") -> DataFrame:
+def _mix_sections(totals: DataFrame) -> DataFrame:
     """Sections 'week', 'cost' and 'receipt'. Weeks are numbered before unlabelled money is set aside."""
     section = F.when(is_from(PURCHASES), "week").when(is_from(COSTS), "cost").otherwise("receipt")
-    months = statements.where_any(totals.withColumn("bought", is_from(PURCHASES)), "bought", MONTH)
-    breakdown = [*MONTH, "source", "monday"]
-    shares = labelled_shares(with_week_no(months, [*MONTH, "source"], week_order), breakdown)
+    breakdown = [*MONTH, "source", "week"]
+    weeks = with_week_no(totals.repartition(*MONTH), [*MONTH, "source"], "week")
+    shares = labelled_shares(statements.where_any(weeks, is_from(PURCHASES), MONTH), breakdown)
+    week_no = F.when(is_from(PURCHASES), F.col("week_no"))
     return numbered(shares, breakdown, F.desc("pct"), "category").withColumns(
-        {"section": section, "label": F.col("category"), "week_no": F.when(F.col("bought"), F.col("week_no"))}
+        {"section": section, "label": F.col("category"), "week_no": week_no}
     )
 
 
-def _section(rows: DataFrame, name: str, **columns: ColumnLike) -> DataFrame:
-    if "seq" not in rows.columns:
-        rows = rows.withColumn("seq", F.lit(1))
-    return rows.withColumnsRenamed({old: new for new, old in columns.items()}).withColumn("section", F.lit(name))
+def _section(rows: DataFrame, name: str) -> DataFrame:
+    return rows.withColumn("section", F.lit(name))
 
 
 def _report(sections: Sequence[DataFrame], week: str | None, *figures: ColumnLike) -> DataFrame:
@@ -57,29 +56,30 @@ def statement(ledger: DataFrame, weeks_by_date: bool = False) -> DataFrame:
 
     Weeks are numbered by bare ISO number, which puts late December first, unless `weeks_by_date`.
     """
-    totals = _by_week_and_category(ledger, CASH_SHEETS)
+    totals = _by_week_and_category(ledger, CASH_SHEETS, monday_week() if weeks_by_date else iso_week())
     closings = statements.with_balance(side_by_side(totals, CASH_SHEETS, *MONTH).where("has_purchases"))
-    sections = [
-        _mix_sections(totals, "monday" if weeks_by_date else "iso_week"),
-        _section(statements.closing_lines(closings), "closing"),
-    ]
+    sections = [_mix_sections(totals), _section(statements.closing_lines(closings), "closing")]
     return _report(sections, "week_no", money.amount(), "pct")
 
 
 def outflow(ledger: DataFrame) -> DataFrame:
     """The purchase mix of each week, the cost mix, and the total that went out."""
-    totals = _by_week_and_category(ledger, OUTFLOW_SHEETS)
+    totals = _by_week_and_category(ledger, OUTFLOW_SHEETS, iso_week())
     closings = statements.with_outflow(side_by_side(totals, OUTFLOW_SHEETS, *MONTH).where("has_purchases"))
-    closing = statements.closing_lines(closings, ["purchases", "costs", "outflow"])
-    return _report([_mix_sections(totals), _section(closing, "closing")], "iso_week", money.amount(), "pct")
+    sections = [
+        _mix_sections(totals).withColumnRenamed("week", "iso_week"),
+        _section(statements.closing_lines(closings, ["purchases", "costs", "outflow"]), "closing"),
+    ]
+    return _report(sections, "iso_week", money.amount(), "pct")
 
 
 def categories(ledger: DataFrame) -> DataFrame:
     """The month's purchases, and each category's share of the labelled ones, in label order."""
     totals = dated(ledger, [PURCHASES]).groupBy("shop_id", month_key(), "category").agg(*sums("cents"))
+    shares = numbered(labelled_shares(totals, MONTH), MONTH, "category")
     sections = [
-        _section(totals.groupBy(*MONTH).agg(*sums("cents")), "total"),
-        _section(numbered(labelled_shares(totals, MONTH), MONTH, "category"), "category", label="category"),
+        _section(totals.groupBy(*MONTH).agg(F.lit(1).alias("seq"), *sums("cents")), "total"),
+        _section(shares.withColumnRenamed("category", "label"), "category"),
     ]
     return _report(sections, None, money.amount(), "pct")
 
@@ -91,19 +91,33 @@ def weekly_items(ledger: DataFrame) -> DataFrame:
     return weeks.agg(*sums("millis", "cents"))
 
 
+def _money_sections(ledger: DataFrame) -> DataFrame:
+    """The item report's sections 'total', 'week_total', 'category' and 'top_category'."""
+    groups = [("total", None, None), ("week_total", iso_week(), None), ("category", None, F.col("category"))]
+    keys, is_category = [*MONTH, "part", "iso_week"], F.col("part") == "category"
+    totals = (
+        dated(ledger, [PURCHASES])
+        .select("shop_id", month_key(), "cents", unfold(["part", "iso_week", "label"], groups))
+        .where(~is_category | F.isnotnull("label"))
+        .groupBy(*keys, "label")
+        .agg(*sums("cents"))
+    )
+    by_cost = numbered(totals, keys, F.desc("cents"), "label", name="cost_rank")
+    top = F.when(is_category & (F.col("cost_rank") == 1), "top_category")
+    return (
+        numbered(by_cost, keys, "label", name="label_rank")
+        .select("*", unfold(["section", "seq"], [(F.col("part"), F.col("label_rank")), (top, 1)]))
+        .where(F.isnotnull("section"))
+    )
+
+
 def items(ledger: DataFrame) -> DataFrame:
-    """The total, most-bought item and costliest category, each week's total and items, and the categories."""
-    totals = _by_week_and_category(ledger, [PURCHASES])
-    by_category = totals.groupBy(*MONTH, "category").agg(*sums("cents"))
-    by_category = numbered(by_category, MONTH, F.asc_nulls_last("category")).where(F.isnotnull("category"))
-    by_week_and_item = weekly_items(ledger)
-    by_item = by_week_and_item.groupBy(*MONTH, "item").agg(*sums("millis", "cents"))
+    """The total, the most-bought item, the costliest category, each week's items, and the categories."""
+    by_week = weekly_items(ledger).withColumnRenamed("item", "label")
+    by_month = by_week.groupBy(*MONTH, "label").agg(*sums("millis", "cents"))
     sections = [
-        _section(totals.groupBy(*MONTH).agg(*sums("cents")), "total"),
-        _section(top_label(by_item, MONTH, "item", "millis"), "top_item", label="item"),
-        _section(top_label(by_category, MONTH, "category", "cents"), "top_category", label="category"),
-        _section(totals.groupBy(*MONTH, "iso_week").agg(*sums("cents")), "week_total"),
-        _section(ranked(by_week_and_item, [*MONTH, "iso_week"], ["item"]), "week_item", label="item"),
-        _section(by_category, "category", label="category"),
+        _money_sections(ledger),
+        _section(top_label(by_month, MONTH, "label", "millis"), "top_item"),
+        _section(ranked(by_week, [*MONTH, "iso_week"], ["label"]), "week_item"),
     ]
     return _report(sections, "iso_week", money.quantity(), money.amount())

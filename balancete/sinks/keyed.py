@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from balancete import storage
 from balancete.functions.columns import conform
@@ -25,7 +26,7 @@ def newest(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataF
 
 
 class KeyedTable:
-    """Rows that share a key are replaced together.
+    """Rows that share a key, which is never null, are replaced together.
 
     Those with the greatest `version` columns stand, whichever batch brought them, and among equal
     versions those of the last batch. A batch must hold only one version of each key.
@@ -36,6 +37,7 @@ class KeyedTable:
     ):
         self.spark = spark
         self.path = path
+        self.columns = StructType.fromDDL(schema).names
         self.key = list(key)
         self.version = list(version)
         self._schema = f"{schema}, _batch bigint, _deleted boolean"
@@ -54,13 +56,26 @@ class KeyedTable:
         start = max((index for index, part in enumerate(complete) if part[1] == "snapshot"), default=0)
         return [self._folder(*part) for part in complete[start:]]
 
+    def _stored(self, folders: list[str], keys: DataFrame | None) -> DataFrame:
+        rows = self.spark.read.schema(self._schema).parquet(*folders)
+        return rows if keys is None else rows.join(keys.distinct(), keys.columns, "left_semi")
+
     def _standing(self, folders: list[str], keys: DataFrame | None = None) -> DataFrame:
         if not folders:
             return self.spark.createDataFrame([], self._schema).limit(0)
-        rows = self.spark.read.schema(self._schema).parquet(*folders)
-        if keys is not None:
-            rows = rows.join(keys.distinct(), keys.columns, "left_semi").select(rows.columns)
-        return rows if len(folders) == 1 else newest(rows, self.key, [*self.version, "_batch"])
+        rows, age = self._stored(folders, keys), [*self.version, "_batch"]
+        if len(folders) == 1:
+            return rows
+        if keys is not None or storage.fits_in_tasks(rows, 1):
+            return newest(rows, self.key, age)
+        # Most of a large table is in its oldest folder and unchanged, and needs no sorting by version.
+        oldest, later = self._stored(folders[:1], None), self._stored(folders[1:], None)
+        changed = later.select(*self.key).distinct()
+        contested = oldest.join(changed, self.key, "left_semi").unionByName(later)
+        return oldest.join(changed, self.key, "left_anti").unionByName(newest(contested, self.key, age))
+
+    def _visible(self, rows: DataFrame) -> DataFrame:
+        return rows.where(~F.col("_deleted")).select(*self.columns)
 
     def _write(self, rows: DataFrame, folder: str) -> None:
         writer = rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
@@ -72,13 +87,11 @@ class KeyedTable:
 
     def read(self, keys: DataFrame | None = None, before: int | None = None) -> DataFrame:
         """The table's rows, optionally only those that match `keys`, or as they were `before` a batch."""
-        rows = self._standing(self._live_folders(before), keys)
-        return rows.where(~F.col("_deleted")).drop("_batch", "_deleted")
+        return self._visible(self._standing(self._live_folders(before), keys))
 
     def changes(self, batch: int) -> DataFrame:
         """The rows that one batch added or replaced."""
-        rows = self._standing([self._folder(batch, "changes")])
-        return rows.where(~F.col("_deleted")).drop("_batch", "_deleted")
+        return self._visible(self._standing([self._folder(batch, "changes")]))
 
     def upsert(self, changes: DataFrame, batch: int | None = None, delete_if: Column | bool = False) -> None:
         """Apply a batch, by default under the next number.

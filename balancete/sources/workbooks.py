@@ -82,11 +82,7 @@ def unpack_sheets(uploads: DataFrame, names: Sequence[str], headers_only: bool =
     Every upload and name has exactly one block whose `rows` is null, even if the file is unreadable
     or lacks the tab; `fault` then says which.
     """
-    cores = uploads.sparkSession.sparkContext.defaultParallelism
-    files = uploads.select(*UPLOAD, "file_bytes")
-    if len(uploads.inputFiles()) < cores:
-        # Unpacking costs far more than moving the files, so a table of few files is spread out first.
-        files = files.repartition(cores, "workbook_id")
+    files = storage.spread_if_small(uploads.select(*UPLOAD, "file_bytes"), "workbook_id")
     schema = StructType([files.schema[name] for name in UPLOAD] + from_arrow_schema(xlsx.BLOCK).fields)
     unpack = partial(xlsx.unpack_batches, wanted=list(names), headers_only=headers_only)
     fault = F.when(F.isnotnull("error"), "unreadable").when(F.isnull("sheet_name"), "missing_sheet")

@@ -9,7 +9,7 @@ import posixpath
 import re
 import zipfile
 from collections.abc import Iterable, Iterator, Sequence
-from functools import reduce
+from functools import lru_cache, reduce
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -17,6 +17,7 @@ import pyarrow as pa
 # Asks for the first tab, whatever it is called. Excel allows no asterisk in a tab's name.
 FIRST_SHEET = "*"
 
+SMALL_PART_BYTES = 2**18
 ROWS_PER_BLOCK = 1_000
 ROWS_PER_BATCH = 20_000
 
@@ -42,8 +43,9 @@ Cell = tuple[str | None, float | None, bool]
 SheetRow = tuple[int, list[tuple[int, Cell]]]
 
 
-def _column_number(address: str) -> int:
-    return reduce(lambda number, letter: number * 26 + ord(letter) - 64, address.rstrip("0123456789"), 0)
+@lru_cache
+def _column_number(letters: str) -> int:
+    return reduce(lambda number, letter: number * 26 + ord(letter) - 64, letters, 0)
 
 
 class _Book:
@@ -107,16 +109,20 @@ class _Book:
             value = "TRUE" if value == "1" else "FALSE"
         return self.strings[int(value)] if kind == "s" else value, None, False
 
+    def _elements(self, part: str, tag: str) -> Iterator[ElementTree.Element]:
+        """A small part is parsed in one go, which is faster; a large one piece by piece, to save memory."""
+        if self.archive.getinfo(part).file_size < SMALL_PART_BYTES:
+            return self._parse(part).iter(tag)
+        return (found for _, found in ElementTree.iterparse(self.archive.open(part)) if found.tag == tag)
+
     def rows(self, tab: str) -> Iterator[SheetRow]:
         """A tab's rows that hold a value, with their spreadsheet positions."""
-        row_tag, row_no = f"{self.ns}row", 0
-        for _, row in ElementTree.iterparse(self.archive.open(self.tabs[tab])):
-            if row.tag != row_tag:
-                continue
+        row_no = 0
+        for row in self._elements(self.tabs[tab], f"{self.ns}row"):
             row_no, col_no, cells = int(row.get("r", row_no + 1)), 0, {}
             for cell in row:
                 address = cell.get("r")
-                col_no = _column_number(address) if address else col_no + 1
+                col_no = _column_number(address.rstrip("0123456789")) if address else col_no + 1
                 if value := self._cell(cell):
                     cells[col_no] = value
             row.clear()

@@ -5,6 +5,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+# How much stored input one task takes with ease.
+TASK_BYTES = 64 * 2**20
+
 
 def child(folder: object, *names: str) -> str:
     """A path or URI below `folder`."""
@@ -55,6 +58,19 @@ def scratch_folder(spark: SparkSession) -> str:
     return path
 
 
+def fits_in_tasks(rows: DataFrame, tasks: int) -> bool:
+    """Whether the files that `rows` comes from are no more than that many tasks' work. Nothing is read."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
+    return size <= tasks * TASK_BYTES
+
+
+def spread_if_small(rows: DataFrame, *keys: str) -> DataFrame:
+    """Spread a small input over all cores before costly work. A large one has enough splits as it is."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, *keys) if fits_in_tasks(rows, cores) else rows
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a scratch table and read that back.
 

@@ -9,7 +9,7 @@ from balancete.functions import money, periods
 from balancete.functions.columns import unfold
 from balancete.functions.text import trimmed
 from balancete.operators.breakdowns import labelled_shares, numbered, top_label, with_overall_shares
-from balancete.operators.filters import DEFAULT_END, DEFAULT_START, DateRange, dated
+from balancete.operators.filters import DEFAULT_END, DEFAULT_START, DateRange, dated, is_from
 from balancete.operators.totals import month_key, sums, totals_by, totals_by_month
 from balancete.plans import date_range, monthly
 from balancete.plans.monthly import MONTH
@@ -119,7 +119,7 @@ def weekly_cost_receipt_mix(
 ) -> DataFrame:
     """Costs by type and receipts by source, over the whole of each week with a purchase in the range."""
     weeks = date_range.purchase_weeks(read_ledger(spark, data_dir, CASH_SHEETS), DateRange(start, end))
-    return _labelled(weeks).where(~F.col("bought")).select(*WEEK, "kind", "category", money.amount())
+    return _labelled(weeks).where(is_from(COSTS, RECEIPTS)).select(*WEEK, "kind", "category", money.amount())
 
 
 def _monthly_shares(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,9 +139,9 @@ def share_of_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rank_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """A month's categories ranked by amount and by share. The two differ when its total is not positive."""
-    by_share = numbered(_monthly_shares(spark, data_dir), MONTH, F.desc("pct"), "category")
-    by_both = numbered(by_share.withColumnRenamed("seq", "share_seq"), MONTH, F.desc("cents"), "category")
-    return by_both.select("shop_id", "period", "category", F.col("seq").alias("amount_seq"), "share_seq")
+    by_share = numbered(_monthly_shares(spark, data_dir), MONTH, F.desc("pct"), "category", name="share_seq")
+    by_both = numbered(by_share, MONTH, F.desc("cents"), "category", name="amount_seq")
+    return by_both.select("shop_id", "period", "category", "amount_seq", "share_seq")
 
 
 def top_item_by_quantity(spark: SparkSession, data_dir: str) -> DataFrame:

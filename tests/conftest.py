@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from balancete import storage
 from balancete.session import build_session
 
 
@@ -25,6 +26,12 @@ def spark():
     return session
 
 
+@pytest.fixture
+def as_if_large(monkeypatch):
+    """Take the paths meant for inputs that no single task could hold."""
+    monkeypatch.setattr(storage, "TASK_BYTES", -1)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")

@@ -20,5 +20,5 @@ def test_on_sample_tables(spark, sample_dir, query):
 
 
 @pytest.mark.parametrize("query", STATED)
-def test_on_messy_tables(spark, messy_dir, query):
+def test_on_messy_tables_taken_as_large(spark, messy_dir, as_if_large, query):
     assert_matches_sql(query(spark, messy_dir), query, messy_dir)
