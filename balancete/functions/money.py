@@ -27,8 +27,8 @@ def _scaled(approximate: Column, exact: Column, scale: int) -> Column:
 
 
 def scaled_number(number: ColumnLike, scale: int) -> Column:
-    """A double in whole units of 10^-scale, halves away from zero; null if not finite or over 18 digits."""
-    return _scaled(as_column(number), as_column(number), scale)
+    """A number in whole units of 10^-scale, halves away from zero; null if not finite or over 18 digits."""
+    return _scaled(as_column(number).cast("double"), as_column(number), scale)
 
 
 def scaled_text(text: ColumnLike, scale: int) -> Column:

@@ -83,17 +83,17 @@ def regenerate_all_reports(
     fails, the others are still written and logged before the job fails.
     """
     with Run(spark, "regenerate_all_reports", output_dir) as run:
-        builders = documents.builders(DateRange(start, end))
+        reports = documents.all_documents(DateRange(start, end))
         ledger = materialize(read_ledger(spark, data_dir, optional=[SALES]).drop("entry_id", "saved_at"))
 
-        def write(report: str) -> None:
-            run.replace_part("reports", builders[report](ledger).drop("report"), "report", report)
+        def write(report: documents.Document) -> None:
+            run.replace_part("reports", report.lines(ledger).drop("report"), "report", report.name)
 
         with ThreadPoolExecutor(CONCURRENT_REPORTS) as pool:
-            writes = {name: pool.submit(inheritable_thread_target(spark)(write), name) for name in builders}
+            writes = {report.name: pool.submit(inheritable_thread_target(spark)(write), report) for report in reports}
         finished = [name for name, outcome in writes.items() if outcome.exception() is None]
-        lines = run.read("reports", StructType.fromDDL(documents.LINE_SCHEMA)) if finished else None
-        if lines is not None:
+        if finished:
+            lines = run.read("reports", StructType.fromDDL(documents.LINE_SCHEMA))
             run.log_written(lines.where(F.col("report").isin(finished)), period="period", report="report")
         for outcome in writes.values():
             outcome.result()

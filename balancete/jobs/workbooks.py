@@ -3,30 +3,16 @@
 Each unpacks a file once. A broken file or sheet is recorded with its cause and never stops the others.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from balancete.functions import money
-from balancete.functions.columns import stack
 from balancete.operators.feeds import arrival_batches
-from balancete.operators.filters import is_from
-from balancete.operators.statements import CASH_MEASURES, profit_months
-from balancete.plans import annual, spend
+from balancete.plans import books
 from balancete.sinks.keyed import KeyedTable, newest
 from balancete.sinks.run import Run
 from balancete.sources import workbooks
 from balancete.sources.ledger import published_fields
-from balancete.sources.sheets import (
-    ALL_SHEETS,
-    CASH_SHEETS,
-    COSTS,
-    FULL_BOOK,
-    PROFIT_SHEETS,
-    PURCHASES,
-    SALES,
-    SIMPLE_BOOK,
-    match_headers,
-)
+from balancete.sources.sheets import ALL_SHEETS, CASH_SHEETS, COSTS, PROFIT_SHEETS, SALES
 from balancete.sources.tables import read_table
 from balancete.sources.workbooks import REFUSAL_SCHEMA, UPLOAD, UPLOAD_ORDER, read_uploads
 from balancete.storage import materialize
@@ -61,28 +47,7 @@ def _scan(run: Run, uploads: DataFrame, sheet: str) -> DataFrame:
 def source_check(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Audit whether every shop has a readable file with the sheets and headers that its layout needs."""
     with Run(spark, "source_check", output_dir) as run:
-        names = [sheet.name for sheet in ALL_SHEETS]
-        blocks = workbooks.unpack_sheets(read_uploads(spark, data_dir), names, headers_only=True)
-        missing, repeated = (F.nullif(F.array_join(f"{n}_headers", ","), F.lit("")) for n in ("missing", "repeated"))
-        verdict = F.when(missing.isNotNull(), "missing_header").when(repeated.isNotNull(), "repeated_header")
-        found = match_headers(blocks, ALL_SHEETS, "wanted").select(
-            "shop_id",
-            "workbook_id",
-            F.col("wanted").alias("sheet_name"),
-            F.coalesce("fault", verdict, F.lit("ok")).alias("status"),
-            F.when(F.isnull("fault"), F.coalesce(missing, repeated)).alias("headers"),
-        )
-        simple, full = (F.lit([sheet.name for sheet in book]) for book in (SIMPLE_BOOK, FULL_BOOK))
-        needed = F.explode(F.when(F.col("layout") == "simple", simple).otherwise(full)).alias("sheet_name")
-        expected = read_table(spark, data_dir, "shops").select("shop_id", needed)
-        audit = expected.join(found, list(SHEET_KEY), "left").select(
-            "shop_id",
-            "workbook_id",
-            "sheet_name",
-            (F.col("sheet_name") != SALES.name).alias("required"),
-            F.coalesce("status", F.lit("no_file")).alias("status"),
-            "headers",
-        )
+        audit = books.audit(read_table(spark, data_dir, "shops"), read_uploads(spark, data_dir))
         return run.replace("source_check", audit)
 
 
@@ -101,20 +66,10 @@ def workbooks_to_annual_report(spark: SparkSession, data_dir: str, output_dir: s
     with Run(spark, "workbook_annual", output_dir) as run:
         uploads = workbooks.latest_uploads(read_uploads(spark, data_dir))
         months = materialize(workbooks.spread_faults(workbooks.sheet_months(uploads, CASH_SHEETS)))
-        book = ["shop_id", "workbook_id"]
-        failed = months.where(F.isnotnull("fault"))
-        outcomes = [
-            annual.closings(months.where(F.isnull("fault")), book).withColumn("status", F.lit("ok")),
-            failed.select(*book, F.col("fault").alias("status")).distinct(),
-        ]
-        report = (
-            stack(outcomes)
-            .fillna(0, ["year", "month"])
-            .select("shop_id", "year", "month", "workbook_id", "status", *money.in_reais(*CASH_MEASURES))
-        )
-        written = run.replace("workbook_annual_report", report.hint("rebalance", "year"), "year")
+        # The table is replaced whole, or the row of a book that has since been mended would stay in year 0.
+        written = run.replace("workbook_annual_report", books.annual_closings(months), "year")
         run.log_written(written.where(F.col("status") == "ok"), period="year")
-        run.log_failed(failed, cause=F.concat_ws(": ", "file_path", "fault", "detail"))
+        run.log_failed(months.where(F.isnotnull("fault")), cause=F.concat_ws(": ", "file_path", "fault", "detail"))
         return written
 
 
@@ -129,39 +84,13 @@ def workbooks_to_profit_optional_sales(
         months = materialize(workbooks.sheet_months(read_uploads(spark, data_dir), PROFIT_SHEETS))
         effect = F.when(F.col("sheet_name") == SALES.name, "sales_ignored").otherwise("book_refused")
         run.replace("unused_profit_sheets", workbooks.refusals(months).withColumn("effect", effect))
-
-        in_book, is_sound, is_sale = Window.partitionBy("workbook_id"), F.isnull("fault"), is_from(SALES)
-        usable = months.withColumns(
-            {
-                "is_accepted": F.bool_and(is_sound | is_sale).over(in_book),
-                "sales_available": F.bool_and(is_sound | ~is_sale).over(in_book),
-            }
-        ).where(F.col("is_accepted") & (F.col("sales_available") | ~is_sale))
-        report = profit_months(usable, ["workbook_id", "shop_id", "sales_available"]).select(
-            "workbook_id",
-            "period",
-            "shop_id",
-            "sales_available",
-            *money.in_reais("purchases", "costs", "sales", "profit"),
-        )
-        return run.replace("workbook_profit_report", report)
+        return run.replace("workbook_profit_report", books.monthly_profit(months))
 
 
 def first_sheet_to_overall_spend(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """All-time spend by category and item from each file's first sheet, or one row 'rejected'."""
     with Run(spark, "first_sheet_spend", output_dir) as run:
-        sheet = workbooks.as_first_sheet(PURCHASES.only("category", "item", "amount"))
-        entries = workbooks.sheet_entries(read_uploads(spark, data_dir), [sheet])
-        is_sound = F.isnull("fault")
-        report = spend.breakdown(entries, ["workbook_id", "sheet_name", "fault"]).select(
-            "workbook_id",
-            F.when(is_sound, F.col("section")).otherwise("rejected").alias("section"),
-            "seq",
-            "sheet_name",
-            "label",
-            F.when(is_sound, money.reais("cents")).alias("amount"),
-        )
-        return run.replace("first_sheet_spend_report", report)
+        return run.replace("first_sheet_spend_report", books.first_sheet_spend(read_uploads(spark, data_dir)))
 
 
 def apply_uploads(uploads: DataFrame, ledger: KeyedTable, quarantine: KeyedTable) -> None:

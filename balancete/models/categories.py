@@ -17,6 +17,7 @@ from balancete.functions.columns import conform
 from balancete.functions.dates import instant
 from balancete.functions.text import folded, is_blank
 from balancete.models.products import without_remarks
+from balancete.operators.joins import look_up
 from balancete.operators.totals import sums
 from balancete.sinks.run import Run
 from balancete.sources.ledger import read_purchases
@@ -87,10 +88,11 @@ def suggestions(tally: DataFrame) -> DataFrame:
     is_known, agreement = F.col("votes") >= MIN_VOTES, F.col("votes") / (F.col("entries") + 1)
     guess = F.get(F.lit(categories), F.col("prediction").cast("int"))
     certainty = F.least(F.array_max(vector_to_array(F.col("probability"))), F.lit(1.0))
+    guesses = model.transform(_with_features(wanted.select("*", _wording()))).select(
+        "item", "name", guess.alias("guess"), certainty.alias("certainty")
+    )
     return (
-        model.transform(_with_features(wanted.select("*", _wording())))
-        .select("item", "name", guess.alias("guess"), certainty.alias("certainty"))
-        .join(_commonest(training, "name"), "name", "left")
+        look_up(guesses, _commonest(training, "name"), ["name"], "left")
         .join(exact, "item", "left")
         .select(
             "item",

@@ -82,7 +82,9 @@ def risks(ledger: DataFrame, start: date, months: int) -> DataFrame:
     is_training, was_negative = F.col("month_start") < first, F.col("was_negative")
     examples = materialize(histories(ledger).where(F.col("month_start") < F.add_months(first, months)))
     outcomes = examples.where(is_training).agg(F.count_if(was_negative), F.count_if(~was_negative)).first()
-    examples = examples.withColumns({"features": array_to_vector(F.col("features")), "label": was_negative.cast("double")})
+    examples = examples.withColumns(
+        {"features": array_to_vector(F.col("features")), "label": was_negative.cast("double")}
+    )
     scored, risk = examples.where(~is_training), F.col("record")
     if min(outcomes) >= MIN_EXAMPLES:
         model = LogisticRegression(regParam=0.01, tol=1e-4).fit(examples.where(is_training))

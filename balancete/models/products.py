@@ -14,6 +14,7 @@ from balancete.functions.columns import ColumnLike
 from balancete.functions.text import folded
 from balancete.operators import spelling
 from balancete.operators.filters import dated, named_items
+from balancete.operators.joins import look_up
 from balancete.operators.ordered import exact_medians
 from balancete.operators.totals import sums, totals_by
 from balancete.sinks.run import Run
@@ -71,7 +72,7 @@ def _stems(openings: DataFrame, names: DataFrame) -> DataFrame:
     best = F.min_by("opening", F.struct(-F.col("bare_shops"), "opening"))
     holds_own = (F.col("shops") >= MIN_OWN_SHOPS) & (F.col("shops") > F.max("bare_shops") * MIN_OWN_SHARE)
     return (
-        openings.join(bare, "opening")
+        look_up(openings, bare, ["opening"])
         .groupBy("name", "shops", "entries")
         .agg(F.when(holds_own, F.col("name")).otherwise(best).alias("stem"))
     )
@@ -108,7 +109,7 @@ def match_items(purchases: DataFrame) -> DataFrame:
     openings = _with_openings(stems)
     longest = F.max_by("reading", F.when(F.isnotnull("reading"), F.length("opening")))
     products = (
-        openings.join(_readings(openings, stems), "opening", "left")
+        look_up(openings, _readings(openings, stems), ["opening"], "left")
         .groupBy("name", "stem")
         .agg(F.coalesce(longest, "stem").alias("product"))
     )

@@ -67,7 +67,8 @@ def assign_segments(mixes: DataFrame, segments: int) -> DataFrame:
 
 def mean_mixes(members: DataFrame) -> DataFrame:
     """From mixes with their segment: each segment's unweighted `mean_fraction` per category."""
-    sizes = members.where(F.col("category") == F.col("top_category")).groupBy("segment").agg(F.count("*").alias("shops"))
+    one_per_shop = members.where(F.col("category") == F.col("top_category"))
+    sizes = one_per_shop.groupBy("segment").agg(F.count("*").alias("shops"))
     fractions = members.groupBy("segment", "category").agg(*sums("fraction")).join(sizes, "segment")
     return fractions.select("segment", "shops", "category", (F.col("fraction") / F.col("shops")).alias("mean_fraction"))
 

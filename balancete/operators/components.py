@@ -1,13 +1,14 @@
 """Connected components, by the large-star and small-star steps of Kiveris et al. (SoCC 2014).
 
 The number of links never grows, and a chain of n nodes takes about log n passes. Each step is an
-aggregate and a join, so a node with very many links is combined inside tasks and split by the skew join.
+aggregate and a join, so a node with very many links is combined inside tasks and then split.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from balancete.functions.columns import unfold
+from balancete.operators.joins import look_up
 from balancete.storage import materialize
 
 
@@ -19,7 +20,7 @@ def _both_ways(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Point each node's larger neighbours at its smallest one."""
     lowest = links.groupBy(F.col("node").alias("via")).agg(F.min("root").alias("lowest"))
-    hops = links.withColumnRenamed("root", "via").join(lowest, "via", "left")
+    hops = look_up(links.withColumnRenamed("root", "via"), lowest, ["via"], "left")
     return hops.select("node", F.coalesce("lowest", "via").alias("root"))
 
 
@@ -27,7 +28,7 @@ def _small_star(links: DataFrame) -> DataFrame:
     """Point each node, and its smaller neighbours, at the smallest of those."""
     lowest = links.groupBy("node").agg(F.min("root").alias("lowest"))
     moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    return links.join(lowest, "node").select(moved.alias("node"), F.col("lowest").alias("root")).distinct()
+    return look_up(links, lowest, ["node"]).select(moved.alias("node"), F.col("lowest").alias("root")).distinct()
 
 
 def _is_settled(links: DataFrame) -> bool:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from balancete.functions.columns import stack
+from balancete.operators.joins import look_up
 from balancete.operators.ordered import scan_groups
 from balancete.operators.totals import sums
 from balancete.storage import materialize
@@ -76,11 +77,8 @@ def _circles(state: DataFrame, totals: Sequence[str]) -> DataFrame:
         F.count("*").alias("length"), F.max("farthest").alias("farthest_of_all"), *sums(*totals)
     )
     depth = F.greatest("farthest_of_all", F.col("farthest_past") + F.col("length")) - F.col("position")
-    return (
-        scan_groups(trees, ["circle"], ["position"], highest_before={"farthest_past": "farthest"})
-        .join(circles, "circle")
-        .select("node", depth.alias("depth"), *totals)
-    )
+    around = scan_groups(trees, ["circle"], ["position"], highest_before={"farthest_past": "farthest"})
+    return look_up(around, circles, ["circle"]).select("node", depth.alias("depth"), *totals)
 
 
 def roll_up(nodes: DataFrame, measures: Sequence[str]) -> DataFrame:

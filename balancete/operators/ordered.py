@@ -40,11 +40,11 @@ def _sliced(rows: DataFrame, group: Sequence[str], order: Sequence[ColumnLike])
         .agg(F.sort_array(F.collect_list("_place")).alias("_cuts"))
     )
     sliced = keyed.join(F.broadcast(cuts), "_group", "left").withColumn("_slice", F.lit(0))
-    # A binary search, one projection per step. Never filter on `_slice`: Spark would inline all the
-    # steps into the condition, which triples in size with each of them.
+    # A binary search among the cuts. Exploding a one-element array changes no row, but keeps the
+    # optimizer from inlining one step into the next, which would triple the expression each time.
     for step in (2**bit for bit in reversed(range(bits))):
         search = f"if(get(_cuts, _slice + {step - 1}) <= _place, _slice + {step}, _slice)"
-        sliced = sliced.withColumn("_slice", F.expr(search))
+        sliced = sliced.withColumn("_slice", F.explode(F.array(F.expr(search))))
     return sliced.select(*rows.columns, "_slice", F.isnotnull("_cuts").alias("_is_cut"))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from balancete.operators.components import connected_components
+from balancete.operators.joins import look_up
 from balancete.storage import materialize, spread_if_small
 
 
@@ -44,7 +45,7 @@ def _with_a_possible_partner(names: DataFrame) -> DataFrame:
         "id", F.explode(F.array(*keys)).alias("half")
     )
     shared = halves.groupBy("half").count().where(F.col("count") > 1)
-    return names.join(halves.join(shared, "half", "left_semi"), "id", "left_semi")
+    return names.join(look_up(halves, shared, ["half"], "left_semi"), "id", "left_semi")
 
 
 def one_edit_links(names: DataFrame, min_length: int) -> DataFrame:
@@ -70,11 +71,6 @@ def with_canonical(names: DataFrame, links: DataFrame) -> DataFrame:
         .agg((F.count("*") + 1).alias("cluster_size"))
         .join(names.select(F.col("id").alias("root"), F.col("name").alias("canonical")), "root")
     )
-    return (
-        names.join(roots.withColumnRenamed("node", "id"), "id", "left")
-        .withColumn("root", F.coalesce("root", "id"))
-        .join(clusters, "root", "left")
-        .withColumns(
-            {"canonical": F.coalesce("canonical", "name"), "cluster_size": F.coalesce("cluster_size", F.lit(1))}
-        )
-    )
+    rooted = names.join(roots.withColumnRenamed("node", "id"), "id", "left")
+    members = look_up(rooted.withColumn("root", F.coalesce("root", "id")), clusters, ["root"], "left")
+    return members.withColumn("canonical", F.coalesce("canonical", "name")).fillna(1, ["cluster_size"])

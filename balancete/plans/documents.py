@@ -1,11 +1,13 @@
 """The twelve reports as printable lines of one shape, with their Portuguese titles and sentences.
 
-A document is one shop, report and period. Within it `bucket` is the week or month, if any, and `seq`
-orders the lines of a section and bucket. A line keeps its figures beside its `text`, so that a renderer
-can draw charts as well as print.
+A document is one shop, report and period, and reads in the order of `part`, `bucket` (the week or month,
+if any), `section_no` and `seq`. A line keeps its figures beside its `text`, so that a renderer can draw
+charts as well as print.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,9 +25,9 @@ from balancete.plans.charts import MONTHLY_SERIES
 from balancete.plans.profit import ALL_TIME
 
 LINE_SCHEMA = (
-    "shop_id bigint, report string, period string, title string, section string, bucket string, "
-    "heading string, seq int, label string, quantity decimal(18,3), amount decimal(18,2), pct double, "
-    "text string"
+    "shop_id bigint, report string, period string, title string, part int, bucket string, section_no int, "
+    "section string, heading string, seq int, label string, quantity decimal(18,3), amount decimal(18,2), "
+    "pct double, text string"
 )
 
 # The captions that the closings print before each measure.
@@ -59,6 +61,10 @@ def _captioned(style: MoneyStyle, **captions: object) -> Column:
     return _line(F.coalesce(_choose("section", captions), "label"), style)
 
 
+def _week_bucket(week: str) -> Column:
+    return F.when(F.col(week) > 0, F.format_string("%02d", week))
+
+
 def _document(rows: DataFrame, **columns: object) -> DataFrame:
     return rows.withColumns({name: F.lit(value) for name, value in columns.items()})
 
@@ -109,7 +115,7 @@ def _monthly_mix(rows: DataFrame, title: Column, week: str, week_heading: Column
     return _document(
         rows,
         title=title,
-        bucket=F.nullifzero(week),
+        bucket=_week_bucket(week),
         heading=_choose("section", headings),
         text=_captioned(brl, closing=_choose("label", CLOSING_CAPTIONS)),
     )
@@ -137,7 +143,7 @@ def _monthly_items(ledger: DataFrame) -> DataFrame:
     return _document(
         monthly.items(ledger).withColumn("pct", F.lit(None)),
         title=sentences.numeric_monthly_title("period"),
-        bucket=F.nullifzero("iso_week"),
+        bucket=_week_bucket("iso_week"),
         heading=_choose("section", {"week_total": week, "week_item": week, "category": closing}),
         text=F.coalesce(_choose("section", special), figure),
     )
@@ -250,24 +256,37 @@ def _overall_spend(ledger: DataFrame) -> DataFrame:
     )
 
 
-def builders(span: DateRange) -> dict[str, Callable[[DataFrame], DataFrame]]:
-    """For each report's name, the function from a ledger to its lines. `span` is the range report's."""
-    drafts = {
-        "annual": _annual,
-        "monthly": _monthly,
-        "monthly_outflow": _monthly_outflow,
-        "monthly_items": _monthly_items,
-        "monthly_categories": _monthly_categories,
-        "range": lambda ledger: _date_range(ledger, span),
-        "dashboard": _dashboard,
-        "profit_highlights": _profit_highlights,
-        "profit": _profit,
-        "sales_vs_expenses": _sales_vs_expenses,
-        "weekly_spend": _weekly_spend,
-        "overall_spend": _overall_spend,
-    }
-
-    def builder(report: str) -> Callable[[DataFrame], DataFrame]:
-        return lambda ledger: conform(drafts[report](ledger).withColumn("report", F.lit(report)), LINE_SCHEMA)
-
-    return {report: builder(report) for report in drafts}
+@dataclass(frozen=True)
+class Document:
+    """A report's name, what drafts its lines, and its outline: the parts in order, each with its sections."""
+
+    name: str
+    draft: Callable[[DataFrame], DataFrame]
+    outline: Sequence[Sequence[str]]
+
+    def lines(self, ledger: DataFrame) -> DataFrame:
+        """The lines of this report for every shop and period, in `LINE_SCHEMA`."""
+        parts = {section: part for part, sections in enumerate(self.outline, 1) for section in sections}
+        section_no = F.array_position(F.lit(list(parts)), F.col("section"))
+        placed = _document(self.draft(ledger), report=self.name, part=_choose("section", parts), section_no=section_no)
+        return conform(placed, LINE_SCHEMA)
+
+
+def all_documents(span: DateRange) -> list[Document]:
+    """The twelve reports, the costliest first. `span` is that of the range report."""
+    item_parts = [["total", "top_item", "top_category"], ["week_total", "week_item"], ["category"]]
+    range_parts = [["purchase", "week_total", "cost", "receipt"], ["closing"]]
+    return [
+        Document("monthly_items", _monthly_items, item_parts),
+        Document("weekly_spend", _weekly_spend, [["total", "category", "item"]]),
+        Document("overall_spend", _overall_spend, [["total", "category", "item"]]),
+        Document("monthly", _monthly, [["week"], ["cost", "receipt", "closing"]]),
+        Document("monthly_outflow", _monthly_outflow, [["week"], ["cost", "closing"]]),
+        Document("monthly_categories", _monthly_categories, [["total", "category"]]),
+        Document("annual", _annual, [["month", "comment", "growth"], ["closing"]]),
+        Document("range", partial(_date_range, span=span), range_parts),
+        Document("dashboard", _dashboard, [["purchases", "costs", "receipts"]]),
+        Document("profit_highlights", _profit_highlights, [["month"], ["outflow"], ["peak", "closing"]]),
+        Document("profit", _profit, [["month"], ["closing"]]),
+        Document("sales_vs_expenses", _sales_vs_expenses, [["week"], ["month"]]),
+    ]

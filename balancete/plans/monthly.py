@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from balancete.functions import money
-from balancete.functions.columns import ColumnLike, stack
+from balancete.functions.columns import ColumnLike, stack, unfold
 from balancete.functions.periods import iso_week, monday_week, month_period
 from balancete.operators import statements
 from balancete.operators.breakdowns import labelled_shares, numbered, top_label, with_week_no

@@ -4,10 +4,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Recording the Python call site of every column takes a third of the time spent on building a plan.
+DEFAULT_SETTINGS = {"spark.ui.enabled": False, "spark.python.sql.dataFrameDebugging.enabled": False}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, object] | None = None) -> SparkSession:
     """Start or reuse a session, leaving whatever is not given here to the cluster's own settings."""
-    builder = SparkSession.builder.appName("balancete").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("balancete")
     if master:
         builder = builder.master(master)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()

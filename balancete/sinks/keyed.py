@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from balancete import storage
 from balancete.functions.columns import conform
+from balancete.operators.joins import look_up
 
 BATCHES_PER_SNAPSHOT = 16
 
@@ -58,7 +59,7 @@ class KeyedTable:
 
     def _stored(self, folders: list[str], keys: DataFrame | None) -> DataFrame:
         rows = self.spark.read.schema(self._schema).parquet(*folders)
-        return rows if keys is None else rows.join(keys.distinct(), keys.columns, "left_semi")
+        return rows if keys is None else look_up(rows, keys.distinct(), keys.columns, "left_semi")
 
     def _standing(self, folders: list[str], keys: DataFrame | None = None) -> DataFrame:
         if not folders:

@@ -9,7 +9,6 @@ import posixpath
 import re
 import zipfile
 from collections.abc import Iterable, Iterator, Sequence
-from functools import lru_cache, reduce
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -43,9 +42,11 @@ Cell = tuple[str | None, float | None, bool]
 SheetRow = tuple[int, list[tuple[int, Cell]]]
 
 
-@lru_cache
-def _column_number(letters: str) -> int:
-    return reduce(lambda number, letter: number * 26 + ord(letter) - 64, letters, 0)
+def _column_number(address: str) -> int:
+    number = 0
+    for letter in address.rstrip("0123456789"):
+        number = number * 26 + ord(letter) - 64
+    return number
 
 
 class _Book:
@@ -122,7 +123,7 @@ class _Book:
             row_no, col_no, cells = int(row.get("r", row_no + 1)), 0, {}
             for cell in row:
                 address = cell.get("r")
-                col_no = _column_number(address.rstrip("0123456789")) if address else col_no + 1
+                col_no = _column_number(address) if address else col_no + 1
                 if value := self._cell(cell):
                     cells[col_no] = value
             row.clear()

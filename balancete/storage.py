@@ -2,12 +2,17 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 # How much stored input one task takes with ease.
 TASK_BYTES = 64 * 2**20
 
+_made_in_scope: ContextVar[list] = ContextVar("scratch folders")
+
 
 def child(folder: object, *names: str) -> str:
     """A path or URI below `folder`."""
@@ -55,9 +60,24 @@ def scratch_folder(spark: SparkSession) -> str:
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+    _made_in_scope.get([]).append((file_system, location))
     return path
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside the block as soon as it ends, as a stream must to run for good."""
+    made = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for file_system, location in made:
+            file_system.delete(location, True)
+            file_system.cancelDeleteOnExit(location)
+
+
 def fits_in_tasks(rows: DataFrame, tasks: int) -> bool:
     """Whether the files that `rows` comes from are no more than that many tasks' work. Nothing is read."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()

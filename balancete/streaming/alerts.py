@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from balancete.functions.money import reais
 from balancete.functions.periods import monday_week
 from balancete.operators.filters import dated
+from balancete.operators.joins import look_up
 from balancete.sinks.run import Run
 from balancete.sources.ledger import stream_ledger
 from balancete.sources.sheets import PURCHASES
@@ -34,7 +35,7 @@ def repeats(entries: DataFrame) -> DataFrame:
     lanes = F.ceil(F.col("count") / COPIES_PER_LANE).alias("lanes")
     repeated = hashed.groupBy("hash").count().where(F.col("count") > 1).select("hash", lanes)
     suspects = materialize(
-        hashed.join(repeated, "hash").select(
+        look_up(hashed, repeated, ["hash"]).select(
             F.struct(*CONTENT).alias("content"),
             monday_week("saved_at").alias("week"),
             "lanes",

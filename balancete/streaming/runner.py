@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from balancete.sinks.keyed import KeyedTable
 from balancete.sinks.run import Run
+from balancete.storage import scratch_scope
 
 # Batch 0 of a table is left for the rows that it starts with.
 FIRST_BATCH = 1
@@ -27,7 +28,8 @@ def run_stream(
     def handle(rows: DataFrame, batch_id: int) -> None:
         batch = FIRST_BATCH + batch_id
         if batch >= table.next_batch():
-            (apply_batch or table.upsert)(rows, batch)
+            with scratch_scope():
+                (apply_batch or table.upsert)(rows, batch)
         else:
             # Aggregates commit their state only when the batch is read to its end.
             rows.write.format("noop").mode("append").save()

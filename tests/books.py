@@ -114,6 +114,7 @@ def messy_tables(seed: int = 0) -> dict[str, list[dict]]:
     texts = ["10", " +10.00 ", "-1e1", "0", None, "", "\t", "1,50", "NaN", ".5", "5.", "0.005", "7\n", "1E+16"]
     categories = [None, "", " ", "Luz", "luz ", "Gás", "Ga\N{COMBINING ACUTE ACCENT}s", "*", "☕", "\uff21"]
     items = [None, "", "\N{NO-BREAK SPACE}", "Café", "Café\t", "CAFE", "Pão  doce", "Pão\ndoce", "🧾", "\uff21"]
+    cities = [None, " ", "São  Luís", "sao luis", "*"]
 
     def dated(**fields) -> dict:
         day = pick(days)
@@ -145,10 +146,7 @@ def messy_tables(seed: int = 0) -> dict[str, list[dict]]:
         "vendas_simples": [dated(valor=pick(numbers)) for _ in range(80)],
         "compra_edits": edits + edits[:40],
         "sheet_rows": _messy_exports(pick, texts, items),
-        "shops": [
-            {"shop_id": shop, "city": pick([None, " ", "São  Luís", "sao luis", "*"]), "parent_id": pick([None, *shops])}
-            for shop in range(1, 20)
-        ],
+        "shops": [{"shop_id": n, "city": pick(cities), "parent_id": pick([None, *shops])} for n in range(1, 20)],
         "report_requests": [
             {
                 "request_id": request_id,

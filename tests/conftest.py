@@ -18,7 +18,6 @@ def spark():
             "spark.sql.shuffle.partitions": 8,
             "spark.sql.session.timeZone": "America/Santiago",
             "spark.sql.codegen.cache.maxEntries": 2000,
-            "spark.python.sql.dataFrameDebugging.enabled": False,
             "spark.ui.showConsoleProgress": False,
         },
     )

@@ -166,6 +166,17 @@ def test_all_twelve_reports_are_regenerated_with_their_wording(spark, book, out)
         ("weekly_spend", "Relatório de Gastos Semanais", "Frios: R$ 1,200.50 (91.6%)"),
         ("overall_spend", "Relatório de Gastos por Tipo", "Total Geral de Gastos: R$ 1,630.50"),
     }
+    assert all(line.part and line.section_no for line in lines)
+    december = [line for line in lines if (line.report, line.period) == ("monthly", "2024-12")]
+    december.sort(key=lambda line: (line.part, line.bucket or "", line.section_no, line.seq))
+    assert [(line.heading, line.text) for line in december] == [
+        ("Semana 1 de Dezembro", "Bebidas: R$ 80,00 (100.0%)"),
+        ("Semana 2 de Dezembro", "Padaria: R$ 20,00 (100.0%)"),
+        ("Fechamento do Mês", "Total Comprado: R$ 100,00"),
+        ("Fechamento do Mês", "Total Custos: R$ 0,00"),
+        ("Fechamento do Mês", "Total Recebido: R$ 0,00"),
+        ("Fechamento do Mês", "Saldo do Fechamento: R$ -100,00"),
+    ]
     documents = sorted({(line.shop_id, line.report, line.period) for line in lines})
     assert stored(spark, out / "success_log", "shop_id", "report", "period") == documents
 

@@ -31,7 +31,7 @@ def test_a_keys_rows_are_replaced_together_by_the_greatest_version(table):
     assert rows_of(table.read(before=1)) == [("a", 1, "x"), ("a", 1, "y"), ("b", 5, "x")]
 
 
-def test_a_batch_counts_once_and_only_when_complete(table, tmp_path):
+def test_a_batch_counts_once_and_only_when_complete(table):
     apply(table, ("a", 1, "x"), batch=0)
     apply(table, ("a", 9, "offered again"), batch=0)
     failing = table.spark.range(1).select(F.raise_error(F.lit("disk full")).cast("string").alias("key"))
@@ -58,6 +58,13 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(storage.shared_root(spark).removeprefix("file:") in path for path in stored.inputFiles())
 
 
+def test_a_scope_removes_its_own_scratch_folders_only(spark):
+    outside = storage.scratch_folder(spark)
+    with storage.scratch_scope():
+        inside = storage.scratch_folder(spark)
+    assert storage.exists(spark, outside) and not storage.exists(spark, inside)
+
+
 def test_a_cluster_must_name_a_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

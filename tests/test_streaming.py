@@ -24,7 +24,9 @@ STREAMED_TABLES = {
 @pytest.mark.parametrize("job", STREAMED_TABLES, ids=lambda job: job.__name__)
 def test_three_deliveries_with_a_crash_in_between(spark, tmp_path, monkeypatch, job):
     tables, out = messy_tables(2), tmp_path / "out"
-    feeds = {name: random.Random(0).sample(rows, len(rows)) for name in STREAMED_TABLES[job] for rows in [tables.pop(name)]}
+    feeds = {name: tables.pop(name) for name in STREAMED_TABLES[job]}
+    for rows in feeds.values():
+        random.Random(0).shuffle(rows)
     data_dir = write_tables(tmp_path / "in", **tables)
     upsert = KeyedTable.upsert
 

@@ -1,5 +1,7 @@
 """The jobs that start from Excel files, against a plain reader, on the sample uploads and on odd ones."""
 
+import subprocess
+import sys
 from collections import Counter, defaultdict
 from datetime import datetime
 from decimal import Decimal
@@ -7,6 +9,7 @@ from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import cloudpickle
 
 from balancete.analysis.history import workbook_version_diff
 from balancete.jobs import workbooks as jobs
@@ -177,7 +180,8 @@ def test_annual_report(spark, data_dir, uploads):
         years = {month[:4] for month in sheets[0]}
         for period in years | {month for sheet in sheets for month in sheet if month[:4] in years}:
             p, c, r = (sum(total(sheet[m]) for m in sheet if m.startswith(period)) for sheet in sheets)
-            expected.append((upload.shop_id, int(period[:4]), int(period[5:] or 0), upload.id, "ok", p, c, r, r - p - c))
+            year, month = int(period[:4]), int(period[5:] or 0)
+            expected.append((upload.shop_id, year, month, upload.id, "ok", p, c, r, r - p - c))
     assert_rows(jobs.workbooks_to_annual_report(spark, data_dir), expected)
 
 
@@ -304,6 +308,13 @@ def test_a_folder_without_uploads_fails_clearly(spark, tmp_path):
         jobs.ingest_workbooks(spark, tmp_path)
 
 
+def test_unpacking_needs_no_installation_on_the_executors(tmp_path):
+    task = cloudpickle.dumps((xlsx.unpack, workbook(BOOK)))
+    program = "import pickle, sys; unpack, content = pickle.load(sys.stdin.buffer); print(unpack(content, ['*']))"
+    worker = subprocess.run([sys.executable, "-I", "-c", program], input=task, cwd=tmp_path, capture_output=True)
+    assert b"Bebidas" in worker.stdout, worker.stderr
+
+
 def test_escapes_booleans_and_phonetic_hints():
     cells = [
         "a_x000D_b_x005F_x0041_",
