@@ -1,6 +1,7 @@
 """One run of a job: the folder that it writes its tables to, and the log that it keeps there."""
 
 import logging
+import threading
 import traceback
 import uuid
 from collections.abc import Sequence
@@ -35,6 +36,7 @@ class Run:
         self.id = uuid.uuid4().hex
         self.folder = str(output_dir) if output_dir else storage.scratch_folder(spark)
         self.started_at = F.lit(datetime.now(timezone.utc)).cast("timestamp_ntz")
+        self._claiming = threading.Lock()
 
     def __enter__(self) -> "Run":
         return self
@@ -52,10 +54,11 @@ class Run:
     def path(self, table: str) -> str:
         """The folder of one of the run's tables. A folder that something else made is never taken over."""
         path, claim = storage.child(self.folder, table), storage.child(self.folder, "_tables", table)
-        if not storage.exists(self.spark, claim):
-            if storage.exists(self.spark, path):
-                raise FileExistsError(f"{path} exists and is not one of this library's tables")
-            storage.touch(self.spark, claim)
+        with self._claiming:
+            if not storage.exists(self.spark, claim):
+                if storage.exists(self.spark, path):
+                    raise FileExistsError(f"{path} exists and is not one of this library's tables")
+                storage.touch(self.spark, claim)
         return path
 
     def read(self, table: str, schema: StructType) -> DataFrame:

@@ -15,6 +15,7 @@ def spark():
     session = build_session(
         "local[*]",
         {
+            "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": 8,
             "spark.sql.session.timeZone": "America/Santiago",
             "spark.sql.codegen.cache.maxEntries": 2000,

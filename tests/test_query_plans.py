@@ -72,6 +72,6 @@ def test_the_sample_is_thinned_before_its_shuffle(spark, small_dir, plan_of):
 def test_slicing_stays_bounded_with_a_large_clusters_partitions(spark, as_if_large, plan_of):
     cluster = spark.newSession()
     cluster.conf.set("spark.sql.shuffle.partitions", 50_000)
-    rows = cluster.range(1000).select((F.col("id") / 500).cast("int").alias("g"), "id")
+    rows = cluster.range(10**9).select((F.col("id") / 500).cast("int").alias("g"), "id")
     plan = plan_of(ranked(rows, ["g"], ["id"]).where("seq = 1 AND g = 1"))
     assert "limit=16383" in plan and len(plan) < 30_000
