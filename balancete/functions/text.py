@@ -22,19 +22,23 @@ def trimmed(text: ColumnLike) -> Column:
     return F.when(is_tidy, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
-def trimmed_or_null(text: ColumnLike) -> Column:
-    """The trimmed text, or null if nothing remains."""
-    return F.nullif(trimmed(text), F.lit(""))
+def _has_content(text: ColumnLike) -> Column:
+    return as_column(text).rlike(r"\P{IsWhite_Space}")
 
 
 def is_blank(text: ColumnLike) -> Column:
     """True for null, empty or white-space-only text."""
-    return trimmed_or_null(text).isNull()
+    return ~F.coalesce(_has_content(text), F.lit(False))
 
 
 def unless_blank(text: ColumnLike) -> Column:
     """The text exactly as typed, or null if it is blank."""
-    return F.when(~is_blank(text), as_column(text))
+    return F.when(_has_content(text), as_column(text))
+
+
+def trimmed_or_null(text: ColumnLike) -> Column:
+    """The trimmed text, or null if nothing remains."""
+    return F.when(_has_content(text), trimmed(text))
 
 
 def folded(text: ColumnLike) -> Column:

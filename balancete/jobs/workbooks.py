@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from balancete.operators.feeds import arrival_batches
+from balancete.operators.filters import is_from
 from balancete.plans import books
 from balancete.sinks.keyed import KeyedTable, newest
 from balancete.sinks.run import Run
 from balancete.sources import workbooks
-from balancete.sources.ledger import published_fields
+from balancete.sources.ledger import published_fields, read_ledger, to_sheet_table
 from balancete.sources.sheets import ALL_SHEETS, CASH_SHEETS, COSTS, PROFIT_SHEETS, SALES
 from balancete.sources.tables import read_table
 from balancete.sources.workbooks import REFUSAL_SCHEMA, UPLOAD, UPLOAD_ORDER, read_uploads
@@ -56,11 +57,29 @@ def ingest_workbooks(spark: SparkSession, data_dir: str, output_dir: str | None
     with Run(spark, "ingest_workbooks", output_dir) as run:
         rows = materialize(workbooks.sheet_entries(read_uploads(spark, data_dir), ALL_SHEETS))
         refused = run.replace("quarantined_sheets", workbooks.refusals(rows))
-        accepted = rows.where(F.isnotnull("row_no")).join(refused, ["workbook_id", "sheet_name"], "left_anti")
+        accepted = workbooks.accepted(rows, refused).where(F.isnotnull("row_no"))
         ledger = accepted.select("workbook_id", "sheet_name", "row_no", "shop_id", "kind", *published_fields())
         return run.replace("workbook_ledger", ledger)
 
 
+def workbooks_to_sheet_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write each shop's latest usable sheets as the six sheet tables, so that any query can run on Excel books.
+
+    The output folder then serves as an input folder. Unusable sheets go to `quarantined_sheets`.
+    """
+    with Run(spark, "workbooks_to_sheet_tables", output_dir) as run:
+        rows = materialize(workbooks.sheet_entries(read_uploads(spark, data_dir), ALL_SHEETS))
+        refused = run.replace("quarantined_sheets", workbooks.refusals(rows))
+        sheets = newest(workbooks.accepted(rows.where(F.isnull("row_no")), refused), SHEET_KEY, UPLOAD_ORDER)
+        standing = materialize(sheets.select("workbook_id", "source"))
+        # Ids are given straight off the stored rows, so a task that is run again gives the same ones.
+        stamps = {"entry_id": F.monotonically_increasing_id(), "saved_at": F.col("uploaded_at")}
+        for sheet in ALL_SHEETS:
+            entries = rows.where(is_from(sheet) & F.isnotnull("row_no")).withColumns(stamps)
+            run.replace(f"{sheet.table}.parquet", to_sheet_table(entries.join(standing, standing.columns), sheet))
+        return read_ledger(spark, run.folder).select("source", "shop_id", "saved_at", *published_fields())
+
+
 def workbooks_to_annual_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Monthly and annual closings from each shop's latest file. A broken book gives one row that says why."""
     with Run(spark, "workbook_annual", output_dir) as run:
@@ -101,7 +120,7 @@ def apply_uploads(uploads: DataFrame, ledger: KeyedTable, quarantine: KeyedTable
     rows = materialize(workbooks.sheet_entries(uploads, ALL_SHEETS))
     refused = workbooks.refusals(rows)
     quarantine.upsert(refused)
-    usable = rows.join(refused, ["workbook_id", "sheet_name"], "left_anti")
+    usable = workbooks.accepted(rows, refused)
     entries = usable.select(*SHEET_KEY, *UPLOAD_ORDER, "row_no", "kind", *published_fields())
     ledger.upsert(newest(entries, SHEET_KEY, UPLOAD_ORDER))
 

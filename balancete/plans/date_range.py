@@ -1,6 +1,6 @@
 """Reports on a range of dates, in Monday-to-Sunday weeks, for the shops that bought something in it."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from balancete.functions import money
@@ -92,26 +92,26 @@ def clipped_weeks(ledger: DataFrame, span: DateRange) -> DataFrame:
 
 
 def _timeline(ledger: DataFrame) -> DataFrame:
-    """A shop's totals per instant, marking those with a purchase and each week's first and last of them."""
-    instants = side_by_side(dated(ledger), CASH_SHEETS, "shop_id", "ts")
-    week = Window.partitionBy("shop_id", monday_week())
-    bought_at = F.when(F.col("has_purchases"), F.col("ts"))
-    return instants.select(
-        "shop_id",
-        "ts",
-        F.lit(0).alias("side"),
-        *(sheet.measure for sheet in CASH_SHEETS),
-        F.col("has_purchases").cast("int").alias("bought"),
-        (bought_at == F.min(bought_at).over(week)).cast("int").alias("weeks_begun"),
-        (bought_at == F.max(bought_at).over(week)).cast("int").alias("weeks_ended"),
+    """A shop's totals per instant, and a mark at the first and at the last purchase of each of its weeks."""
+    instants = side_by_side(dated(ledger), CASH_SHEETS, "shop_id", "ts").select(
+        "shop_id", "ts", "purchases", "costs", "receipts", F.col("has_purchases").cast("int").alias("bought")
+    )
+    marks = unfold(["ts", "weeks_begun", "weeks_ended"], [(F.col("first"), 1, 0), (F.col("last"), 0, 1)])
+    weeks = (
+        dated(ledger, [PURCHASES])
+        .groupBy("shop_id", monday_week())
+        .agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
+        .select("shop_id", marks)
     )
+    return stack([instants, weeks]).withColumn("side", F.lit(0))
 
 
 def requested_closings(ledger: DataFrame, requests: DataFrame) -> DataFrame:
     """The closing of each request's own shop and range, or why it has none.
 
     Joining requests to entries would multiply them. Instead the bounds are placed in the shop's
-    timeline, and a closing is the running total at its end less that before its start.
+    timeline, and a closing is the running total at its end less that before its start. Its weeks are
+    those begun by its end less those ended before its start.
     """
     is_valid = F.coalesce(F.col("range_start") <= F.col("range_end"), F.lit(False))
     sides = unfold(["ts", "side"], [(F.col("range_start"), -1), (F.col("range_end"), 1)])

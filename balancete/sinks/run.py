@@ -82,10 +82,15 @@ class Run:
     def replace_periods(self, table: str, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Replace just the folders that `rows` has data for, and return the whole stored table.
 
-        Rebalancing gives a small period one file and splits a large one over many tasks.
+        Rebalancing gives a small period one file and splits a large one over many tasks. It would leave all
+        folders of a small table to a single task, so those are dealt out to the cores instead.
         """
-        writer = rows.hint("rebalance", *partition_by).write.mode("overwrite")
-        writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(self.path(table))
+        if storage.fits_in_tasks(rows, 1):
+            arranged = storage.spread_if_small(rows, *partition_by)
+        else:
+            arranged = rows.hint("rebalance", *partition_by)
+        writer = arranged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*partition_by).parquet(self.path(table))
         logger.info("%s wrote periods of table %s", self.name, table)
         return self.read(table, rows.schema)
 

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from balancete.functions import money
-from balancete.functions.columns import stack
-from balancete.sources.sheets import ALL_SHEETS, PURCHASES, Sheet
-from balancete.sources.tables import read_optional_table, read_table, stream_table
+from balancete.functions.columns import conform, stack
+from balancete.sources.sheets import ALL_SHEETS, FIELDS, PURCHASES, Sheet
+from balancete.sources.tables import SCHEMAS, read_optional_table, read_table, stream_table
 
 
 def entry_fields(rows: DataFrame, sheet: Sheet) -> list[Column]:
@@ -62,6 +62,13 @@ def to_ledger(rows: DataFrame, sheet: Sheet, *extra: Column) -> DataFrame:
     )
 
 
+def to_sheet_table(entries: DataFrame, sheet: Sheet) -> DataFrame:
+    """The reverse of `to_ledger`: a sheet's entries in the schema of its table."""
+    fields = dict(zip(FIELDS, published_fields(), strict=True))
+    columns = {sheet.column(field): fields[field] for field in sheet.headers}
+    return conform(entries.withColumns(columns), SCHEMAS[sheet.table])
+
+
 def read_ledger(
     spark: SparkSession, data_dir: str, sheets: Sequence[Sheet] = ALL_SHEETS, optional: Sequence[Sheet] = ()
 ) -> DataFrame:

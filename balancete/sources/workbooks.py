@@ -19,7 +19,7 @@ from balancete.functions import money
 from balancete.functions.dates import date_from_serial, date_from_text
 from balancete.functions.labels import phrase
 from balancete.functions.periods import month_start
-from balancete.functions.text import trimmed_or_null
+from balancete.functions.text import is_blank, trimmed_or_null, unless_blank
 from balancete.sources import xlsx
 from balancete.sources.sheets import FIELDS, Sheet, match_headers
 from balancete.sources.tables import SourceError, has_table, read_table
@@ -96,7 +96,7 @@ def typed_cells(blocks: DataFrame) -> DataFrame:
     return (
         blocks.select("*", F.inline("rows"))
         .select("*", F.explode("cells").alias("col_no", "cell"))
-        .where(cell.number.isNotNull() | (cell.text != ""))
+        .where(cell.text != "")
         .select(
             "workbook_id",
             "sheet_name",
@@ -104,29 +104,15 @@ def typed_cells(blocks: DataFrame) -> DataFrame:
             "col_no",
             "file_path",
             F.nullif(F.get("headers", F.col("col_no") - 1), F.lit("")).alias("header"),
-            cell.text.alias("text_value"),
+            F.when(cell.number.isNull(), cell.text).alias("text_value"),
             F.when(moment.isNull(), cell.number).alias("number_value"),
             moment.alias("time_value"),
         )
     )
 
 
-def _shown(field: str) -> Column:
-    """A cell as text, exactly as typed; null if it is blank."""
-    cell = F.col(f"{field}_cell")
-    number = F.regexp_replace(cell.number.cast("string"), r"\.0$", "")
-    return F.when(F.isnotnull(f"{field}_text"), cell.text).otherwise(number)
-
-
-def _scaled(field: str, scale: int) -> Column:
-    cell = F.col(f"{field}_cell")
-    return F.coalesce(money.scaled_number(cell.number, scale), money.scaled_text(cell.text, scale))
-
-
-def _is_filled(*fields: str) -> Column:
-    numbers = F.coalesce(*(f"{field}_cell.number" for field in fields))
-    texts = F.coalesce(*(f"{field}_text" for field in fields))
-    return numbers.isNotNull() | texts.isNotNull()
+def _cell(field: str) -> Column:
+    return F.try_element_at("cells", F.col(f"{field}_at"))
 
 
 def sheet_entries(uploads: DataFrame, sheets: Sequence[Sheet]) -> DataFrame:
@@ -137,31 +123,37 @@ def sheet_entries(uploads: DataFrame, sheets: Sequence[Sheet]) -> DataFrame:
     turns that into a verdict on its sheet, and `spread_faults` into one on its book.
     """
     blocks = match_headers(unpack_sheets(uploads, [sheet.name for sheet in sheets]), sheets, "wanted")
-    moment = F.coalesce(date_from_serial("date_cell.number", "date1904"), date_from_text("date_text"))
-    bad_header, bad_date = F.col("bad_header"), _is_filled("date") & F.isnull("ts")
-    fault = F.when(bad_header, "bad_header").when(bad_date, "bad_date")
+    bad_header, bad_date = F.col("bad_header"), F.isnotnull("date") & F.isnull("ts")
     header_detail = F.array_join(F.concat("missing_headers", "repeated_headers"), ",")
-    date_detail = phrase("row ", F.col("row_no"), ": ", _shown("date"))
-    detail = F.when(bad_header, header_detail).when(bad_date, date_detail)
+    judged = blocks.withColumns(
+        {
+            "sheet_name": F.coalesce("sheet_name", F.nullif("wanted", F.lit(FIRST_SHEET))),
+            "fault": F.coalesce("fault", F.when(bad_header, "bad_header")),
+            "detail": F.coalesce("error", F.when(bad_header, header_detail)),
+        }
+    )
+    date_detail = phrase("row ", F.col("row_no"), ": ", F.col("date"))
+    serial = _cell("date").number
+    moment = F.when(serial.isNull(), date_from_text("date")).otherwise(date_from_serial(serial, "date1904"))
     return (
-        blocks.select("*", F.inline_outer(F.when(~bad_header, F.col("rows"))))
-        .withColumns({f"{field}_cell": F.try_element_at("cells", F.col(f"{field}_at")) for field in FIELDS})
-        .withColumns({f"{field}_text": trimmed_or_null(f"{field}_cell.text") for field in FIELDS})
-        .where(F.isnull("row_no") | _is_filled(*FIELDS))
+        judged.select("*", F.inline_outer(F.when(~bad_header, F.col("rows"))))
+        .withColumns({field: _cell(field).text for field in FIELDS})
+        .where(F.isnull("row_no") | ~is_blank(F.concat_ws("", *FIELDS)))
+        .withColumn("date", trimmed_or_null("date"))
         .withColumn("ts", moment)
         .select(
             *UPLOAD,
-            F.coalesce("sheet_name", F.nullif("wanted", F.lit(FIRST_SHEET))).alias("sheet_name"),
+            "sheet_name",
             "source",
             "kind",
-            F.coalesce("fault", fault).alias("fault"),
-            F.coalesce("error", detail).alias("detail"),
+            F.when(bad_date, "bad_date").otherwise(F.col("fault")).alias("fault"),
+            F.when(bad_date, date_detail).otherwise(F.col("detail")).alias("detail"),
             "row_no",
             "ts",
-            _shown("category").alias("category"),
-            _shown("item").alias("item"),
-            _scaled("quantity", money.QUANTITY_SCALE).alias("millis"),
-            _scaled("amount", money.MONEY_SCALE).alias("cents"),
+            unless_blank("category").alias("category"),
+            unless_blank("item").alias("item"),
+            money.scaled_text("quantity", money.QUANTITY_SCALE).alias("millis"),
+            money.scaled_text("amount", money.MONEY_SCALE).alias("cents"),
         )
     )
 
@@ -193,6 +185,11 @@ def spread_faults(rows: DataFrame) -> DataFrame:
     )
 
 
+def accepted(rows: DataFrame, refused: DataFrame) -> DataFrame:
+    """The rows of the sheets that are not among the `refusals`."""
+    return rows.join(refused, ["workbook_id", "sheet_name"], "left_anti")
+
+
 def refusals(rows: DataFrame) -> DataFrame:
     """One row per upload and sheet that has a fault, with the first cause."""
     faulty = rows.where(F.isnotnull("fault")).groupBy(*UPLOAD, "sheet_name").agg(_first_fault().alias("first"))

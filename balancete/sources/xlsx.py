@@ -20,6 +20,7 @@ SMALL_PART_BYTES = 2**18
 ROWS_PER_BLOCK = 1_000
 ROWS_PER_BATCH = 20_000
 
+# Every cell has a text. That of a number is its shortest spelling, without the noise that Excel stores.
 CELL = pa.struct([("text", pa.string()), ("number", pa.float64()), ("date_styled", pa.bool_())])
 BLOCK = pa.schema(
     [
@@ -38,7 +39,7 @@ _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 5
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
 _ESCAPED_CHARACTER = re.compile(r"_x(?![dD][89a-fA-F])([0-9a-fA-F]{4})_")
 
-Cell = tuple[str | None, float | None, bool]
+Cell = tuple[str, float | None, bool]
 SheetRow = tuple[int, list[tuple[int, Cell]]]
 
 
@@ -105,7 +106,8 @@ class _Book:
         if not value or kind == "e":
             return None
         if kind == "n":
-            return None, float(value), cell.get("s", "0") in self.date_styles
+            number = float(value)
+            return repr(number).removesuffix(".0"), number, cell.get("s", "0") in self.date_styles
         if kind == "b":
             value = "TRUE" if value == "1" else "FALSE"
         return self.strings[int(value)] if kind == "s" else value, None, False
@@ -140,7 +142,7 @@ def _sheet_blocks(book: _Book, wanted: str, headers_only: bool) -> list[dict]:
     header, body = {}, []
     for row_no, cells in book.rows(tab):
         if row_no == 1:
-            header = {col_no: text for col_no, (text, _, _) in cells}
+            header = {col_no: text for col_no, (text, number, _) in cells if number is None}
         elif headers_only:
             break
         else:

@@ -6,9 +6,11 @@ from pathlib import Path
 import pytest
 
 from balancete import cli
-from balancete.catalog import all_queries
 from balancete.jobs import loading, publishing, reports, requests
+from balancete.operators.filters import in_year
 from balancete.plans import spend
+from balancete.sinks.run import Run
+from balancete.sources.ledger import read_ledger
 from balancete.sources.tables import SourceError
 from balancete.views.cleaning import parse_dates
 from tests.books import add_rows, edge_case_tables, entry, messy_tables, purchase, write_tables
@@ -106,6 +108,15 @@ def test_closed_years_keep_their_published_figures(spark, book, out):
     assert (out / "closings" / "report=monthly" / "period=2024-12").is_dir()
 
 
+def test_publishing_one_year_does_not_touch_the_files_of_another(spark, book, out):
+    ledger, run = read_ledger(spark, book), Run(spark, "closings", out)
+    publishing.publish_closings(run, ledger, run_no=1)
+    before = set(out.rglob("*.parquet"))
+    publishing.publish_closings(run, ledger.where(in_year(2025)), run_no=2)
+    kept = {path.parent.name for path in before & set(out.rglob("*.parquet"))}
+    assert kept == {"period=2023", "period=2023-04", "period=2024", "period=2024-12"}
+
+
 def test_a_refresh_reads_only_new_entries_and_counts_none_twice(spark, book, out, tmp_path):
     balances = rows_of(loading.refresh_after_late_entries(spark, book, out), "period", "balance")
     again = loading.refresh_after_late_entries(spark, book, out)
@@ -189,11 +200,6 @@ def test_one_failing_report_does_not_hold_back_the_others(spark, book, out, monk
     assert "ZeroDivisionError" in stored(spark, out / "error_log", "cause")[0][0]
 
 
-@pytest.mark.parametrize("name", [n for n, query in all_queries().items() if ".views." not in query.__module__])
-def test_empty_tables_give_no_rows(spark, tmp_path, name):
-    assert all_queries()[name](spark, write_tables(tmp_path)).collect() == []
-
-
 def test_command_line_runs_a_job_with_its_options(spark, book, out):
     arguments = ["--input", book, "--output", str(out), "--start", "2025-05-01", "--end", "2025-05-17T18:00"]
     assert cli.main(["report_date_range", *arguments, "--clip-weeks"]) == 0

@@ -23,7 +23,7 @@ from balancete.sources.sheets import (
     PURCHASES,
     SIMPLE_BOOK,
 )
-from balancete.sources.tables import SourceError
+from balancete.sources.tables import SourceError, read_table
 from balancete.sources.workbooks import FAULTS
 from balancete.streaming.corrections import stream_workbook_uploads
 from tests.books import add_rows, write_tables
@@ -36,7 +36,7 @@ BOOK = {
     "compras da semana": [
         ["TOTAL", None, " Data\t", "tipo", "Itens", "QUANTIDADE", "obs"],
         [2.675, "x", APRIL, "Bebidas ", " Café ↪", 1.0005],
-        [2.675, "x", APRIL, "Bebidas ", " Café ↪", 1.0005],
+        [Raw("><v>2.6749999999999998</v>"), "x", APRIL, "Bebidas ", " Café ↪", 1.0005],
         [],
         [Raw("><f>1+2</f><v>3</v>"), None, " 5/2/2025 ", " ", "Pão\ndoce", "meia dúzia"],
         [" +7.00 ", None, None, "Frios", "Café ↪"],
@@ -152,6 +152,14 @@ def test_ingest(spark, data_dir, uploads):
     assert_rows(jobs.ingest_workbooks(spark, data_dir), expected)
 
 
+def test_sheet_tables_hold_the_standing_sheets(spark, data_dir, uploads, tmp_path):
+    standing = {(sheet.table, u.shop_id): (u.uploaded_at, entries) for u, sheet, entries in usable_sheets(uploads)}
+    expected = [(*key, at, *entry) for key, (at, entries) in standing.items() for entry in entries.values()]
+    assert_rows(jobs.workbooks_to_sheet_tables(spark, data_dir, tmp_path), expected)
+    ids = rows_of(read_table(spark, tmp_path, "compras"), "entry_id")
+    assert len(set(ids)) == len(ids)
+
+
 def test_source_check(spark, data_dir, uploads):
     def verdict(book, sheet):
         if book.tabs is None or sheet.name not in book.tabs:
