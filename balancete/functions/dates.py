@@ -37,7 +37,8 @@ def date_from_text(text: ColumnLike, day_first: Column | bool = False) -> Column
 
 def is_ambiguous(text: ColumnLike) -> Column:
     """True if trimmed date text names one day when read day-first and another when read month-first."""
-    return F.coalesce(date_from_text(text, True) != date_from_text(text, False), F.lit(False))
+    one, other = (F.nullif(F.regexp_extract(text, SLASH_DATE, part), F.lit("")).cast("int") for part in (1, 2))
+    return F.coalesce((one != other) & one.between(1, 12) & other.between(1, 12), F.lit(False))
 
 
 def date_from_serial(serial: ColumnLike, date1904: ColumnLike) -> Column:

@@ -69,7 +69,7 @@ def percent_text(pct: ColumnLike) -> Column:
     The double is first read as the decimal that it stands for, so that 0.35 is a true half.
     """
     digits = F.format_number(as_column(pct).cast("decimal(38,17)"), 1)
-    return phrase(F.translate(digits, ",", ""), "%")
+    return phrase(F.replace(digits, F.lit(",")), "%")
 
 
 def balance_sign(balance: ColumnLike) -> Column:

@@ -52,4 +52,4 @@ def folded(text: ColumnLike) -> Column:
     decomposed = F.java_method(F.lit("com.ibm.icu.text.Normalizer"), F.lit("decompose"), text, F.lit(False))
     is_ascii = F.octet_length(text) == F.length(text)
     plain = F.when(is_ascii, text).otherwise(F.regexp_replace(decomposed, r"\p{M}+", ""))
-    return F.trim(F.regexp_replace(F.lower(plain), r"\p{IsWhite_Space}+", " "))
+    return F.lower(F.trim(F.regexp_replace(plain, r"\p{IsWhite_Space}+", " ")))

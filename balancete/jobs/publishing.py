@@ -12,15 +12,16 @@ from balancete.functions.dates import instant
 from balancete.jobs.loading import DEFAULT_CUT_OFF
 from balancete.operators.filters import DEFAULT_END, DEFAULT_START, DateRange
 from balancete.operators.statements import CASH_MEASURES
-from balancete.plans import catalogue, documents
+from balancete.plans import catalogue, documents, pages
 from balancete.plans.catalogue import REPORT
 from balancete.sinks.run import SUCCESS_LOG, Run
 from balancete.sources.ledger import read_ledger
-from balancete.sources.sheets import CASH_SHEETS, SALES
+from balancete.sources.sheets import CASH_SHEETS, SALES, SIMPLE_BOOK
 from balancete.sources.tables import read_table
 from balancete.storage import materialize
 
 CONCURRENT_REPORTS = 4
+OPTIONAL_SHEETS = (SALES, *SIMPLE_BOOK)
 DUE_CLOSINGS_SCHEMA = (
     "shop_id bigint, report string, period string, reason string, last_ok_at timestamp_ntz, "
     "purchases decimal(18,2), costs decimal(18,2), receipts decimal(18,2), balance decimal(18,2), "
@@ -80,11 +81,12 @@ def regenerate_all_reports(
     """Load the books once and rebuild all twelve reports as printable lines in one table, logging each.
 
     A few reports run side by side, so that one's small last stages don't idle the cluster. If one
-    fails, the others are still written and logged before the job fails.
+    fails, the others are still written and logged before the job fails. The tables of sales and of simple
+    books may be missing.
     """
     with Run(spark, "regenerate_all_reports", output_dir) as run:
         reports = documents.all_documents(DateRange(start, end))
-        ledger = materialize(read_ledger(spark, data_dir, optional=[SALES]).drop("entry_id", "saved_at"))
+        ledger = materialize(read_ledger(spark, data_dir, optional=OPTIONAL_SHEETS).drop("entry_id", "saved_at"))
 
         def write(report: documents.Document) -> None:
             run.replace_part("reports", report.lines(ledger).drop("report"), "report", report.name)
@@ -98,3 +100,23 @@ def regenerate_all_reports(
         for outcome in writes.values():
             outcome.result()
         return lines
+
+
+def print_report(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    report: str = "annual",
+    lines_per_page: int = 40,
+    start: datetime = DEFAULT_START,
+    end: datetime = DEFAULT_END,
+) -> DataFrame:
+    """Set one of the twelve reports as numbered pages of text, ready to send to each shop."""
+    with Run(spark, "print_report", output_dir) as run:
+        known = {document.name: document for document in documents.all_documents(DateRange(start, end))}
+        if report not in known:
+            raise ValueError(f"There is no report '{report}'. Choose from: {', '.join(known)}")
+        lines = materialize(known[report].lines(read_ledger(spark, data_dir, optional=OPTIONAL_SHEETS)))
+        printed = pages.paginate(lines, lines_per_page).drop("report")
+        return run.replace_part("pages", printed, "report", report)

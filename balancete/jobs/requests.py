@@ -8,7 +8,6 @@ from balancete.sinks.run import Run
 from balancete.sources.ledger import read_ledger
 from balancete.sources.sheets import CASH_SHEETS
 from balancete.sources.tables import read_table
-from balancete.storage import materialize
 
 
 def _requests(spark: SparkSession, data_dir: str, report: str) -> DataFrame:
@@ -26,11 +25,13 @@ def range_closings_on_request(spark: SparkSession, data_dir: str, output_dir: st
 def dashboard_on_request(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The three monthly series of every requested dashboard, for its chosen year or the default one.
 
-    Requests for a year without purchases are listed in `unanswered_dashboards`.
+    `dashboard_answers` has one row per request, with its points in an array. Requests for a year without
+    purchases are also listed in `unanswered_dashboards`.
     """
     with Run(spark, "dashboard_requests", output_dir) as run:
         series = dashboard.selectable_series(read_ledger(spark, data_dir, CASH_SHEETS))
-        answers = materialize(dashboard.requested_series(series, _requests(spark, data_dir, "dashboard")))
+        answers = dashboard.requested_series(series, _requests(spark, data_dir, "dashboard"))
+        answers = run.replace("dashboard_answers", answers)
         cause = F.when(F.isnull("ano"), "no_purchases").otherwise("no_purchases_in_year").alias("cause")
         unanswered = answers.where(F.isnull("year")).select("request_id", "shop_id", "ano", cause)
         run.replace("unanswered_dashboards", unanswered)

@@ -42,7 +42,7 @@ def scan_first_sheet(spark: SparkSession, data_dir: str, output_dir: str | None
 def _scan(run: Run, uploads: DataFrame, sheet: str) -> DataFrame:
     blocks = materialize(workbooks.unpack_sheets(uploads, [sheet]))
     run.replace("unscanned_files", blocks.where(F.isnotnull("fault")).select(*UPLOAD, "fault", "error"))
-    return workbooks.typed_cells(blocks)
+    return run.replace("scanned_cells", workbooks.typed_cells(blocks))
 
 
 def source_check(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -92,9 +92,7 @@ def workbooks_to_annual_report(spark: SparkSession, data_dir: str, output_dir: s
         return written
 
 
-def workbooks_to_profit_optional_sales(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def workbooks_to_profit_optional_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Monthly profit from every file, counting an unusable sales sheet as zero sales and saying so.
 
     `unused_profit_sheets` holds the causes, both of ignored sales and of refused books.

@@ -103,6 +103,19 @@ def suggestions(tally: DataFrame) -> DataFrame:
     )
 
 
+def predictions(purchases: DataFrame, suggested: DataFrame, cut_off: datetime) -> DataFrame:
+    """Each named purchase outside training, with its `actual` category, if any, and its item's suggestion."""
+    entries = purchases.withColumn("is_early", F.col("saved_at") < instant(cut_off))
+    # A visible ASCII character survives folding, which settles nearly all training entries cheaply.
+    plainly_labelled = F.coalesce(F.col("category").rlike("[!-~]"), F.lit(False))
+    return (
+        _with_actual(entries.where(~(F.col("is_early") & plainly_labelled)))
+        .where(~F.col("is_training"))
+        .join(suggested, "item")
+        .select("entry_id", "actual", "predicted", "confidence")
+    )
+
+
 def held_out_accuracy(tally: DataFrame, suggested: DataFrame) -> DataFrame:
     """One row: the labelled entries outside training, and the share that model and baseline each get right."""
     held_out = tally.where(~F.col("is_training") & F.isnotnull("actual")).join(suggested, "item")
@@ -125,12 +138,4 @@ def predict_missing_category(
         tally = materialize(tally_names(purchases, cut_off))
         suggested = run.replace("category_suggestions", suggestions(tally))
         run.replace("category_accuracy", held_out_accuracy(tally, suggested))
-        entries = purchases.withColumn("is_early", F.col("saved_at") < instant(cut_off))
-        # A visible ASCII character survives folding, which settles nearly all training entries cheaply.
-        plainly_labelled = F.coalesce(F.col("category").rlike("[!-~]"), F.lit(False))
-        return (
-            _with_actual(entries.where(~(F.col("is_early") & plainly_labelled)))
-            .where(~F.col("is_training"))
-            .join(suggested, "item")
-            .select("entry_id", "actual", "predicted", "confidence")
-        )
+        return run.replace("predicted_categories", predictions(purchases, suggested, cut_off))

@@ -99,4 +99,5 @@ def segment_shops(
     with Run(spark, "segment_shops", output_dir) as run:
         mixes = category_mixes(read_purchases(spark, data_dir))
         members = materialize(mixes.join(assign_segments(mixes, segments), "shop_id"))
-        return distances(members, run.replace("segment_mixes", mean_mixes(members)))
+        means = run.replace("segment_mixes", mean_mixes(members))
+        return run.replace("shop_segments", distances(members, means))

@@ -67,7 +67,7 @@ class Run:
 
     def replace(self, table: str, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Write a table in place of its earlier version, without moving rows, and return it as stored."""
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "STATIC")
         writer.partitionBy(*partition_by).parquet(self.path(table))
         logger.info("%s wrote table %s", self.name, table)
         return self.read(table, rows.schema)
@@ -89,7 +89,7 @@ class Run:
             arranged = storage.spread_if_small(rows, *partition_by)
         else:
             arranged = rows.hint("rebalance", *partition_by)
-        writer = arranged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer = arranged.write.mode("overwrite").option("partitionOverwriteMode", "DYNAMIC")
         writer.partitionBy(*partition_by).parquet(self.path(table))
         logger.info("%s wrote periods of table %s", self.name, table)
         return self.read(table, rows.schema)

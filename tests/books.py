@@ -39,7 +39,9 @@ def add_rows(folder: Path, table: str, rows: Iterable[dict]) -> None:
     schema = pa.schema([(name, ARROW_TYPES[kind]) for name, kind in types.items()])
     path = Path(folder) / f"{table}.parquet"
     path.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(filled, schema), path / f"{uuid.uuid4().hex}.parquet")
+    # A running stream must not see a file before it is complete.
+    pq.write_table(pa.Table.from_pylist(filled, schema), path / "_arriving")
+    (path / "_arriving").rename(path / f"{uuid.uuid4().hex}.parquet")
 
 
 def write_tables(folder: Path, **tables: Iterable[dict]) -> str:

@@ -192,6 +192,23 @@ def test_all_twelve_reports_are_regenerated_with_their_wording(spark, book, out)
     assert stored(spark, out / "success_log", "shop_id", "report", "period") == documents
 
 
+def test_a_printed_report_repeats_its_title_and_heading_on_a_new_page(spark, book, as_if_large):
+    printed = publishing.print_report(spark, book, report="monthly", lines_per_page=4)
+    first, second = (text.split("\n") for _, text in rows_of(printed.where("period = '2024-12'"), "page", "text"))
+    assert first == [
+        *("Relatório - Dezembro", ""),
+        *("Semana 1 de Dezembro", "  Bebidas: R$ 80,00 (100.0%)", ""),
+        *("Semana 2 de Dezembro", "  Padaria: R$ 20,00 (100.0%)", ""),
+        *("Fechamento do Mês", "  Total Comprado: R$ 100,00", "  Total Custos: R$ 0,00", ""),
+        "Página 1 de 2",
+    ]
+    assert second == [
+        *("Relatório - Dezembro", ""),
+        *("Fechamento do Mês", "  Total Recebido: R$ 0,00", "  Saldo do Fechamento: R$ -100,00", ""),
+        "Página 2 de 2",
+    ]
+
+
 def test_one_failing_report_does_not_hold_back_the_others(spark, book, out, monkeypatch):
     monkeypatch.setattr(spend, "overall", lambda ledger: 1 / 0)
     with pytest.raises(ZeroDivisionError):

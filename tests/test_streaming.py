@@ -1,6 +1,8 @@
 """Streams give the batch answer however their input is split, and whenever they are stopped."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -64,6 +66,27 @@ def test_a_moved_entry_empties_its_month_and_a_late_update_does_not_undo_a_delet
     assert edit(4, "insert", "2025-01-05") == [(1, "2025-01", 1, 7)]
 
 
+def test_a_stream_left_running_picks_up_new_files(spark, tmp_path):
+    data_dir, out = write_tables(tmp_path / "in", compras=[purchase("2025-01-05", 10)]), tmp_path / "out"
+
+    def wait_for_batches(count: int) -> None:
+        deadline = time.monotonic() + 120
+        while len(list(out.glob("*_checkpoint/commits/[0-9]"))) < count:
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.1)
+
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_monthly_balance, spark, data_dir, out, every="1 second")
+        try:
+            wait_for_batches(1)
+            add_rows(data_dir, "compras", [purchase("2025-01-06", 5)])
+            wait_for_batches(2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert rows_of(running.result(), "period", "entries", "balance") == [("2025-01", 2, -15)]
+
+
 def test_an_entry_typed_very_often_raises_each_alert_once(spark, tmp_path):
     alerts = stream_duplicate_alerts(spark, write_tables(tmp_path, compras=[purchase("2025-01-05", 10)] * 600))
     assert alerts.count() == alerts.where("first_entry_id < second_entry_id").distinct().count() == 600 * 599 // 2
