@@ -11,7 +11,6 @@ from datetime import date, datetime
 from balancete.catalog import Query, all_queries
 from balancete.session import build_session
 from balancete.sinks.run import Run
-from balancete.sources.tables import SourceError
 
 PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 
@@ -63,7 +62,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
                 run.replace(query.__name__, query(spark, data_dir, **options))
         else:
             query(spark, data_dir, **options).show(truncate=False)
-    except (SourceError, FileExistsError) as error:
+    except (ValueError, FileExistsError) as error:
         print(f"balancete: {error}", file=sys.stderr)
         return 1
     return 0

@@ -81,8 +81,22 @@ def _circles(state: DataFrame, totals: Sequence[str]) -> DataFrame:
     return look_up(around, circles, ["circle"]).select("node", depth.alias("depth"), *totals)
 
 
+def _gathered(state: DataFrame, totals: Sequence[str]) -> DataFrame:
+    """Double until no node is open, or the open ones stay the same and have all found their lowest node."""
+    reach, were_open = 1, None
+    while True:
+        state = materialize(_doubled(state, reach, totals))
+        are_open, searching = state.where("is_open").agg(F.count("*"), F.count_if("found_lower")).first()
+        finished = state.where(~F.col("is_open")).select("node", "depth", *totals)
+        if not are_open:
+            return finished
+        if are_open == were_open and not searching:
+            return finished.unionByName(_circles(state, totals))
+        reach, were_open = reach * 2, are_open
+
+
 def roll_up(nodes: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """For rows of `node`, `parent` and measures: each node's `members`, `depth` and summed measures.
+    """For rows of `node`, `parent` and bigint measures: each node's `members`, `depth` and summed measures.
 
     The members are the node and all from which it can be reached, each counted once. `depth` is the
     most steps that any of them needs to first reach it. An unknown parent ends a chain.
@@ -93,15 +107,8 @@ def roll_up(nodes: DataFrame, measures: Sequence[str]) -> DataFrame:
         "above": F.col("parent"),
         "lowest": F.struct("node", F.lit(0).cast("bigint").alias("steps")),
         "depth": F.lit(0).cast("bigint"),
+        # On a circle the totals double with every pass until they are discarded, so they need room.
+        **{name: F.col(name).cast("decimal(38,0)") for name in totals},
     }
-    state = materialize(nodes.withColumn("members", F.lit(1).cast("bigint")).withColumns(start))
-    reach, were_open = 1, None
-    while True:
-        state = materialize(_doubled(state, reach, totals))
-        are_open, searching = state.where("is_open").agg(F.count("*"), F.count_if("found_lower")).first()
-        finished = state.where(~F.col("is_open")).select("node", "depth", *totals)
-        if not are_open:
-            return finished
-        if are_open == were_open and not searching:
-            return finished.unionByName(_circles(state, totals))
-        reach, were_open = reach * 2, are_open
+    state = materialize(nodes.withColumn("members", F.lit(1)).withColumns(start))
+    return _gathered(state, totals).withColumns({name: F.col(name).cast("bigint") for name in totals})

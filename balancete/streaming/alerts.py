@@ -1,8 +1,11 @@
 """Alerts on purchases that repeat an entry saved within a week of them."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from balancete.functions.dates import instant
 from balancete.functions.money import reais
 from balancete.functions.periods import monday_week
 from balancete.operators.filters import dated
@@ -11,15 +14,12 @@ from balancete.sinks.run import Run
 from balancete.sources.ledger import stream_ledger
 from balancete.sources.sheets import PURCHASES
 from balancete.storage import materialize
-from balancete.streaming.runner import run_stream
+from balancete.streaming.runner import FIRST_BATCH, run_stream
 
 CONTENT = ("shop_id", "ts", "cents", "millis", "category", "item")
+WITHIN = timedelta(hours=168)
 COPIES_PER_LANE = 256
 
-SEEN_SCHEMA = (
-    "entry_id bigint, saved_at timestamp_ntz, shop_id bigint, ts timestamp_ntz, cents bigint, "
-    "millis bigint, category string, item string"
-)
 ALERTS_SCHEMA = (
     "first_entry_id bigint, second_entry_id bigint, shop_id bigint, amount decimal(18,2), seconds_apart bigint"
 )
@@ -53,7 +53,7 @@ def repeats(entries: DataFrame) -> DataFrame:
     apart = second.saved_at - first.saved_at
     return (
         earlier.join(later.hint("merge"), ["content", "week", "lane"])
-        .where((first < second) & (first.is_new | second.is_new) & (apart <= F.expr("INTERVAL 168 HOURS")))
+        .where((first < second) & (first.is_new | second.is_new) & (apart <= F.lit(WITHIN)))
         .select(
             first.entry_id.alias("first_entry_id"),
             second.entry_id.alias("second_entry_id"),
@@ -64,6 +64,20 @@ def repeats(entries: DataFrame) -> DataFrame:
     )
 
 
+def possible_originals(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The earlier entries that those arrived could repeat.
+
+    The bounds on `saved_at` reach the scan, so while entries arrive roughly in order only the last
+    week's files are read.
+    """
+    first, last = arrived.agg(F.min("saved_at"), F.max("saved_at")).first()
+    if first is None:
+        return earlier.limit(0)
+    near = earlier.where(F.col("saved_at").between(instant(first) - F.lit(WITHIN), instant(last) + F.lit(WITHIN)))
+    never_null = ["shop_id", "ts", "cents"]
+    return look_up(near, arrived.select(*never_null).distinct(), never_null, "left_semi")
+
+
 def stream_duplicate_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, every: str | None = None
 ) -> DataFrame:
@@ -72,18 +86,16 @@ def stream_duplicate_alerts(
     Earlier entries are kept in a table rather than in join state, since none of them may ever expire.
     """
     with Run(spark, "stream_duplicate_alerts", output_dir) as run:
-        seen = run.keyed("seen_purchases", SEEN_SCHEMA, ["entry_id"])
         alerts = run.keyed("duplicate_alerts", ALERTS_SCHEMA, ["first_entry_id", "second_entry_id"])
 
-        def check(arrived: DataFrame, batch: int) -> None:
-            seen.upsert(arrived, batch)
-            arrived = seen.changes(batch)
-            similar = seen.read(arrived.select("shop_id", "ts", "cents"), before=batch)
-            entries = arrived.withColumn("is_new", F.lit(True)).unionByName(
-                similar.withColumn("is_new", F.lit(False))
-            )
-            alerts.upsert(repeats(entries), batch)
+        def check(rows: DataFrame, batch: int) -> None:
+            entries = run.replace_part("seen_purchases", rows, "batch", str(batch)).withColumn("batch", F.lit(batch))
+            if batch > FIRST_BATCH:
+                earlier = run.read("seen_purchases", entries.schema).where(F.col("batch") < batch)
+                entries = entries.unionByName(possible_originals(earlier, entries))
+            alerts.upsert(repeats(entries.withColumn("is_new", F.col("batch") == batch)), batch)
 
-        priced = dated(stream_ledger(spark, data_dir, [PURCHASES])).where(F.isnotnull("cents"))
+        purchases = dated(stream_ledger(spark, data_dir, [PURCHASES]))
+        priced = purchases.where(F.isnotnull("cents")).select("entry_id", "saved_at", *CONTENT)
         run_stream(run, priced, alerts, check, every)
         return alerts.read()

@@ -16,7 +16,7 @@ from balancete.sources.sheets import PURCHASES
 from balancete.sources.tables import stream_table
 from balancete.sources.workbooks import REFUSAL_SCHEMA, UPLOAD_ORDER
 from balancete.storage import materialize
-from balancete.streaming.runner import run_stream
+from balancete.streaming.runner import FIRST_BATCH, run_stream
 
 MONTH = ["shop_id", "month_start"]
 ENTRIES_SCHEMA = (
@@ -38,9 +38,13 @@ def apply_edits(edits: DataFrame, batch: int, entries: KeyedTable, totals: Keyed
     now = F.struct(
         *EDIT_ORDER, "shop_id", F.when(~F.col("is_delete"), month_start()).alias("month_start"), "cents"
     )
-    winners = winning_edits(edits).select("entry_id", now.alias("now"))
-    remembered = entries.read(edits.select("entry_id"), before=batch).select(
-        "entry_id", F.struct(*EDIT_ORDER, *MONTH, "cents").alias("was")
+    winners = materialize(winning_edits(edits).select("entry_id", now.alias("now")))
+    # Edits mostly concern recent entries, and bounds on the id let the scan skip the files of older ones.
+    lowest, highest = winners.agg(F.min("entry_id"), F.max("entry_id")).first()
+    remembered = (
+        entries.read(winners.select("entry_id"), before=batch)
+        .where(F.col("entry_id").between(lowest, highest))
+        .select("entry_id", F.struct(*EDIT_ORDER, *MONTH, "cents").alias("was"))
     )
     moves = materialize(
         winners.join(remembered, "entry_id", "left").where(F.isnull("was") | (F.col("now") > F.col("was")))
@@ -65,7 +69,7 @@ def stream_corrected_totals(
         entries = run.keyed("corrected_entries", ENTRIES_SCHEMA, ["entry_id"])
         totals = run.keyed("live_corrected_totals", TOTALS_SCHEMA, MONTH)
         entries.upsert(read_purchases(spark, data_dir).select("*", month_key()), batch=0)
-        months = entries.read(before=1).where(F.isnotnull("month_start")).groupBy(*MONTH)
+        months = entries.read(before=FIRST_BATCH).where(F.isnotnull("month_start")).groupBy(*MONTH)
         totals.upsert(months.agg(F.count("*").alias("entries"), *sums("cents")), batch=0)
 
         edits = stream_table(spark, data_dir, "compra_edits")

@@ -1,5 +1,6 @@
 """The jobs that start from Excel files, against a plain reader, on the sample uploads and on odd ones."""
 
+import random
 import subprocess
 import sys
 from collections import Counter, defaultdict
@@ -7,6 +8,7 @@ from datetime import datetime
 from decimal import Decimal
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark import cloudpickle
@@ -323,6 +325,17 @@ def test_unpacking_needs_no_installation_on_the_executors(tmp_path):
     assert b"Bebidas" in worker.stdout, worker.stderr
 
 
+def test_no_damage_to_a_file_fails_its_task():
+    rng, files = random.Random(0), []
+    for _ in range(2000):
+        damaged = bytearray(ODD_UPLOADS[0][2])
+        damaged[rng.randrange(len(damaged))] = rng.randrange(256)
+        files.append(bytes(damaged))
+    batch = pa.record_batch({"workbook_id": range(len(files)), "file_bytes": files})
+    blocks = pa.Table.from_batches(xlsx.unpack_batches([batch], [PURCHASES.name], False))
+    assert set(blocks["workbook_id"].to_pylist()) == set(range(len(files)))
+
+
 def test_escapes_booleans_and_phonetic_hints():
     cells = [
         "a_x000D_b_x005F_x0041_",
