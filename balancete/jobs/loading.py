@@ -10,7 +10,7 @@ from balancete.functions.money import in_reais
 from balancete.operators.feeds import EDIT_ORDER, arrival_batches, is_known_edit, winning_edits
 from balancete.operators.statements import CASH_MEASURES, with_balance
 from balancete.operators.totals import months_side_by_side
-from balancete.sinks.keyed import KeyedTable
+from balancete.sinks.keyed import Keyed, KeyedTable
 from balancete.sinks.run import Run
 from balancete.sources.exported import exported_entries
 from balancete.sources.ledger import published_fields, read_ledger, read_purchases
@@ -18,15 +18,21 @@ from balancete.sources.sheets import CASH_SHEETS
 from balancete.sources.tables import read_table
 from balancete.storage import materialize
 
-PURCHASES_SCHEMA = (
+MONTH_KEY = ["shop_id", "period"]
+
+EDITED_PURCHASES = Keyed(
+    "edited_purchases",
     "entry_id bigint, shop_id bigint, ts timestamp_ntz, category string, item string, "
-    "quantity decimal(18,3), amount decimal(18,2), edit_id bigint, edited_at timestamp_ntz"
+    "quantity decimal(18,3), amount decimal(18,2), edit_id bigint, edited_at timestamp_ntz",
+    key=["entry_id"],
+    version=EDIT_ORDER,
 )
-MONTH_KEY = ["shop_id", "period"]
-MONTHLY_TOTALS_SCHEMA = (
+REFRESHED_TOTALS = Keyed(
+    "refreshed_totals",
     "shop_id bigint, period string, refresh_no bigint, cut_off timestamp_ntz, new_entries bigint, "
     "balance_before decimal(18,2), purchases decimal(18,2), costs decimal(18,2), receipts decimal(18,2), "
-    "balance decimal(18,2)"
+    "balance decimal(18,2)",
+    key=MONTH_KEY,
 )
 
 # Where the entries of a first run end and the late ones begin, when no other instant is given.
@@ -70,7 +76,7 @@ def merge_purchase_edits(
     Edits of any other kind go to `refused_edits`.
     """
     with Run(spark, "merge_purchase_edits", output_dir) as run:
-        purchases = run.keyed("purchases", PURCHASES_SCHEMA, ["entry_id"], EDIT_ORDER)
+        purchases = run.keyed(EDITED_PURCHASES)
         if purchases.next_batch() == 0:
             purchases.upsert(read_purchases(spark, data_dir).select("entry_id", "shop_id", *published_fields()))
         edits = read_table(spark, data_dir, "compra_edits")
@@ -124,7 +130,7 @@ def refresh_after_late_entries(
     """
     with Run(spark, "refresh_after_late_entries", output_dir) as run:
         ledger = read_ledger(spark, data_dir, CASH_SHEETS)
-        totals = run.keyed("monthly_totals", MONTHLY_TOTALS_SCHEMA, MONTH_KEY)
+        totals = run.keyed(REFRESHED_TOTALS)
         if totals.next_batch() == 0:
             refresh_monthly_totals(totals, ledger, until=cut_off)
         return refresh_monthly_totals(totals, ledger)

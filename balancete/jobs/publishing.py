@@ -14,6 +14,7 @@ from balancete.operators.filters import DEFAULT_END, DEFAULT_START, DateRange
 from balancete.operators.statements import CASH_MEASURES
 from balancete.plans import catalogue, documents, pages
 from balancete.plans.catalogue import REPORT
+from balancete.sinks.keyed import Keyed
 from balancete.sinks.run import SUCCESS_LOG, Run
 from balancete.sources.ledger import read_ledger
 from balancete.sources.sheets import CASH_SHEETS, SALES, SIMPLE_BOOK
@@ -22,10 +23,13 @@ from balancete.storage import materialize
 
 CONCURRENT_REPORTS = 4
 OPTIONAL_SHEETS = (SALES, *SIMPLE_BOOK)
-DUE_CLOSINGS_SCHEMA = (
+
+RESUMED_CLOSINGS = Keyed(
+    "resumed_closings",
     "shop_id bigint, report string, period string, reason string, last_ok_at timestamp_ntz, "
     "purchases decimal(18,2), costs decimal(18,2), receipts decimal(18,2), balance decimal(18,2), "
-    "last_saved_at timestamp_ntz"
+    "last_saved_at timestamp_ntz",
+    key=REPORT,
 )
 
 
@@ -60,7 +64,7 @@ def resume_report_runs(spark: SparkSession, data_dir: str, output_dir: str | Non
         own_history = run.read_log(SUCCESS_LOG).select(*REPORT, F.col("logged_at").alias("ok_at"))
         attempts = catalogue.logged_attempts(read_table(spark, data_dir, "report_runs")).unionByName(own_history)
         due = catalogue.due_closings(read_ledger(spark, data_dir, CASH_SHEETS), attempts)
-        closings = run.keyed("resumed_closings", DUE_CLOSINGS_SCHEMA, REPORT)
+        closings = run.keyed(RESUMED_CLOSINGS)
         batch = closings.next_batch()
         closings.upsert(due, batch)
         written = closings.changes(batch)

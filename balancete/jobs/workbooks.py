@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from balancete.operators.feeds import arrival_batches
 from balancete.operators.filters import is_from
 from balancete.plans import books
-from balancete.sinks.keyed import KeyedTable, newest
+from balancete.sinks.keyed import Keyed, KeyedTable, newest
 from balancete.sinks.run import Run
 from balancete.sources import workbooks
 from balancete.sources.ledger import published_fields, read_ledger, to_sheet_table
@@ -19,10 +19,15 @@ from balancete.sources.workbooks import REFUSAL_SCHEMA, UPLOAD, UPLOAD_ORDER, re
 from balancete.storage import materialize
 
 SHEET_KEY = ("shop_id", "sheet_name")
-CURRENT_LEDGER_SCHEMA = (
+
+CURRENT_LEDGER = Keyed(
+    "current_ledger",
     "shop_id bigint, sheet_name string, uploaded_at timestamp_ntz, workbook_id bigint, row_no int, "
-    "kind string, ts timestamp_ntz, category string, item string, quantity decimal(18,3), amount decimal(18,2)"
+    "kind string, ts timestamp_ntz, category string, item string, quantity decimal(18,3), amount decimal(18,2)",
+    key=SHEET_KEY,
+    version=UPLOAD_ORDER,
 )
+UNUSABLE_SHEETS = Keyed("unusable_sheets", REFUSAL_SCHEMA, key=["workbook_id", "sheet_name"])
 
 
 def scan_named_sheet(
@@ -128,8 +133,8 @@ def replace_resubmitted_books(
 ) -> DataFrame:
     """Keep `current_ledger` up to date as shops send new versions of their books, and summarise it."""
     with Run(spark, "replace_resubmitted_books", output_dir) as run:
-        ledger = run.keyed("current_ledger", CURRENT_LEDGER_SCHEMA, SHEET_KEY, UPLOAD_ORDER)
-        quarantine = run.keyed("unusable_sheets", REFUSAL_SCHEMA, ["workbook_id", "sheet_name"])
+        ledger = run.keyed(CURRENT_LEDGER)
+        quarantine = run.keyed(UNUSABLE_SHEETS)
         for uploads in arrival_batches(read_uploads(spark, data_dir), "uploaded_at", batches):
             apply_uploads(uploads, ledger, quarantine)
         return (

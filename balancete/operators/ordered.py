@@ -24,7 +24,8 @@ def _sliced(rows: DataFrame, group: Sequence[str], order: Sequence[ColumnLike])
     """Add `_slice`, which rises along the order within a group, and `_is_cut`, false if it has only one.
 
     The cuts are the rows with the smallest hashes: a uniform sample, of which a group gets its fair
-    share, and the same one every time that a lost task is run again.
+    share, and the same one every time that a lost task is run again. A group that seems to be under half
+    a partition stays whole; if all do, Spark finds the cuts empty and skips the pass that carries totals.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bits = min((CUTS_PER_PARTITION * partitions - 1).bit_length(), MAX_CUT_BITS)
@@ -38,6 +39,7 @@ def _sliced(rows: DataFrame, group: Sequence[str], order: Sequence[ColumnLike])
         .limit(2**bits - 1)
         .groupBy("_group")
         .agg(F.sort_array(F.collect_list("_place")).alias("_cuts"))
+        .where(F.size("_cuts") >= CUTS_PER_PARTITION // 2)
     )
     sliced = keyed.join(F.broadcast(cuts), "_group", "left").withColumn("_slice", F.lit(0))
     # A binary search among the cuts. Exploding a one-element array changes no row, but keeps the

@@ -8,6 +8,7 @@ snapshot, after which the older folders are no longer needed.
 
 import re
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,22 +27,34 @@ def newest(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataF
     return rows.withColumn("_age", F.rank().over(window)).where(F.col("_age") == 1).drop("_age")
 
 
-class KeyedTable:
-    """Rows that share a key, which is never null, are replaced together.
+@dataclass(frozen=True)
+class Keyed:
+    """The definition of a keyed table. Rows that share a key, which is never null, are replaced together.
 
     Those with the greatest `version` columns stand, whichever batch brought them, and among equal
     versions those of the last batch. A batch must hold only one version of each key.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], version: Sequence[str] = ()
-    ):
+    name: str
+    schema: str
+    key: Sequence[str]
+    version: Sequence[str] = ()
+
+    def read(self, spark: SparkSession, output_dir: str) -> DataFrame:
+        """The table as it stands in an output folder. This is safe while a job is writing to it."""
+        return KeyedTable(spark, storage.child(output_dir, self.name), self).read()
+
+
+class KeyedTable:
+    """A keyed table in its folder."""
+
+    def __init__(self, spark: SparkSession, path: str, definition: Keyed):
         self.spark = spark
         self.path = path
-        self.columns = StructType.fromDDL(schema).names
-        self.key = list(key)
-        self.version = list(version)
-        self._schema = f"{schema}, _batch bigint, _deleted boolean"
+        self.columns = StructType.fromDDL(definition.schema).names
+        self.key = list(definition.key)
+        self.version = list(definition.version)
+        self._schema = f"{definition.schema}, _batch bigint, _deleted boolean"
 
     def _complete(self) -> list[tuple[int, str]]:
         markers = storage.glob(self.spark, storage.child(self.path, "*", "_SUCCESS"))

@@ -4,7 +4,6 @@ import logging
 import threading
 import traceback
 import uuid
-from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from balancete import storage
 from balancete.functions.columns import ColumnLike, as_column, conform
-from balancete.sinks.keyed import KeyedTable
+from balancete.sinks.keyed import Keyed, KeyedTable
 
 SUCCESS_LOG = "success_log"
 ERROR_LOG = "error_log"
@@ -99,9 +98,9 @@ class Run:
         stored = self.replace_periods(table, rows.withColumn("run_id", F.lit(self.id)), *partition_by)
         return stored.where(F.col("run_id") == self.id).drop("run_id")
 
-    def keyed(self, table: str, schema: str, key: Sequence[str], version: Sequence[str] = ()) -> KeyedTable:
+    def keyed(self, definition: Keyed) -> KeyedTable:
         """Open a table that takes upserts, as earlier runs left it."""
-        return KeyedTable(self.spark, self.path(table), schema, key, version)
+        return KeyedTable(self.spark, self.path(definition.name), definition)
 
     def log_written(
         self,

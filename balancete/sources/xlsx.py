@@ -59,6 +59,7 @@ class _Book:
         parts = self._related(main_part)
         main = self._parse(main_part)
         self.ns = main.tag.removesuffix("workbook")
+        self.value_tag = f"{self.ns}v"
         self.date1904 = any(e.get("date1904") in ("1", "true") for e in main.iter(f"{self.ns}workbookPr"))
         self.tabs = {
             tab.get("name"): parts[value]
@@ -102,7 +103,7 @@ class _Book:
         if kind == "inlineStr":
             inline = cell.find(f"{self.ns}is")
             return None if inline is None else (self._text(inline), None, False)
-        value = cell.findtext(f"{self.ns}v")
+        value = cell.findtext(self.value_tag)
         if not value or kind == "e":
             return None
         if kind == "n":

@@ -10,6 +10,7 @@ from balancete.functions.money import reais
 from balancete.functions.periods import monday_week
 from balancete.operators.filters import dated
 from balancete.operators.joins import look_up
+from balancete.sinks.keyed import Keyed
 from balancete.sinks.run import Run
 from balancete.sources.ledger import stream_ledger
 from balancete.sources.sheets import PURCHASES
@@ -20,8 +21,10 @@ CONTENT = ("shop_id", "ts", "cents", "millis", "category", "item")
 WITHIN = timedelta(hours=168)
 COPIES_PER_LANE = 256
 
-ALERTS_SCHEMA = (
-    "first_entry_id bigint, second_entry_id bigint, shop_id bigint, amount decimal(18,2), seconds_apart bigint"
+DUPLICATE_ALERTS = Keyed(
+    "duplicate_alerts",
+    "first_entry_id bigint, second_entry_id bigint, shop_id bigint, amount decimal(18,2), seconds_apart bigint",
+    key=["first_entry_id", "second_entry_id"],
 )
 
 
@@ -86,7 +89,7 @@ def stream_duplicate_alerts(
     Earlier entries are kept in a table rather than in join state, since none of them may ever expire.
     """
     with Run(spark, "stream_duplicate_alerts", output_dir) as run:
-        alerts = run.keyed("duplicate_alerts", ALERTS_SCHEMA, ["first_entry_id", "second_entry_id"])
+        alerts = run.keyed(DUPLICATE_ALERTS)
 
         def check(rows: DataFrame, batch: int) -> None:
             entries = run.replace_part("seen_purchases", rows, "batch", str(batch)).withColumn("batch", F.lit(batch))

@@ -1,5 +1,7 @@
 """Monthly purchase totals that follow corrections: edits of single entries, and new versions of a book."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from balancete.functions.money import reais
 from balancete.functions.periods import month_period, month_start
 from balancete.operators.feeds import EDIT_ORDER, winning_edits
 from balancete.operators.totals import month_key, sums
-from balancete.sinks.keyed import KeyedTable, newest
+from balancete.sinks.keyed import Keyed, KeyedTable, newest
 from balancete.sinks.run import Run
 from balancete.sources import workbooks
 from balancete.sources.ledger import read_purchases
@@ -19,17 +21,26 @@ from balancete.storage import materialize
 from balancete.streaming.runner import FIRST_BATCH, run_stream
 
 MONTH = ["shop_id", "month_start"]
-ENTRIES_SCHEMA = (
-    "entry_id bigint, edited_at timestamp_ntz, edit_id bigint, shop_id bigint, month_start date, cents bigint"
+
+CORRECTED_ENTRIES = Keyed(
+    "corrected_entries",
+    "entry_id bigint, edited_at timestamp_ntz, edit_id bigint, shop_id bigint, month_start date, cents bigint",
+    key=["entry_id"],
+)
+CORRECTED_TOTALS = Keyed(
+    "live_corrected_totals", "shop_id bigint, month_start date, entries bigint, cents bigint", key=MONTH
 )
-TOTALS_SCHEMA = "shop_id bigint, month_start date, entries bigint, cents bigint"
-UPLOADED_MONTHS_SCHEMA = (
+UPLOADED_MONTHS = Keyed(
+    "live_uploaded_months",
     "shop_id bigint, period string, workbook_id bigint, entries bigint, purchases decimal(18,2), "
-    "uploaded_at timestamp_ntz"
+    "uploaded_at timestamp_ntz",
+    key=["shop_id"],
+    version=UPLOAD_ORDER,
 )
+REFUSED_UPLOADS = Keyed("refused_uploads", REFUSAL_SCHEMA, key=["workbook_id"])
 
 
-def apply_edits(edits: DataFrame, batch: int, entries: KeyedTable, totals: KeyedTable) -> None:
+def apply_edits(entries: KeyedTable, totals: KeyedTable, edits: DataFrame, batch: int) -> None:
     """Take each edited entry out of the month that it counted in, and add it to the one that it is in now.
 
     `entries` remembers what every entry contributes and by which edit. A deleted or undated entry has
@@ -66,14 +77,14 @@ def stream_corrected_totals(
 ) -> DataFrame:
     """Keep monthly purchase totals right under a feed of edits that may repeat or arrive out of order."""
     with Run(spark, "stream_corrected_totals", output_dir) as run:
-        entries = run.keyed("corrected_entries", ENTRIES_SCHEMA, ["entry_id"])
-        totals = run.keyed("live_corrected_totals", TOTALS_SCHEMA, MONTH)
+        entries = run.keyed(CORRECTED_ENTRIES)
+        totals = run.keyed(CORRECTED_TOTALS)
         entries.upsert(read_purchases(spark, data_dir).select("*", month_key()), batch=0)
         months = entries.read(before=FIRST_BATCH).where(F.isnotnull("month_start")).groupBy(*MONTH)
         totals.upsert(months.agg(F.count("*").alias("entries"), *sums("cents")), batch=0)
 
         edits = stream_table(spark, data_dir, "compra_edits")
-        run_stream(run, edits, totals, lambda rows, batch: apply_edits(rows, batch, entries, totals), every)
+        run_stream(run, edits, totals, partial(apply_edits, entries, totals), every)
         return totals.read().select(
             "shop_id", month_period("month_start").alias("period"), "entries", reais("cents").alias("purchases")
         )
@@ -88,8 +99,8 @@ def stream_workbook_uploads(
     one without dated purchases replaces the months before it.
     """
     with Run(spark, "stream_workbook_uploads", output_dir) as run:
-        table = run.keyed("live_uploaded_months", UPLOADED_MONTHS_SCHEMA, ["shop_id"], UPLOAD_ORDER)
-        quarantine = run.keyed("refused_uploads", REFUSAL_SCHEMA, ["workbook_id"])
+        table = run.keyed(UPLOADED_MONTHS)
+        quarantine = run.keyed(REFUSED_UPLOADS)
 
         def replace_books(uploads: DataFrame, batch: int) -> None:
             months = materialize(workbooks.spread_faults(workbooks.sheet_months(uploads, [PURCHASES])))

@@ -1,5 +1,7 @@
 """Live totals. Spark's state store holds the sums, and each batch upserts just the rows that changed."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from balancete.operators.breakdowns import with_overall_shares
 from balancete.operators.filters import dated
 from balancete.operators.statements import CASH_MEASURES, active_months
 from balancete.operators.totals import side_by_side, sums
+from balancete.sinks.keyed import Keyed, KeyedTable
 from balancete.sinks.run import Run
 from balancete.sources.ledger import stream_ledger
 from balancete.sources.sheets import CASH_SHEETS, PURCHASES, SIMPLE_BOOK
@@ -19,13 +22,22 @@ from balancete.streaming.runner import run_stream
 WEEK = ["shop_id", "week_start"]
 WEEKS_PER_WINDOW = 4
 
-MONTHLY_BALANCE_SCHEMA = (
+MONTHLY_BALANCE = Keyed(
+    "live_monthly_balance",
     "shop_id bigint, period string, entries bigint, purchases decimal(18,2), costs decimal(18,2), "
-    "receipts decimal(18,2), balance decimal(18,2)"
+    "receipts decimal(18,2), balance decimal(18,2)",
+    key=["shop_id", "period"],
+)
+WEEKLY_SPEND = Keyed(
+    "live_weekly_spend",
+    "shop_id bigint, week_start date, category string, cents bigint, amount decimal(18,2), "
+    "week_total decimal(18,2), pct double",
+    key=WEEK,
 )
-WEEKLY_SPEND_SCHEMA = "shop_id bigint, week_start date, category string, cents bigint, whole bigint, pct double"
-ROLLING_PROFIT_SCHEMA = (
-    "shop_id bigint, window_start date, sales decimal(18,2), expenses decimal(18,2), profit decimal(18,2)"
+ROLLING_PROFIT = Keyed(
+    "live_rolling_profit",
+    "shop_id bigint, window_start date, sales decimal(18,2), expenses decimal(18,2), profit decimal(18,2)",
+    key=["shop_id", "window_start"],
 )
 
 
@@ -34,36 +46,34 @@ def stream_monthly_balance(
 ) -> DataFrame:
     """Keep each shop's monthly totals and balance current as purchases, costs and receipts arrive."""
     with Run(spark, "stream_monthly_balance", output_dir) as run:
-        table = run.keyed("live_monthly_balance", MONTHLY_BALANCE_SCHEMA, ["shop_id", "period"])
+        table = run.keyed(MONTHLY_BALANCE)
         months = active_months(stream_ledger(spark, data_dir, CASH_SHEETS))
         changes = months.select("shop_id", "period", "entries", *money.in_reais(*CASH_MEASURES))
         run_stream(run, changes, table, every=every)
         return table.read()
 
 
+def restate_weeks(table: KeyedTable, changed: DataFrame, batch: int) -> None:
+    """Store the weeks of the `changed` category totals again as a whole, since all their shares have moved."""
+    if table.next_batch() > 0:
+        changed = materialize(changed)
+        both = stack([changed.withColumnRenamed("cents", "fresh"), table.read(changed.select(*WEEK))])
+        latest = F.coalesce(F.max("fresh"), F.max("cents")).alias("cents")
+        changed = both.repartition(*WEEK).groupBy(*WEEK, "category").agg(latest)
+    weeks = with_overall_shares(changed, WEEK)
+    table.upsert(weeks.select("*", money.amount(), money.reais("whole").alias("week_total")), batch)
+
+
 def stream_weekly_spend(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, every: str | None = None
 ) -> DataFrame:
-    """Keep each shop's Sunday-to-Saturday spend and category shares current as purchases arrive.
-
-    One entry moves all shares of its week, so a changed week is stored again as a whole.
-    """
+    """Keep each shop's Sunday-to-Saturday spend and category shares current as purchases arrive."""
     with Run(spark, "stream_weekly_spend", output_dir) as run:
-        table = run.keyed("live_weekly_spend", WEEKLY_SPEND_SCHEMA, WEEK)
-
-        def restate_weeks(changed: DataFrame, batch: int) -> None:
-            if table.next_batch() > 0:
-                changed = materialize(changed)
-                both = stack([changed.withColumnRenamed("cents", "fresh"), table.read(changed.select(*WEEK))])
-                latest = F.coalesce(F.max("fresh"), F.max("cents")).alias("cents")
-                changed = both.repartition(*WEEK).groupBy(*WEEK, "category").agg(latest)
-            table.upsert(with_overall_shares(changed, WEEK), batch)
-
+        table = run.keyed(WEEKLY_SPEND)
         purchases = dated(stream_ledger(spark, data_dir, [PURCHASES]))
         totals = purchases.groupBy("shop_id", sunday_week().alias("week_start"), "category").agg(*sums("cents"))
-        run_stream(run, totals, table, restate_weeks, every)
-        labelled = table.read().where(F.isnotnull("category"))
-        return labelled.select(*WEEK, "category", money.amount(), money.reais("whole").alias("week_total"), "pct")
+        run_stream(run, totals, table, partial(restate_weeks, table), every)
+        return table.read().where(F.isnotnull("category")).drop("cents")
 
 
 def stream_rolling_profit(
@@ -71,7 +81,7 @@ def stream_rolling_profit(
 ) -> DataFrame:
     """Keep the simple books' sales, expenses and profit current over four weeks from every Sunday."""
     with Run(spark, "stream_rolling_profit", output_dir) as run:
-        table = run.keyed("live_rolling_profit", ROLLING_PROFIT_SCHEMA, ["shop_id", "window_start"])
+        table = run.keyed(ROLLING_PROFIT)
         starts = F.array(*(F.date_sub(sunday_week(), 7 * weeks) for weeks in range(WEEKS_PER_WINDOW)))
         entries = dated(stream_ledger(spark, data_dir, SIMPLE_BOOK)).withColumn("window_start", F.explode(starts))
         windows = (

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from balancete import storage
 from balancete.sinks import keyed
-from balancete.sinks.keyed import KeyedTable
+from balancete.sinks.keyed import Keyed, KeyedTable
 from tests.compare import rows_of
 
 SCHEMA = "key string, version int, value string"
@@ -15,7 +15,7 @@ SCHEMA = "key string, version int, value string"
 
 @pytest.fixture
 def table(spark, tmp_path) -> KeyedTable:
-    return KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], ["version"])
+    return KeyedTable(spark, str(tmp_path), Keyed("values", SCHEMA, ["key"], ["version"]))
 
 
 def apply(table: KeyedTable, *rows: tuple, batch: int | None = None) -> None:

@@ -10,7 +10,12 @@ from pyspark.errors import StreamingQueryException
 from balancete.sinks.keyed import KeyedTable
 from balancete.streaming.alerts import stream_duplicate_alerts
 from balancete.streaming.corrections import stream_corrected_totals
-from balancete.streaming.totals import stream_monthly_balance, stream_rolling_profit, stream_weekly_spend
+from balancete.streaming.totals import (
+    MONTHLY_BALANCE,
+    stream_monthly_balance,
+    stream_rolling_profit,
+    stream_weekly_spend,
+)
 from tests.books import add_rows, messy_tables, purchase, write_tables
 from tests.compare import assert_matches_sql, rows_of
 
@@ -79,6 +84,7 @@ def test_a_stream_left_running_picks_up_new_files(spark, tmp_path):
         running = pool.submit(stream_monthly_balance, spark, data_dir, out, every="1 second")
         try:
             wait_for_batches(1)
+            assert rows_of(MONTHLY_BALANCE.read(spark, out), "balance") == [(-10,)]
             add_rows(data_dir, "compras", [purchase("2025-01-06", 5)])
             wait_for_batches(2)
         finally:

@@ -326,6 +326,7 @@ def test_unpacking_needs_no_installation_on_the_executors(tmp_path):
 
 
 def test_no_damage_to_a_file_fails_its_task():
+    # The files are corrupted on purpose, one random byte each.
     rng, files = random.Random(0), []
     for _ in range(2000):
         damaged = bytearray(ODD_UPLOADS[0][2])
