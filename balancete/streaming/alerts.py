@@ -28,35 +28,44 @@ DUPLICATE_ALERTS = Keyed(
 )
 
 
+def _suspects(entries: DataFrame) -> DataFrame:
+    """The few entries whose content's hash is repeated by a new one, with the `lanes` that the new ones fill."""
+    hashed = entries.withColumn("hash", F.xxhash64(*CONTENT))
+    repeated = (
+        hashed.groupBy("hash")
+        .agg(F.count("*").alias("copies"), F.ceil(F.count_if("is_new") / COPIES_PER_LANE).alias("lanes"))
+        .where((F.col("copies") > 1) & (F.col("lanes") > 0))
+    )
+    return hashed.join(materialize(repeated), "hash").select(
+        F.struct(*CONTENT).alias("content"),
+        monday_week("saved_at").alias("week"),
+        "lanes",
+        "is_new",
+        F.struct("saved_at", "entry_id").alias("entry"),
+    )
+
+
 def repeats(entries: DataFrame) -> DataFrame:
     """The alerts among equal entries saved at most 168 hours apart, of which at least one `is_new`.
 
-    Entries without a copy, nearly all, are ruled out by a count of hashes. The others meet only within
-    neighbouring weeks, and an entry typed very often is spread over lanes so that many tasks share it.
+    A new entry meets only its own copies of the same and the neighbouring weeks, so the work follows the
+    number of alerts. An entry typed very often is spread over lanes, so that many tasks share it.
     """
-    hashed = entries.withColumn("hash", F.xxhash64(*CONTENT))
-    lanes = F.ceil(F.col("count") / COPIES_PER_LANE).alias("lanes")
-    repeated = hashed.groupBy("hash").count().where(F.col("count") > 1).select("hash", lanes)
-    suspects = materialize(
-        look_up(hashed, repeated, ["hash"]).select(
-            F.struct(*CONTENT).alias("content"),
-            monday_week("saved_at").alias("week"),
-            "lanes",
-            F.struct("saved_at", "entry_id", "is_new").alias("entry"),
-        )
-    )
-    own_lane = F.pmod(F.xxhash64("entry.entry_id"), F.col("lanes"))
-    earlier = suspects.select("content", "week", own_lane.alias("lane"), F.col("entry").alias("first"))
-    later = (
-        suspects.withColumn("week", F.explode(F.array("week", F.date_sub("week", 7))))
+    suspects = materialize(_suspects(entries))
+    own_lane = F.pmod(F.xxhash64("entry.entry_id"), F.col("lanes")).alias("lane")
+    arrivals = suspects.where("is_new").select("content", "week", own_lane, F.col("entry").alias("arrival"))
+    # Of two new entries the earlier one raises the alert, so only old ones are offered to a later week.
+    last_week = F.when(F.col("is_new"), F.col("week")).otherwise(F.date_add("week", 7))
+    copies = (
+        suspects.withColumn("week", F.explode(F.array_distinct(F.array(F.date_sub("week", 7), "week", last_week))))
         .withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
-        .select("content", "week", "lane", F.col("entry").alias("second"))
+        .hint("merge")
     )
-    first, second = F.col("first"), F.col("second")
+    first, second = F.least("arrival", "entry"), F.greatest("arrival", "entry")
     apart = second.saved_at - first.saved_at
     return (
-        earlier.join(later.hint("merge"), ["content", "week", "lane"])
-        .where((first < second) & (first.is_new | second.is_new) & (apart <= F.lit(WITHIN)))
+        arrivals.join(copies, ["content", "week", "lane"])
+        .where((~F.col("is_new") | (F.col("arrival") < F.col("entry"))) & (apart <= F.lit(WITHIN)))
         .select(
             first.entry_id.alias("first_entry_id"),
             second.entry_id.alias("second_entry_id"),

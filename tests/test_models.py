@@ -120,6 +120,13 @@ def test_categories_ignore_held_out_labels(spark, small_dir):
     assert_rows(suggested(purchases.withColumn("category", relabelled)), rows_of(suggested(purchases)))
 
 
+def test_categories_beyond_the_classifiers_size_are_learned_by_name(spark, tmp_path):
+    common = [purchase("2025-01-01", 1, f"tipo {n}", f"item {n}") for n in range(categories.CLASSIFIER_CATEGORIES)]
+    rows = common * 3 + [purchase("2025-01-01", 1, "Raro", "Trufa")] * 2 + [purchase(None, 1, None, "TRUFA")]
+    found = categories.predict_missing_category(spark, write_tables(tmp_path, compras=rows))
+    assert rows_of(found, "predicted") == [("raro",)]
+
+
 def test_a_single_known_category_is_suggested_for_anything(spark, tmp_path):
     rows = [purchase("2025-01-01", 1, "Frios", "Queijo"), purchase(None, 1, None, "☕"), purchase(None, 1, " ", "\t")]
     found = categories.predict_missing_category(spark, write_tables(tmp_path, compras=rows))
@@ -153,6 +160,14 @@ def test_as_many_segments_are_used_as_the_mixes_allow(spark, tmp_path, different
     assert {row.segment for row in found.collect()} == set(range(different))
 
 
+def test_categories_beyond_the_vectors_size_still_tell_shops_apart(spark, tmp_path):
+    rows = [purchase(None, 100, f"tipo {n}", shop_id=0) for n in range(segments.OWN_DIMENSIONS)]
+    rows += [purchase(None, 1, f"raro {shop % 2}", shop_id=shop) for shop in range(1, 7)]
+    found = rows_of(segments.segment_shops(spark, write_tables(tmp_path, compras=rows)), "segment", "distance")
+    assert sorted(Counter(segment for segment, _ in found).values()) == [1, 3, 3]
+    assert all(distance == 0 for _, distance in found)
+
+
 def test_products_are_found_behind_brands_packs_lots_remarks_and_typos(spark, tmp_path):
     # The brands are made up for this test.
     rng, truth, rows = random.Random(0), {}, []

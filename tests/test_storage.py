@@ -1,5 +1,6 @@
 """Keyed tables, and the shared folder that intermediate tables go to."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -65,6 +66,12 @@ def test_a_scope_removes_its_own_scratch_folders_only(spark):
     assert storage.exists(spark, outside) and not storage.exists(spark, inside)
 
 
+def test_a_single_machine_falls_back_to_a_temporary_folder():
+    chosen = [None]
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
+    assert Path(storage.shared_root(SimpleNamespace(conf={}, sparkContext=context))).is_dir()
+
+
 def test_a_cluster_must_name_a_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
