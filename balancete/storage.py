@@ -36,6 +36,19 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and from its root, so that it names the same place on every machine."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder, unless there is one, and return its qualified path."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    return qualified(spark, path)
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a pattern."""
     file_system, location = _locate(spark, pattern)
