@@ -18,13 +18,14 @@ from pyspark.sql import functions as F
 
 from balancete import storage
 from balancete.functions.columns import ColumnLike, unfold
-from balancete.llm.arrays import bounds_of, from_lists, owners, to_lists
+from balancete.llm.arrays import from_lists, owners, to_lists
 from balancete.llm.frames import lot, map_blocks, whole_text, with_fields
 from balancete.llm.logistic import LinearModel, SparseRows, fit_logistic
 from balancete.llm.text import ngrams, terms
 
-THRESHOLD = 0.5
-LASSO = 0.3
+# Keeping a toxic document is taken to cost three times as much as losing a clean one.
+THRESHOLD = 0.25
+LASSO = 0.1
 # A term is a candidate if so many examples of a category hold it, and its G statistic is at least this (p = 0.001).
 MIN_EXAMPLES, MIN_EVIDENCE = 2, 10.83
 # Texts with the same smallest hash over their shingles of this many terms count as copies.
@@ -32,14 +33,13 @@ FAMILY_SHINGLE = 5
 TYPICAL_TERMS = 300
 
 
-def _features(hashes: np.ndarray, bounds: np.ndarray, n_terms: np.ndarray, vocabulary: np.ndarray):
-    """Damped counts of the vocabulary's terms, worth less in a long text; and a constant and the log length."""
+def _features(hashes: np.ndarray, bounds: np.ndarray, n_terms: np.ndarray, vocabulary: np.ndarray) -> SparseRows:
+    """Damped counts of the vocabulary's terms, worth less in a long text."""
     columns = pc.index_in(hashes, pa.array(vocabulary)).fill_null(-1).to_numpy()
     cells, counts = np.unique((owners(bounds) * len(vocabulary) + columns)[columns >= 0], return_counts=True)
     rows, columns = np.divmod(cells, len(vocabulary))
     length = 1 + n_terms / TYPICAL_TERMS
-    sparse = SparseRows(rows, columns, np.sqrt(counts / np.sqrt(length[rows])), (len(length), len(vocabulary)))
-    return sparse, np.column_stack([np.ones(len(length)), np.log(length / 2)])
+    return SparseRows(rows, columns, np.sqrt(counts / np.sqrt(length[rows])), (len(length), len(vocabulary)))
 
 
 @dataclass(frozen=True)
@@ -57,10 +57,11 @@ class ClassifierChain:
 
     def _score(self, texts: pa.Array) -> pa.Array:
         hashes, bounds = terms(texts)
-        sparse, dense = _features(hashes.view(np.int64), bounds, np.diff(bounds), self.vocabulary)
+        sparse = _features(hashes.view(np.int64), bounds, np.diff(bounds), self.vocabulary)
+        dense = np.ones((len(texts), 1))
         for link in self.links:
             dense = np.column_stack([dense, _predict(link, sparse, dense)])
-        scores = dense[:, -len(self.links) :].T * (np.diff(bounds) > 0)
+        scores = dense[:, 1:].T * (np.diff(bounds) > 0)
         return pa.StructArray.from_arrays(list(scores), [f"{category}_score" for category in self.categories])
 
 
@@ -187,14 +188,15 @@ def fit_chain(
             return to_lists(hashes[kept], np.searchsorted(kept, bounds))
 
         found = map_blocks(F.col("terms"), lambda: in_vocabulary, "array<long>").alias("found")
-        rows = examples.select(F.xxhash64("family", "labels").alias("lot"), "labels", "fold", F.size("terms").alias("n_terms"), found)
-        sample = rows.toArrow().sort_by("lot")
+        n_terms, order = F.size("terms").alias("n_terms"), lot("family", "labels").alias("lot")
+        sample = examples.select(order, "labels", "fold", n_terms, found).toArrow().sort_by("lot")
 
     allowed = np.zeros((len(categories), folds + 1, len(vocabulary)), bool)
     allowed[chosen["category"].to_numpy(), chosen["fold"].to_numpy(), column] = True
-    sparse, dense = _features(*from_lists(sample["found"].combine_chunks()), sample["n_terms"].to_numpy(), vocabulary)
+    sparse = _features(*from_lists(sample["found"].combine_chunks()), sample["n_terms"].to_numpy(), vocabulary)
     targets = pc.list_flatten(sample["labels"]).cast(pa.float64()).to_numpy().reshape(-1, len(categories)).T
-    return ClassifierChain(tuple(categories), vocabulary, fit_links(sparse, dense, targets, sample["fold"].to_numpy(), allowed))
+    links = fit_links(sparse, np.ones((len(sample), 1)), targets, sample["fold"].to_numpy(), allowed)
+    return ClassifierChain(tuple(categories), vocabulary, links)
 
 
 def score_toxicity(docs: DataFrame, chain: ClassifierChain) -> DataFrame:
@@ -206,7 +208,9 @@ def score_toxicity(docs: DataFrame, chain: ClassifierChain) -> DataFrame:
     return with_fields(docs, chain.probabilities())
 
 
-def drop_toxic(docs: DataFrame, chain: ClassifierChain, rejected: Sequence[str], threshold: float = THRESHOLD) -> DataFrame:
+def drop_toxic(
+    docs: DataFrame, chain: ClassifierChain, rejected: Sequence[str], threshold: float = THRESHOLD
+) -> DataFrame:
     """The rows, unchanged, whose probability stays below the threshold in all the `rejected` categories."""
     scores = chain.probabilities()
     return docs.where(F.array_max(F.array(*(scores[f"{category}_score"] for category in rejected))) < threshold)
