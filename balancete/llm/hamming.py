@@ -39,7 +39,7 @@ def lanes_within(
     head_start = 2**width - 1 - radius
     counter = [np.full(len(probes), ALL_LANES if head_start >> bit & 1 else 0, np.uint64) for bit in range(width)]
     for plane in range(0, BITS, 2):
-        one, other = (planes[p][blocks] ^ (probes >> np.uint64(p) & np.uint64(1)) * ALL_LANES for p in (plane, plane + 1))
+        one, other = (planes[bit][blocks] ^ (probes >> bit & 1) * ALL_LANES for bit in (plane, plane + 1))
         # A carry-save adder takes in two planes at once, and only its carry ripples upwards.
         either = one ^ other
         counter[0], carry = counter[0] ^ either, one & other | counter[0] & either

@@ -11,6 +11,7 @@ The classifiers are trained on executors, on a bounded sample in several parts w
 
 import math
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,7 @@ MAX_LANGUAGES = 256
 NGRAM_BYTES = (2, 3, 4)
 FEATURE_BITS = 14
 FEATURES = 2**FEATURE_BITS
+ODD_MULTIPLIER = np.uint32(0x9E3779B1)
 
 PART_EXAMPLES = 2_000
 EPOCHS, MINIBATCH, LEARNING_RATE = 4, 32, 0.5
@@ -61,12 +63,9 @@ def _features(texts: pa.Array) -> np.ndarray:
     data, bounds = to_buffer(pc.binary_join_element_wise("", pc.utf8_lower(texts), " " * (longest - 1), " "))
     letters = _LETTERS[data]
     windows = np.ndarray(len(letters) - longest + 1, "<u4", letters, strides=1)
-    hashed = [
-        ((windows << np.uint32(8 * (longest - n))) + np.uint32(n)) * np.uint32(0x9E3779B1) >> np.uint32(32 - FEATURE_BITS)
-        for n in NGRAM_BYTES
-    ]
+    hashed = [((windows << 8 * (longest - n)) + n) * ODD_MULTIPLIER >> (32 - FEATURE_BITS) for n in NGRAM_BYTES]
     # What starts with two separators tells nothing, and is counted in a bin that is then left out.
-    blank = np.flatnonzero(windows & np.uint32(0xFFFF) == SPACE * 0x101)
+    blank = np.flatnonzero(windows & 0xFFFF == SPACE * 0x101)
     for bins in hashed:
         bins[blank] = FEATURES
     counts = np.empty((len(texts), FEATURES), np.float32)
@@ -107,7 +106,8 @@ class LanguageModel:
         score, runner_up = shares.max(axis=1), np.sort(shares, axis=1)[:, :-1].max(axis=1, initial=0)
         names = pa.array([*self.languages, UNDETERMINED])
         nearest = names.take(np.where(score > 0, shares.argmax(axis=1), len(self.languages)))
-        return pa.StructArray.from_arrays([nearest, score, score - runner_up < min_lead], ["lang_pred", "score", "ambiguous"])
+        ambiguous = score - runner_up < min_lead
+        return pa.StructArray.from_arrays([nearest, score, ambiguous], ["lang_pred", "score", "ambiguous"])
 
 
 def _excerpts(texts: pa.Array, random: np.random.Generator) -> pa.Array:
@@ -147,8 +147,11 @@ def fit_languages(labelled: DataFrame, *, max_per_language: int = 4_000) -> Lang
     Rows with a null language or without a letter are ignored. With one language, every text is given that one;
     with none, every text is undetermined. More than MAX_LANGUAGES are an error.
     """
-    usable = labelled.select("lang", whole_text().alias("text")).where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
-    usable = usable.withColumn("lot", lot("lang", "text"))
+    usable = (
+        labelled.select("lang", whole_text().alias("text"), lot("lang", "text").alias("lot"))
+        .where(F.isnotnull("lang"))
+        .where(F.col("text").rlike(r"\p{L}"))
+    )
     sizes = dict(usable.groupBy("lang").agg(F.approx_count_distinct("lot")).limit(MAX_LANGUAGES + 1).collect())
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"There are more than {MAX_LANGUAGES} different values of lang.")
@@ -160,9 +163,9 @@ def fit_languages(labelled: DataFrame, *, max_per_language: int = 4_000) -> Lang
     size = F.lit([float(sizes[name]) for name in languages])[language]
     parts = math.ceil(sum(min(count, max_per_language) for count in sizes.values()) / PART_EXAMPLES)
     drawn = usable.where(F.col("lot") * size < max_per_language + 50).select(language.alias("language"), "text", "lot")
-    number = F.row_number().over(Window.partitionBy("language").orderBy("lot"))
+    numbered = drawn.distinct().withColumn("number", F.row_number().over(Window.partitionBy("language").orderBy("lot")))
     with storage.scratch_scope():
-        sample = storage.materialize(drawn.distinct().withColumn("number", number).where(F.col("number") <= max_per_language))
+        sample = storage.materialize(numbered.where(F.col("number") <= max_per_language))
         trained = sample.groupBy(F.col("number") % parts).applyInArrow(
             lambda examples: _train_part(examples, code), "feature long, weights array<float>"
         )
@@ -181,4 +184,5 @@ def identify_languages(docs: DataFrame, model: LanguageModel, *, min_lead: float
     Only the text is looked at, all of it. One that is null or has no letter is `und`, scores 0 and is ambiguous.
     A tie goes to the first language by name. Repeated rows get the same answer, and an empty table gives an empty one.
     """
-    return with_fields(docs, map_blocks(whole_text(), lambda: lambda texts: model.predict(texts, min_lead), PREDICTION_TYPE))
+    predict = partial(model.predict, min_lead=min_lead)
+    return with_fields(docs, map_blocks(whole_text(), lambda: predict, PREDICTION_TYPE))

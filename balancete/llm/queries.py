@@ -98,7 +98,8 @@ def fit_toxicity_chain(spark: SparkSession, data_dir: str) -> toxicity.Classifie
 
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document is rejected as toxic, with the chain's probabilities."""
-    scored = toxicity.score_toxicity(read_corpus_table(spark, data_dir, "documents"), fit_toxicity_chain(spark, data_dir))
+    docs = read_corpus_table(spark, data_dir, "documents")
+    scored = toxicity.score_toxicity(docs, fit_toxicity_chain(spark, data_dir))
     is_toxic = (F.col("toxic_score") >= toxicity.THRESHOLD).alias("toxic")
     return scored.select("doc_id", is_toxic, "toxic_score", "low_quality_score")
 

@@ -105,8 +105,10 @@ def _link_sorted_buckets(batches: Iterable[pa.RecordBatch], radius: int) -> Iter
     yield links(held)
 
 
-def fingerprint_components(fingerprints: DataFrame, radius: int = RADIUS, bucket_limit: int = BUCKET_LIMIT) -> DataFrame:
-    """From distinct values of `fingerprint` to each one's `root`, the smallest that links reach. Roots are not listed."""
+def fingerprint_components(
+    fingerprints: DataFrame, radius: int = RADIUS, bucket_limit: int = BUCKET_LIMIT
+) -> DataFrame:
+    """For distinct values of `fingerprint`, the `root`: the smallest that links reach. Roots are not listed."""
     if not 0 <= radius < BITS:
         raise ValueError(f"The radius must lie between 0 and {BITS - 1}.")
     links = (
@@ -151,5 +153,6 @@ def drop_near_copies(docs: DataFrame, *, shingle_words: int = SHINGLE_WORDS, rad
     """
     key, copy = unused_name(docs, "_key"), unused_name(docs, "_copy")
     kept = _members(docs, shingle_words, radius).where("key = first").select(F.col("key").alias(key))
-    numbered = docs.withColumn(key, document_key()).withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(key)))
+    number = F.row_number().over(Window.partitionBy(key).orderBy(key))
+    numbered = docs.withColumn(key, document_key()).withColumn(copy, number)
     return numbered.where(F.col(copy) == 1).join(kept, key, "left_semi").drop(key, copy)

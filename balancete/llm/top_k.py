@@ -136,12 +136,11 @@ def top_k(
         every_other = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(other_count - 1)))
         return rows.select("*", F.pmod("hash", F.lit(own_count)).alias(own), every_other.alias(other))
 
-    cell = ["block", "query_block"]
-    per_cell = (
-        dealt(_usable(candidates), "block", blocks, "query_block", query_blocks)
-        .groupBy(cell)
-        .cogroup(dealt(_usable(queries).distinct(), "query_block", query_blocks, "block", blocks).groupBy(cell))
-        .applyInArrow(lambda rows, asked: _search_cell(rows, asked, k), "query_id long, hash long, vec_id long, score long")
+    searched = dealt(_usable(candidates), "block", blocks, "query_block", query_blocks)
+    asking = dealt(_usable(queries).distinct(), "query_block", query_blocks, "block", blocks)
+    cells = searched.groupBy("block", "query_block").cogroup(asking.groupBy("block", "query_block"))
+    per_cell = cells.applyInArrow(
+        lambda rows, asked: _search_cell(rows, asked, k), "query_id long, hash long, vec_id long, score long"
     )
     rank = F.row_number().over(Window.partitionBy("query_id", "hash").orderBy(F.desc("score"), "vec_id"))
     return per_cell.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)

@@ -13,7 +13,7 @@ import uuid
 import zlib
 from collections.abc import Iterable, Iterator
 from datetime import datetime, timezone
-from itertools import chain
+from itertools import chain, starmap
 from typing import NamedTuple
 from urllib.parse import quote
 
@@ -258,7 +258,7 @@ def _read_ranges(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in chain.from_iterable(batch.to_pylist() for batch in batches):
         with open_for_reading(part["file"]) as file:
             for offset, member in Archive(file).members(part["start"], part["stop"]):
-                for row in [_describe(*record) for record in member.records] if member else [{"record_type": "damaged"}]:
+                for row in starmap(_describe, member.records) if member else [{"record_type": "damaged"}]:
                     rows.append({"file": part["file"], "offset": offset, **row})
                     held += len(row.get("payload", b"")) + 1024
                 if held >= BLOCK_BYTES:

@@ -71,7 +71,8 @@ def test_edited_copies_score_as_if_aligned_with_the_whole_document(spark):
 def test_odd_rows_on_both_sides(spark):
     shouted, unspaced = ITEM.upper().replace(" ", ",\n"), "今天的天气非常好我们一起去公园散步"
     items = [(9, ITEM), (7, ITEM), (8, shouted), (None, unspaced), (1, None), (2, ""), (3, "two words")]
-    leaks = [(None, ITEM), (-1, shouted), (-1, shouted), (-2, f"{prose(50_000, seed=3)} {ITEM}"), (-3, f"他说{unspaced}吧")]
+    leaks = [(None, ITEM), (-1, shouted), (-1, shouted)]
+    leaks += [(-2, f"{prose(50_000, seed=3)} {ITEM}"), (-3, f"他说{unspaced}吧")]
     clean = [*enumerate(odd_texts(100)), (None, "no id"), (-1, "same id but clean")]
     docs = with_clashing_columns(documents(spark, leaks + clean), "item_id", "contaminated")
     found = flag_contamination(docs, with_clashing_columns(benchmark(spark, items), "doc_id")).collect()

@@ -45,7 +45,7 @@ def test_decoding_corrects_a_wrong_position_and_discounts_unreliable_ones():
 
 
 def test_new_texts_long_and_short(spark, model):
-    rows = [(lang, prose(words, 900 + words, letters)) for lang, letters in ALPHABETS.items() for words in (4, 50, 9000)]
+    rows = [(lang, prose(size, 900 + size, letters)) for lang, letters in ALPHABETS.items() for size in (4, 50, 9000)]
     assert model.languages == tuple(ALPHABETS)
     for row in identify_languages(labelled(spark, rows), model).collect():
         assert (row.lang_pred, row.ambiguous) == (row.lang, False)
@@ -53,7 +53,8 @@ def test_new_texts_long_and_short(spark, model):
 
 def test_the_whole_text_counts_and_an_even_mixture_is_ambiguous(spark, model):
     first, second = (prose(3000, 1, ALPHABETS[lang]) for lang in "fg")
-    mostly_second, mixed = identify_languages(documents(spark, [first[:3000] + second, first + second]), model).collect()
+    docs = documents(spark, [first[:3000] + second, first + second])
+    mostly_second, mixed = identify_languages(docs, model).collect()
     assert (mostly_second.lang_pred, mostly_second.ambiguous, mixed.ambiguous) == ("g", False, True)
 
 

@@ -43,7 +43,8 @@ def results(spark, tmp_path_factory):
 
 def test_each_stage_drops_its_own_cases(results):
     ids = [{row.doc_id for row in result.select("doc_id").collect()} for result in results]
-    assert [before - after for before, after in zip(ids, ids[1:])] == [set(TOXIC), set(COPIES), {301}, set(LEAKS), set()]
+    dropped = [before - after for before, after in zip(ids, ids[1:])]
+    assert dropped == [set(TOXIC), set(COPIES), {301}, set(LEAKS), set()]
 
 
 def test_the_filters_keep_the_columns(results):

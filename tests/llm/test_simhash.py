@@ -87,7 +87,8 @@ def test_odd_rows(spark):
 
 def test_exactly_one_row_of_each_group_stays(spark):
     one, other, third = (prose(50, seed) for seed in range(3))
-    rows = [(None, one), (7, one), (7, one), (9, one.upper()), (7, other), (None, third), (None, third), (3, ""), (2, None)]
+    rows = [(None, one), (7, one), (7, one), (9, one.upper()), (7, other)]
+    rows += [(None, third), (None, third), (3, ""), (2, None)]
     docs = with_clashing_columns(documents(spark, rows))
     kept = drop_near_copies(docs)
     assert kept.columns == docs.columns

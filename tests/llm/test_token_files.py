@@ -57,7 +57,8 @@ def test_a_full_cache_changes_no_id(monkeypatch):
     monkeypatch.setattr(TokenCache, "MAX_BYTES", 2000)
     encode = text_encoder(tokenizer_file(queries.WORD_VOCABULARY).read_text(encoding="utf-8"))
     texts = [prose(60, seed % 4) for seed in range(12)]
-    assert [encode(pa.array([text]))[0].as_py() + [END] for text in texts] == library_ids(queries.WORD_VOCABULARY, texts)
+    found = [encode(pa.array([text]))[0].as_py() + [END] for text in texts]
+    assert found == library_ids(queries.WORD_VOCABULARY, texts)
 
 
 def test_empty_table_and_used_folder(spark, tmp_path):

@@ -86,4 +86,5 @@ def test_held_out_accuracy_on_the_sample_corpus(spark, sample_dir):
 def test_sample_corpus(spark, sample_dir, sample_sql):
     rejected = dict(queries.toxic_documents(spark, sample_dir).select("doc_id", "toxic").collect())
     assert [(len(rejected),)] == sample_sql("SELECT count(*) FROM documents")
-    assert np.mean([rejected[doc_id] == toxic for doc_id, toxic in sample_sql("SELECT doc_id, toxic FROM labels")]) > 0.95
+    verdicts = sample_sql("SELECT doc_id, toxic FROM labels")
+    assert np.mean([rejected[doc_id] == toxic for doc_id, toxic in verdicts]) > 0.95

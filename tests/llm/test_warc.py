@@ -28,8 +28,8 @@ def record(block, level=6):
 
 def read_in_ranges(data, size):
     """The offset of each member, and whether it is sound."""
-    archive = Archive(pa.BufferReader(data))
-    return [(at, bool(member)) for start in range(0, len(data), size) for at, member in archive.members(start, start + size)]
+    archive, starts = Archive(pa.BufferReader(data)), range(0, len(data), size)
+    return [(at, bool(member)) for start in starts for at, member in archive.members(start, start + size)]
 
 
 def test_odd_pages_round_trip(spark, tmp_path):
