@@ -74,9 +74,9 @@ def _starts_chunk(data: np.ndarray) -> np.ndarray:
 
 
 class ByteBpe:
-    """A byte-level vocabulary as two column functions, `encode` and `decode`.
+    """A byte-level vocabulary as the column functions `encode` and `decode`.
 
-    Both work row by row without a shuffle, so repeated rows, other columns and empty tables are unaffected.
+    They work row by row without a shuffle, so repeated rows, other columns and empty tables are unaffected.
     """
 
     def __init__(self, rank_file: str | PathLike):
@@ -95,6 +95,15 @@ class ByteBpe:
         """The bytes that a list of ids stands for. A null list gives none; a null or unknown id is an error."""
         return map_blocks(as_column(ids), self._decoder, "binary", block_size=2**20)
 
+    def round_trip(self, text: ColumnLike = "text") -> Column:
+        """A struct of the text's `ids` and the bytes `decoded` from them, to verify an encoding in the same pass."""
+
+        def prepare() -> BlockFunction:
+            encode, decode = self._encoder(), self._decoder()
+            return lambda texts: pa.StructArray.from_arrays([ids := encode(texts), decode(ids)], ["ids", "decoded"])
+
+        return map_blocks(whole_text(text), prepare, "struct<ids: array<int>, decoded: binary>")
+
     def _load(self) -> tuple[SentencePieceProcessor, list[str]]:
         library = SentencePieceProcessor(model_proto=self.model)
         return library, library.id_to_piece(list(range(self.size)))

@@ -9,7 +9,7 @@ from balancete import storage
 from balancete.llm import toxicity
 from balancete.llm.byte_bpe import ByteBpe
 from balancete.llm.decontamination import flag_contamination
-from balancete.llm.frames import whole_text
+from balancete.llm.frames import whole_text, with_fields
 from balancete.llm.language import fit_languages, identify_languages
 from balancete.llm.repeats import remove_repeats
 from balancete.llm.simhash import near_copy_groups
@@ -107,12 +107,12 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of byte-level tokens, with digests of its ids and of the bytes that they decode to."""
     vocabulary = ByteBpe(tokenizer_file(BYTE_RANKS, tokenizer_dir))
-    encoded = read_corpus_table(spark, data_dir, "documents").select("doc_id", vocabulary.encode().alias("ids"))
+    encoded = with_fields(read_corpus_table(spark, data_dir, "documents"), vocabulary.round_trip())
     return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(vocabulary.decode("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
