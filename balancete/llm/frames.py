@@ -4,7 +4,7 @@ import math
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from balancete.functions.columns import ColumnLike, as_column
@@ -13,6 +13,18 @@ from balancete.operators.joins import look_up
 
 BlockFunction = Callable[[pa.Array], pa.Array]
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches() -> None:
+    """Have texts sent to Python a block at a time, unless the session sets a size of its own.
+
+    With Spark's default of 64 MB, the copies of a batch on both sides take several hundred MB off the heap.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(BATCH_BYTES_SETTING, None) is None:
+        settings.set(BATCH_BYTES_SETTING, BLOCK_BYTES * 7 // 8)
+
 
 def whole_text(text: ColumnLike = "text") -> Column:
     """The text as valid UTF-8; null counts as empty."""
@@ -32,6 +44,7 @@ def map_blocks(
     `prepare` makes that function, once in every task that has rows. Spark would compute the column once for a
     filter on it and again for the rows kept; `compute_once` prevents that, but also other filters' pushdown.
     """
+    limit_batches()
 
     @F.arrow_udf(result_type)
     def in_blocks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -15,7 +15,7 @@ from balancete.llm.repeats import remove_repeats
 from balancete.llm.simhash import near_copy_groups
 from balancete.llm.tables import read_corpus_table, tokenizer_file
 from balancete.llm.token_counts import count_tokens
-from balancete.llm.token_files import ids_crc32, read_token_files, write_token_files
+from balancete.llm.token_files import read_token_files, write_token_files
 from balancete.llm.top_k import quantized, top_k
 from balancete.llm.warc import read_warc, write_warc
 
@@ -63,8 +63,8 @@ def token_files(
     """Write the corpus as Arrow files of token ids; from them, each document's place, length and checksum."""
     docs, folder = read_corpus_table(spark, data_dir, "documents"), output_dir or storage.scratch_folder(spark)
     write_token_files(docs, tokenizer_file(WORD_VOCABULARY, tokenizer_dir), folder, END_OF_DOCUMENT)
-    n_tokens = F.size("ids").cast("long").alias("n_tokens")
-    return read_token_files(spark, folder).select("doc_id", "start", n_tokens, ids_crc32("ids").alias("ids_crc32"))
+    written = read_token_files(spark, folder, packed=True)
+    return written.selectExpr("doc_id", "start", "length(ids) div 4 AS n_tokens", "crc32(ids) AS ids_crc32")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,6 @@ A Parquet manifest, written last, lists the shards with their place in the strea
 """
 
 import math
-import zlib
 from collections.abc import Iterable, Iterator
 from itertools import chain
 from os import PathLike
@@ -22,15 +21,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from balancete import storage
-from balancete.functions.columns import ColumnLike, as_column
-from balancete.llm.arrays import from_lists, to_lists
+from balancete.llm.arrays import from_lists, to_binaries, to_lists
 from balancete.llm.files import new_folder, open_for_reading, published
-from balancete.llm.frames import map_blocks, parts_for, text_bytes, whole_text
+from balancete.llm.frames import limit_batches, parts_for, text_bytes, whole_text
 from balancete.llm.text import blocks
 from balancete.llm.token_ids import text_encoder
 
@@ -103,8 +101,8 @@ class TokenShard:
         batch = self._file.get_batch(number)
         return batch["input_ids"][row].values.to_numpy(), batch["attention_mask"][row].values
 
-    def documents(self) -> Iterator[tuple[pa.Array, np.ndarray, pa.Array]]:
-        """The documents in order, some at a time: their ids, their starts in the shard and their lists of tokens."""
+    def documents(self) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+        """The documents in order, some at a time: their `doc_id`s, their bounds in the shard, and all their tokens."""
         doc_ids, starts, held, position = pa.array([], pa.int64()), np.zeros(0, np.int64), [], 0
         for number in range(self._file.num_record_batches):
             batch = self._file.get_batch(number)
@@ -116,9 +114,9 @@ class TokenShard:
             if number == self._file.num_record_batches - 1:
                 starts = np.append(starts, position)
             if complete := len(starts) - 1:
-                ids, bounds = np.concatenate(held).astype(np.int32), starts - starts[0]
-                yield doc_ids[:complete], starts[:-1], to_lists(ids[: bounds[-1]], bounds)
-                doc_ids, starts, held = doc_ids[complete:], starts[-1:], [ids[bounds[-1] :]]
+                ids, unfinished = np.split(np.concatenate(held), [starts[-1] - starts[0]])
+                yield doc_ids[:complete], starts, ids
+                doc_ids, starts, held = doc_ids[complete:], starts[-1:], [unfinished]
 
 
 def write_token_files(
@@ -142,6 +140,7 @@ def write_token_files(
     highest_id = max(end_id, pad_id, *Tokenizer.from_str(definition).get_vocab().values())
     id_type = np.uint16 if highest_id < 2**16 else np.uint32
     folder = new_folder(spark, folder)
+    limit_batches()
 
     def write_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches = iter(batches)
@@ -189,24 +188,19 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(storage.child(folder, MANIFEST))
 
 
-def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Per written document: `doc_id`, `start` (the ids before it, padding aside) and `ids`, with its end id."""
+def read_token_files(spark: SparkSession, folder: str, *, packed: bool = False) -> DataFrame:
+    """Per written document: `doc_id`, `start` (the ids before it, padding aside) and `ids`, with its end id.
+
+    `ids` is a list or, if `packed`, the bytes of little-endian 32-bit integers, which Spark moves much faster.
+    """
     manifest, folder = read_manifest(spark, folder), storage.qualified(spark, str(folder))
+    per_document, ids_type = (to_binaries, "binary") if packed else (to_lists, "array<int>")
 
     def read_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in chain.from_iterable(batch.to_pylist() for batch in batches):
-            for doc_ids, starts, ids in TokenShard(f"{folder}/{shard['file']}").documents():
-                yield pa.record_batch({"doc_id": doc_ids, "start": starts + shard["first_token"], "ids": ids})
+            for doc_ids, bounds, ids in TokenShard(f"{folder}/{shard['file']}").documents():
+                listed = per_document(ids.astype("<i4"), bounds - bounds[0])
+                yield pa.record_batch({"doc_id": doc_ids, "start": bounds[:-1] + shard["first_token"], "ids": listed})
 
     one_per_task = manifest.repartitionById(max(manifest.count(), 1), "shard")
-    return one_per_task.mapInArrow(read_shards, "doc_id long, start long, ids array<int>")
-
-
-def ids_crc32(ids: ColumnLike) -> Column:
-    """The CRC-32 of a list of ids as little-endian unsigned 32-bit integers, to check a copy against."""
-
-    def checksums(lists: pa.Array) -> pa.Array:
-        values, bounds = from_lists(lists)
-        return pa.array(map(zlib.crc32, np.split(values.astype("<u4"), bounds[1:-1])), pa.int64())
-
-    return map_blocks(as_column(ids), lambda: checksums, "long")
+    return one_per_task.mapInArrow(read_shards, f"doc_id long, start long, ids {ids_type}")

@@ -25,7 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from balancete import storage
 from balancete.llm.files import new_folder, open_for_reading, published
-from balancete.llm.frames import parts_for
+from balancete.llm.frames import limit_batches, parts_for
 from balancete.llm.text import BLOCK_BYTES, blocks
 from balancete.operators.joins import look_up
 
@@ -110,6 +110,7 @@ def write_warc(
     """
     spark = pages.sparkSession
     folder = new_folder(spark, folder)
+    limit_batches()
     date = (captured_at or datetime.now()).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write_archive(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
