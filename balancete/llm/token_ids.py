@@ -2,7 +2,9 @@
 
 import json
 import re
+import string
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -35,9 +37,10 @@ WORD_LEVEL_STEPS = {
     },
 }
 
-ENDINGS = ".,;:!?"
+# An ending of these is a pre-token of its own. An apostrophe or a bracket might start a contraction or a special token.
+PUNCTUATION = string.punctuation.translate(str.maketrans("", "", "'<"))
 # Of those steps, only lower-casing and byte mapping change the letters of such a word.
-LATIN_WORD = f"^[A-Za-zÀ-ÖØ-öø-ÿ]+[{ENDINGS}]? $"
+LATIN_WORD = f"^[A-Za-zÀ-ÖØ-öø-ÿ]+[{re.escape(PUNCTUATION)}]{{0,4}} $"
 
 
 def _works_word_by_word(definition: dict) -> bool:
@@ -61,13 +64,13 @@ def text_encoder(definition: str) -> BlockFunction:
     if not _works_word_by_word(json.loads(definition)):
         return lambda texts: pa.array(map(encode, as_objects(texts)), pa.list_(pa.int32()))
 
-    merge, ending_ids = tokenizer.model.tokenize, {ending: encode(ending) for ending in ENDINGS}
+    merge, encode_ending = tokenizer.model.tokenize, lru_cache(2**12)(encode)
 
     def encode_words(words: pa.Array) -> Iterator[list[int]]:
-        are_latin = as_objects(pc.match_substring_regex(words, LATIN_WORD))
-        letters = byte_mapped(pc.utf8_lower(pc.ascii_rtrim(words, ENDINGS + " ")))
-        for word, is_latin, mapped in zip(as_objects(words), are_latin, letters):
-            yield [token.id for token in merge(mapped)] + ending_ids.get(word[-2], []) if is_latin else encode(word)
+        are_latin, letters = pc.match_substring_regex(words, LATIN_WORD), pc.ascii_rtrim(words, PUNCTUATION + " ")
+        columns = map(as_objects, (words, are_latin, pc.utf8_length(letters)))
+        for mapped, word, is_latin, length in zip(byte_mapped(pc.utf8_lower(letters)), *columns):
+            yield [token.id for token in merge(mapped)] + encode_ending(word[length:]) if is_latin else encode(word)
 
     cache = TokenCache(encode_words)
 
