@@ -15,15 +15,25 @@ def as_column(column: ColumnLike) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
-def unfold(names: Sequence[str], rows: Iterable[Sequence[object]]) -> Column:
-    """Turn each input row into several, with the columns `names`. Plain values are literals.
+def lot(*columns: ColumnLike) -> Column:
+    """A number in [0, 1) that looks random but depends on the values alone, so a rerun task draws the same."""
+    return F.shiftrightunsigned(F.xxhash64(*columns), 11) / 2.0**53
 
-    Unlike a union of projections, this evaluates its input once and keeps its partitioning.
-    """
+
+def records(names: Sequence[str], rows: Iterable[Sequence[object]]) -> Column:
+    """An array of structs with the fields `names`. Plain values are literals."""
     structs = [
         F.struct(*(F.lit(value).alias(name) for name, value in zip(names, row, strict=True))) for row in rows
     ]
-    return F.inline(F.array(*structs))
+    return F.array(*structs)
+
+
+def unfold(names: Sequence[str], rows: Iterable[Sequence[object]]) -> Column:
+    """Turn each input row into several `records`.
+
+    Unlike a union of projections, this evaluates its input once and keeps its partitioning.
+    """
+    return F.inline(records(names, rows))
 
 
 def stack(parts: Iterable[DataFrame]) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from balancete.functions.columns import unfold
 from balancete.operators.joins import look_up
-from balancete.storage import materialize
+from balancete.storage import Passes
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
@@ -45,7 +45,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     one, other = edges.columns
     downwards = edges.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
-    links = materialize(downwards.where(F.col("node") != F.col("root")).distinct())
+    passes = Passes()
+    links = passes.store(downwards.where(F.col("node") != F.col("root")).distinct())
     while not _is_settled(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = passes.store(_small_star(_large_star(links)))
     return links

@@ -13,7 +13,7 @@ from balancete.functions.columns import stack
 from balancete.operators.joins import look_up
 from balancete.operators.ordered import scan_groups
 from balancete.operators.totals import sums
-from balancete.storage import materialize
+from balancete.storage import Passes
 
 
 def _doubled(state: DataFrame, reach: int, totals: Sequence[str]) -> DataFrame:
@@ -83,9 +83,10 @@ def _circles(state: DataFrame, totals: Sequence[str]) -> DataFrame:
 
 def _gathered(state: DataFrame, totals: Sequence[str]) -> DataFrame:
     """Double until no node is open, or the open ones stay the same and have all found their lowest node."""
-    reach, were_open = 1, None
+    passes, reach, were_open = Passes(), 1, None
+    state = passes.store(state)
     while True:
-        state = materialize(_doubled(state, reach, totals))
+        state = passes.store(_doubled(state, reach, totals))
         are_open, searching = state.where("is_open").agg(F.count("*"), F.count_if("found_lower")).first()
         finished = state.where(~F.col("is_open")).select("node", "depth", *totals)
         if not are_open:
@@ -110,5 +111,5 @@ def roll_up(nodes: DataFrame, measures: Sequence[str]) -> DataFrame:
         # On a circle the totals double with every pass until they are discarded, so they need room.
         **{name: F.col(name).cast("decimal(38,0)") for name in totals},
     }
-    state = materialize(nodes.withColumn("members", F.lit(1)).withColumns(start))
+    state = nodes.withColumn("members", F.lit(1)).withColumns(start)
     return _gathered(state, totals).withColumns({name: F.col(name).cast("bigint") for name in totals})

@@ -16,3 +16,8 @@ def look_up(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
     """
     splittable = per_key if storage.fits_in_tasks(rows, 1) else per_key.hint("rebalance")
     return rows.join(splittable, list(keys), how)
+
+
+def matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys occur in `wanted`."""
+    return look_up(rows, wanted.select(*keys).distinct(), keys, "left_semi")

@@ -7,11 +7,19 @@ character under what remains, and names meet by grouping.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from balancete.functions.text import folded
 from balancete.operators.components import connected_components
 from balancete.operators.joins import look_up
 from balancete.storage import materialize, spread_if_small
 
 
+def with_folded(rows: DataFrame, column: str) -> DataFrame:
+    """Replace a column by its `folded` text. That is costly, so each spelling is folded once and joined back."""
+    typed = rows.withColumn("_typed", F.coalesce(column, F.lit(""))).drop(column)
+    spellings = materialize(typed.select("_typed").distinct().withColumn(column, folded("_typed")))
+    return typed.join(spellings, "_typed").drop("_typed")
+
+
 def by_popularity(names: DataFrame) -> DataFrame:
     """Give rows of `name` and `entries` an `id` that is smaller the more entries, then the smaller the name.
 

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -63,8 +64,12 @@ def shared_root(spark: SparkSession) -> str:
         return configured
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="balancete-"))
-    return context.getCheckpointDir()
+    return _temporary_root()
+
+
+@cache
+def _temporary_root() -> str:
+    return tempfile.mkdtemp(prefix="balancete-")
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -104,12 +109,40 @@ def spread_if_small(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(cores, *keys) if fits_in_tasks(rows, cores) else rows
 
 
+def gathered_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """Arrange rows for writing one folder per key.
+
+    Rebalancing gives a small folder one file and splits a large one over many tasks. It would leave all
+    folders of a small table to a single task, so those are dealt out to the cores instead.
+    """
+    return spread_if_small(rows, *keys) if fits_in_tasks(rows, 1) else rows.hint("rebalance", *keys)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a scratch table and read that back.
 
     This cuts the lineage, and later joins are planned on the table's real size.
     """
-    spark = rows.sparkSession
-    path = child(scratch_folder(spark), "rows")
+    return _stored(rows, scratch_folder(rows.sparkSession))
+
+
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
+    path = child(folder, "rows")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+class Passes:
+    """The scratch tables of an iteration, of which only the latest is kept."""
+
+    def __init__(self) -> None:
+        self._folder = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """`materialize` the next pass, and then remove the one before it."""
+        superseded, self._folder = self._folder, scratch_folder(rows.sparkSession)
+        stored = _stored(rows, self._folder)
+        if superseded:
+            file_system, location = _locate(rows.sparkSession, superseded)
+            file_system.delete(location, True)
+        return stored

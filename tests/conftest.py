@@ -16,6 +16,8 @@ def spark():
         "local[*]",
         {
             "spark.driver.memory": "4g",
+            # Thousands of tiny queries never repay the optimising compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": 8,
             "spark.sql.session.timeZone": "America/Santiago",
             "spark.sql.codegen.cache.maxEntries": 2000,
@@ -32,11 +34,22 @@ def as_if_large(monkeypatch):
     monkeypatch.setattr(storage, "TASK_BYTES", -1)
 
 
+def _sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _sample_folder("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def larger_dir() -> str:
+    return _sample_folder("sf0.1")
