@@ -1,16 +1,14 @@
 """Suggesting a purchase's category from its item name.
 
-A name that shops have filed repeatedly gets the category that they gave it most. Any other is classified
-by naive Bayes on its runs of letters, which sees through typos and new brands. Learning and predicting
-both work on distinct names, weighted by their entries, so only the last join touches single purchases.
+A name that shops have filed before gets the category that they gave it most. Any other is classified
+by naive Bayes on its runs of letters, which sees through typos and new brands. The model is a table of
+counts, so there may be any number of categories. Learning and predicting both work on distinct names,
+weighted by their entries, so only the last joins touch single purchases.
 """
 
 from datetime import datetime
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from balancete.functions.columns import conform
@@ -18,6 +16,7 @@ from balancete.functions.dates import instant
 from balancete.functions.text import folded, is_blank
 from balancete.models.products import without_remarks
 from balancete.operators.joins import look_up
+from balancete.operators.spelling import with_folded
 from balancete.operators.totals import sums
 from balancete.sinks.run import Run
 from balancete.sources.ledger import read_purchases
@@ -25,18 +24,14 @@ from balancete.storage import materialize
 
 SUGGESTION_SCHEMA = "item string, predicted string, confidence double, baseline string"
 
-MIN_VOTES = 2
-# The classifier's size is their product, 32 MB at most. Rarer categories are still learned by name.
-HASHED_FEATURES = 2**15
-CLASSIFIER_CATEGORIES = 128
+# Every run of letters counts as seen this often more in every category.
+SMOOTHING = 0.01
 
 
 def _with_actual(purchases: DataFrame) -> DataFrame:
     """Add the folded category as `actual`. Entries that have one and are early are for training."""
-    labelled = purchases.withColumn("actual", folded("category"))
-    return labelled.withColumn("actual", F.nullif("actual", F.lit(""))).withColumn(
-        "is_training", F.col("is_early") & F.isnotnull("actual")
-    )
+    labelled = with_folded(purchases, "category").withColumn("actual", F.nullif("category", F.lit("")))
+    return labelled.withColumn("is_training", F.col("is_early") & F.isnotnull("actual"))
 
 
 def _commonest(training: DataFrame, key: str) -> DataFrame:
@@ -55,10 +50,34 @@ def _wording() -> Column:
     return F.concat(F.lit("^^"), bare, F.lit(" ")).alias("wording")
 
 
-def _with_features(wordings: DataFrame) -> DataFrame:
-    runs = F.array_distinct(F.regexp_extract_all("wording", F.lit("(?=(.{4}))."), 1))
-    hashing = HashingTF(inputCol="runs", outputCol="features", numFeatures=HASHED_FEATURES)
-    return hashing.transform(wordings.withColumn("runs", runs))
+def _run() -> Column:
+    return F.explode(F.array_distinct(F.regexp_extract_all("wording", F.lit("(?=(.{4}))."), 1))).alias("run")
+
+
+def _classified(wordings: DataFrame, training: DataFrame) -> DataFrame:
+    """Each wording's likeliest category as `guess`, with its `certainty`, among those that share a run with it.
+
+    A score starts as if the category had seen none of the wording's runs, and each run that it has seen
+    corrects that. So only counts above zero are ever stored or joined.
+    """
+    examples = training.groupBy(_wording(), "actual").agg(*sums("entries"))
+    counts = materialize(examples.select("actual", "entries", _run()).groupBy("run", "actual").agg(*sums("entries")))
+    spread = SMOOTHING * counts.select("run").distinct().count()
+    unseen = counts.groupBy("actual").agg(F.log(SMOOTHING / (F.sum("entries") + spread)).alias("unseen"))
+    priors = training.groupBy("actual").agg(F.log(F.sum("entries")).alias("prior")).join(unseen, "actual")
+
+    same_wording, score = Window.partitionBy("wording"), F.col("score")
+    runs = wordings.select("wording", _run()).withColumn("runs", F.count("*").over(same_wording))
+    return (
+        runs.join(counts, "run")
+        .groupBy("wording", "runs", "actual")
+        .agg(F.sum(F.log1p(F.col("entries") / SMOOTHING)).alias("seen"))
+        .transform(look_up, priors, ["actual"])
+        .withColumn("score", F.round(F.col("prior") + F.col("runs") * F.col("unseen") + F.col("seen"), 9))
+        .withColumn("odds", F.exp(score - F.max(score).over(same_wording)))
+        .groupBy("wording")
+        .agg(F.min_by("actual", F.struct(-score, "actual")).alias("guess"), (1 / F.sum("odds")).alias("certainty"))
+    )
 
 
 def tally_names(purchases: DataFrame, cut_off: datetime) -> DataFrame:
@@ -75,30 +94,23 @@ def suggestions(tally: DataFrame) -> DataFrame:
     """
     training = tally.where("is_training")
     by_use = training.groupBy("actual").agg(*sums("entries")).orderBy(F.desc("entries"), "actual")
-    categories = [row.actual for row in by_use.take(CLASSIFIER_CATEGORIES)]
-    if not categories:
+    commonest = by_use.first()
+    if commonest is None:
         return conform(tally.limit(0), SUGGESTION_SCHEMA)
-
-    label = F.array_position(F.lit(categories), F.col("actual")) - 1
-    examples = training.where(label >= 0).groupBy(_wording(), label.alias("label")).agg(*sums("entries"))
-    model = NaiveBayes(weightCol="entries", smoothing=0.01).fit(_with_features(examples))
+    fallback, share = F.lit(commonest.actual), commonest.entries / training.agg(*sums("entries")).first().entries
 
     wanted = tally.where(~F.col("is_training")).select("item", "name").distinct()
+    wanted = materialize(look_up(wanted, _commonest(training, "name"), ["name"], "left").select("*", _wording()))
+    guesses = _classified(wanted.where(F.isnull("choice")).select("wording").distinct(), training)
     exact = _commonest(training, "item").select("item", F.col("choice").alias("baseline"))
-    is_known, agreement = F.col("votes") >= MIN_VOTES, F.col("votes") / (F.col("entries") + 1)
-    guess = F.get(F.lit(categories), F.col("prediction").cast("int"))
-    certainty = F.least(F.array_max(vector_to_array(F.col("probability"))), F.lit(1.0))
-    guesses = model.transform(_with_features(wanted.select("*", _wording()))).select(
-        "item", "name", guess.alias("guess"), certainty.alias("certainty")
-    )
     return (
-        look_up(guesses, _commonest(training, "name"), ["name"], "left")
+        look_up(wanted, guesses, ["wording"], "left")
         .join(exact, "item", "left")
         .select(
             "item",
-            F.when(is_known, F.col("choice")).otherwise(F.col("guess")).alias("predicted"),
-            F.when(is_known, agreement).otherwise(F.col("certainty")).alias("confidence"),
-            F.coalesce("baseline", F.lit(categories[0])).alias("baseline"),
+            F.coalesce("choice", "guess", fallback).alias("predicted"),
+            F.coalesce(F.col("votes") / (F.col("entries") + 1), "certainty", F.lit(share)).alias("confidence"),
+            F.coalesce("baseline", fallback).alias("baseline"),
         )
     )
 

@@ -16,8 +16,6 @@ from balancete.sources.ledger import read_ledger
 from balancete.sources.sheets import CASH_SHEETS
 from balancete.storage import materialize
 
-# With fewer examples of either outcome, a shop's own record of negative months is used instead.
-MIN_EXAMPLES = 20
 # A month is full if its entries span this many days. One whose entries end early hints at a closing shop.
 FULL_MONTH_DAYS = 20
 FELL_SILENT_BEFORE_DAY = 24
@@ -77,7 +75,10 @@ def histories(ledger: DataFrame) -> DataFrame:
 
 
 def risks(ledger: DataFrame, start: date, months: int) -> DataFrame:
-    """The `risk` of the `months` months from `start`, by a model that has seen only the months before it."""
+    """The `risk` of the `months` months from `start`, by a model that has seen only the months before it.
+
+    No regression exists until both outcomes have occurred. Till then the risk is the shop's own record.
+    """
     first = F.trunc(F.lit(start), "month")
     is_training, was_negative = F.col("month_start") < first, F.col("was_negative")
     examples = materialize(histories(ledger).where(F.col("month_start") < F.add_months(first, months)))
@@ -86,7 +87,7 @@ def risks(ledger: DataFrame, start: date, months: int) -> DataFrame:
         {"features": array_to_vector(F.col("features")), "label": was_negative.cast("double")}
     )
     scored, risk = examples.where(~is_training), F.col("record")
-    if min(outcomes) >= MIN_EXAMPLES:
+    if all(outcomes):
         model = LogisticRegression(regParam=0.01, tol=1e-4).fit(examples.where(is_training))
         scored, risk = model.transform(scored), vector_to_array(F.col("probability"))[1]
     return scored.select("shop_id", "period", "was_negative", risk.alias("risk"))

@@ -23,11 +23,17 @@ from balancete.storage import materialize
 
 # A remark is in brackets, or follows a semicolon, an arrow, a spaced dash or a line break.
 REMARK = r"(?s)(?<=.)(\([^)]*\)?|([;→\n\r]| - ).*)"
-# How shops write packs and lots, once folded, and the words that bind a name together ('pao de queijo').
+# How shops write packs, sizes and lots, once folded, and the words that bind a name together ('pao de queijo').
 PACK = r"\b(?:pct|pacote|cx|fardo) ?([0-9]{1,4})\b"
-LOT_OR_SIZE = r"\blote \S*[0-9]\S*|\ba granel\b|\b[0-9][0-9.,]* ?(?:kg|g|ml|l|un)\b"
+SIZE = r"\b([0-9][0-9.,]*) ?(kg|g|ml|l|un)\b"
+LOT_OR_SIZE = rf"\blote \S*[0-9]\S*|\ba granel\b|{SIZE}"
 CONNECTIVES = ("de", "da", "do", "das", "dos", "em", "com", "sem", "para", "e")
 
+# The base unit of each way to write a size, and how many of the latter make one.
+BASE_UNITS = {"kg": ("kg", 1), "g": ("kg", 1000), "l": ("l", 1), "ml": ("l", 1000), "un": ("un", 1)}
+# Without a size in its name, an item's quantity may count packages or kilos, so it is compared with its like alone.
+UNSTATED_UNIT = "as typed"
+
 # A longer name is a product of its own if this many shops use it, and over this share of the shorter's.
 MIN_OWN_SHOPS = 8
 MIN_OWN_SHARE = 0.5
@@ -41,14 +47,32 @@ def without_remarks(item: ColumnLike) -> Column:
     return F.regexp_replace(item, REMARK, " ")
 
 
+def _contents(text: str) -> dict[str, Column]:
+    """The base `unit` of the size in a folded name, and the `unit_size`: 'arroz 500 g' holds 0.5 'kg'."""
+    digits, written = (F.regexp_extract(text, SIZE, group) for group in (1, 2))
+    # Nobody buys a thousand kilos or litres in one package, so only for those is '1.500' one and a half.
+    is_grouped = digits.rlike(r"^[1-9][0-9]{0,2}\.[0-9]{3}$") & ~written.isin("kg", "l")
+    number = F.when(is_grouped, F.translate(digits, ".", "")).otherwise(F.translate(digits, ",", "."))
+    size = F.nullifzero(number.try_cast("decimal(9,3)").cast("double"))
+    unit, per_unit = (
+        F.coalesce(*(F.when(written == name, base[field]) for name, base in BASE_UNITS.items())) for field in (0, 1)
+    )
+    return {
+        "unit": F.when(size.isNull(), UNSTATED_UNIT).otherwise(unit),
+        "unit_size": F.coalesce(size / per_unit, F.lit(1.0)),
+    }
+
+
 def parse_items(items: DataFrame) -> DataFrame:
-    """Add to each `item` its `pack_size`, 1 by default, and the bare folded words that remain as `name`."""
+    """Add to each `item` its `pack_size`, `unit` and `unit_size`, and the bare folded words that remain as `name`."""
+    size_unbracketed = F.regexp_replace("item", rf"(?i)\(({SIZE})\)", " $1")
     words = F.regexp_replace(F.regexp_replace("text", f"{PACK}|{LOT_OR_SIZE}", " "), r"[^\p{L}\p{N}]+", " ")
     pack_size = F.nullifzero(F.regexp_extract("text", PACK, 1).try_cast("int"))
     return (
-        items.withColumn("text", folded(without_remarks("item")))
+        items.withColumn("text", folded(without_remarks(size_unbracketed)))
         .withColumn("name", F.coalesce(F.nullif(F.trim(words), F.lit("")), "text"))
         .withColumn("pack_size", F.coalesce(pack_size, F.lit(1)))
+        .withColumns(_contents("text"))
         .drop("text")
     )
 
@@ -98,7 +122,7 @@ def _readings(openings: DataFrame, stems: DataFrame) -> DataFrame:
 
 
 def match_items(purchases: DataFrame) -> DataFrame:
-    """Per trimmed item: its `product`, `pack_size` and `entries`, and what it was `matched_by`.
+    """Per trimmed item: its `product`, `pack_size`, `unit`, `unit_size` and `entries`, and what it was `matched_by`.
 
     That is its whole 'name', the 'opening' words of it, or those with a 'typo'.
     """
@@ -116,19 +140,19 @@ def match_items(purchases: DataFrame) -> DataFrame:
     name, product = F.col("name"), F.col("product")
     matched_by = F.when(name == product, "name").when(name.startswith(F.concat(product, F.lit(" "))), "opening")
     return items.join(products, "name").select(
-        "item", "product", "pack_size", matched_by.otherwise("typo").alias("matched_by"), "entries"
+        "item", "product", "pack_size", "unit", "unit_size", matched_by.otherwise("typo").alias("matched_by"), "entries"
     )
 
 
 def price_comparison(purchases: DataFrame, matches: DataFrame) -> DataFrame:
-    """Each shop's yearly price for one unit of a product, whatever the pack, beside the median shop's."""
-    market = ["product", "year"]
+    """Each shop's yearly price for a kilo, litre or piece of a product, whatever the pack, beside the median shop's."""
+    market = ["product", "unit", "year"]
     items = totals_by(
         named_items(dated(purchases).where(has_unit_price())), "shop_id", "item", F.year("ts").alias("year")
     )
     prices = materialize(
-        items.join(matches.select("item", "product", "pack_size"), "item")
-        .withColumn("millis", F.col("millis") * F.col("pack_size"))
+        items.join(matches.drop("entries"), "item")
+        .withColumn("millis", F.col("millis") * F.col("pack_size") * F.col("unit_size"))
         .groupBy("shop_id", *market)
         .agg(*sums("millis", "cents"))
         .withColumn("unit_price", money.unit_price())
@@ -154,7 +178,7 @@ def match_items_to_products(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def compare_product_prices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """What each shop pays per unit of each matched product, against the median of all shops that year."""
+    """What each shop pays per base unit of each matched product, against the median of all shops that year."""
     with Run(spark, "compare_product_prices", output_dir) as run:
         purchases = read_purchases(spark, data_dir)
         matches = run.replace("item_products", match_items(purchases))

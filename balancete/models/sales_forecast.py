@@ -24,12 +24,15 @@ PATTERN_DAYS = 364
 PRIOR_DAYS = 0.25
 
 
-def forecast(sales: DataFrame, start: date) -> DataFrame:
+def forecast(sales: DataFrame, start: date, history_days: int = PATTERN_DAYS) -> DataFrame:
     """For shops that traded lately, each day from `start` with its `forecast`, learned only from before it.
 
-    `baseline` is the plain mean of the recent takings, and `actual` what was then taken, if known.
+    The weekly pattern comes from the last `history_days`. `baseline` is the plain mean of the recent
+    takings, and `actual` what was then taken, if known.
     """
-    known = sales.where(during(start - timedelta(PATTERN_DAYS), start + timedelta(HORIZON_DAYS)))
+    if history_days < LEVEL_DAYS:
+        raise ValueError(f"A forecast needs at least {LEVEL_DAYS} days of history")
+    known = sales.where(during(start - timedelta(history_days), start + timedelta(HORIZON_DAYS)))
     is_past = F.col("day") < start
     past = F.when(is_past, F.col("cents") / 100)
     recent = F.when(F.col("day") >= start - timedelta(LEVEL_DAYS), past)
@@ -73,10 +76,15 @@ def held_out_error(forecasts: DataFrame) -> DataFrame:
 
 
 def forecast_daily_sales(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, start: date = date(2025, 12, 1)
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    start: date = date(2025, 12, 1),
+    history_days: int = PATTERN_DAYS,
 ) -> DataFrame:
     """Forecast each shop's daily takings for four weeks. `sales_forecast_error` tests it on what happened."""
     with Run(spark, "forecast_daily_sales", output_dir) as run:
-        forecasts = run.replace("sales_forecast", forecast(read_ledger(spark, data_dir, [SALES]), start))
+        forecasts = run.replace("sales_forecast", forecast(read_ledger(spark, data_dir, [SALES]), start, history_days))
         run.replace("sales_forecast_error", held_out_error(forecasts))
         return forecasts

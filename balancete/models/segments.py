@@ -1,21 +1,21 @@
 """Segments of shops that buy alike: k-means on each shop's mix of spend over folded categories."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from balancete.functions.columns import conform
 from balancete.functions.money import reais
 from balancete.functions.text import folded
+from balancete.operators.joins import look_up
+from balancete.operators.ordered import ranked
 from balancete.operators.totals import sums
 from balancete.sinks.run import Run
 from balancete.sources.ledger import read_purchases
 from balancete.storage import materialize
 
-# The weightiest categories each get a dimension. Should there be more, those share as many again by hash,
-# which bounds the size of a vector. Means and distances are always taken over the categories themselves.
-OWN_DIMENSIONS = 256
 MAX_STARTS = 10
 
 
@@ -35,19 +35,12 @@ def category_mixes(purchases: DataFrame) -> DataFrame:
 
 
 def _vectors(mixes: DataFrame) -> DataFrame:
-    weights = mixes.groupBy("category").agg(*sums("cents")).orderBy(F.desc("cents"), "category")
-    own = [row.category for row in weights.take(OWN_DIMENSIONS)]
-    size = len(own) if len(own) < OWN_DIMENSIONS else 2 * OWN_DIMENSIONS
-    position = F.nullifzero(F.array_position(F.lit(own).cast("array<string>"), F.col("category")))
-    shared = OWN_DIMENSIONS + 1 + F.pmod(F.xxhash64("category"), F.lit(OWN_DIMENSIONS))
-    dense = F.transform(F.sequence(F.lit(1), F.lit(size)), lambda at: F.zeroifnull(F.try_element_at("sparse", at)))
-    return (
-        mixes.groupBy("shop_id", F.coalesce(position, shared).cast("int").alias("dimension"))
-        .agg(*sums("fraction"))
-        .groupBy("shop_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("dimension", "fraction"))).alias("sparse"))
-        .select("shop_id", dense.alias("mix"))
-    )
+    """Each shop's `mix` with the fields of a sparse vector, in which every category has its own dimension."""
+    categories = materialize(mixes.select("category", F.lit(0).alias("all")).distinct())
+    dimensions = ranked(categories, ["all"], ["category"], overall={"size": F.lit(1)})
+    cells = F.sort_array(F.collect_list(F.struct((F.col("seq") - 1).alias("at"), "fraction")))
+    mix = F.struct(F.lit(0).alias("type"), "size", cells["at"].alias("indices"), cells["fraction"].alias("values"))
+    return look_up(mixes, dimensions, ["category"]).groupBy("shop_id", "size").agg(mix.alias("mix"))
 
 
 def assign_segments(mixes: DataFrame, segments: int) -> DataFrame:
@@ -56,7 +49,9 @@ def assign_segments(mixes: DataFrame, segments: int) -> DataFrame:
     possible = vectors.select("mix").distinct().limit(segments).count()
     if possible < 2:
         return conform(vectors.withColumn("segment", F.lit(0)), "shop_id bigint, segment int")
-    vectors = vectors.withColumn("features", array_to_vector(F.col("mix")))
+    # JSON is the one way to make a sparse vector without leaving the JVM.
+    as_vector = F.from_json(F.to_json(F.struct("mix")), StructType().add("mix", VectorUDT()))
+    vectors = materialize(vectors.select("shop_id", as_vector["mix"].alias("features")))
     for seed in range(MAX_STARTS):
         means = KMeans(k=possible, seed=seed, initSteps=2 + seed, maxIter=50, predictionCol="segment")
         model = means.fit(vectors)

@@ -89,6 +89,14 @@ def test_risk_does_not_look_ahead(spark, sample_dir):
     assert_rows(negative_months.risks(distorted_from(ledger, "2025-07-01"), start, 1).drop("was_negative"), expected)
 
 
+def test_a_risk_model_is_fitted_as_soon_as_both_outcomes_occur(spark, tmp_path):
+    # Both shops have the same record of negative months, so only a fitted model can tell them apart.
+    paid = {1: [5, -5, 5, -5, 5], 2: [5, -5, -5, 5, 5]}
+    rows = [purchase(f"2025-0{n}-01", total, shop_id=shop) for shop in paid for n, total in enumerate(paid[shop], 3)]
+    scored = negative_months.predict_negative_month(spark, write_tables(tmp_path, compras=rows))
+    assert len({row.risk for row in scored.collect()}) == 2
+
+
 def test_categories_are_at_least_as_good_as_the_exact_spelling(spark, sample_dir, tmp_path):
     predictions = categories.predict_missing_category(spark, sample_dir, tmp_path)
     entries = select(
@@ -120,11 +128,14 @@ def test_categories_ignore_held_out_labels(spark, small_dir):
     assert_rows(suggested(purchases.withColumn("category", relabelled)), rows_of(suggested(purchases)))
 
 
-def test_categories_beyond_the_classifiers_size_are_learned_by_name(spark, tmp_path):
-    common = [purchase("2025-01-01", 1, f"tipo {n}", f"item {n}") for n in range(categories.CLASSIFIER_CATEGORIES)]
-    rows = common * 3 + [purchase("2025-01-01", 1, "Raro", "Trufa")] * 2 + [purchase(None, 1, None, "TRUFA")]
-    found = categories.predict_missing_category(spark, write_tables(tmp_path, compras=rows))
-    assert rows_of(found, "predicted") == [("raro",)]
+def test_any_number_of_rare_categories_is_learned(spark, tmp_path):
+    rng = random.Random(0)
+    names = {f"tipo {n}": "".join(rng.choices("abcdefghij", k=12)) for n in range(200)}
+    known = [purchase("2025-01-01", 1, category, name) for category, name in names.items()]
+    later = [purchase("2025-11-01", 1, category, name + end) for category, name in names.items() for end in ("", "s")]
+    data_dir = write_tables(tmp_path / "in", compras=known[:128] * 2 + known + later)
+    categories.predict_missing_category(spark, data_dir, tmp_path / "out")
+    assert rows_of(spark.read.parquet(str(tmp_path / "out" / "category_accuracy"))) == [(400, 1.0, 201 / 400)]
 
 
 def test_a_single_known_category_is_suggested_for_anything(spark, tmp_path):
@@ -160,12 +171,13 @@ def test_as_many_segments_are_used_as_the_mixes_allow(spark, tmp_path, different
     assert {row.segment for row in found.collect()} == set(range(different))
 
 
-def test_categories_beyond_the_vectors_size_still_tell_shops_apart(spark, tmp_path):
-    rows = [purchase(None, 100, f"tipo {n}", shop_id=0) for n in range(segments.OWN_DIMENSIONS)]
-    rows += [purchase(None, 1, f"raro {shop % 2}", shop_id=shop) for shop in range(1, 7)]
-    found = rows_of(segments.segment_shops(spark, write_tables(tmp_path, compras=rows)), "segment", "distance")
-    assert sorted(Counter(segment for segment, _ in found).values()) == [1, 3, 3]
-    assert all(distance == 0 for _, distance in found)
+@pytest.mark.parametrize("others", [4, 300])
+def test_every_rare_category_tells_shops_apart(spark, tmp_path, others):
+    rows = [purchase(None, 100, f"tipo {n}", shop_id=0) for n in range(600)]
+    rows += [purchase(None, 1, f"raro {shop % others}", shop_id=shop) for shop in range(1, 2 * others + 1)]
+    found = segments.segment_shops(spark, write_tables(tmp_path, compras=rows), segments=others + 1).collect()
+    assert sorted(Counter(row.segment for row in found).values()) == [1] + [2] * others
+    assert all(row.distance == 0 for row in found)
 
 
 def test_products_are_found_behind_brands_packs_lots_remarks_and_typos(spark, tmp_path):
@@ -202,3 +214,12 @@ def test_prices_are_compared_per_unit_whatever_the_pack(spark, tmp_path):
     prices = products.compare_product_prices(spark, write_tables(tmp_path, compras=rows))
     expected = [(0, 10.0, 12.0, -100 / 6), (1, 12.0, 12.0, 0.0), (2, 15.0, 12.0, 25.0)]
     assert_rows(prices.select("shop_id", "unit_price", "median_price", "premium_pct"), expected)
+
+
+def test_prices_are_compared_per_base_unit_and_never_across_units(spark, tmp_path):
+    by_weight = [("Arroz 500 g", 2.5), ("arroz 1kg", 5), ("Arroz (5 KG)", 25), ("Arroz 1,5 kg pct 2", 15)]
+    others = [("Arroz 2.000 g", 10), ("Arroz 250 ml", 2), ("Arroz 12 un", 36), ("Arroz", 7), ("Arroz 0 g", 7)]
+    rows = [purchase("2025-01-01", paid, None, item, 1, shop_id=n) for n, (item, paid) in enumerate(by_weight + others)]
+    prices = products.compare_product_prices(spark, write_tables(tmp_path, compras=rows))
+    expected = [("kg", 5.0, 5)] * 5 + [("l", 8.0, 1), ("un", 3.0, 1)] + [("as typed", 7.0, 2)] * 2
+    assert_rows(prices.where("product = 'arroz' AND premium_pct = 0").select("unit", "unit_price", "shops"), expected)
