@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from balancete.functions.money import in_reais, percent, reais
 from balancete.functions.periods import day, month_index, month_period
-from balancete.functions.text import folded
 from balancete.operators import statements
 from balancete.operators.filters import dated
+from balancete.operators.spelling import with_folded
 from balancete.operators.totals import month_key, months_side_by_side, side_by_side, sums
 from balancete.sources.ledger import read_ledger
 from balancete.sources.sheets import CASH_SHEETS, COSTS, OUTFLOW_SHEETS, PURCHASES, RECEIPTS, SALES
@@ -91,8 +91,7 @@ def skipped_bills(ledger: DataFrame, regular_after: int = 3) -> DataFrame:
     bill = Window.partitionBy("shop_id", "category").orderBy("month_no")
     lately = bill.rangeBetween(1 - regular_after, 0)
     bills = (
-        dated(ledger, [COSTS])
-        .withColumn("category", folded("category"))
+        with_folded(dated(ledger, [COSTS]), "category")
         .where(F.col("category") != "")
         .groupBy("shop_id", "category", month_key())
         .agg(*sums("cents"))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from balancete.functions.columns import stack
 from balancete.functions.money import in_reais, reais
 from balancete.operators.filters import dated
+from balancete.operators.joins import matching
 from balancete.operators.ordered import scan_groups
 from balancete.operators.totals import SHOP, cash_flow, month_key, sums, total
 from balancete.sources import workbooks
@@ -38,7 +39,7 @@ def drift_since_reports(ledger: DataFrame, report_runs: DataFrame) -> DataFrame:
         .distinct()
     )
     scanned = scan_groups(
-        stack([savings, reports]),
+        stack([matching(savings, reports, month), reports]),
         month,
         ["at", "is_report"],
         running={"balance_then": "net", "entries_then": "entries"},

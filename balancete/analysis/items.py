@@ -78,7 +78,7 @@ def bought_together(
     given size, where large baskets would otherwise yield exponentially many sets.
     """
     basket = ["shop_id", "day"]
-    named = dated(purchases).select("shop_id", day().alias("day"), folded("item").alias("item"))
+    named = spelling.with_folded(dated(purchases).select("shop_id", day().alias("day"), "item"), "item")
     contents = materialize(named.where(F.col("item") != "").distinct())
     all_baskets = contents.select(*basket).distinct().count()
     needed = max(min_baskets, math.ceil(all_baskets * min_support_pct / 100))

@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from balancete.functions import money
-from balancete.functions.text import folded
 from balancete.operators.filters import dated, named_items
+from balancete.operators.joins import matching
 from balancete.operators.ordered import exact_medians, scan_groups
+from balancete.operators.spelling import with_folded
 from balancete.operators.totals import totals_by_month
 from balancete.sources.ledger import read_purchases
 from balancete.storage import materialize
@@ -52,6 +53,7 @@ def estimates_from_last_price(purchases: DataFrame) -> DataFrame:
     is_unpriced = F.isnull("cents")
     usable = dated(purchases).where((F.col("millis") > 0) & (F.coalesce("cents", F.lit(1)) > 0))
     entries = named_items(usable).select("entry_id", "shop_id", "item", "ts", "millis", "cents")
+    entries = materialize(matching(entries, entries.where(is_unpriced), ["shop_id", "item"]))
     price = F.when(~is_unpriced, F.struct("ts", "entry_id", money.unit_price().alias("unit_price")))
     scanned = scan_groups(
         entries, ["shop_id", "item"], ["ts", is_unpriced, "entry_id"], highest_before={"last": price}
@@ -77,13 +79,8 @@ def price_outliers(purchases: DataFrame, factor: float = 5, min_peers: int = 10)
     prices = materialize(
         dated(purchases)
         .where(has_unit_price())
-        .select(
-            "entry_id",
-            "shop_id",
-            folded("item").alias("item"),
-            F.year("ts").alias("year"),
-            money.unit_price().alias("unit_price"),
-        )
+        .select("entry_id", "shop_id", "item", F.year("ts").alias("year"), money.unit_price().alias("unit_price"))
+        .transform(with_folded, "item")
         .where(F.col("item") != "")
     )
     medians = exact_medians(prices, peers, "unit_price").where(F.col("size") >= min_peers)

@@ -1,16 +1,16 @@
 """Market-wide figures from fixed-size sketches. Tasks exchange sketches, never the values themselves."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from balancete.functions.money import reais
 from balancete.functions.periods import month_period, year_period
-from balancete.functions.text import folded, trimmed_or_null
+from balancete.functions.text import trimmed_or_null
 from balancete.operators.filters import dated, named_items
+from balancete.operators.spelling import with_folded
 from balancete.operators.totals import month_key, sums
 from balancete.sources.ledger import read_ledger, read_purchases
 from balancete.sources.sheets import CASH_SHEETS
-from balancete.storage import materialize
 
 # 2^14 registers give a standard error of 0.8%.
 HLL_LOG_REGISTERS = 14
@@ -22,6 +22,12 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 TRACKED_ITEMS = 10_000
 LISTED_SHARE = 0.0075
 CANDIDATE_ITEMS = 200
+# The scan's sketches are first merged in this many lanes, so that no task has to take them all.
+LANES = 512
+
+
+def _lane() -> Column:
+    return (F.spark_partition_id() % LANES).alias("lane")
 
 
 def distinct_counts(purchases: DataFrame) -> DataFrame:
@@ -29,7 +35,7 @@ def distinct_counts(purchases: DataFrame) -> DataFrame:
     counted = {"distinct_items": trimmed_or_null("item"), "distinct_shops": F.col("shop_id")}
     months = (
         dated(purchases)
-        .groupBy(month_key())
+        .groupBy(month_key(), _lane())
         .agg(
             F.count("*").alias("entries"),
             *(F.hll_sketch_agg(value, HLL_LOG_REGISTERS).alias(name) for name, value in counted.items()),
@@ -47,11 +53,8 @@ def approx_distinct_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def amount_quantiles(ledger: DataFrame) -> DataFrame:
     """Per sheet, folded category and year: exact count and extremes, and approximate quantiles."""
-    entries = dated(ledger).withColumn("typed", F.coalesce("category", F.lit(""))).drop("category")
-    # Folding is costly and categories are few, so each spelling is folded once and joined back.
-    spellings = materialize(entries.select("typed").distinct().withColumn("category", folded("typed")))
     groups = (
-        entries.join(spellings, "typed")
+        with_folded(dated(ledger), "category")
         .groupBy("source", "category", F.year("ts").alias("year"))
         .agg(
             F.count("cents").alias("entries"),
@@ -71,10 +74,11 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def heavy_hitters(purchases: DataFrame) -> DataFrame:
     """The trimmed items that make up about a hundredth or more of a year's entries, in one pass."""
-    years = named_items(dated(purchases)).groupBy(F.year("ts").alias("year")).agg(
-        F.count("*").alias("year_entries"),
-        F.expr(f"approx_top_k(item, {CANDIDATE_ITEMS}, {TRACKED_ITEMS})").alias("candidates"),
+    lanes = named_items(dated(purchases)).groupBy(F.year("ts").alias("year"), _lane()).agg(
+        F.count("*").alias("year_entries"), F.expr(f"approx_top_k_accumulate(item, {TRACKED_ITEMS})").alias("sketch")
     )
+    candidates = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {TRACKED_ITEMS}), {CANDIDATE_ITEMS})")
+    years = lanes.groupBy("year").agg(*sums("year_entries"), candidates.alias("candidates"))
     return (
         years.select("year", F.inline("candidates").alias("item", "estimated_entries"), "year_entries")
         .where(F.col("estimated_entries") >= F.col("year_entries") * LISTED_SHARE)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from balancete import storage
-from balancete.functions.columns import ColumnLike, as_column
+from balancete.functions.columns import ColumnLike, as_column, lot
 
 # At most 2^14 - 1 cuts are made, whatever the size of the input. That bounds both broadcasts below.
 MAX_CUT_BITS = 14
@@ -20,6 +20,15 @@ CUTS_PER_PARTITION = 8
 Measures = Mapping[str, ColumnLike]
 
 
+def thinned(rows: DataFrame, size: int) -> DataFrame:
+    """About `size` of the rows, those with the smallest `_lot`, however many partitions hold them.
+
+    Lots must be spread evenly from 0 to 1. Counting by the lot lets the count share the shuffles of `rows`.
+    """
+    count = rows.agg(F.count_if(F.col("_lot") >= 0)).scalar()
+    return rows.where(F.col("_lot") * count < size)
+
+
 def _sliced(rows: DataFrame, group: Sequence[str], order: Sequence[ColumnLike]) -> DataFrame:
     """Add `_slice`, which rises along the order within a group, and `_is_cut`, false if it has only one.
 
@@ -34,7 +43,7 @@ def _sliced(rows: DataFrame, group: Sequence[str], order: Sequence[ColumnLike])
     place = F.struct(*order, F.xxhash64(*rows.columns))
     keyed = rows.withColumns({"_group": F.struct(*group), "_place": place})
     cuts = (
-        keyed.select("_group", "_place", F.xxhash64("_place").alias("_lot"))
+        thinned(keyed.select("_group", "_place", lot("_place").alias("_lot")), 2**bits)
         .orderBy("_lot", "_group", "_place")
         .limit(2**bits - 1)
         .groupBy("_group")
@@ -83,7 +92,7 @@ def scan_groups(
     highest_before  maxima over the earlier rows, null if there are none
 
     Negate a number to walk downwards. `rows` must be deterministic, and is best the result of an
-    aggregate or a stored table, as it is read three times. An input so small that one task could
+    aggregate or a stored table, as it is read four times. An input so small that one task could
     take all of it is not sliced.
     """
     running = {**({position: F.lit(1)} if position else {}), **(running or {})}

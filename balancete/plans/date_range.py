@@ -10,6 +10,7 @@ from balancete.functions.sentences import week_heading
 from balancete.operators import statements
 from balancete.operators.breakdowns import labelled_shares, numbered, with_overall_shares, with_week_no
 from balancete.operators.filters import DateRange, dated, is_from
+from balancete.operators.joins import matching
 from balancete.operators.ordered import scan_groups
 from balancete.operators.statements import CASH_MEASURES
 from balancete.operators.totals import SHOP, side_by_side, sums, total
@@ -118,7 +119,8 @@ def requested_closings(ledger: DataFrame, requests: DataFrame) -> DataFrame:
     bounds = requests.select("request_id", "shop_id", is_valid.alias("is_valid"), sides)
     covered = ["purchases", "costs", "receipts", "bought"]
     running = {f"{name}_so_far": name for name in [*covered, "weeks_begun", "weeks_ended"]}
-    scanned = scan_groups(stack([_timeline(ledger), bounds]), SHOP, ["ts", "side"], running=running)
+    timeline = matching(_timeline(ledger), requests, SHOP)
+    scanned = scan_groups(stack([timeline, bounds]), SHOP, ["ts", "side"], running=running)
 
     side = F.col("side")
     weeks = F.when(side > 0, F.col("weeks_begun_so_far")).otherwise(-F.col("weeks_ended_so_far"))
