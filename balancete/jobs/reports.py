@@ -1,11 +1,14 @@
-"""One job for each report, from the sheet tables."""
+"""One job for each report, from the sheet tables.
+
+Given a `year` or a `month`, a job reads and replaces that period alone. Otherwise it replaces its whole table.
+"""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from balancete.operators.filters import DEFAULT_END, DEFAULT_START, DateRange
+from balancete.operators.filters import DEFAULT_END, DEFAULT_START, DateRange, Periods
 from balancete.plans import annual, dashboard, date_range, monthly, profit, spend
 from balancete.sinks.run import Run
 from balancete.sources.ledger import read_ledger, read_purchases
@@ -13,57 +16,95 @@ from balancete.sources.sheets import CASH_SHEETS, OUTFLOW_SHEETS, PROFIT_SHEETS,
 from balancete.storage import materialize
 
 
-def report_annual(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def report_annual(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, year: int | None = None
+) -> DataFrame:
     """Each shop's monthly cash totals, balance, growth and comment, and each year's closing."""
     with Run(spark, "annual", output_dir) as run:
-        report = annual.statement(read_ledger(spark, data_dir, CASH_SHEETS))
-        written = run.publish("report_annual", report, "year")
-        run.log_written(written, period="year")
+        periods = Periods(year)
+        report = annual.statement(periods.entries(read_ledger(spark, data_dir, CASH_SHEETS)))
+        written = run.publish("report_annual", report, "year", periods.years)
+        run.log_written(written.where(F.col("month") == annual.WHOLE_YEAR), period="year")
         return written
 
 
-def report_annual_composition(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def report_annual_composition(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, year: int | None = None
+) -> DataFrame:
     """How purchases, costs, receipts and balance compare within each month and year.
 
     Periods in which they sum to 0 have no shares, and are listed in `skipped_compositions`.
     """
     with Run(spark, "annual_composition", output_dir) as run:
-        closings = materialize(annual.closings(read_ledger(spark, data_dir, CASH_SHEETS)))
-        run.replace("skipped_compositions", annual.without_composition(closings))
-        written = run.publish("report_annual_composition", annual.composition(closings), "year")
+        periods = Periods(year)
+        closings = materialize(annual.closings(periods.entries(read_ledger(spark, data_dir, CASH_SHEETS))))
+        run.publish("skipped_compositions", annual.without_composition(closings), "year", periods.years)
+        written = run.publish("report_annual_composition", annual.composition(closings), "year", periods.years)
         run.log_written(written, period="year")
         return written
 
 
 def report_monthly(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, weeks_by_date: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    year: int | None = None,
+    month: int | None = None,
+    weeks_by_date: bool = False,
 ) -> DataFrame:
     """Each month's numbered weeks with ranked categories, its cost and receipt mix, and its balance."""
     with Run(spark, "monthly", output_dir) as run:
-        report = monthly.statement(read_ledger(spark, data_dir, CASH_SHEETS), weeks_by_date)
-        written = run.publish("report_monthly", report, "period")
-        run.log_written(written, period="period")
+        periods = Periods(year, month)
+        report = monthly.statement(periods.entries(read_ledger(spark, data_dir, CASH_SHEETS)), weeks_by_date)
+        written = run.publish("report_monthly", report, "period", periods.months)
+        run.log_written(written.where((F.col("section") == "closing") & (F.col("seq") == 1)), period="period")
         return written
 
 
-def report_monthly_outflow(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def report_monthly_outflow(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    year: int | None = None,
+    month: int | None = None,
+) -> DataFrame:
     """Each month's purchase mix per ISO week, its cost mix, and the total that went out."""
     with Run(spark, "monthly_outflow", output_dir) as run:
-        report = monthly.outflow(read_ledger(spark, data_dir, OUTFLOW_SHEETS))
-        return run.publish("report_monthly_outflow", report, "period")
+        periods = Periods(year, month)
+        report = monthly.outflow(periods.entries(read_ledger(spark, data_dir, OUTFLOW_SHEETS)))
+        return run.publish("report_monthly_outflow", report, "period", periods.months)
 
 
-def report_monthly_items(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def report_monthly_items(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    year: int | None = None,
+    month: int | None = None,
+) -> DataFrame:
     """Each month's total, most-bought item, costliest category, weekly item detail and categories."""
     with Run(spark, "monthly_items", output_dir) as run:
-        return run.publish("report_monthly_items", monthly.items(read_purchases(spark, data_dir)), "period")
+        periods = Periods(year, month)
+        report = monthly.items(periods.entries(read_purchases(spark, data_dir)))
+        return run.publish("report_monthly_items", report, "period", periods.months)
 
 
-def report_monthly_categories(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def report_monthly_categories(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    year: int | None = None,
+    month: int | None = None,
+) -> DataFrame:
     """Each month's purchases, and each category's share of them."""
     with Run(spark, "monthly_categories", output_dir) as run:
-        report = monthly.categories(read_purchases(spark, data_dir))
-        return run.publish("report_monthly_categories", report, "period")
+        periods = Periods(year, month)
+        report = monthly.categories(periods.entries(read_purchases(spark, data_dir)))
+        return run.publish("report_monthly_categories", report, "period", periods.months)
 
 
 def report_date_range(
@@ -95,8 +136,9 @@ def report_dashboard(
     The years that each shop can choose from go to `dashboard_years`.
     """
     with Run(spark, "dashboard", output_dir) as run:
-        series = materialize(dashboard.selectable_series(read_ledger(spark, data_dir, CASH_SHEETS)))
-        run.replace("dashboard_years", dashboard.year_selector(series))
+        ledger = read_ledger(spark, data_dir, CASH_SHEETS)
+        run.replace("dashboard_years", dashboard.year_selector(ledger))
+        series = dashboard.selectable_series(Periods(year).entries(ledger))
         return run.replace("report_dashboard", dashboard.chosen_series(series, year))
 
 

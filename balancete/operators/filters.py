@@ -48,6 +48,36 @@ def in_week(first_day: date) -> Column:
     return during(first_day, first_day + timedelta(days=7))
 
 
+@dataclass(frozen=True)
+class Periods:
+    """What a report is run for: all time, one year, or one month of a year."""
+
+    year: int | None = None
+    month: int | None = None
+
+    def __post_init__(self) -> None:
+        if self.month is not None and (self.year is None or not 1 <= self.month <= 12):
+            raise ValueError("A month is a number from 1 to 12, and needs a year")
+
+    def entries(self, ledger: DataFrame) -> DataFrame:
+        """The part of a ledger that is covered."""
+        if self.year is None:
+            return ledger
+        return ledger.where(in_month(self.year, self.month) if self.month else in_year(self.year))
+
+    @property
+    def years(self) -> list[int] | None:
+        """The years covered, or None for all."""
+        return None if self.year is None else [self.year]
+
+    @property
+    def months(self) -> list[str] | None:
+        """The months covered, as in '2025-04', or None for all."""
+        if self.year is None:
+            return None
+        return [f"{self.year:04d}-{month:02d}" for month in range(1, 13) if self.month in (None, month)]
+
+
 @dataclass(frozen=True)
 class DateRange:
     """Two instants, both included. An end at midnight thus leaves out the rest of its day."""

@@ -35,9 +35,10 @@ def chosen_series(series: DataFrame, year: int | None = None) -> DataFrame:
     return series.where(F.col("is_default") if year is None else F.col("year") == year).drop("is_default")
 
 
-def year_selector(series: DataFrame) -> DataFrame:
+def year_selector(ledger: DataFrame) -> DataFrame:
     """The years that each shop can choose from."""
-    return series.select("shop_id", "year", "is_default").distinct()
+    years = dated(ledger, [PURCHASES]).select("shop_id", F.year("ts").alias("year")).distinct()
+    return years.withColumn("is_default", _is_latest_year())
 
 
 def requested_series(series: DataFrame, requests: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import logging
 import threading
 import traceback
 import uuid
+from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -78,25 +79,27 @@ class Run:
         logger.info("%s wrote part %s of table %s", self.name, value, table)
         return self.spark.read.schema(rows.schema).parquet(folder)
 
-    def replace_periods(self, table: str, rows: DataFrame, *partition_by: str) -> DataFrame:
-        """Replace just the folders that `rows` has data for, and return the whole stored table.
-
-        Rebalancing gives a small period one file and splits a large one over many tasks. It would leave all
-        folders of a small table to a single task, so those are dealt out to the cores instead.
-        """
-        if storage.fits_in_tasks(rows, 1):
-            arranged = storage.spread_if_small(rows, *partition_by)
-        else:
-            arranged = rows.hint("rebalance", *partition_by)
+    def replace_periods(self, table: str, rows: DataFrame, *partition_by: str) -> None:
+        """Replace just the folders that `rows` has data for."""
+        arranged = storage.gathered_by(rows, *partition_by)
         writer = arranged.write.mode("overwrite").option("partitionOverwriteMode", "DYNAMIC")
         writer.partitionBy(*partition_by).parquet(self.path(table))
         logger.info("%s wrote periods of table %s", self.name, table)
-        return self.read(table, rows.schema)
 
-    def publish(self, table: str, rows: DataFrame, *partition_by: str) -> DataFrame:
-        """`replace_periods` with the rows stamped by the run's id; returns what this run wrote."""
-        stored = self.replace_periods(table, rows.withColumn("run_id", F.lit(self.id)), *partition_by)
-        return stored.where(F.col("run_id") == self.id).drop("run_id")
+    def publish(self, table: str, rows: DataFrame, column: str, periods: Sequence | None = None) -> DataFrame:
+        """Store a report with one folder per value of `column`, stamped with the run's id, and return it.
+
+        It replaces the whole table, or else just the given `periods`: also those that it has no rows for.
+        """
+        stamped = rows.withColumn("run_id", F.lit(self.id))
+        if periods is None:
+            return self.replace(table, storage.gathered_by(stamped, column), column).drop("run_id")
+        is_replaced = F.col(column).isin(*periods)
+        self.replace_periods(table, stamped, column)
+        vanished = self.read(table, stamped.schema).where(is_replaced & (F.col("run_id") != self.id))
+        for (period,) in vanished.select(column).distinct().collect():
+            self.replace_part(table, stamped.drop(column).limit(0), column, period)
+        return self.read(table, rows.schema).where(is_replaced)
 
     def keyed(self, definition: Keyed) -> KeyedTable:
         """Open a table that takes upserts, as earlier runs left it."""
