@@ -38,7 +38,8 @@ def publish_closings(run: Run, ledger: DataFrame, run_no: int) -> DataFrame:
     closings = catalogue.owed_closings(ledger).select(
         "report", "period", "shop_id", F.lit(run_no).alias("run_no"), *CASH_MEASURES
     )
-    return run.replace_periods("closings", closings, "report", "period")
+    run.replace_periods("closings", closings, "report", "period")
+    return run.read("closings", closings.schema)
 
 
 def write_reports(
@@ -81,6 +82,7 @@ def regenerate_all_reports(
     *,
     start: datetime = DEFAULT_START,
     end: datetime = DEFAULT_END,
+    prior_sunday: bool = False,
 ) -> DataFrame:
     """Load the books once and rebuild all twelve reports as printable lines in one table, logging each.
 
@@ -89,7 +91,7 @@ def regenerate_all_reports(
     books may be missing.
     """
     with Run(spark, "regenerate_all_reports", output_dir) as run:
-        reports = documents.all_documents(DateRange(start, end))
+        reports = documents.all_documents(DateRange(start, end), prior_sunday)
         ledger = materialize(read_ledger(spark, data_dir, optional=OPTIONAL_SHEETS).drop("entry_id", "saved_at"))
 
         def write(report: documents.Document) -> None:
@@ -115,10 +117,11 @@ def print_report(
     lines_per_page: int = 40,
     start: datetime = DEFAULT_START,
     end: datetime = DEFAULT_END,
+    prior_sunday: bool = False,
 ) -> DataFrame:
     """Set one of the twelve reports as numbered pages of text, ready to send to each shop."""
     with Run(spark, "print_report", output_dir) as run:
-        known = {document.name: document for document in documents.all_documents(DateRange(start, end))}
+        known = {document.name: document for document in documents.all_documents(DateRange(start, end), prior_sunday)}
         if report not in known:
             raise ValueError(f"There is no report '{report}'. Choose from: {', '.join(known)}")
         lines = materialize(known[report].lines(read_ledger(spark, data_dir, optional=OPTIONAL_SHEETS)))

@@ -76,11 +76,12 @@ def _measure_lines(rows: DataFrame, measures: Mapping[str, object]) -> DataFrame
 
 def _annual(ledger: DataFrame) -> DataFrame:
     is_month, on_balance = F.col("month") != annual.WHOLE_YEAR, F.col("label") == "balance"
-    balance = F.when(is_month, "Saldo do Mês").otherwise("Saldo do Ano")
+    balance = _choose("section", {"month": "Saldo do Mês", "summary": "Saldo", "closing": "Saldo do Ano"})
     figure = amount_line(_choose("label", {**CLOSING_CAPTIONS, "balance": balance}), "amount")
     parts = [
         (F.when(is_month, "month").otherwise("closing"), F.col("seq"), F.col("cents"), F.col("pct")),
         (F.when(on_balance & is_month, "comment"), 1, F.col("cents"), None),
+        (F.when(is_month, "summary"), F.col("seq"), F.col("cents"), None),
         (F.when(on_balance & F.isnotnull("delta"), "growth"), 1, F.col("delta"), F.col("growth_pct")),
     ]
     lines = (
@@ -93,14 +94,15 @@ def _annual(ledger: DataFrame) -> DataFrame:
         "comment": sentences.balance_comment("month", "amount"),
         "growth": sentences.growth_comment("amount", "pct"),
     }
+    month = labels.month_name("month")
+    summary = phrase("Resumo Anual - ", F.col("year"), " - ", month)
+    headings = {"summary": summary, "growth": summary, "closing": phrase("Fechamento do Ano - ", F.col("year"))}
     return _document(
         lines,
         period=F.format_string("%04d", "year"),
         title=sentences.annual_title("year"),
         bucket=F.when(is_month, F.format_string("%04d-%02d", "year", "month")),
-        heading=F.when(is_month, labels.month_name("month")).otherwise(
-            phrase("Fechamento do Ano - ", F.col("year"))
-        ),
+        heading=F.coalesce(_choose("section", headings), month),
         text=F.coalesce(_choose("section", remarks), figure),
     )
 
@@ -159,12 +161,18 @@ def _monthly_categories(ledger: DataFrame) -> DataFrame:
 
 
 def _date_range(ledger: DataFrame, span: DateRange) -> DataFrame:
+    week = sentences.week_heading("week_no", "week_start")
+    headings = {
+        "cost": phrase(week, " - Custos da Semana"),
+        "receipt": phrase(week, " - Recebimentos da Semana"),
+        "closing": "Fechamento do Período",
+    }
     return _document(
         date_range.statement(ledger, span),
         period=span.period,
         title=sentences.range_title(instant(span.start), instant(span.end)),
         bucket=F.col("week_start"),
-        heading=F.coalesce(sentences.week_heading("week_no", "week_start"), F.lit("Fechamento do Período")),
+        heading=F.coalesce(_choose("section", headings), phrase(week, " - Compras")),
         text=F.coalesce(
             _choose("section", {"closing": amount_line(_choose("label", CLOSING_CAPTIONS), "amount")}),
             _captioned(brl, week_total="Total da Semana"),
@@ -217,6 +225,7 @@ def _profit(ledger: DataFrame) -> DataFrame:
         section=F.when(month.isNull(), "closing").otherwise("month"),
         bucket=month,
         period=ALL_TIME,
+        heading=F.coalesce(labels.month_label(month), F.lit("Fechamento Anual")),
         text=F.when(is_profit, F.col("profit_text")).otherwise(amount_line("caption", "amount", brl_plain)),
     )
 
@@ -229,19 +238,19 @@ def _sales_vs_expenses(ledger: DataFrame) -> DataFrame:
         section=F.col("grain"),
         bucket=F.col("period"),
         period=ALL_TIME,
-        heading=_choose("grain", {"week": "Resumo Semanal", "month": "Resumo Mensal"}),
+        heading=phrase(_choose("grain", {"week": "Resumo Semanal - ", "month": "Resumo Mensal - "}), F.col("period")),
         text=amount_line("caption", "amount", labels.grouped),
     )
 
 
-def _weekly_spend(ledger: DataFrame) -> DataFrame:
-    week = phrase("Semana de: ", F.col("week_start"))
+def _weekly_spend(ledger: DataFrame, prior_sunday: bool) -> DataFrame:
+    section = _choose("section", {"category": "Resumo por Tipo", "item": "Totais por Item"})
     return _document(
-        spend.weekly(ledger),
+        spend.weekly(ledger, prior_sunday).withColumnRenamed("week_key", "week_start"),
         period=ALL_TIME,
         title="Relatório de Gastos Semanais",
         bucket=F.col("week_start"),
-        heading=_choose("section", {"total": week, "category": "Resumo por Tipo", "item": "Totais por Item"}),
+        heading=F.concat_ws(" - ", phrase("Semana de: ", F.col("week_start")), section),
         text=_captioned(brl_grouped, total="Total da Semana"),
     )
 
@@ -272,18 +281,18 @@ class Document:
         return conform(placed, LINE_SCHEMA)
 
 
-def all_documents(span: DateRange) -> list[Document]:
-    """The twelve reports, the costliest first. `span` is that of the range report."""
+def all_documents(span: DateRange, prior_sunday: bool = False) -> list[Document]:
+    """The twelve reports, the costliest first. `span` is for the range report, `prior_sunday` for the weekly one."""
     item_parts = [["total", "top_item", "top_category"], ["week_total", "week_item"], ["category"]]
     range_parts = [["purchase", "week_total", "cost", "receipt"], ["closing"]]
     return [
         Document("monthly_items", _monthly_items, item_parts),
-        Document("weekly_spend", _weekly_spend, [["total", "category", "item"]]),
+        Document("weekly_spend", partial(_weekly_spend, prior_sunday=prior_sunday), [["total", "category", "item"]]),
         Document("overall_spend", _overall_spend, [["total", "category", "item"]]),
         Document("monthly", _monthly, [["week"], ["cost", "receipt", "closing"]]),
         Document("monthly_outflow", _monthly_outflow, [["week"], ["cost", "closing"]]),
         Document("monthly_categories", _monthly_categories, [["total", "category"]]),
-        Document("annual", _annual, [["month", "comment", "growth"], ["closing"]]),
+        Document("annual", _annual, [["month", "comment"], ["summary", "growth"], ["closing"]]),
         Document("range", partial(_date_range, span=span), range_parts),
         Document("dashboard", _dashboard, [["purchases", "costs", "receipts"]]),
         Document("profit_highlights", _profit_highlights, [["month"], ["outflow"], ["peak", "closing"]]),

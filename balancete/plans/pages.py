@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from balancete.functions.labels import phrase
 from balancete.operators.ordered import scan_groups
+from balancete.plans.profit import ALL_TIME
 
 DOCUMENT = ("shop_id", "report", "period")
 READING_ORDER = ("part", "bucket", "section_no", "seq")
@@ -13,7 +14,8 @@ READING_ORDER = ("part", "bucket", "section_no", "seq")
 def paginate(lines: DataFrame, lines_per_page: int) -> DataFrame:
     """One row per document and `page`, whose `text` has the title, lines under their headings, and a footer.
 
-    A chain's document can have any number of lines, so no more than a page of them is ever gathered.
+    The footer names the period, as some titles leave out the year. A chain's document can have any number of
+    lines, so no more than a page of them is ever gathered.
     """
     if lines_per_page < 1:
         raise ValueError("A page needs room for at least one line")
@@ -33,6 +35,7 @@ def paginate(lines: DataFrame, lines_per_page: int) -> DataFrame:
         opens_heading = ~line.heading.eqNullSafe(F.get("lines", index - 1).heading)
         return F.concat_ws("\n", F.when(opens_heading, phrase("\n", line.heading)), phrase("  ", line.text))
 
-    footer = phrase("\nPágina ", F.col("page"), " de ", F.col("pages"))
+    numbering = phrase("\nPágina ", F.col("page"), " de ", F.col("pages"))
+    footer = F.concat_ws(" - ", numbering, F.nullif("period", F.lit(ALL_TIME)))
     text = F.concat_ws("\n", "title", F.transform("lines", printed), footer)
     return gathered.select(*DOCUMENT, "page", "pages", text.alias("text"))
