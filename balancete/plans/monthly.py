@@ -1,22 +1,22 @@
 """The four monthly reports, made for each shop and month in which something was bought.
 
-A report's sections are branches over the same aggregate, so they share its scan and shuffle. Only
-items need an aggregate of their own. Weeks are ISO weeks, cut at the ends of the month.
+All sections of a report come from one aggregate, so they share its scan and shuffle. Weeks are ISO
+weeks, cut at the ends of the month.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from balancete.functions import money
-from balancete.functions.columns import ColumnLike, stack, unfold
+from balancete.functions.columns import ColumnLike, records, stack, unfold
 from balancete.functions.periods import iso_week, monday_week, month_period
 from balancete.operators import statements
-from balancete.operators.breakdowns import labelled_shares, numbered, top_label, with_week_no
+from balancete.operators.breakdowns import labelled_shares, numbered, with_week_no
 from balancete.operators.filters import dated, is_from
 from balancete.operators.ordered import ranked
-from balancete.operators.totals import month_key, side_by_side, sums
+from balancete.operators.totals import month_key, sums
 from balancete.sources.sheets import CASH_SHEETS, COSTS, OUTFLOW_SHEETS, PURCHASES, Sheet
 
 MONTH = ("shop_id", "month_start")
@@ -29,16 +29,33 @@ def _by_week_and_category(ledger: DataFrame, sheets: Sequence[Sheet], week: Colu
     return totals.agg(*sums("cents"))
 
 
-def _mix_sections(totals: DataFrame) -> DataFrame:
-    """Sections 'week', 'cost' and 'receipt'. Weeks are numbered before unlabelled money is set aside."""
-    section = F.when(is_from(PURCHASES), "week").when(is_from(COSTS), "cost").otherwise("receipt")
-    breakdown = [*MONTH, "source", "week"]
-    weeks = with_week_no(totals.repartition(*MONTH), [*MONTH, "source"], "week")
-    shares = labelled_shares(statements.where_any(weeks, is_from(PURCHASES), MONTH), breakdown)
-    week_no = F.when(is_from(PURCHASES), F.col("week_no"))
-    return numbered(shares, breakdown, F.desc("pct"), "category").withColumns(
-        {"section": section, "label": F.col("category"), "week_no": week_no}
+def _mix_sections(totals: DataFrame, closing: Sequence[str]) -> DataFrame:
+    """Sections 'week', 'cost' and 'receipt', and the 'closing' of these measures, after one shuffle by month.
+
+    Weeks are numbered before unlabelled money is set aside. The first line of the first week carries the closing.
+    """
+    breakdown, is_labelled = [*MONTH, "source", "week"], F.isnotnull("category")
+    month, labelled_cents = Window.partitionBy(*MONTH), F.when(is_labelled, F.col("cents"))
+    overall = {
+        sheet.measure: F.zeroifnull(F.sum(F.when(is_from(sheet), F.col("cents"))).over(month)) for sheet in CASH_SHEETS
+    }
+    lines = (
+        with_week_no(totals.repartition(*MONTH), [*MONTH, "source"], "week")
+        .withColumns({**overall, "has_purchases": F.bool_or(is_from(PURCHASES)).over(month)})
+        .where("has_purchases")
+        .withColumn("pct", money.percent("cents", F.sum(labelled_cents).over(Window.partitionBy(*breakdown))))
+        .transform(numbered, breakdown, ~is_labelled, F.desc("pct"), "category")
+        .withColumn("label", F.col("category"))
+        .transform(statements.with_balance)
+        .transform(statements.with_outflow)
     )
+    fields, week_no = ["section", "week", "week_no", "seq", "label", "cents", "pct"], F.col("week_no")
+    section = F.when(is_from(PURCHASES), "week").when(is_from(COSTS), "cost").otherwise("receipt")
+    own = (F.when(is_labelled, section), F.col("week"), F.when(is_from(PURCHASES), week_no), *map(F.col, fields[3:]))
+    closes = [("closing", None, None, seq, name, F.col(name), None) for seq, name in enumerate(closing, 1)]
+    is_first = is_from(PURCHASES) & (week_no == 1) & (F.col("seq") == 1)
+    unfolded = F.inline(F.when(is_first, records(fields, [own, *closes])).otherwise(records(fields, [own])))
+    return lines.select(*MONTH, unfolded).where(F.isnotnull("section"))
 
 
 def _section(rows: DataFrame, name: str) -> DataFrame:
@@ -57,20 +74,14 @@ def statement(ledger: DataFrame, weeks_by_date: bool = False) -> DataFrame:
     Weeks are numbered by bare ISO number, which puts late December first, unless `weeks_by_date`.
     """
     totals = _by_week_and_category(ledger, CASH_SHEETS, monday_week() if weeks_by_date else iso_week())
-    closings = statements.with_balance(side_by_side(totals, CASH_SHEETS, *MONTH).where("has_purchases"))
-    sections = [_mix_sections(totals), _section(statements.closing_lines(closings), "closing")]
-    return _report(sections, "week_no", money.amount(), "pct")
+    return _report([_mix_sections(totals, statements.CASH_MEASURES)], "week_no", money.amount(), "pct")
 
 
 def outflow(ledger: DataFrame) -> DataFrame:
     """The purchase mix of each week, the cost mix, and the total that went out."""
     totals = _by_week_and_category(ledger, OUTFLOW_SHEETS, iso_week())
-    closings = statements.with_outflow(side_by_side(totals, OUTFLOW_SHEETS, *MONTH).where("has_purchases"))
-    sections = [
-        _mix_sections(totals).withColumnRenamed("week", "iso_week"),
-        _section(statements.closing_lines(closings, ["purchases", "costs", "outflow"]), "closing"),
-    ]
-    return _report(sections, "iso_week", money.amount(), "pct")
+    lines = _mix_sections(totals, ["purchases", "costs", "outflow"]).withColumnRenamed("week", "iso_week")
+    return _report([lines], "iso_week", money.amount(), "pct")
 
 
 def categories(ledger: DataFrame) -> DataFrame:
@@ -91,13 +102,26 @@ def weekly_items(ledger: DataFrame) -> DataFrame:
     return weeks.agg(*sums("millis", "cents"))
 
 
-def _money_sections(ledger: DataFrame) -> DataFrame:
+def _weekly_labels(ledger: DataFrame) -> DataFrame:
+    """The weekly totals of each item and of each category, as `label`. Only items have `millis`."""
+    labels = [(True, F.col("item"), F.zeroifnull("millis")), (False, F.col("category"), None)]
+    return (
+        dated(ledger, [PURCHASES])
+        .select("shop_id", month_key(), iso_week().alias("iso_week"), "category", "item", "millis", "cents")
+        .select(*MONTH, "iso_week", "cents", unfold(["is_item", "label", "millis"], labels))
+        .where(~F.col("is_item") | F.isnotnull("label"))
+        .groupBy(*MONTH, "iso_week", "is_item", "label")
+        .agg(F.sum("millis").alias("millis"), *sums("cents"))
+        .drop("is_item")
+    )
+
+
+def _money_sections(weekly_categories: DataFrame) -> DataFrame:
     """The item report's sections 'total', 'week_total', 'category' and 'top_category'."""
-    groups = [("total", None, None), ("week_total", iso_week(), None), ("category", None, F.col("category"))]
+    groups = [("total", None, None), ("week_total", F.col("iso_week"), None), ("category", None, F.col("label"))]
     keys, is_category = [*MONTH, "part", "iso_week"], F.col("part") == "category"
     totals = (
-        dated(ledger, [PURCHASES])
-        .select("shop_id", month_key(), "cents", unfold(["part", "iso_week", "label"], groups))
+        weekly_categories.select(*MONTH, "cents", unfold(["part", "iso_week", "label"], groups))
         .where(~is_category | F.isnotnull("label"))
         .groupBy(*keys, "label")
         .agg(*sums("cents"))
@@ -113,11 +137,13 @@ def _money_sections(ledger: DataFrame) -> DataFrame:
 
 def items(ledger: DataFrame) -> DataFrame:
     """The total, the most-bought item, the costliest category, each week's items, and the categories."""
-    by_week = weekly_items(ledger).withColumnRenamed("item", "label")
+    # A filter on the summed `millis` cannot be pushed into the aggregate, so all branches share its one scan.
+    weekly = _weekly_labels(ledger)
+    by_week = weekly.where(F.isnotnull("millis"))
     by_month = by_week.groupBy(*MONTH, "label").agg(*sums("millis", "cents"))
     sections = [
-        _money_sections(ledger),
-        _section(top_label(by_month, MONTH, "label", "millis"), "top_item"),
+        _money_sections(weekly.where(F.isnull("millis"))),
+        _section(numbered(by_month, MONTH, F.desc("millis"), "label").where(F.col("seq") == 1), "top_item"),
         _section(ranked(by_week, [*MONTH, "iso_week"], ["label"]), "week_item"),
     ]
     return _report(sections, "iso_week", money.quantity(), money.amount())

@@ -7,9 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from balancete.catalog import all_queries
-from balancete.operators.filters import DateRange
-from balancete.operators.ordered import ranked
-from balancete.plans import annual, date_range, monthly, profit, spend
+from balancete.functions.columns import lot
+from balancete.functions.text import WHITE_SPACE
+from balancete.operators.filters import DateRange, Periods
+from balancete.operators.ordered import ranked, thinned
+from balancete.plans import annual, dashboard, date_range, monthly, profit, spend
 from balancete.sources.ledger import read_ledger
 
 SPAN = DateRange(datetime(2025, 4, 24), datetime(2025, 5, 17))
@@ -19,7 +21,14 @@ SPAN = DateRange(datetime(2025, 4, 24), datetime(2025, 5, 17))
 def plan_of(capsys):
     def explain(frame, mode: str = "simple") -> str:
         frame.explain(mode)
-        return capsys.readouterr().out.split("== Initial Plan ==")[0]
+        # Every adaptive plan, that of a subquery too, is followed by an indented copy of its first draft.
+        final, draft_depth = [], None
+        for line in capsys.readouterr().out.replace(WHITE_SPACE, "").splitlines():
+            depth = len(line) - len(line.lstrip(" :+-"))
+            if draft_depth is None or depth < draft_depth:
+                draft_depth = depth if "== Initial Plan ==" in line else None
+                final.append(line)
+        return "\n".join(final)
 
     return explain
 
@@ -31,7 +40,7 @@ def plan_of(capsys):
         (monthly.statement, 3),
         (monthly.outflow, 2),
         (monthly.categories, 1),
-        (monthly.items, 2),
+        (monthly.items, 1),
         (profit.highlights, 3),
         (profit.sales_vs_expenses, 2),
         (spend.weekly, 1),
@@ -65,6 +74,21 @@ def test_the_annual_report_reads_three_columns_and_shuffles_twice(spark, small_d
     assert plan_of(report).count("Exchange") == 2
 
 
+@pytest.mark.parametrize("report", [annual.statement, monthly.statement, dashboard.selectable_series])
+def test_a_chosen_period_reaches_every_scan_and_two_shuffles_suffice(spark, small_dir, plan_of, report):
+    frame = report(Periods(2025, 4).entries(read_ledger(spark, small_dir)))
+    assert len(re.findall(r"PushedFilters: .*GreaterThanOrEqual\(data_mov.*LessThan", plan_of(frame, "formatted"))) == 3
+    assert plan_of(frame).count("Exchange") == 2
+
+
+def test_the_sample_for_slicing_does_not_grow_with_the_partitions_or_the_rows(spark):
+    def sample_size(rows: int, partitions: int) -> int:
+        return thinned(spark.range(rows, numPartitions=partitions).withColumn("_lot", lot("id")), 2**14).count()
+
+    assert sample_size(2_000_000, 100) == sample_size(2_000_000, 25) == pytest.approx(2**14, rel=0.05)
+    assert sample_size(20_000_000, 100) == pytest.approx(2**14, rel=0.05)
+
+
 def test_the_sample_is_thinned_before_its_shuffle(spark, small_dir, plan_of):
     assert re.search("WindowGroupLimit.*Partial", plan_of(all_queries()["audit_sample"](spark, small_dir)))
 
