@@ -4,10 +4,13 @@ A batch writes only the rows that it changes, into a folder of its own, and coun
 that folder as complete. So a stop in mid-write leaves the table as it was, and applying a batch again
 does nothing. Reading picks each key's standing rows. Every few batches these are written out as a
 snapshot, after which the older folders are no longer needed.
+
+Folders are nested by the digits of their number, as in `00/00/01/23-changes`, so that finding the latest
+ones takes a few short listings however many there have been.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -16,9 +19,10 @@ from pyspark.sql.types import StructType
 
 from balancete import storage
 from balancete.functions.columns import conform
-from balancete.operators.joins import look_up
+from balancete.operators.joins import matching
 
 BATCHES_PER_SNAPSHOT = 16
+PARENT_LEVELS = 3
 
 
 def newest(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
@@ -32,13 +36,17 @@ class Keyed:
     """The definition of a keyed table. Rows that share a key, which is never null, are replaced together.
 
     Those with the greatest `version` columns stand, whichever batch brought them, and among equal
-    versions those of the last batch. A batch must hold only one version of each key.
+    versions those of the last batch. A batch must hold only one version of each key. A table without a key
+    is only ever appended to, and so needs no snapshots.
+
+    If `period` names a date among the key, each period has its own files, and a lookup reads no others.
     """
 
     name: str
     schema: str
     key: Sequence[str]
     version: Sequence[str] = ()
+    period: str | None = None
 
     def read(self, spark: SparkSession, output_dir: str) -> DataFrame:
         """The table as it stands in an output folder. This is safe while a job is writing to it."""
@@ -54,31 +62,45 @@ class KeyedTable:
         self.columns = StructType.fromDDL(definition.schema).names
         self.key = list(definition.key)
         self.version = list(definition.version)
+        self.period = definition.period
         self._schema = f"{definition.schema}, _batch bigint, _deleted boolean"
 
-    def _complete(self) -> list[tuple[int, str]]:
-        markers = storage.glob(self.spark, storage.child(self.path, "*", "_SUCCESS"))
-        found = (re.search(r"/(\d+)-(changes|snapshot)/_SUCCESS$", marker) for marker in markers)
-        return sorted((int(match[1]), match[2]) for match in found if match)
+    def _newest_first(self, *parents: str) -> Iterator[tuple[int, str]]:
+        """The complete folders as (batch, content). Each level is listed only when it is reached."""
+        for path in sorted(storage.glob(self.spark, storage.child(self.path, *parents, "[0-9]*")), reverse=True):
+            digits, _, content = path.rpartition("/")[2].partition("-")
+            if len(parents) < PARENT_LEVELS:
+                yield from self._newest_first(*parents, digits)
+            elif storage.exists(self.spark, storage.child(path, "_SUCCESS")):
+                yield int("".join([*parents, digits])), content
 
     def _folder(self, batch: int, content: str) -> str:
-        return storage.child(self.path, f"{batch:08d}-{content}")
+        return storage.child(self.path, *re.findall("..", str(batch).zfill(2 * PARENT_LEVELS + 2))) + f"-{content}"
 
     def _live_folders(self, before: int | None = None) -> list[str]:
         """The last snapshot and the changes that follow it."""
-        complete = [part for part in self._complete() if before is None or part[0] < before]
-        start = max((index for index, part in enumerate(complete) if part[1] == "snapshot"), default=0)
-        return [self._folder(*part) for part in complete[start:]]
+        folders = []
+        for batch, content in self._newest_first():
+            if before is None or batch < before:
+                folders.append(self._folder(batch, content))
+                if content == "snapshot":
+                    break
+        return folders[::-1]
 
     def _stored(self, folders: list[str], keys: DataFrame | None) -> DataFrame:
-        rows = self.spark.read.schema(self._schema).parquet(*folders)
-        return rows if keys is None else look_up(rows, keys.distinct(), keys.columns, "left_semi")
-
-    def _standing(self, folders: list[str], keys: DataFrame | None = None) -> DataFrame:
+        if keys is not None and self.period:
+            days = keys.select(F.col(self.period).cast("string")).distinct().collect()
+            wanted = {f"_period={day}" for (day,) in days}
+            parts = (part for folder in folders for part in storage.glob(self.spark, storage.child(folder, "*")))
+            folders = [part for part in parts if part.rpartition("/")[2] in wanted]
         if not folders:
             return self.spark.createDataFrame([], self._schema).limit(0)
+        rows = self.spark.read.schema(self._schema).option("recursiveFileLookup", True).parquet(*folders)
+        return rows if keys is None else matching(rows, keys, keys.columns)
+
+    def _standing(self, folders: list[str], keys: DataFrame | None = None) -> DataFrame:
         rows, age = self._stored(folders, keys), [*self.version, "_batch"]
-        if len(folders) == 1:
+        if len(folders) <= 1 or not self.key:
             return rows
         if keys is not None or storage.fits_in_tasks(rows, 1):
             return newest(rows, self.key, age)
@@ -92,12 +114,15 @@ class KeyedTable:
         return rows.where(~F.col("_deleted")).select(*self.columns)
 
     def _write(self, rows: DataFrame, folder: str) -> None:
+        by_period = ["_period"] if self.period else []
+        if by_period:
+            rows = storage.gathered_by(rows.withColumn("_period", F.col(self.period)), *by_period)
         writer = rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(folder)
+        writer.option("partitionOverwriteMode", "STATIC").partitionBy(*by_period).parquet(folder)
 
     def next_batch(self) -> int:
         """The number that follows the last complete batch; 0 for a new table."""
-        return max((batch for batch, _ in self._complete()), default=-1) + 1
+        return next((batch + 1 for batch, _ in self._newest_first()), 0)
 
     def read(self, keys: DataFrame | None = None, before: int | None = None) -> DataFrame:
         """The table's rows, optionally only those that match `keys`, or as they were `before` a batch."""
@@ -119,6 +144,5 @@ class KeyedTable:
             return
         marked = changes.withColumns({"_batch": F.lit(batch), "_deleted": F.lit(delete_if)})
         self._write(conform(marked, self._schema), self._folder(batch, "changes"))
-        folders = self._live_folders()
-        if len(folders) > BATCHES_PER_SNAPSHOT:
+        if self.key and len(folders := self._live_folders()) > BATCHES_PER_SNAPSHOT:
             self._write(self._standing(folders), self._folder(batch, "snapshot"))

@@ -1,5 +1,6 @@
 """The input tables: one Parquet file or folder each, read with a declared schema."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -63,16 +64,20 @@ def _require_table(spark: SparkSession, data_dir: str, table: str) -> None:
         raise SourceError(f"Table '{table}' is missing: nothing at {table_path(data_dir, table)}")
 
 
-def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read a table, after checking its columns: a declared schema alone would fill gaps with nulls."""
-    _require_table(spark, data_dir, table)
-    path = table_path(data_dir, table)
-    rows = spark.read.schema(SCHEMAS[table]).parquet(path)
+def _require_columns(spark: SparkSession, path: str, table: str) -> None:
+    """A declared schema alone would fill a missing column with nulls."""
     stored = {name.lower() for name in spark.read.parquet(path).columns}
-    missing = [name for name in rows.columns if name not in stored]
+    missing = [name for name in StructType.fromDDL(SCHEMAS[table]).names if name not in stored]
     if missing:
         raise SourceError(f"Table '{table}' at {path} lacks the column(s) {', '.join(missing)}")
-    return rows
+
+
+def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Read a table, after checking that it is there and has its columns."""
+    _require_table(spark, data_dir, table)
+    path = table_path(data_dir, table)
+    _require_columns(spark, path, table)
+    return spark.read.schema(SCHEMAS[table]).parquet(path)
 
 
 def read_optional_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -85,6 +90,13 @@ def read_optional_table(spark: SparkSession, data_dir: str, table: str) -> DataF
 def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read a table's files as a stream, picking up new ones as they appear in its folder."""
     _require_table(spark, data_dir, table)
+    path = table_path(data_dir, table)
+    try:
+        _require_columns(spark, path, table)
+    except AnalysisException as error:
+        # A stream may start before its first file has arrived.
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
     batch_bytes = STREAM_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     reader = spark.readStream.schema(StructType.fromDDL(SCHEMAS[table]))
     # The file source refuses a path that names a single file, but accepts a pattern that matches one.

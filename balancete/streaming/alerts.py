@@ -5,11 +5,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from balancete.functions.dates import instant
+from balancete import storage
 from balancete.functions.money import reais
 from balancete.functions.periods import monday_week
 from balancete.operators.filters import dated
-from balancete.operators.joins import look_up
+from balancete.operators.joins import matching
 from balancete.sinks.keyed import Keyed
 from balancete.sinks.run import Run
 from balancete.sources.ledger import stream_ledger
@@ -24,8 +24,9 @@ COPIES_PER_LANE = 256
 DUPLICATE_ALERTS = Keyed(
     "duplicate_alerts",
     "first_entry_id bigint, second_entry_id bigint, shop_id bigint, amount decimal(18,2), seconds_apart bigint",
-    key=["first_entry_id", "second_entry_id"],
+    key=(),
 )
+SEEN_PURCHASES = "seen_purchases"
 
 
 def _suspects(entries: DataFrame) -> DataFrame:
@@ -76,18 +77,15 @@ def repeats(entries: DataFrame) -> DataFrame:
     )
 
 
-def possible_originals(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The earlier entries that those arrived could repeat.
-
-    The bounds on `saved_at` reach the scan, so while entries arrive roughly in order only the last
-    week's files are read.
-    """
-    first, last = arrived.agg(F.min("saved_at"), F.max("saved_at")).first()
-    if first is None:
-        return earlier.limit(0)
-    near = earlier.where(F.col("saved_at").between(instant(first) - F.lit(WITHIN), instant(last) + F.lit(WITHIN)))
-    never_null = ["shop_id", "ts", "cents"]
-    return look_up(near, arrived.select(*never_null).distinct(), never_null, "left_semi")
+def possible_originals(seen_folder: str, arrived: DataFrame, batch: int) -> DataFrame:
+    """The entries of earlier batches that those arrived could repeat. Only neighbouring weeks are listed or read."""
+    spark, week = arrived.sparkSession, monday_week("saved_at")
+    near = arrived.select(F.explode(F.array(F.date_sub(week, 7), week, F.date_add(week, 7)).cast("array<string>")))
+    folders = (storage.child(seen_folder, f"week={day}") for (day,) in near.distinct().collect())
+    if not (folders := [folder for folder in folders if storage.exists(spark, folder)]):
+        return arrived.limit(0)
+    earlier = spark.read.option("basePath", seen_folder).parquet(*folders).where(F.col("batch") < batch)
+    return matching(earlier.select(*arrived.columns), arrived, ["shop_id", "ts", "cents"])
 
 
 def stream_duplicate_alerts(
@@ -101,11 +99,12 @@ def stream_duplicate_alerts(
         alerts = run.keyed(DUPLICATE_ALERTS)
 
         def check(rows: DataFrame, batch: int) -> None:
-            entries = run.replace_part("seen_purchases", rows, "batch", str(batch)).withColumn("batch", F.lit(batch))
-            if batch > FIRST_BATCH:
-                earlier = run.read("seen_purchases", entries.schema).where(F.col("batch") < batch)
-                entries = entries.unionByName(possible_originals(earlier, entries))
-            alerts.upsert(repeats(entries.withColumn("is_new", F.col("batch") == batch)), batch)
+            arrived = materialize(rows)
+            earlier = possible_originals(run.path(SEEN_PURCHASES), arrived, batch).withColumn("is_new", F.lit(False))
+            raised = repeats(arrived.withColumn("is_new", F.lit(True)).unionByName(earlier))
+            place = {"week": monday_week("saved_at"), "batch": F.lit(batch)}
+            run.replace_periods(SEEN_PURCHASES, arrived.withColumns(place), *place)
+            alerts.upsert(raised, batch)
 
         purchases = dated(stream_ledger(spark, data_dir, [PURCHASES]))
         priced = purchases.where(F.isnotnull("cents")).select("entry_id", "saved_at", *CONTENT)

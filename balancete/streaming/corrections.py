@@ -28,7 +28,10 @@ CORRECTED_ENTRIES = Keyed(
     key=["entry_id"],
 )
 CORRECTED_TOTALS = Keyed(
-    "live_corrected_totals", "shop_id bigint, month_start date, entries bigint, cents bigint", key=MONTH
+    "live_corrected_totals",
+    "shop_id bigint, month_start date, entries bigint, cents bigint",
+    key=MONTH,
+    period="month_start",
 )
 UPLOADED_MONTHS = Keyed(
     "live_uploaded_months",
@@ -37,7 +40,7 @@ UPLOADED_MONTHS = Keyed(
     key=["shop_id"],
     version=UPLOAD_ORDER,
 )
-REFUSED_UPLOADS = Keyed("refused_uploads", REFUSAL_SCHEMA, key=["workbook_id"])
+REFUSED_UPLOADS = Keyed("refused_uploads", REFUSAL_SCHEMA, key=())
 
 
 def apply_edits(entries: KeyedTable, totals: KeyedTable, edits: DataFrame, batch: int) -> None:

@@ -33,6 +33,7 @@ WEEKLY_SPEND = Keyed(
     "shop_id bigint, week_start date, category string, cents bigint, amount decimal(18,2), "
     "week_total decimal(18,2), pct double",
     key=WEEK,
+    period="week_start",
 )
 ROLLING_PROFIT = Keyed(
     "live_rolling_profit",

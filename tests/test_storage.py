@@ -1,5 +1,6 @@
 """Keyed tables, and the shared folder that intermediate tables go to."""
 
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -53,6 +54,37 @@ def test_snapshots_bound_what_is_read_and_remember_deletes(table, monkeypatch):
     assert rows_of(table.read()) == [("b", 1, "x"), ("c", 1, "x")]
 
 
+def test_a_lookup_reads_only_the_files_of_its_periods(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "BATCHES_PER_SNAPSHOT", 2)
+    schema, weeks = "week date, value int", [date(2025, 1, day) for day in (5, 12, 19)]
+    weekly = KeyedTable(spark, str(tmp_path), Keyed("weekly", schema, ["week"], period="week"))
+    for value in range(4):
+        weekly.upsert(spark.createDataFrame([(week, value) for week in weeks[value % 2 :]], schema))
+    found = weekly.read(spark.createDataFrame([(weeks[1],)], "week date"))
+    assert rows_of(found) == [(weeks[1], 3)]
+    assert {Path(path).parent.name for path in found.inputFiles()} == {"_period=2025-01-12"}
+    assert rows_of(weekly.read()) == list(zip(weeks, [2, 3, 3]))
+
+
+def test_a_table_without_a_key_is_never_rewritten(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "BATCHES_PER_SNAPSHOT", 1)
+    log = KeyedTable(spark, str(tmp_path), Keyed("log", SCHEMA, key=()))
+    for _ in range(3):
+        apply(log, ("a", 1, "x"))
+    assert rows_of(log.read()) == [("a", 1, "x")] * 3 and not list(tmp_path.rglob("*snapshot"))
+
+
+def test_listings_do_not_grow_with_a_tables_age(table, tmp_path, monkeypatch):
+    for batch in range(3000):
+        (folder := tmp_path / f"00/00/{batch // 100:02d}/{batch % 100:02d}-snapshot").mkdir(parents=True)
+        (folder / "_SUCCESS").touch()
+    apply(table, ("a", 1, "x"))
+    listed, glob = [], storage.glob
+    monkeypatch.setattr(storage, "glob", lambda *arguments: listed.extend(found := glob(*arguments)) or found)
+    assert (table.next_batch(), rows_of(table.read())) == (3001, [("a", 1, "x")])
+    assert len(listed) < 200
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     stored = storage.materialize(spark.range(3))
     assert rows_of(stored) == [(0,), (1,), (2,)]
@@ -67,8 +99,7 @@ def test_a_scope_removes_its_own_scratch_folders_only(spark):
 
 
 def test_a_single_machine_falls_back_to_a_temporary_folder():
-    chosen = [None]
-    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
     assert Path(storage.shared_root(SimpleNamespace(conf={}, sparkContext=context))).is_dir()
 
 
@@ -76,3 +107,11 @@ def test_a_cluster_must_name_a_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         storage.shared_root(cluster)
+
+
+def test_an_iteration_keeps_only_its_latest_pass(spark):
+    passes = storage.Passes()
+    first = passes.store(spark.range(3))
+    second = passes.store(first.where("id > 0"))
+    assert rows_of(second) == [(1,), (2,)]
+    assert not any(storage.exists(spark, path) for path in first.inputFiles())

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from balancete.sinks.keyed import KeyedTable
+from balancete.sources.tables import SourceError
 from balancete.streaming.alerts import stream_duplicate_alerts
 from balancete.streaming.corrections import stream_corrected_totals
 from balancete.streaming.totals import (
@@ -96,3 +97,18 @@ def test_a_stream_left_running_picks_up_new_files(spark, tmp_path):
 def test_an_entry_typed_very_often_raises_each_alert_once(spark, tmp_path):
     alerts = stream_duplicate_alerts(spark, write_tables(tmp_path, compras=[purchase("2025-01-05", 10)] * 600))
     assert alerts.count() == alerts.where("first_entry_id < second_entry_id").distinct().count() == 600 * 599 // 2
+
+
+def test_a_stream_checks_its_columns_but_may_start_without_files(spark, tmp_path, small_dir):
+    (tmp_path / "compras.parquet").mkdir()
+    assert stream_weekly_spend(spark, tmp_path).collect() == []
+    spark.read.parquet(f"{small_dir}/compras.parquet").drop("total").write.parquet(f"{tmp_path}/b/compras.parquet")
+    with pytest.raises(SourceError, match="lacks the column.* total"):
+        stream_weekly_spend(spark, tmp_path / "b")
+
+
+def test_copies_exactly_a_week_apart_raise_an_alert_and_a_second_more_does_not(spark, tmp_path):
+    for entry_id, saved_at in enumerate(["2025-01-12 12:00:00", "2025-01-05 12:00:00", "2025-01-19 12:00:01"]):
+        add_rows(tmp_path, "compras", [purchase("2025-01-05", 10, entry_id=entry_id, saved_at=saved_at)])
+        alerts = stream_duplicate_alerts(spark, tmp_path, tmp_path / "out")
+    assert rows_of(alerts) == [(1, 0, 1, 10, 168 * 3600)]
