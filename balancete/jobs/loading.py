@@ -5,6 +5,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from balancete import storage
+from balancete.functions.columns import stack
 from balancete.functions.dates import instant
 from balancete.functions.money import in_reais
 from balancete.operators.feeds import EDIT_ORDER, arrival_batches, is_known_edit, winning_edits
@@ -12,10 +14,12 @@ from balancete.operators.statements import CASH_MEASURES, with_balance
 from balancete.operators.totals import months_side_by_side
 from balancete.sinks.keyed import Keyed, KeyedTable
 from balancete.sinks.run import Run
+from balancete.sinks.seen import SeenIds
 from balancete.sources.exported import exported_entries
+from balancete.sources.headed import read_csv_sheet
 from balancete.sources.ledger import published_fields, read_ledger, read_purchases
-from balancete.sources.sheets import CASH_SHEETS
-from balancete.sources.tables import read_table
+from balancete.sources.sheets import ALL_SHEETS, CASH_SHEETS, Sheet
+from balancete.sources.tables import has_table, read_table
 from balancete.storage import materialize
 
 MONTH_KEY = ["shop_id", "period"]
@@ -39,10 +43,22 @@ REFRESHED_TOTALS = Keyed(
 DEFAULT_CUT_OFF = datetime(2025, 7, 1)
 
 
-def load_ledger(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The six sheet tables as one typed ledger table, with nothing dropped or merged."""
+def load_ledger(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, day_first: bool = False
+) -> DataFrame:
+    """The six sheet tables as one typed ledger table, with nothing dropped or merged.
+
+    A sheet that has no table is taken from `<table>.csv`, whose dates may be `day_first`.
+    """
+
+    def entries(sheet: Sheet) -> DataFrame:
+        csv = storage.child(data_dir, f"{sheet.table}.csv")
+        if storage.exists(spark, csv) and not has_table(spark, data_dir, sheet.table):
+            return read_csv_sheet(spark, csv, sheet, day_first)
+        return read_ledger(spark, data_dir, [sheet])
+
     with Run(spark, "load_ledger", output_dir) as run:
-        ledger = read_ledger(spark, data_dir).select("source", "entry_id", "shop_id", "kind", *published_fields())
+        ledger = stack(map(entries, ALL_SHEETS)).select("source", "entry_id", "shop_id", "kind", *published_fields())
         return run.replace("ledger", ledger)
 
 
@@ -73,7 +89,7 @@ def merge_purchase_edits(
 ) -> DataFrame:
     """Merge the feed of inserts, updates and deletes into the stored purchases, in order of arrival.
 
-    Edits of any other kind go to `refused_edits`.
+    Edits that an earlier run has merged are skipped. Edits of any other kind go to `refused_edits`.
     """
     with Run(spark, "merge_purchase_edits", output_dir) as run:
         purchases = run.keyed(EDITED_PURCHASES)
@@ -81,34 +97,46 @@ def merge_purchase_edits(
             purchases.upsert(read_purchases(spark, data_dir).select("entry_id", "shop_id", *published_fields()))
         edits = read_table(spark, data_dir, "compra_edits")
         run.replace("refused_edits", edits.where(~is_known_edit()).distinct())
-        for batch in arrival_batches(edits, "received_at", batches):
-            merge_edits(purchases, batch)
+        merged = SeenIds(run, "merged_edits", F.col("edit_id"))
+        if (news := merged.news(edits)) is not None:
+            for batch in arrival_batches(merged.new_rows(edits, news), "received_at", batches):
+                merge_edits(purchases, batch)
+            merged.table.upsert(news)
         return purchases.read().drop("edited_at")
 
 
-def refresh_monthly_totals(totals: KeyedTable, ledger: DataFrame, until: datetime | None = None) -> DataFrame:
-    """Add the entries saved since the stored cut-off, optionally only those before `until`.
-
-    The new cut-off is stored in the same write as the totals, so no entry can be counted twice.
-    Returns all months, with what this refresh did to them.
-    """
-    refresh_no = totals.next_batch()
-    since = totals.read().agg(F.max("cut_off")).first()[0] if refresh_no else None
-    if since is not None:
-        ledger = ledger.where(F.col("saved_at") >= instant(since))
-    if until is not None:
-        ledger = ledger.where(F.col("saved_at") < instant(until))
+def _add_entries(totals: KeyedTable, ledger: DataFrame, refresh_no: int, until: datetime | None) -> None:
     cut_off = F.max("saved_at") + F.expr("INTERVAL 1 MICROSECOND") if until is None else instant(until)
     added = with_balance(months_side_by_side(ledger, CASH_SHEETS, cut_off=cut_off)).select(
         *MONTH_KEY, "cut_off", F.col("entries").alias("new_entries"), *in_reais(*CASH_MEASURES)
     )
-    earlier = totals.read().select(*MONTH_KEY, F.struct(*CASH_MEASURES).alias("earlier"))
-    merged = {name: F.col(name) + F.zeroifnull(f"earlier.{name}") for name in CASH_MEASURES}
-    totals.upsert(
-        added.join(earlier, MONTH_KEY, "left").withColumns(
-            {"refresh_no": F.lit(refresh_no), "balance_before": F.col("earlier.balance"), **merged}
-        )
-    )
+    earlier = totals.read().select(*MONTH_KEY, F.struct("cut_off", *CASH_MEASURES).alias("earlier"))
+    merged = {
+        "refresh_no": F.lit(refresh_no),
+        "cut_off": F.greatest("cut_off", "earlier.cut_off"),
+        "balance_before": F.col("earlier.balance"),
+        **{name: F.col(name) + F.zeroifnull(f"earlier.{name}") for name in CASH_MEASURES},
+    }
+    totals.upsert(added.join(earlier, MONTH_KEY, "left").withColumns(merged), refresh_no)
+
+
+def refresh_monthly_totals(
+    totals: KeyedTable, counted: SeenIds, ledger: DataFrame, until: datetime | None = None
+) -> DataFrame:
+    """Add the entries that are not `counted` yet, optionally only those saved before `until`.
+
+    Entries are known by id, as one that arrives now may have been saved at any time. Their ids are recorded
+    first, and a refresh that was stopped after that is completed by the next one, so each counts exactly once.
+    Returns all months, with what this refresh did to them.
+    """
+    refresh_no = totals.next_batch()
+    if counted.table.next_batch() > refresh_no:
+        _add_entries(totals, counted.new_rows(ledger, counted.table.changes(refresh_no)), refresh_no, until)
+        refresh_no += 1
+    news = counted.news(ledger if until is None else ledger.where(F.col("saved_at") < instant(until)))
+    if news is not None:
+        counted.table.upsert(news, refresh_no)
+        _add_entries(totals, counted.new_rows(ledger, news), refresh_no, until)
 
     untouched = F.col("refresh_no") < refresh_no
     state = F.when(untouched, "unchanged").when(F.isnull("balance_before"), "new").otherwise("restated")
@@ -131,6 +159,7 @@ def refresh_after_late_entries(
     with Run(spark, "refresh_after_late_entries", output_dir) as run:
         ledger = read_ledger(spark, data_dir, CASH_SHEETS)
         totals = run.keyed(REFRESHED_TOTALS)
+        counted = SeenIds(run, "counted_entries", F.col("entry_id"), F.col("source"))
         if totals.next_batch() == 0:
-            refresh_monthly_totals(totals, ledger, until=cut_off)
-        return refresh_monthly_totals(totals, ledger)
+            refresh_monthly_totals(totals, counted, ledger, until=cut_off)
+        return refresh_monthly_totals(totals, counted, ledger)

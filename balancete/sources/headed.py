@@ -1,6 +1,6 @@
 """Tables whose columns are still a sheet's own headers, such as CSV files saved from a book."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -34,3 +34,14 @@ def headed_entries(rows: DataFrame, sheet: Sheet, *keep: str, day_first: bool =
         moment = F.col(date).cast("timestamp_ntz")
     origin = [F.lit(sheet.table).alias("source"), F.lit(sheet.kind).alias("kind")]
     return table.withColumn(date, moment).select(*origin, *keep, *entry_fields(table, sheet))
+
+
+def read_csv_sheet(spark: SparkSession, path: str, sheet: Sheet, day_first: bool = False) -> DataFrame:
+    """A sheet saved as semicolon-separated text, with a column `shop_id` beside its own headers, as ledger entries.
+
+    The entries have no id, and count as saved when their file was.
+    """
+    rows = spark.read.csv(path, sep=";", header=True, multiLine=True, escape='"')
+    stamped = rows.withColumn("saved_at", F.col("_metadata.file_modification_time").cast("timestamp_ntz"))
+    entries = headed_entries(stamped, sheet, "shop_id", "saved_at", day_first=day_first)
+    return entries.withColumns({"shop_id": F.col("shop_id").cast("bigint"), "entry_id": F.lit(None).cast("bigint")})

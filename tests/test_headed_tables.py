@@ -5,10 +5,12 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
+from balancete.jobs.loading import load_ledger
 from balancete.plans import annual
 from balancete.sources.headed import headed_entries
-from balancete.sources.sheets import COSTS, PURCHASES, SALES
+from balancete.sources.sheets import ALL_SHEETS, COSTS, PURCHASES, SALES
 from balancete.sources.tables import SourceError
+from tests.books import add_rows
 from tests.compare import rows_of
 
 
@@ -21,6 +23,15 @@ def test_a_csv_export_can_be_reported_on(spark, tmp_path):
     assert (4, "Abril: Saldo negativo de R$ -7,01.") in rows_of(annual.statement(ledger), "shop_id", "comment")
 
 
+def test_the_ledger_takes_a_csv_file_in_place_of_a_table(spark, tmp_path):
+    for sheet in ALL_SHEETS:
+        if sheet != COSTS:
+            add_rows(tmp_path, sheet.table, [])
+    (tmp_path / "custos.csv").write_text('shop_id;DATA ;TIPO;VALOR\n4;3/4/2025;"Luz;\n""extra""";7.5\n')
+    ledger = load_ledger(spark, tmp_path, day_first=True)
+    assert rows_of(ledger, "shop_id", "ts", "category", "amount") == [(4, datetime(2025, 4, 3), 'Luz;\n"extra"', 7.5)]
+
+
 def test_typed_columns_are_taken_as_they_are(spark):
     rows = spark.createDataFrame([(date(2025, 4, 3), 12)], "Data date, TOTAL int")
     assert rows_of(headed_entries(rows, SALES), "kind", "ts", "cents") == [("sale", datetime(2025, 4, 3), 1200)]

@@ -9,6 +9,7 @@ from balancete import cli
 from balancete.jobs import loading, publishing, reports, requests
 from balancete.operators.filters import in_year
 from balancete.plans import spend
+from balancete.sinks.keyed import KeyedTable
 from balancete.sinks.run import Run
 from balancete.sources.ledger import read_ledger
 from balancete.sources.tables import SourceError
@@ -42,6 +43,39 @@ def test_a_rerun_replaces_reports_and_adds_to_the_log(spark, book, out):
     assert logged == sorted([("annual", 1, year) for year in ("2023", "2024", "2025")] * 2)
 
 
+PERIOD_JOBS = [
+    reports.report_annual,
+    reports.report_annual_composition,
+    reports.report_monthly,
+    reports.report_monthly_outflow,
+    reports.report_monthly_items,
+    reports.report_monthly_categories,
+]
+
+
+@pytest.mark.parametrize("job", PERIOD_JOBS, ids=lambda job: job.__name__)
+@pytest.mark.parametrize("rerun", [[{}], [{"year": 2013}, {"year": 2025}]], ids=["whole", "by_year"])
+def test_a_corrected_year_leaves_no_stale_report(spark, tmp_path, out, job, rerun):
+    mistyped, corrected = (
+        write_tables(tmp_path / year, compras=[purchase("2025-03-01", 10), purchase(f"{year}-03-02", 20)])
+        for year in ("2013", "2025")
+    )
+    job(spark, mistyped, out)
+    report = [job(spark, corrected, out, **options) for options in rerun][-1]
+    assert stored(spark, out / job.__name__, *report.columns) == rows_of(report)
+    assert_matches_sql(report, job, corrected)
+
+
+def test_a_run_for_one_month_leaves_the_other_files_alone(spark, book, out):
+    everything = rows_of(reports.report_monthly(spark, book, out))
+    before = set((out / "report_monthly").rglob("*.parquet"))
+    april = reports.report_monthly(spark, book, out, year=2025, month=4)
+    assert rows_of(april) == [row for row in everything if row[1] == "2025-04"]
+    assert {path.parent.name for path in before if not path.exists()} == {"period=2025-04"}
+    with pytest.raises(ValueError, match="needs a year"):
+        reports.report_monthly(spark, book, out, month=4)
+
+
 def test_a_missing_table_fails_clearly_and_is_logged(spark, tmp_path, out):
     add_rows(tmp_path, "compras", [])
     with pytest.raises(SourceError, match="'custos' is missing"):
@@ -128,6 +162,25 @@ def test_a_refresh_reads_only_new_entries_and_counts_none_twice(spark, book, out
     assert rows_of(changed) == [(1, "2024-12", "restated", 1, -100, 100, 5, 0, -105)]
 
 
+def test_a_refresh_loses_no_entry_whenever_it_was_saved(spark, tmp_path, out):
+    data_dir, total = write_tables(tmp_path / "in", compras=[purchase("2025-08-01", 15)]), 15
+    loading.refresh_after_late_entries(spark, data_dir, out)
+    for entry_id, saved_at in enumerate(["2025-08-01", "2025-01-01", "2999-01-01", "2025-09-01"], -2):
+        add_rows(data_dir, "compras", [purchase("2025-08-02", 100, saved_at=saved_at, entry_id=entry_id)])
+        total += 100
+        refreshed = loading.refresh_after_late_entries(spark, data_dir, out)
+        assert rows_of(refreshed, "state", "new_entries", "purchases") == [("restated", 1, total)]
+
+
+def test_a_refresh_that_stops_between_its_two_writes_is_completed(spark, tmp_path, out, monkeypatch):
+    data_dir, upsert = write_tables(tmp_path / "in", compras=[purchase("2025-08-01", 15)]), KeyedTable.upsert
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(KeyedTable, "upsert", lambda *arguments: upsert(*arguments) or 1 / 0)
+        loading.refresh_after_late_entries(spark, data_dir, out)
+    add_rows(data_dir, "compras", [purchase("2025-08-02", 100)])
+    assert rows_of(loading.refresh_after_late_entries(spark, data_dir, out), "purchases") == [(115,)]
+
+
 def test_a_restart_redoes_only_what_went_stale(spark, book, out):
     assert publishing.resume_report_runs(spark, book, out).count() == 7
     assert publishing.resume_report_runs(spark, book, out).count() == 0
@@ -140,6 +193,11 @@ def test_a_restart_redoes_only_what_went_stale(spark, book, out):
 def test_merged_purchases_depend_neither_on_batches_nor_on_repeats(spark, tmp_path, out):
     data_dir, job = write_tables(tmp_path / "in", **messy_tables(1)), loading.merge_purchase_edits
     assert_matches_sql(job(spark, data_dir, out, batches=6), job, data_dir)
+    batches = set(out.rglob("*-changes"))
+    assert_matches_sql(job(spark, data_dir, out, batches=1), job, data_dir)
+    assert set(out.rglob("*-changes")) == batches
+    late = dict(edit_id=-1, edit_kind="insert", edited_at="2020-01-01", received_at="2020-01-01")
+    add_rows(data_dir, "compra_edits", [purchase("2025-01-01", 1, **late)])
     assert_matches_sql(job(spark, data_dir, out, batches=1), job, data_dir)
     assert set(stored(spark, out / "refused_edits", "edit_kind")) == {("Delete",)}
 
@@ -200,12 +258,12 @@ def test_a_printed_report_repeats_its_title_and_heading_on_a_new_page(spark, boo
         *("Semana 1 de Dezembro", "  Bebidas: R$ 80,00 (100.0%)", ""),
         *("Semana 2 de Dezembro", "  Padaria: R$ 20,00 (100.0%)", ""),
         *("Fechamento do Mês", "  Total Comprado: R$ 100,00", "  Total Custos: R$ 0,00", ""),
-        "Página 1 de 2",
+        "Página 1 de 2 - 2024-12",
     ]
     assert second == [
         *("Relatório - Dezembro", ""),
         *("Fechamento do Mês", "  Total Recebido: R$ 0,00", "  Saldo do Fechamento: R$ -100,00", ""),
-        "Página 2 de 2",
+        "Página 2 de 2 - 2024-12",
     ]
 
 
