@@ -11,6 +11,7 @@ from balancete.operators.filters import is_from
 from balancete.plans import books
 from balancete.sinks.keyed import Keyed, KeyedTable, newest
 from balancete.sinks.run import Run
+from balancete.sinks.seen import SeenIds
 from balancete.sources import workbooks
 from balancete.sources.ledger import published_fields, read_ledger, to_sheet_table
 from balancete.sources.sheets import ALL_SHEETS, CASH_SHEETS, COSTS, PROFIT_SHEETS, SALES
@@ -46,8 +47,8 @@ def scan_first_sheet(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def _scan(run: Run, uploads: DataFrame, sheet: str) -> DataFrame:
     blocks = materialize(workbooks.unpack_sheets(uploads, [sheet]))
-    run.replace("unscanned_files", blocks.where(F.isnotnull("fault")).select(*UPLOAD, "fault", "error"))
-    return run.replace("scanned_cells", workbooks.typed_cells(blocks))
+    unscanned = run.replace("unscanned_files", blocks.where(F.isnotnull("fault")).select(*UPLOAD, "fault", "error"))
+    return run.replace("scanned_cells", workbooks.typed_cells(blocks.join(unscanned, "workbook_id", "left_anti")))
 
 
 def source_check(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -135,8 +136,11 @@ def replace_resubmitted_books(
     with Run(spark, "replace_resubmitted_books", output_dir) as run:
         ledger = run.keyed(CURRENT_LEDGER)
         quarantine = run.keyed(UNUSABLE_SHEETS)
-        for uploads in arrival_batches(read_uploads(spark, data_dir), "uploaded_at", batches):
-            apply_uploads(uploads, ledger, quarantine)
+        uploads, applied = read_uploads(spark, data_dir), SeenIds(run, "applied_uploads", F.xxhash64(*UPLOAD_ORDER))
+        if (news := applied.news(uploads)) is not None:
+            for batch in arrival_batches(applied.new_rows(uploads, news), "uploaded_at", batches):
+                apply_uploads(batch, ledger, quarantine)
+            applied.table.upsert(news)
         return (
             ledger.read()
             .groupBy(*SHEET_KEY, "workbook_id")

@@ -10,6 +10,7 @@ from balancete.operators.statements import CASH_MEASURES, profit_months
 from balancete.plans import annual, spend
 from balancete.sources import workbooks
 from balancete.sources.sheets import ALL_SHEETS, FULL_BOOK, PURCHASES, SALES, SIMPLE_BOOK, match_headers
+from balancete.storage import materialize
 
 
 def audit(shops: DataFrame, uploads: DataFrame) -> DataFrame:
@@ -70,8 +71,11 @@ def monthly_profit(months: DataFrame) -> DataFrame:
 def first_sheet_spend(uploads: DataFrame) -> DataFrame:
     """The spend breakdown of each upload's first sheet, or one row 'rejected'. Dates are not read."""
     sheet = workbooks.as_first_sheet(PURCHASES.only("category", "item", "amount"))
-    is_sound = F.isnull("fault")
-    return spend.breakdown(workbooks.sheet_entries(uploads, [sheet]), ["workbook_id", "sheet_name", "fault"]).select(
+    entries = workbooks.sheet_entries(uploads, [sheet])
+    entries = materialize(entries.select("workbook_id", "sheet_name", "fault", "category", "item", "cents"))
+    is_sound, rejected = F.isnull("fault"), entries.where(F.isnotnull("fault"))
+    judged = stack([rejected, entries.join(rejected, "workbook_id", "left_anti")])
+    return spend.breakdown(judged, ["workbook_id", "sheet_name", "fault"]).select(
         "workbook_id",
         F.when(is_sound, F.col("section")).otherwise("rejected").alias("section"),
         "seq",

@@ -79,8 +79,8 @@ def as_first_sheet(sheet: Sheet) -> Sheet:
 def unpack_sheets(uploads: DataFrame, names: Sequence[str], headers_only: bool = False) -> DataFrame:
     """The named tabs of every upload, as blocks of raw rows (see `xlsx.BLOCK`).
 
-    Every upload and name has exactly one block whose `rows` is null, even if the file is unreadable
-    or lacks the tab; `fault` then says which.
+    Every upload and name has exactly one block whose `rows` is null, even if the file or the tab is
+    unreadable, or the tab is missing; `fault` then says which.
     """
     files = storage.spread_if_small(uploads.select(*UPLOAD, "file_bytes"), "workbook_id")
     schema = StructType([files.schema[name] for name in UPLOAD] + from_arrow_schema(xlsx.BLOCK).fields)

@@ -67,7 +67,7 @@ class _Book:
             for attribute, value in tab.items()
             if attribute.endswith("}id")
         }
-        shared = self._parse(parts["sharedStrings"]) if "sharedStrings" in parts else ()
+        shared = self._elements(parts["sharedStrings"], f"{self.ns}si") if "sharedStrings" in parts else ()
         self.strings = [self._text(item) for item in shared]
         self.date_styles = self._date_styles(self._parse(parts["styles"])) if "styles" in parts else set()
 
@@ -107,7 +107,10 @@ class _Book:
         if not value or kind == "e":
             return None
         if kind == "n":
-            number = float(value)
+            try:
+                number = float(value)
+            except ValueError:
+                return value, None, False
             return repr(number).removesuffix(".0"), number, cell.get("s", "0") in self.date_styles
         if kind == "b":
             value = "TRUE" if value == "1" else "FALSE"
@@ -116,8 +119,12 @@ class _Book:
     def _elements(self, part: str, tag: str) -> Iterator[ElementTree.Element]:
         """A small part is parsed in one go, which is faster; a large one piece by piece, to save memory."""
         if self.archive.getinfo(part).file_size < SMALL_PART_BYTES:
-            return self._parse(part).iter(tag)
-        return (found for _, found in ElementTree.iterparse(self.archive.open(part)) if found.tag == tag)
+            yield from self._parse(part).iter(tag)
+            return
+        for _, found in ElementTree.iterparse(self.archive.open(part)):
+            if found.tag == tag:
+                yield found
+                found.clear()
 
     def rows(self, tab: str) -> Iterator[SheetRow]:
         """A tab's rows that hold a value, with their spreadsheet positions."""
@@ -129,49 +136,67 @@ class _Book:
                 col_no = _column_number(address) if address else col_no + 1
                 if value := self._cell(cell):
                     cells[col_no] = value
-            row.clear()
             if cells:
                 if min(row_no, *cells) < 1 or row_no > 2**20 or max(cells) > 2**14:
                     raise ValueError(f"row {row_no} has a cell outside the spreadsheet grid")
                 yield row_no, list(cells.items())
 
 
-def _sheet_blocks(book: _Book, wanted: str, headers_only: bool) -> list[dict]:
+def _cause(error: Exception) -> dict:
+    return {"error": f"{type(error).__name__}: {error}"}
+
+
+def _sheet_blocks(book: _Book, wanted: str, headers_only: bool) -> Iterator[dict]:
     tab = next(iter(book.tabs), None) if wanted == FIRST_SHEET else wanted
     if tab not in book.tabs:
-        return [{"wanted": wanted}]
-    header, body = {}, []
-    for row_no, cells in book.rows(tab):
-        if row_no == 1:
-            header = {col_no: text for col_no, (text, number, _) in cells if number is None}
-        elif headers_only:
-            break
-        else:
-            body.append((row_no, cells))
-    headers = [header.get(col_no) for col_no in range(1, max(header, default=0) + 1)]
-    sheet = {"wanted": wanted, "sheet_name": tab, "date1904": book.date1904, "headers": headers}
-    starts = range(0, len(body), ROWS_PER_BLOCK)
-    return [sheet, *({**sheet, "rows": body[start : start + ROWS_PER_BLOCK]} for start in starts)]
-
-
-def unpack(content: bytes | None, wanted: Sequence[str], headers_only: bool = False) -> list[dict]:
-    """For each wanted tab, one block without rows and then its rows in blocks.
-
-    Uploads are untrusted and break in many ways, so any failure marks the file instead of the job.
+        yield {"wanted": wanted}
+        return
+    sheet, body = {"wanted": wanted, "sheet_name": tab, "date1904": book.date1904, "headers": []}, []
+    try:
+        for row_no, cells in book.rows(tab):
+            if row_no == 1:
+                header = {col_no: text for col_no, (text, number, _) in cells if number is None}
+                sheet["headers"] = [header.get(col_no) for col_no in range(1, max(header, default=0) + 1)]
+            elif headers_only:
+                break
+            else:
+                body.append((row_no, cells))
+            if len(body) == ROWS_PER_BLOCK:
+                yield {**sheet, "rows": body}
+                body = []
+    except Exception as error:
+        yield sheet | _cause(error)
+        return
+    yield sheet
+    if body:
+        yield {**sheet, "rows": body}
+
+
+def unpack(content: bytes | None, wanted: Sequence[str], headers_only: bool = False) -> Iterator[dict]:
+    """For each wanted tab, its rows in blocks as they are parsed, and one block without rows.
+
+    Uploads are untrusted and break in many ways, so a failure becomes that block's `error` instead of ending
+    the job. It concerns just its own tab, whose earlier blocks must then be disregarded, unless the file
+    cannot be opened at all.
     """
     try:
         book = _Book(content or b"")
-        return [block for name in wanted for block in _sheet_blocks(book, name, headers_only)]
-    except MemoryError:
-        raise
     except Exception as error:
-        return [{"wanted": name, "error": f"{type(error).__name__}: {error}"} for name in wanted]
+        yield from [{"wanted": name, **_cause(error)} for name in wanted]
+        return
+    for name in wanted:
+        yield from _sheet_blocks(book, name, headers_only)
 
 
 def unpack_batches(
     batches: Iterable[pa.RecordBatch], wanted: Sequence[str], headers_only: bool
 ) -> Iterator[pa.RecordBatch]:
     """Replace the `file_bytes` column by each file's blocks, repeating the other columns."""
+
+    def joined(uploads: pa.RecordBatch, blocks: list[dict]) -> pa.RecordBatch:
+        columns = uploads.columns + pa.RecordBatch.from_pylist(blocks, BLOCK).columns
+        return pa.RecordBatch.from_arrays(columns, uploads.schema.names + BLOCK.names)
+
     for batch in batches:
         uploads = batch.drop_columns("file_bytes")
         owners, blocks, size = [], [], 0
@@ -180,7 +205,8 @@ def unpack_batches(
                 owners.append(index)
                 blocks.append(block)
                 size += 1 + len(block.get("rows", ()))
-            if size >= ROWS_PER_BATCH or index == len(batch) - 1:
-                columns = uploads.take(owners).columns + pa.RecordBatch.from_pylist(blocks, BLOCK).columns
-                yield pa.RecordBatch.from_arrays(columns, uploads.schema.names + BLOCK.names)
-                owners, blocks, size = [], [], 0
+                if size >= ROWS_PER_BATCH:
+                    yield joined(uploads.take(owners), blocks)
+                    owners, blocks, size = [], [], 0
+        if blocks:
+            yield joined(uploads.take(owners), blocks)

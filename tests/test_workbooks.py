@@ -285,6 +285,7 @@ def test_resubmitting_is_repeatable_and_leaves_other_shops_alone(spark, tmp_path
     for data_dir in (first, later, later):
         result = jobs.replace_resubmitted_books(spark, data_dir, out, batches=1)
     assert_rows(result, [(1, "Gastos", 3, 1, 3), (2, "Gastos", 2, 1, 2)])
+    assert len(list((out / "current_ledger").rglob("*-changes"))) == 2
 
 
 def test_stream_resumes_and_keeps_the_newest_good_upload(spark, tmp_path):
@@ -299,6 +300,26 @@ def test_stream_resumes_and_keeps_the_newest_good_upload(spark, tmp_path):
     assert send(5, 8) == []
 
 
+def test_a_damaged_sheet_spoils_neither_its_book_nor_other_sheets(spark, tmp_path):
+    # Damaged on purpose: a number cell that holds none, and a reference to no string after many sound rows.
+    sales = [["Data", "TOTAL", "tipo", "Itens"], *[[APRIL, 1]] * 1500]
+    malformed, broken = ([*sales, [APRIL, Raw(cell)]] for cell in ("><v>1x</v>", 't="s"><v>9999</v>'))
+    books = [workbook({"VENDAS ": []} | BOOK | {"VENDAS ": rows}) for rows in (malformed, broken)]
+    data_dir = write_tables(tmp_path, workbooks=[upload_row(n, n, 1, book) for n, book in enumerate(books)])
+    april = jobs.workbooks_to_profit_optional_sales(spark, data_dir).where("period = '2025-04'")
+    assert rows_of(april, "workbook_id", "sales_available", "sales") == [(0, True, 1500), (1, False, 0)]
+    assert set(rows_of(jobs.ingest_workbooks(spark, data_dir).where("kind = 'sale'"), "workbook_id")) == {(0,)}
+    assert set(rows_of(jobs.scan_first_sheet(spark, data_dir), "workbook_id")) == {(0,)}
+    spend = jobs.first_sheet_to_overall_spend(spark, data_dir)
+    assert rows_of(spend, "workbook_id", "section", "amount") == [(0, "total", 1500), (1, "rejected", None)]
+
+
+def test_a_long_sheet_leaves_its_task_in_several_batches(monkeypatch):
+    monkeypatch.setattr(xlsx, "ROWS_PER_BATCH", xlsx.ROWS_PER_BLOCK)
+    batch = pa.record_batch({"workbook_id": [1], "file_bytes": [workbook({"s": [["h"], *[[1]] * 2500]})]})
+    assert [len(part["rows"].flatten()) for part in xlsx.unpack_batches([batch], ["s"], False)] == [1000, 1000, 500]
+
+
 def test_a_folder_of_files_is_accepted(spark, tmp_path):
     (tmp_path / "17").mkdir()
     (tmp_path / "17" / "livro caixa.xlsx").write_bytes(workbook(BOOK))
@@ -320,7 +341,7 @@ def test_a_folder_without_uploads_fails_clearly(spark, tmp_path):
 
 def test_unpacking_needs_no_installation_on_the_executors(tmp_path):
     task = cloudpickle.dumps((xlsx.unpack, workbook(BOOK)))
-    program = "import pickle, sys; unpack, content = pickle.load(sys.stdin.buffer); print(unpack(content, ['*']))"
+    program = "import pickle, sys; unpack, content = pickle.load(sys.stdin.buffer); print(*unpack(content, ['*']))"
     worker = subprocess.run([sys.executable, "-I", "-c", program], input=task, cwd=tmp_path, capture_output=True)
     assert b"Bebidas" in worker.stdout, worker.stderr
 
