@@ -5,6 +5,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from importlib import resources
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -13,17 +14,23 @@ Query = Callable[..., DataFrame]
 QUERY_PACKAGES = ("jobs", "streaming", "analysis", "models", "views")
 
 
+def queries_of(module: ModuleType) -> dict[str, Query]:
+    """A module's own public functions that start with the arguments `spark, data_dir`."""
+    return {
+        name: function
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+        if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    }
+
+
 def all_queries() -> dict[str, Query]:
-    """The public functions of the query packages that start with the arguments `spark, data_dir`."""
+    """The queries of all modules in the query packages."""
     found = {}
     for package_name in QUERY_PACKAGES:
         package = importlib.import_module(f"balancete.{package_name}")
         for listed in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in vars(importlib.import_module(listed.name)).items():
-                is_own = inspect.isfunction(function) and function.__module__ == listed.name
-                if is_own and not name.startswith("_"):
-                    if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
-                        found[name] = function
+            found |= queries_of(importlib.import_module(listed.name))
     return found
 
 

@@ -5,7 +5,7 @@ import inspect
 import logging
 import sys
 import typing
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 
 from balancete.catalog import Query, all_queries
@@ -33,11 +33,11 @@ def _add_options(command: argparse.ArgumentParser, query: Query) -> None:
             command.add_argument(flag, type=parse, default=parameter.default, help="default: %(default)s")
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(queries: Mapping[str, Query]) -> argparse.ArgumentParser:
     """One sub-command per query, described by its docstring."""
     parser = argparse.ArgumentParser(prog="balancete", description="Reports and analyses of shops' books.")
     commands = parser.add_subparsers(required=True, metavar="QUERY")
-    for name, query in all_queries().items():
+    for name, query in queries.items():
         description = inspect.getdoc(query)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(query=query)
@@ -47,9 +47,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, queries: Mapping[str, Query] | None = None) -> int:
     """Run one query. Without an output folder, a view or an analysis prints its first rows."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(queries or all_queries()).parse_args(arguments))
     query, data_dir, output_dir = options.pop("query"), options.pop("input"), options.pop("output")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("balancete").setLevel(logging.INFO)

@@ -1,4 +1,4 @@
-"""A Spark session for the command line. The library itself runs on any session and changes no setting."""
+"""A Spark session for the command line. The library itself runs on any session."""
 
 from collections.abc import Mapping
 
