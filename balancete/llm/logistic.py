@@ -6,7 +6,8 @@ import numpy as np
 
 ITERATIONS = 300
 MOMENTUM = 0.8
-RIDGE = 1e-3
+# Unlike an L1 penalty, this shares weight among terms that occur together, so each is still known on its own.
+RIDGE = 0.05
 
 
 class SparseRows(NamedTuple):
@@ -41,8 +42,8 @@ class LinearModel(NamedTuple):
         return sigmoid(sparse.times(self.sparse_weights) + dense @ self.dense_weights)
 
 
-def fit_logistic(sparse: SparseRows, dense: np.ndarray, targets: np.ndarray, lasso: float) -> LinearModel:
-    """Fit on the rows whose target is 0 or 1 rather than NaN. Sparse weights are non-negative and L1-penalised.
+def fit_logistic(sparse: SparseRows, dense: np.ndarray, targets: np.ndarray) -> LinearModel:
+    """Fit on the rows whose target is 0 or 1 rather than NaN. Sparse weights are non-negative.
 
     All weights take a Newton step at once. Scaling each row's curvature by its L1 norm keeps that from overshooting.
     """
@@ -54,7 +55,7 @@ def fit_logistic(sparse: SparseRows, dense: np.ndarray, targets: np.ndarray, las
     for _ in range(ITERATIONS):
         predicted = LinearModel(ahead[is_sparse], ahead[~is_sparse]).probabilities(sparse, dense)
         errors, curvatures = (predicted - targets) * known, predicted * (1 - predicted) * row_norms * known
-        gradient = np.append(sparse.transposed_times(errors) + lasso, errors @ dense) + RIDGE * ahead
+        gradient = np.append(sparse.transposed_times(errors), errors @ dense) + RIDGE * ahead
         curvature = np.append(sparse.transposed_times(curvatures), curvatures @ np.abs(dense)) + RIDGE
         previous, weights = weights, np.maximum(ahead - np.clip(gradient / curvature, -0.5, 0.5), lowest)
         ahead = np.maximum(weights + MOMENTUM * (weights - previous), lowest)

@@ -17,15 +17,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from balancete import storage
-from balancete.functions.columns import ColumnLike, unfold
+from balancete.functions.columns import ColumnLike, lot, unfold
 from balancete.llm.arrays import from_lists, owners, to_lists
-from balancete.llm.frames import lot, map_blocks, whole_text, with_fields
+from balancete.llm.frames import map_blocks, whole_text, with_fields
 from balancete.llm.logistic import LinearModel, SparseRows, fit_logistic
 from balancete.llm.text import ngrams, terms
 
 # Keeping a toxic document is taken to cost three times as much as losing a clean one.
 THRESHOLD = 0.25
-LASSO = 0.1
 # A term is a candidate if so many examples of a category hold it, and its G statistic is at least this (p = 0.001).
 MIN_EXAMPLES, MIN_EVIDENCE = 2, 10.83
 # Texts with the same smallest hash over their shingles of this many terms count as copies.
@@ -33,12 +32,12 @@ FAMILY_SHINGLE = 5
 TYPICAL_TERMS = 300
 
 
-def _features(hashes: np.ndarray, bounds: np.ndarray, n_terms: np.ndarray, vocabulary: np.ndarray) -> SparseRows:
+def _features(hashes: np.ndarray, bounds: np.ndarray, vocabulary: np.ndarray) -> SparseRows:
     """Damped counts of the vocabulary's terms, worth less in a long text."""
     columns = pc.index_in(hashes, pa.array(vocabulary)).fill_null(-1).to_numpy()
     cells, counts = np.unique((owners(bounds) * len(vocabulary) + columns)[columns >= 0], return_counts=True)
     rows, columns = np.divmod(cells, len(vocabulary))
-    length = 1 + n_terms / TYPICAL_TERMS
+    length = 1 + np.diff(bounds) / TYPICAL_TERMS
     return SparseRows(rows, columns, np.sqrt(counts / np.sqrt(length[rows])), (len(length), len(vocabulary)))
 
 
@@ -57,7 +56,7 @@ class ClassifierChain:
 
     def _score(self, texts: pa.Array) -> pa.Array:
         hashes, bounds = terms(texts)
-        sparse = _features(hashes.view(np.int64), bounds, np.diff(bounds), self.vocabulary)
+        sparse = _features(hashes.view(np.int64), bounds, self.vocabulary)
         dense = np.ones((len(texts), 1))
         for link in self.links:
             dense = np.column_stack([dense, _predict(link, sparse, dense)])
@@ -82,7 +81,7 @@ def fit_links(
         folds = range(allowed.shape[1])
         for fold in folds if category < len(targets) - 1 else folds[-1:]:
             own, seen = sparse.only(allowed[category, fold]), np.where(fold_of == fold, np.nan, labels)
-            link = fit_logistic(own, dense, seen, LASSO) if (seen == 1).any() else None
+            link = fit_logistic(own, dense, seen) if (seen == 1).any() else None
             out_of_fold = np.where(fold_of == fold, _predict(link, own, dense), out_of_fold)
         links.append(link)
         dense = np.column_stack([dense, out_of_fold])
@@ -98,6 +97,11 @@ def _terms_and_family(texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays(fields, ["terms", "family"])
 
 
+def _one_per(rows: DataFrame, keys: Sequence[str], content: str) -> DataFrame:
+    number = F.row_number().over(Window.partitionBy(*keys).orderBy(F.xxhash64(content)))
+    return rows.withColumn("number", number).where(F.col("number") == 1).drop("number")
+
+
 def _examples(docs: DataFrame, labels: DataFrame, categories: Sequence[str], folds: int, limit: int) -> DataFrame:
     """At most `limit` labelled texts, one for each family of near copies, which would otherwise be learned by heart."""
     verdicts = F.array(*(F.max((F.col(category).cast("double") >= 0.5).cast("int")) for category in categories))
@@ -114,11 +118,10 @@ def _examples(docs: DataFrame, labels: DataFrame, categories: Sequence[str], fol
     return storage.materialize(
         docs.select("doc_id", "text")
         .join(F.broadcast(drawn), "doc_id")
+        .transform(_one_per, ["doc_id"], "text")
         .transform(with_fields, parsed)
         .select("labels", "terms", family.alias("family"), F.pmod(F.xxhash64(family), F.lit(folds)).alias("fold"))
-        .withColumn("copy", F.row_number().over(Window.partitionBy("family", "labels").orderBy(F.xxhash64("terms"))))
-        .where("copy = 1")
-        .drop("copy")
+        .transform(_one_per, ["family", "labels"], "terms")
     )
 
 
@@ -162,6 +165,23 @@ def _chosen_terms(examples: DataFrame, categories: int, folds: int, limit: int)
     )
 
 
+def _collected(examples: DataFrame, vocabulary: np.ndarray) -> tuple[pa.Table, SparseRows]:
+    """The examples' `labels` and `fold` in a fixed order, and their features: one number per chosen term at most."""
+
+    def cells(lists: pa.Array) -> pa.Array:
+        sparse = _features(*from_lists(lists), vocabulary)
+        listed = pa.StructArray.from_arrays([sparse.columns, sparse.values], ["column", "value"])
+        return to_lists(listed, np.searchsorted(sparse.rows, np.arange(len(lists) + 1)))
+
+    features = map_blocks(F.col("terms"), lambda: cells, "array<struct<column: long, value: double>>", block_size=2**20)
+    rows = examples.select(lot("family", "labels").alias("lot"), "labels", "fold", features.alias("cells"))
+    sample = rows.toArrow().sort_by("lot")
+    listed = sample["cells"].combine_chunks()
+    columns, values = (field.to_numpy() for field in listed.flatten().flatten())
+    shape = len(sample), len(vocabulary)
+    return sample, SparseRows(pc.list_parent_indices(listed).to_numpy(), columns, values, shape)
+
+
 def fit_chain(
     docs: DataFrame,
     labels: DataFrame,
@@ -175,25 +195,17 @@ def fit_chain(
 
     At most `max_examples` labelled documents are used, drawn by hash, and each model has at most `max_terms` terms.
     A null label leaves the document out for that category alone, and of conflicting labels the positive one holds.
-    Labels without a document are ignored. A category with no positive example gets the probability 0.
+    Labels without a document are ignored, and of rows that share an id one is used. A category with no positive
+    example gets the probability 0.
     """
     with storage.scratch_scope():
         examples = _examples(docs, labels, categories, folds, max_examples)
         chosen = _chosen_terms(examples, len(categories), folds, max_terms)
         vocabulary, column = np.unique(chosen["term"].to_numpy(), return_inverse=True)
-
-        def in_vocabulary(lists: pa.Array) -> pa.Array:
-            hashes, bounds = from_lists(lists)
-            kept = pc.indices_nonzero(pc.is_in(hashes, pa.array(vocabulary))).to_numpy().astype(np.int64)
-            return to_lists(hashes[kept], np.searchsorted(kept, bounds))
-
-        found = map_blocks(F.col("terms"), lambda: in_vocabulary, "array<long>").alias("found")
-        n_terms, order = F.size("terms").alias("n_terms"), lot("family", "labels").alias("lot")
-        sample = examples.select(order, "labels", "fold", n_terms, found).toArrow().sort_by("lot")
+        sample, sparse = _collected(examples, vocabulary)
 
     allowed = np.zeros((len(categories), folds + 1, len(vocabulary)), bool)
     allowed[chosen["category"].to_numpy(), chosen["fold"].to_numpy(), column] = True
-    sparse = _features(*from_lists(sample["found"].combine_chunks()), sample["n_terms"].to_numpy(), vocabulary)
     targets = pc.list_flatten(sample["labels"]).cast(pa.float64()).to_numpy().reshape(-1, len(categories)).T
     links = fit_links(sparse, np.ones((len(sample), 1)), targets, sample["fold"].to_numpy(), allowed)
     return ClassifierChain(tuple(categories), vocabulary, links)

@@ -74,8 +74,7 @@ def test_a_link_trusts_an_earlier_one_only_if_that_holds_out_of_fold(generalises
     assert (second.dense_weights[-1] > 5) == generalises
 
 
-def test_held_out_accuracy_on_the_sample_corpus(spark, sample_dir):
-    larger_dir = sample_dir.replace("sf0.01", "sf0.1")
+def test_held_out_accuracy_on_the_sample_corpus(spark, larger_dir):
     docs, verdicts = (read_corpus_table(spark, larger_dir, table) for table in ("documents", "labels"))
     fitted = fit_chain(docs, verdicts.where("doc_id % 4 != 0"), ["toxic"])
     held_out = score_toxicity(docs.join(verdicts.where("doc_id % 4 = 0"), "doc_id"), fitted)
