@@ -93,8 +93,3 @@ def text_bytes(docs: DataFrame) -> int:
 def parts_for(rows: DataFrame, total: int, per_part: int) -> int:
     """Enough parts that each gets about `per_part` of the total at most, and that no core stays idle."""
     return max(math.ceil(total / per_part), rows.sparkSession.sparkContext.defaultParallelism)
-
-
-def lot(*columns: ColumnLike) -> Column:
-    """A number in [0, 1) that looks random but depends on the values alone, so a rerun task draws the same."""
-    return F.shiftrightunsigned(F.xxhash64(*columns), 11) / 2.0**53

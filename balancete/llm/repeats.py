@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from balancete.functions.columns import lot
 from balancete.llm.arrays import from_binaries, owners, ranges, run_bounds, sums, to_binaries
-from balancete.llm.frames import lot, parts_for, text_bytes
+from balancete.llm.frames import parts_for, text_bytes
 from balancete.llm.text import Words, ngrams
 
 WINDOW_WORDS = 20

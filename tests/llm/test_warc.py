@@ -67,7 +67,7 @@ def test_small_payloads_are_not_revisited_and_files_are_plain_gzip(spark, tmp_pa
 @pytest.mark.parametrize("size", [1, 2, 97, 10**6])
 def test_magic_and_whole_archives_inside_payloads_are_not_records(size):
     inner = record(b"inner") * 3
-    members = [record(b"first"), record(GZIP_MAGIC * 9, 0), record(inner, 0), record(gzip.compress(b"x"), 0), record(b"")]
+    members = [record(b"a"), record(GZIP_MAGIC * 9, 0), record(inner, 0), record(gzip.compress(b"x"), 0), record(b"")]
     assert inner in members[2]
     offsets = accumulate(map(len, members[:-1]), initial=0)
     assert read_in_ranges(b"".join(members), size) == [(at, True) for at in offsets]
