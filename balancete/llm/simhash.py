@@ -80,10 +80,10 @@ def _buckets(fingerprints: DataFrame, radius: int, limit: int) -> DataFrame:
         dealt = pending.select("fingerprint", F.explode(finer_of[F.col("mask")]).alias("mask"))
         dealt = dealt.withColumn("bits", F.col("fingerprint").bitwiseAND(F.col("mask")))
         splittable = F.col("mask").isin([mask for hands in finer for mask in hands if _can_split(mask, radius)])
-        crowded = dealt.where(splittable).groupBy(bucket).count().where(F.col("count") > limit).select(bucket)
+        sizes = dealt.where(splittable).groupBy(bucket).count()
+        crowded = materialize(sizes.where(F.col("count") > limit).select(bucket))
         masks = [row.mask for row in crowded.select("mask").distinct().collect()]
         if masks:
-            crowded = materialize(crowded)
             pending = materialize(look_up(dealt, crowded, bucket, "left_semi").distinct())
             dealt = look_up(dealt, crowded, bucket, "left_anti")
         settled.append(dealt)
