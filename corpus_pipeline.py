@@ -15,7 +15,7 @@ from balancete.llm.repeats import remove_repeats
 from balancete.llm.simhash import drop_near_copies
 from balancete.llm.tables import read_corpus_table, tokenizer_file
 from balancete.llm.toxicity import drop_toxic
-from balancete.storage import materialize
+from balancete.storage import Passes
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,9 +45,12 @@ def without_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def with_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its byte-level `token_ids`, from which it can be decoded, and add `n_tokens`."""
-    encoded = docs.withColumn("token_ids", ByteBpe(tokenizer_file(BYTE_RANKS)).encode())
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long")).drop("text")
+    """Replace each text by its byte-level `token_ids`, their number, and the digest of what they decode to."""
+    both = unused_name(docs, "_round_trip")
+    encoded = docs.withColumn(both, ByteBpe(tokenizer_file(BYTE_RANKS)).round_trip())
+    ids, decoded = F.col(both)["ids"], F.col(both)["decoded"]
+    added = {"token_ids": ids, "n_tokens": F.size(ids).cast("long"), "decoded_sha256": F.sha2(decoded, 256)}
+    return encoded.withColumns(added).drop("text", both)
 
 
 STAGES = [
@@ -61,7 +64,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is stored as Parquet, and the next stage reads that."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    docs, results = read_corpus_table(spark, sf_dir, "documents"), Passes()
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = results.store(stage(spark, docs, sf_dir))
     return docs
