@@ -19,6 +19,10 @@ ROW_BYTES = 64
 SPACE, TAB, CARRIAGE_RETURN = 32, 9, 13
 ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
+# Words up to this long are hashed side by side, eight bytes at a step; longer ones are hashed one at a time.
+LONGEST_IN_STEP = 64
+LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
+
 NOT_IN_A_TERM = r"[^\pL\pM\pN]+"
 # Scripts that put no spaces between words. Each of their characters counts as a term.
 UNSPACED_CHARACTER = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}]"
@@ -32,6 +36,34 @@ def blocks(values: pa.Array, block_size: int = BLOCK_BYTES) -> Iterator[slice]:
     return map(slice, edges[:-1], edges[1:])
 
 
+def _separated(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The texts' bytes with a space after each text, and their bounds."""
+    data, edges = to_buffer(texts.fill_null(""))
+    return np.insert(data, edges[1:], SPACE), edges + np.arange(len(edges))
+
+
+def _runs(inside: np.ndarray) -> np.ndarray:
+    """Where the runs of true values start and end. The last value must be false."""
+    return np.flatnonzero(np.diff(inside, prepend=False)).reshape(-1, 2).T.copy()
+
+
+def _span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each span of bytes."""
+    eight_bytes_at, lengths = np.ndarray(len(data), "<u8", np.pad(data, (0, 8)), strides=1), ends - starts
+    hashes, going = lengths.view(np.uint64) * ODD_MULTIPLIER, np.arange(len(starts))
+    for offset in range(0, LONGEST_IN_STEP, 8):
+        left = lengths[going] - offset
+        mixed = hashes[going] + (eight_bytes_at[starts[going] + offset] & LOW_BYTES.take(left, mode="clip"))
+        for shift in (32, 29):
+            mixed *= ODD_MULTIPLIER
+            mixed ^= mixed >> shift
+        hashes[going] = mixed
+        going = going[left > 8]
+    for long in going:
+        hashes[long] = xxhash.xxh3_64_intdigest(data[starts[long] : ends[long]])
+    return hashes
+
+
 class Words:
     """The runs of bytes between ASCII white space in some texts. A null text has none.
 
@@ -39,12 +71,9 @@ class Words:
     """
 
     def __init__(self, texts: pa.Array):
-        data, edges = to_buffer(texts.fill_null(""))
-        self._data = np.insert(data, edges[1:], SPACE)
-        self._edges = edges + np.arange(len(edges))
+        self._data, self._edges = _separated(texts)
         inside = (self._data != SPACE) & ((self._data < TAB) | (self._data > CARRIAGE_RETURN))
-        changes = np.flatnonzero(np.diff(inside, prepend=False))
-        self._starts, ends = changes[::2], changes[1::2]
+        self._starts, ends = _runs(inside)
         self.bounds = np.searchsorted(self._starts, self._edges)
         self.counts = np.diff(self.bounds)
 
@@ -63,8 +92,7 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of every word."""
-        vocabulary, which = self.distinct()
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, as_objects(vocabulary)), np.uint64, len(vocabulary))[which]
+        return _span_hashes(self._spaced, self._cuts[:-1], self._cuts[1:] - 1)
 
     def phrases(self, starts: np.ndarray, stops: np.ndarray, step: int = 2**14) -> Iterator[bytes]:
         """For each pair, the words from `start` to before `stop`, joined by one space."""
@@ -91,19 +119,36 @@ def as_objects(strings: pa.Array) -> list:
     return strings.to_numpy(zero_copy_only=False).tolist()
 
 
+def _normalized_terms(runs: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the terms in some short strings, and how many each has. Equal strings are normalized once."""
+    encoded = runs.dictionary_encode()
+    plain = pc.utf8_lower(pc.utf8_normalize(encoded.dictionary.view(pa.string()), "NFKC"))
+    spaced = pc.replace_substring_regex(plain, NOT_IN_A_TERM, " ")
+    parts, which = Words(pc.replace_substring_regex(spaced, UNSPACED_CHARACTER, r" \0 ")), encoded.indices.to_numpy()
+    return parts.hashes()[ranges(parts.bounds[which], parts.counts[which])], parts.counts[which]
+
+
 def terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The 64-bit hashes of each text's terms, and their bounds.
 
     A term is a run of letters and digits, in lower case and compatibility form, so that case,
     punctuation, spacing and Unicode form make no difference.
     """
-    words = Words(texts)
-    vocabulary, which = words.distinct()
-    plain = pc.utf8_lower(pc.utf8_normalize(vocabulary.view(pa.string()), "NFKC"))
-    plain = pc.replace_substring_regex(pc.ascii_rtrim_whitespace(plain), NOT_IN_A_TERM, " ")
-    parts = Words(pc.replace_substring_regex(plain, UNSPACED_CHARACTER, r" \0 "))
-    lengths = parts.counts[which]
-    return parts.hashes()[ranges(parts.bounds[which], lengths)], bounds_of(lengths)[words.bounds]
+    data, edges = _separated(texts)
+    data |= ((data >= ord("A")) & (data <= ord("Z"))).view(np.uint8) << 5
+    is_letter, is_digit = (data >= ord("a")) & (data <= ord("z")), (data >= ord("0")) & (data <= ord("9"))
+    starts, ends = _runs(is_letter | is_digit | (data > 0x7F))
+
+    # A run of ASCII and of the letters from ß to ÿ is a term as it stands. Any other needs the Unicode tables.
+    leads = np.flatnonzero(data >= 0xC0)
+    is_plain = (data[leads] == 0xC3) & (data[leads + 1] >= "ß".encode()[1]) & (data[leads + 1] != "÷".encode()[1])
+    others = np.flatnonzero(np.bincount(np.searchsorted(starts, leads[~is_plain], "right") - 1))
+    lengths, counts = ends[others] - starts[others], np.ones(len(starts), np.int64)
+    found, counts[others] = _normalized_terms(to_binaries(data[ranges(starts[others], lengths)], bounds_of(lengths)))
+
+    hashes, bounds = np.repeat(_span_hashes(data, starts, ends), counts), bounds_of(counts)
+    hashes[ranges(bounds[others], counts[others])] = found
+    return hashes, bounds[np.searchsorted(starts, edges)]
 
 
 def ngrams(hashes: np.ndarray, bounds: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
