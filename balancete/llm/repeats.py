@@ -35,7 +35,7 @@ ROW_MULTIPLIERS = np.array([0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E
 # With this many counters per row and window, about one unique window in a hundred is taken for repeated.
 COUNTERS_PER_WINDOW = 4
 
-SUSPECT = np.dtype([("digest", "V16"), ("doc_id", "<i8"), ("start", "<u4")])
+DIGEST = np.dtype("V16")
 LAST_ID = np.iinfo(np.int64).max
 HALF = np.uint64(32)
 
@@ -103,23 +103,22 @@ def _suspects(rows: pa.Table, answers: pa.Table, window: int, shards: int) -> pa
     flagged = np.unpackbits(flags)[ranges(8 * byte_bounds[:-1], np.diff(run_bounds(keys >> HALF)))]
     starts = starts[flagged.view(bool)[which]]
 
-    suspects = np.zeros(len(starts), SUSPECT)
-    digests = b"".join(map(xxhash.xxh3_128_digest, block.words.phrases(starts, starts + window)))
-    suspects["digest"], suspects["start"] = np.frombuffer(digests, "V16"), starts
-    suspects["doc_id"] = block.rows["order"].to_numpy()[owners(block.words.bounds)[starts]]
-    later = _seen_before(suspects["digest"])
-
-    shard = np.frombuffer(digests, np.int64)[::2][~later] % shards
-    by_shard = np.argsort(shard)
-    bounds = run_bounds(shard[by_shard])
+    digests = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, block.words.phrases(starts, starts + window))), DIGEST)
+    later, shard = _seen_before(digests), digests.view(np.int64)[::2] % shards
+    # A stable sort leaves each document's id in one run, which the shuffle's compression all but removes.
+    firsts = np.flatnonzero(~later)[np.argsort(shard[~later], kind="stable")]
+    doc_ids = block.rows["order"].to_numpy()[owners(block.words.bounds)[starts[firsts]]]
+    bounds = run_bounds(shard[firsts])
     # Known repeats only pass through a shard, so they are spread evenly over the block's messages.
     known_bounds = np.linspace(0, later.sum(), len(bounds), dtype=np.int64)
     return pa.table(
         {
-            "shard": shard[by_shard][bounds[:-1]],
+            "shard": shard[firsts[bounds[:-1]]],
             "block": np.full(len(bounds) - 1, block.number),
-            "suspects": to_binaries(suspects[~later][by_shard], bounds),
-            "known": to_binaries(suspects["start"][later], known_bounds),
+            "digests": to_binaries(digests[firsts], bounds),
+            "doc_ids": to_binaries(doc_ids, bounds),
+            "starts": to_binaries(starts[firsts].astype(np.uint32), bounds),
+            "known": to_binaries(starts[later].astype(np.uint32), known_bounds),
         }
     )
 
@@ -127,11 +126,10 @@ def _suspects(rows: pa.Table, answers: pa.Table, window: int, shards: int) -> pa
 def _group_suspects(messages: pa.Table) -> pa.Table:
     """Tell each block which of its windows in this shard are not the first of their kind."""
     messages = messages.sort_by("block")
-    suspects, bounds = _column(messages, "suspects", SUSPECT)
-    in_order = np.argsort(suspects["doc_id"], kind="stable")
-    later = np.zeros(len(suspects), bool)
-    later[in_order] = _seen_before(suspects["digest"][in_order])
-    found = to_binaries(suspects["start"][later], np.searchsorted(np.flatnonzero(later), bounds))
+    digests, bounds = _column(messages, "digests", DIGEST)
+    in_order = np.argsort(_column(messages, "doc_ids", np.int64)[0], kind="stable")
+    later = np.sort(in_order[_seen_before(digests[in_order])])
+    found = to_binaries(_column(messages, "starts", np.uint32)[0][later], np.searchsorted(later, bounds))
     starts = pc.binary_join_element_wise(found, messages["known"].cast(pa.binary()), b"")
     return pa.table({"block": messages["block"], "starts": starts}).filter(pc.greater(pc.binary_length(starts), 0))
 
@@ -200,7 +198,7 @@ def remove_repeats(
         .cogroup(answers.groupBy("block"))
         .applyInArrow(
             lambda rows, flags: _suspects(rows, flags, window, shards),
-            "shard long, block long, suspects binary, known binary",
+            "shard long, block long, digests binary, doc_ids binary, starts binary, known binary",
         )
         .groupBy("shard")
         .applyInArrow(_group_suspects, "block long, starts binary")
