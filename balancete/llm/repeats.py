@@ -9,7 +9,7 @@ Nearly all windows of consecutive words occur once, so grouping them all would b
 3. The words that a repeat covers are cut out.
 
 One sketch for the whole corpus would either fill up or outgrow every machine. So the sketch is sharded by window
-hash, with more shards for more text, and neither the driver nor a broadcast ever holds it. A block sends each
+hash, with more shards for more text, and it is never collected or broadcast. A block sends each
 shard its part in sparse form, four bytes per window, and gets one bit per window back. Blocks count their own
 windows first, so a passage that is everywhere reaches its shard once per block. The texts are shuffled once.
 """

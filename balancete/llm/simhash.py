@@ -70,7 +70,7 @@ def _buckets(fingerprints: DataFrame, radius: int, limit: int) -> DataFrame:
     """Deal distinct fingerprints into buckets (`mask`, `bits`), such that every near pair shares one.
 
     A bucket stays above the limit only if its free bits are so few that all its members are near each other.
-    The driver sees masks alone, of which there are at most `(radius + 1) ** depth`.
+    Only masks are collected, of which there are at most `(radius + 1) ** depth`.
     """
     bucket, masks, settled = ["mask", "bits"], [0], []
     pending = fingerprints.select("fingerprint", F.lit(0).cast("long").alias("mask"))

@@ -3,8 +3,8 @@
 A later link is trained on out-of-fold probabilities: for each example, those of models that have seen neither it
 nor its fold, not even to choose their terms. It so learns to trust them only as far as they hold on new text.
 
-Spark draws a bounded sample of the labelled documents, thins out copies and ranks the terms. The driver fits the
-links on the sample's counts of the chosen terms. Scoring is one pass over whole texts, with no shuffle.
+Spark draws a bounded sample of the labelled documents, thins out copies and ranks the terms. The links are then
+fitted on the sample's counts of the chosen terms. Scoring is one pass over whole texts, with no shuffle.
 """
 
 from collections.abc import Sequence
