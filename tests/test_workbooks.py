@@ -301,7 +301,7 @@ def test_stream_resumes_and_keeps_the_newest_good_upload(spark, tmp_path):
 
 
 def test_a_damaged_sheet_spoils_neither_its_book_nor_other_sheets(spark, tmp_path):
-    # Damaged on purpose: a number cell that holds none, and a reference to no string after many sound rows.
+    # Damaged on purpose: a number cell that holds none, and an index of no string after many sound rows.
     sales = [["Data", "TOTAL", "tipo", "Itens"], *[[APRIL, 1]] * 1500]
     malformed, broken = ([*sales, [APRIL, Raw(cell)]] for cell in ("><v>1x</v>", 't="s"><v>9999</v>'))
     books = [workbook({"VENDAS ": []} | BOOK | {"VENDAS ": rows}) for rows in (malformed, broken)]
