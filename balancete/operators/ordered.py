@@ -15,7 +15,8 @@ from balancete.functions.columns import ColumnLike, as_column, lot
 
 # At most 2^14 - 1 cuts are made, whatever the size of the input. That bounds both broadcasts below.
 MAX_CUT_BITS = 14
-CUTS_PER_PARTITION = 8
+# Slices vary in size and are dealt out by hash, so it takes many of them to fill partitions evenly.
+CUTS_PER_PARTITION = 32
 
 Measures = Mapping[str, ColumnLike]
 
@@ -42,13 +43,14 @@ def _sliced(rows: DataFrame, group: Sequence[str], order: Sequence[ColumnLike])
     # they share one shuffle.
     place = F.struct(*order, F.xxhash64(*rows.columns))
     keyed = rows.withColumns({"_group": F.struct(*group), "_place": place})
+    # Twice as many rows as needed reach the task that picks the cuts, so that chance never leaves it short.
     cuts = (
-        thinned(keyed.select("_group", "_place", lot("_place").alias("_lot")), 2**bits)
+        thinned(keyed.select("_group", "_place", lot("_place").alias("_lot")), 2 * 2**bits)
         .orderBy("_lot", "_group", "_place")
         .limit(2**bits - 1)
         .groupBy("_group")
         .agg(F.sort_array(F.collect_list("_place")).alias("_cuts"))
-        .where(F.size("_cuts") >= CUTS_PER_PARTITION // 2)
+        .where(F.size("_cuts") >= max(2**bits // (2 * partitions), 2))
     )
     sliced = keyed.join(F.broadcast(cuts), "_group", "left").withColumn("_slice", F.lit(0))
     # A binary search among the cuts. Exploding a one-element array changes no row, but keeps the
