@@ -1,6 +1,7 @@
 """Cutting a block of texts into words, terms or pre-tokens inside a task, with array operations."""
 
 import codecs
+import unicodedata
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
@@ -122,8 +123,9 @@ def as_objects(strings: pa.Array) -> list:
 def _normalized_terms(runs: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of the terms in some short strings, and how many each has. Equal strings are normalized once."""
     encoded = runs.dictionary_encode()
-    plain = pc.utf8_lower(pc.utf8_normalize(encoded.dictionary.view(pa.string()), "NFKC"))
-    spaced = pc.replace_substring_regex(plain, NOT_IN_A_TERM, " ")
+    # Arrow's own normalizer leaves accents decomposed, whichever form it is asked for.
+    composed = [unicodedata.normalize("NFKC", run.decode()) for run in as_objects(encoded.dictionary)]
+    spaced = pc.replace_substring_regex(pc.utf8_lower(pa.array(composed, pa.string())), NOT_IN_A_TERM, " ")
     parts, which = Words(pc.replace_substring_regex(spaced, UNSPACED_CHARACTER, r" \0 ")), encoded.indices.to_numpy()
     return parts.hashes()[ranges(parts.bounds[which], parts.counts[which])], parts.counts[which]
 

@@ -4,7 +4,7 @@ import unicodedata
 
 import numpy as np
 import pyarrow as pa
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from balancete.llm.text import Words, blocks, terms
@@ -29,6 +29,7 @@ def assert_hashes_stand_for(hashes, bounds, expected):
 
 @settings(deadline=None)
 @given(TEXTS)
+@example(["\u00e9 \u00c9 e\u0301"])
 def test_words_and_terms_get_equal_hashes_only_where_they_are_equal(texts):
     words = Words(pa.array(texts))
     assert_hashes_stand_for(words.hashes(), words.bounds, list(map(WORD.findall, texts)))
