@@ -59,7 +59,9 @@ def map_blocks(
 
 def document_key() -> Column:
     """What tells documents apart even where ids are null or repeat. Keys compare equal on their nulls."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
+    # The hash is nullable, as it is once stored. Otherwise a join would cast the key, and shuffle by it again.
+    text_hash = F.when(F.isnotnull("text"), F.xxhash64("text"))
+    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), text_hash.alias("text_hash"))
 
 
 def unused_name(rows: DataFrame, name: str) -> str:

@@ -10,6 +10,7 @@ from xxhash import xxh64_intdigest
 from balancete.llm import queries
 from balancete.llm.hamming import near_pairs, spanning_links
 from balancete.llm.simhash import drop_near_copies, fingerprint_components, near_copy_groups
+from balancete.llm.tables import read_corpus_table
 from tests.compare import assert_rows, in_order, rows_of
 from tests.llm.corpus import assert_passed_through, documents, odd_texts, prose, with_clashing_columns
 
@@ -95,6 +96,14 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert rows_of(kept, "doc_id", "text") == in_order([(7, one), (7, other), (None, third), (2, None)])
 
 
+def test_dropping_copies_shuffles_the_texts_once(spark, small_dir):
+    strict = spark.newSession()
+    strict.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    kept = drop_near_copies(read_corpus_table(strict, small_dir, "documents"))
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert plan.partition("FileScan")[0].count("Exchange") == 1
+
+
 def test_empty_table(spark):
     assert near_copy_groups(documents(spark, [])).collect() == []
 
