@@ -131,7 +131,7 @@ def _members(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
     def with_root(rows: DataFrame) -> DataFrame:
         return look_up(rows, roots, ["fingerprint"], "left").withColumn("root", F.coalesce("root", "fingerprint"))
 
-    groups = with_root(firsts).groupBy("root").agg(F.min("first")["key"].alias("first"))
+    groups = materialize(with_root(firsts).groupBy("root").agg(F.min("first")["key"].alias("first")))
     return look_up(with_root(prints), groups, ["root"]).drop("root")
 
 
@@ -155,4 +155,4 @@ def drop_near_copies(docs: DataFrame, *, shingle_words: int = SHINGLE_WORDS, rad
     kept = _members(docs, shingle_words, radius).where("key = first").select(F.col("key").alias(key))
     number = F.row_number().over(Window.partitionBy(key).orderBy(key))
     numbered = docs.withColumn(key, document_key()).withColumn(copy, number)
-    return numbered.where(F.col(copy) == 1).join(kept, key, "left_semi").drop(key, copy)
+    return numbered.where(F.col(copy) == 1).join(kept, key).drop(key, copy)
