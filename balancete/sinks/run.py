@@ -65,6 +65,11 @@ class Run:
         """A stored table. With the schema given, a period such as '2025' stays text."""
         return self.spark.read.schema(schema).parquet(self.path(table)).select(*schema.names)
 
+    def parts(self, table: str, column: str) -> list[str]:
+        """The values for which a table has a folder `column=value`."""
+        folders = storage.glob(self.spark, storage.child(self.path(table), f"{column}=*"))
+        return [folder.rpartition("=")[2] for folder in folders]
+
     def replace(self, table: str, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Write a table in place of its earlier version, without moving rows, and return it as stored."""
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "STATIC")
@@ -94,12 +99,12 @@ class Run:
         stamped = rows.withColumn("run_id", F.lit(self.id))
         if periods is None:
             return self.replace(table, storage.gathered_by(stamped, column), column).drop("run_id")
-        is_replaced = F.col(column).isin(*periods)
+        stamped = storage.materialize(stamped)
         self.replace_periods(table, stamped, column)
-        vanished = self.read(table, stamped.schema).where(is_replaced & (F.col("run_id") != self.id))
-        for (period,) in vanished.select(column).distinct().collect():
+        unwritten = set(periods) - {period for (period,) in stamped.select(column).distinct().collect()}
+        for period in set(map(str, unwritten)) & set(self.parts(table, column)):
             self.replace_part(table, stamped.drop(column).limit(0), column, period)
-        return self.read(table, rows.schema).where(is_replaced)
+        return self.read(table, rows.schema).where(F.col(column).isin(*periods))
 
     def keyed(self, definition: Keyed) -> KeyedTable:
         """Open a table that takes upserts, as earlier runs left it."""
@@ -118,6 +123,10 @@ class Run:
         """
         self._log(SUCCESS_LOG, rows, period=period, report=report, logged_at=logged_at)
 
+    def log_withdrawn(self, rows: DataFrame, period: ColumnLike, report: ColumnLike) -> None:
+        """Append one line with the cause 'withdrawn' to the success log for each shop and period among `rows`."""
+        self._log(SUCCESS_LOG, rows, period=period, report=report, cause=F.lit("withdrawn"))
+
     def log_failed(self, rows: DataFrame, cause: Column) -> None:
         """Append one line to the error log for each shop and cause among `rows`."""
         self._log(ERROR_LOG, rows, cause=cause)
