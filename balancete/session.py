@@ -4,8 +4,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Recording the Python call site of every column takes a third of the time spent on building a plan.
-DEFAULT_SETTINGS = {"spark.ui.enabled": False, "spark.python.sql.dataFrameDebugging.enabled": False}
+DEFAULT_SETTINGS = {
+    "spark.ui.enabled": False,
+    # Recording the Python call site of every column takes a third of the time spent on building a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": False,
+    # With a class loader per session, compiling generated code makes a remote request for every unknown name.
+    "spark.sql.artifact.isolation.enabled": False,
+}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, object] | None = None) -> SparkSession:
