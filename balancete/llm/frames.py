@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from balancete.functions.columns import ColumnLike, as_column
 from balancete.llm.text import BLOCK_BYTES, ROW_BYTES, blocks
 from balancete.operators.joins import look_up
+from balancete.storage import materialize
 
 BlockFunction = Callable[[pa.Array], pa.Array]
 
@@ -87,9 +88,25 @@ def attach(docs: DataFrame, facts: DataFrame, how: str = "left") -> DataFrame:
     return with_fields(joined, F.col(found)).drop(key, found)
 
 
+def split_off_copies(docs: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents with one row left of each listed `key`, and the rows taken out. No key's rows are gathered."""
+    key, number = unused_name(docs, "_key"), unused_name(docs, "_copy")
+    keyed, listed = docs.withColumn(key, document_key()), materialize(keys.select(F.col("key").alias(key)))
+    # Nothing in the rows tells them apart, so their numbers are stored before anything depends on them.
+    copies = materialize(look_up(keyed, listed, [key], "left_semi").withColumn(number, F.monotonically_increasing_id()))
+    firsts = materialize(copies.groupBy(key).agg(F.min(number).alias(number)).select(number))
+    staying, later = (copies.join(firsts, number, how).drop(key, number) for how in ("left_semi", "left_anti"))
+    return look_up(keyed, listed, [key], "left_anti").drop(key).union(staying), later
+
+
+def row_bytes() -> Column:
+    """What a document counts for in the size of a corpus or a block."""
+    return F.zeroifnull(F.octet_length("text")) + ROW_BYTES
+
+
 def text_bytes(docs: DataFrame) -> int:
     """The size of a corpus, for choosing into how many parts to deal it."""
-    return docs.agg(F.sum(F.zeroifnull(F.octet_length("text")) + ROW_BYTES)).first()[0] or 0
+    return docs.agg(F.sum(row_bytes())).first()[0] or 0
 
 
 def parts_for(rows: DataFrame, total: int, per_part: int) -> int:

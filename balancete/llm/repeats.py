@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from balancete.functions.columns import lot
 from balancete.llm.arrays import from_binaries, owners, ranges, run_bounds, sums, to_binaries
-from balancete.llm.frames import parts_for, text_bytes
+from balancete.llm.frames import document_key, parts_for, row_bytes, split_off_copies
 from balancete.llm.text import Words, ngrams
 
 WINDOW_WORDS = 20
@@ -150,37 +150,14 @@ def _cut(rows: pa.Table, repeats: pa.Table, window: int) -> pa.Table:
     )
 
 
-def remove_repeats(
-    docs: DataFrame,
-    *,
-    window: int = WINDOW_WORDS,
-    count_columns: tuple[str, str] = ("n_words", "n_removed"),
-    block_bytes: int = 4 * 2**20,
-    shard_bytes: int = 16 * 2**20,
-) -> DataFrame:
-    """Cut from `text` every word covered by `window` consecutive words that also start earlier.
-
-    Earlier means in a document with a smaller id, or further up in the same one; windows are judged on the input.
-    A word goes with the white space after it and all else is kept, so a text without repeats is unchanged.
-    The two `count_columns` are added: how many words the text had, and how many were removed.
-
-    A null text stays null and has no words. Null ids come last, rows with the same id are ordered by a hash, and
-    a repeated row is a later document. An empty table gives an empty one.
-
-    The last two parameters set how much text a task reads at a time, and how much one shard of the sketch covers.
-    They do not affect the result. A task needs about 20 times `block_bytes` or 8 times `shard_bytes` of memory;
-    raise both as far as that allows beyond a terabyte, where small messages would add to the shuffle.
-    """
-    total = text_bytes(docs)
-    blocks, shards = parts_for(docs, total, block_bytes), parts_for(docs, total, shard_bytes)
+def _cut_in_blocks(docs: DataFrame, window: int, count_columns: tuple[str, str], blocks: int, shards: int) -> DataFrame:
     # The caller's columns travel under numbered names, clear of the working ones.
-    given = docs.drop(*count_columns)
-    carried = {name: "text" if name.lower() == "text" else f"_{at}" for at, name in enumerate(given.columns)}
+    carried = {name: "text" if name.lower() == "text" else f"_{at}" for at, name in enumerate(docs.columns)}
     place = lot("doc_id", "text")
 
     def by_block() -> GroupedData:
         """Blocks rise with the lot, so they order equal ids alike however many there are."""
-        return given.select(
+        return docs.select(
             F.floor(place * blocks).alias("block"),
             F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("order"),
             place.alias("lot"),
@@ -203,9 +180,54 @@ def remove_repeats(
         .groupBy("shard")
         .applyInArrow(_group_suspects, "block long, starts binary")
     )
-    schema = StructType([*given.toDF(*carried.values()).schema, *StructType.fromDDL("n_words long, n_removed long")])
+    schema = StructType([*docs.toDF(*carried.values()).schema, *StructType.fromDDL("n_words long, n_removed long")])
     # Timestamps reach the task in the session's zone, but have to come back in UTC.
     declared = to_arrow_schema(schema)
     with_repeats = by_block().cogroup(repeats.groupBy("block"))
     cut = with_repeats.applyInArrow(lambda rows, found: _cut(rows, found, window).cast(declared), schema)
     return cut.toDF(*carried, *count_columns)
+
+
+def _cut_later_copies(copies: DataFrame, window: int, count_columns: tuple[str, str]) -> DataFrame:
+    """Every window of a later copy repeats, so it loses all its words, unless they are too few to make a window."""
+    words, removed = count_columns
+    return (
+        copies.withColumn(words, F.zeroifnull(F.regexp_count("text", F.lit(r"[^ \t-\r]+"))).cast("long"))
+        .withColumn(removed, F.when(F.col(words) >= window, F.col(words)).otherwise(0))
+        .withColumn("text", F.coalesce(F.when(F.col(removed) > 0, F.regexp_extract("text", r"^[ \t-\r]*", 0)), "text"))
+    )
+
+
+def remove_repeats(
+    docs: DataFrame,
+    *,
+    window: int = WINDOW_WORDS,
+    count_columns: tuple[str, str] = ("n_words", "n_removed"),
+    block_bytes: int = 4 * 2**20,
+    shard_bytes: int = 16 * 2**20,
+) -> DataFrame:
+    """Cut from `text` every word covered by `window` consecutive words that also start earlier.
+
+    Earlier means in a document with a smaller id, or further up in the same one; windows are judged on the input.
+    A word goes with the white space after it and all else is kept, so a text without repeats is unchanged.
+    The two `count_columns` are added: how many words the text had, and how many were removed.
+
+    A null text stays null and has no words. Null ids come last, rows with the same id are ordered by a hash, and
+    a repeated row is a later document, however many of it there are. An empty table gives an empty one.
+
+    The last two parameters set how much text a task reads at a time, and how much one shard of the sketch covers.
+    They do not affect the result. A task needs about 20 times `block_bytes` or 8 times `shard_bytes` of memory;
+    raise both as far as that allows beyond a terabyte, where small messages would add to the shuffle.
+    """
+    docs = docs.drop(*count_columns)
+    # Rows that repeat both id and text share a block. Where they would overfill it, only one of them is sent there.
+    size = F.sum(row_bytes())
+    is_crowd = (F.count("*") > 1) & (size > block_bytes)
+    sizes = docs.groupBy(document_key().alias("key")).agg(size.alias("size"), is_crowd.alias("is_crowd"))
+    total, has_crowds = sizes.agg(F.zeroifnull(F.sum("size")), F.bool_or("is_crowd")).first()
+    blocks, shards = parts_for(docs, total, block_bytes), parts_for(docs, total, shard_bytes)
+    if not has_crowds:
+        return _cut_in_blocks(docs, window, count_columns, blocks, shards)
+    others, later = split_off_copies(docs, sizes.where("is_crowd"))
+    cut = _cut_in_blocks(others, window, count_columns, blocks, shards)
+    return cut.union(_cut_later_copies(later, window, count_columns))

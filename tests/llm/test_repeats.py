@@ -1,6 +1,7 @@
 """Removing repeated passages equals reading the corpus in order with a set of all windows."""
 
 import random
+from collections import Counter
 from datetime import datetime
 
 import numpy as np
@@ -75,6 +76,23 @@ def test_null_ids_come_last_and_equal_ids_keep_one_copy_whatever_the_blocks(spar
     assert few[0] == (None, "", 3, 3)
 
 
+def test_a_row_repeated_very_often_overfills_no_block(spark, monkeypatch):
+    crowds = [(None, None), (None, "p q r s"), (4, " \ta b\x0bc d\n"), (4, "too short")] * 150
+    rows = [*crowds, (1, "b c d"), (7, "x a b c"), (8, "p q r"), (9, "u v w"), (9, "u v w")]
+    docs = with_clashing_columns(documents(spark, rows), "n_words", "size", "is_crowd")
+    expected = Counter(remove_repeats(docs, window=3).collect())
+    sketch = repeats._sketch
+
+    def sketch_of_small_block(block, *settings):
+        assert block.num_rows < 20
+        return sketch(block, *settings)
+
+    monkeypatch.setattr(repeats, "_sketch", sketch_of_small_block)
+    found = remove_repeats(docs, window=3, block_bytes=5000).collect()
+    assert len(found) == len(rows) and Counter(found) == expected
+    assert_passed_through(found)
+
+
 def test_empty_table(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
 
