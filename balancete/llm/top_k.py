@@ -116,6 +116,12 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return complete.withColumn("hash", F.xxhash64("id", "vector"))
 
 
+def _rankable_copies(rows: DataFrame, k: int) -> DataFrame:
+    """Equal rows share a block, and only `k` of them can be ranked. They are counted rather than gathered."""
+    copies = F.explode(F.sequence(F.lit(1), F.least("count", F.lit(k))))
+    return rows.groupBy(rows.columns).count().withColumn("copy", copies).select(rows.columns)
+
+
 def top_k(
     candidates: DataFrame, queries: DataFrame, k: int = 10, *, block_rows: int = 2**15, query_rows: int = 2**15
 ) -> DataFrame:
@@ -130,13 +136,16 @@ def top_k(
     A task holds about `block_rows` candidates and `query_rows` queries. They do not affect the result.
     """
     query_blocks = math.ceil(queries.count() / query_rows) or 1
-    blocks = parts_for(candidates, candidates.count(), block_rows)
+    per_id = candidates.where(F.isnotnull("vec_id")).groupBy("vec_id").count()
+    total, most_copies = per_id.agg(F.zeroifnull(F.sum("count")), F.zeroifnull(F.max("count"))).first()
+    blocks = parts_for(candidates, total, block_rows)
+    usable = _rankable_copies(_usable(candidates), k) if most_copies > k else _usable(candidates)
 
     def dealt(rows: DataFrame, own: str, own_count: int, other: str, other_count: int) -> DataFrame:
         every_other = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(other_count - 1)))
         return rows.select("*", F.pmod("hash", F.lit(own_count)).alias(own), every_other.alias(other))
 
-    searched = dealt(_usable(candidates), "block", blocks, "query_block", query_blocks)
+    searched = dealt(usable, "block", blocks, "query_block", query_blocks)
     asking = dealt(_usable(queries).distinct(), "query_block", query_blocks, "block", blocks)
     cells = searched.groupBy("block", "query_block").cogroup(asking.groupBy("block", "query_block"))
     per_cell = cells.applyInArrow(

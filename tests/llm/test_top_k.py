@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from balancete.llm import queries
+from balancete.llm import top_k as search
 from balancete.llm.top_k import SortedLists, quantized, top_k
 from tests.compare import assert_rows
 from tests.llm.corpus import with_clashing_columns
@@ -48,6 +49,18 @@ def test_odd_rows(spark):
     assert_rows(found, plain_top(usable, [usable[0], usable[2]], 10))
 
 
+def test_a_row_repeated_very_often_overfills_no_block(spark, monkeypatch):
+    rows = [*((at, [at % 7 - 3, at % 5]) for at in range(30)), *[(12, [2, 3])] * 500]
+    search_cell = search._search_cell
+
+    def search_small_cell(candidates, *others):
+        assert candidates.num_rows <= 40
+        return search_cell(candidates, *others)
+
+    monkeypatch.setattr(search, "_search_cell", search_small_cell)
+    assert_rows(top_k(vectors(spark, rows), vectors(spark, rows[:15])), plain_top(rows, rows[:15], 10))
+
+
 def test_empty_sides(spark):
     one, none = vectors(spark, [(1, [1])]), vectors(spark, [])
     assert top_k(one, none).collect() == top_k(none, one).collect() == top_k(one, one).collect() == []
