@@ -14,8 +14,8 @@ from balancete.sources.sheets import CASH_SHEETS
 
 # 2^14 registers give a standard error of 0.8%.
 HLL_LOG_REGISTERS = 14
-# A quantile's rank is off by at most 1/1000 of the entries.
-QUANTILE_ACCURACY = 1_000
+# KLL sketches of this size are exact up to as many entries, and beyond that off by under 0.1% of them in rank.
+QUANTILE_SKETCH_SIZE = 4_096
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # An item's count is off by well under 0.1% of the entries. Listing from 0.75% therefore finds every item
 # that has 1% and none that has under 0.5%. No more than 134 can pass that mark.
@@ -53,18 +53,23 @@ def approx_distinct_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def amount_quantiles(ledger: DataFrame) -> DataFrame:
     """Per sheet, folded category and year: exact count and extremes, and approximate quantiles."""
-    groups = (
-        with_folded(dated(ledger), "category")
-        .groupBy("source", "category", F.year("ts").alias("year"))
+    lanes = (
+        with_folded(dated(ledger).where(F.isnotnull("cents")), "category")
+        .groupBy("source", "category", F.year("ts").alias("year"), _lane())
         .agg(
-            F.count("cents").alias("entries"),
-            reais(F.min("cents")).alias("min_amount"),
-            reais(F.max("cents")).alias("max_amount"),
-            F.percentile_approx("cents", list(QUANTILES.values()), QUANTILE_ACCURACY).alias("quantiles"),
+            F.count("*").alias("entries"),
+            F.min("cents").alias("lowest"),
+            F.max("cents").alias("highest"),
+            F.kll_sketch_agg_bigint("cents", QUANTILE_SKETCH_SIZE).alias("sketch"),
         )
     )
-    named = {name: reais(F.col("quantiles")[index]) for index, name in enumerate(QUANTILES)}
-    return groups.where(F.col("entries") > 0).withColumns(named).drop("quantiles")
+    merged = F.kll_merge_agg_bigint("sketch", QUANTILE_SKETCH_SIZE)
+    quantiles = {name: F.kll_sketch_get_quantile_bigint(merged, F.lit(share)) for name, share in QUANTILES.items()}
+    amounts = {"min_amount": F.min("lowest"), "max_amount": F.max("highest"), **quantiles}
+    groups = lanes.groupBy("source", "category", "year").agg(
+        *sums("entries"), *(cents.alias(name) for name, cents in amounts.items())
+    )
+    return groups.withColumns({name: reais(name) for name in amounts})
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,6 +45,18 @@ def test_quantiles_are_amounts_near_their_rank(spark, data_dir):
             assert first <= last and first - slack <= share * size <= last + slack
 
 
+def test_quantiles_of_a_large_group_are_merged_lane_by_lane(spark):
+    size = 200_000
+    ledger = spark.range(1, size + 1, numPartitions=20).selectExpr(
+        "'compras' AS source", "'Frios' AS category", "timestamp_ntz'2025-01-01' AS ts", "id * 100 AS cents"
+    )
+    quantiles = sketches.amount_quantiles(ledger)
+    (found,) = quantiles.collect()
+    assert found[:6] == ("compras", "frios", 2025, size, 1, size)
+    assert [float(amount) / size for amount in found[6:]] == pytest.approx([0.5, 0.9, 0.99], abs=0.005)
+    assert quantiles._jdf.queryExecution().optimizedPlan().toString().count("kll_merge_agg_bigint")
+
+
 def test_frequent_items_are_listed_and_rare_ones_are_not(spark, data_dir):
     exact = select(
         data_dir,
