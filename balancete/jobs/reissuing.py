@@ -15,7 +15,7 @@ from balancete.operators.statements import CASH_MEASURES
 from balancete.operators.totals import month_key
 from balancete.plans import annual, catalogue, monthly
 from balancete.sinks.run import Run
-from balancete.sources.ledger import read_ledger, read_purchases
+from balancete.sources.ledger import entry_fields, read_ledger, read_purchases
 from balancete.sources.sheets import COSTS, PURCHASES, RECEIPTS
 from balancete.sources.tables import read_table
 from balancete.storage import materialize
@@ -124,11 +124,15 @@ def reissue_corrected_periods(
         asked = Periods(year, month)
         typed = asked.entries(read_purchases(spark, data_dir))
         others = asked.entries(read_ledger(spark, data_dir, [COSTS, RECEIPTS]))
-        winners = materialize(winning_edits(read_table(spark, data_dir, "compra_edits")))
+        edits = read_table(spark, data_dir, "compra_edits")
+        winners = materialize(winning_edits(edits))
         edited = asked.entries(winners.where(~F.col("is_delete")).withColumn("source", F.lit(PURCHASES.table)))
         corrected = stack([typed.join(winners, "entry_id", "left_anti"), edited, others])
         versions = dated(stack([typed.join(winners, "entry_id", "left_semi"), edited]))
         months = materialize(versions.select("shop_id", month_key()).distinct())
+        # An earlier run may have reported an edit that has been superseded since, so every edit's period is checked.
+        proposed = dated(asked.entries(edits.select(entry_fields(edits, PURCHASES)))).select(month_key())
+        suspect = stack([months.select("month_start"), proposed])
         owed = materialize(catalogue.owed_closings(stack([typed, others])))
 
         outcomes = []
@@ -136,7 +140,7 @@ def reissue_corrected_periods(
             earlier = owed.where(F.col("report") == report.name)
             touched = months.select("shop_id", report.period_of("month_start").alias("period")).distinct()
             _store_missing(run, report, stack([typed, others]), _periods(earlier))
-            if affected := _periods(touched):
+            if affected := _periods(suspect.select(report.period_of("month_start").alias("period"))):
                 _rebuild(run, report, corrected, affected)
             standing = report.closings(_stored(run, report, others))
             if year is not None:

@@ -45,3 +45,14 @@ def test_affected_periods_are_rebuilt_or_withdrawn_and_a_repeat_changes_nothing(
         assert rows_of(spark.read.parquet(str(out / job.__name__)), *rebuilt.columns) == rows_of(rebuilt)
     withdrawals = spark.read.parquet(str(out / "success_log")).where("cause = 'withdrawn'")
     assert rows_of(withdrawals, "shop_id", "period") == [(1, "2013"), (1, "2013-03"), (2, "2025"), (2, "2025-03")]
+
+
+def test_a_period_that_only_a_superseded_edit_reached_is_withdrawn(spark, tmp_path):
+    data_dir, out = write_tables(tmp_path / "in", compras=[MISTYPED]), tmp_path / "out"
+    add_rows(data_dir, "compra_edits", [edit(1, "update", MISTYPED | {"data_mov": "2025-02-02"})])
+    issued = reissue_corrected_periods(spark, data_dir, out, year=2025, month=2)
+    assert rows_of(issued, "period", "action") == [("2025-02", "issued")]
+
+    add_rows(data_dir, "compra_edits", [edit(2, "update", MISTYPED | {"data_mov": "2025-03-02"})])
+    assert rows_of(reissue_corrected_periods(spark, data_dir, out, year=2025, month=2)) == []
+    assert spark.read.parquet(str(out / "report_monthly")).isEmpty()
