@@ -91,6 +91,33 @@ def test_an_item_that_is_everywhere_is_found_and_a_shared_template_is_not(spark,
     assert rows_of(found, "doc_id", "item_id") == [*((doc_id, 0) for doc_id in range(3000)), (3001, 5)]
 
 
+def test_text_that_makes_up_many_items_is_a_copy_of_each(spark, as_if_large):
+    passage, words = prose(200, seed=3000).split(), ITEM.split()
+    questions = {number: passage + prose(20, 3001 + number).split() for number in range(17)}
+    variants = {number: [*words[:20], str(number), *words[21:]] for number in range(100, 140)}
+    copies = [(passage, questions), (passage[50:80], questions), ([*words[:20], "999", *words[21:]], variants)]
+    texts = [embedded(planted, seed) for seed, (planted, _) in enumerate(copies)]
+    items = [(number, " ".join(item)) for number, item in (questions | variants).items()]
+    expected = [
+        (doc_id, number, plain_score(item, texts[doc_id].split()))
+        for doc_id, (_, group) in enumerate(copies)
+        for number, item in group.items()
+    ]
+    found = benchmark_copies(documents(spark, texts), benchmark(spark, items))
+    assert rows_of(found, "doc_id", "item_id", "score") == expected
+
+
+def test_a_template_counts_together_with_an_items_own_words(spark):
+    template, own = prose(15, seed=2000).split(), ITEM.split()
+    items = [(number, " ".join([*template, prose(40, 2000 + number) if number else ITEM])) for number in range(30)]
+    seedless = ["other" if at % 3 == 0 else word for at, word in enumerate(own)]
+    planted = [template + seedless, template + seedless[:12], own[:13] + template, template]
+    texts = [embedded(words, seed) for seed, words in enumerate(planted)]
+    found = benchmark_copies(documents(spark, texts), benchmark(spark, items))
+    expected = [(doc_id, 0, plain_score(template + own, texts[doc_id].split())) for doc_id in range(3)]
+    assert rows_of(found, "doc_id", "item_id", "score") == expected
+
+
 @pytest.mark.parametrize(("texts", "items"), [([], [(1, ITEM)]), ([ITEM], [])])
 def test_empty_tables(spark, texts, items):
     found = flag_contamination(documents(spark, texts), benchmark(spark, items))
