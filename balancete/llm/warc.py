@@ -11,7 +11,7 @@ import re
 import string
 import uuid
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from datetime import datetime, timezone
 from itertools import chain, starmap
 from typing import NamedTuple
@@ -55,6 +55,8 @@ RECORD_SCHEMA = pa.schema(
         "warc_headers": pa.map_(pa.string(), pa.string()),
         "http_headers": pa.map_(pa.string(), pa.string()),
         "payload": pa.binary(),
+        "verified": pa.bool_(),
+        "resumed_at": pa.int64(),
     }
 )
 
@@ -155,8 +157,14 @@ def _number(headers: dict[str, str], name: str) -> int | None:
 
 
 class _Member(NamedTuple):
+    """A gzip member, or a stretch of damage, which has no records and counts as false."""
+
     records: list[tuple[dict[str, str], bytes]]
     end: int
+    verified: bool = False
+
+    def __bool__(self) -> bool:
+        return bool(self.records)
 
 
 class Archive:
@@ -166,16 +174,20 @@ class Archive:
         self._file, self._size = file, file.size()
         self._window, self._window_start = b"", 0
 
-    def members(self, start: int, stop: int) -> Iterator[tuple[int, _Member | None]]:
-        """The offset and content of each member that the range owns; None where damage begins.
+    def members(self, start: int, stop: int) -> Iterator[tuple[int, _Member]]:
+        """The offset and content of each member and each stretch of damage that the range owns.
 
         The next range cannot vouch for members just before damage, so those are read on from this one.
         """
-        at = self._first_member(start, stop) if start else 0
-        while at < self._size and (at < stop or not self._runs_on(at)):
-            member = self._member_at(at)
-            yield at, member
-            at = member.end if member else self._first_member(at + 1, stop)
+        at, verified = self._first_member(start, stop, self._runs_on) if start else 0, True
+        while at < self._size and (at < stop or not verified or not self._runs_on(at)):
+            if member := self._member_at(at):
+                yield at, member._replace(verified=verified)
+                at = member.end
+            else:
+                resumed_at = self._first_member(at + 1, self._size, self._member_at)
+                yield at, _Member([], resumed_at)
+                at, verified = resumed_at, self._runs_on(resumed_at)
 
     def _read(self, at: int) -> bytes:
         """Up to READ_BYTES, through a larger window that spares a remote store many small requests."""
@@ -184,13 +196,13 @@ class Archive:
             self._window = self._file.read_at(min(64 * READ_BYTES, self._size - self._window_start), self._window_start)
         return self._window[at - self._window_start : at - self._window_start + READ_BYTES]
 
-    def _first_member(self, start: int, stop: int) -> int:
-        """The offset of the first valid member that starts in the range, or else the end of the file."""
+    def _first_member(self, start: int, stop: int, accepts: Callable[[int], object]) -> int:
+        """The offset of the first accepted member that starts in the range, or else the end of the file."""
         while start < min(stop, self._size):
             found = self._read(start).find(GZIP_MAGIC)
             if found < 0:
                 start += READ_BYTES - len(GZIP_MAGIC) + 1
-            elif start + found < stop and self._runs_on(start + found):
+            elif start + found < stop and accepts(start + found):
                 return start + found
             else:
                 start += found + 1
@@ -259,8 +271,9 @@ def _read_ranges(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in chain.from_iterable(batch.to_pylist() for batch in batches):
         with open_for_reading(part["file"]) as file:
             for offset, member in Archive(file).members(part["start"], part["stop"]):
-                for row in starmap(_describe, member.records) if member else [{"record_type": "damaged"}]:
-                    rows.append({"file": part["file"], "offset": offset, **row})
+                damage = {"record_type": "damaged", "resumed_at": member.end}
+                for row in starmap(_describe, member.records) if member else [damage]:
+                    rows.append({"file": part["file"], "offset": offset, "verified": member.verified, **row})
                     held += len(row.get("payload", b"")) + 1024
                 if held >= BLOCK_BYTES:
                     yield pa.RecordBatch.from_pylist(rows, RECORD_SCHEMA)
@@ -274,8 +287,11 @@ def read_warc(spark: SparkSession, path: str, *, split_bytes: int = 32 * 2**20)
 
     `payload` is the block less any HTTP header. A revisit has none, and its `payload_bytes` and `payload_digest`
     are those of the original. Where bytes are damaged or cut short, one row of the type `damaged` gives the
-    offset, and reading resumes at the next 64 KiB of sound records. The result does not depend on `split_bytes`.
-    A folder without archives gives no rows.
+    offset, and as `resumed_at` that of the next member with a right checksum, or else the size of the file.
+
+    Records after damage are `verified` if sound ones run on for 64 KiB or to the end of the file. The others are
+    returned too, but may be those of an archive held in the damaged record's payload. The result does not depend on
+    `split_bytes`. A folder without archives gives no rows.
     """
     listing = spark.read.format("binaryFile").options(pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
     files = listing.load(str(path)).select(F.col("path").alias("file"), "length")

@@ -83,6 +83,30 @@ def test_damage_is_reported_once_and_costs_only_its_own_record(size):
     assert read_in_ranges(b"".join(members), size) == [(at, n not in (14, 29)) for n, at in enumerate(offsets)]
 
 
+@pytest.mark.parametrize("size", [1000, 33_333, 10**7])
+def test_records_between_nearby_damage_are_read(size):
+    rng, broken = random.Random(0), (0, 2, 12, 15, 26, 29)
+    members = [record(rng.randbytes(9000)) for _ in range(30)]
+    # The damage is made up for the test: these members are cut short.
+    members = [member[:-20] if n in broken else member for n, member in enumerate(members)]
+    offsets = accumulate(map(len, members[:-1]), initial=0)
+    assert read_in_ranges(b"".join(members), size) == [(at, n not in broken) for n, at in enumerate(offsets)]
+
+
+def test_damage_tells_where_reading_resumed_and_what_is_unverified(spark, tmp_path):
+    # The damage is made up for the test.
+    parts = [record(b"a"), b"junk", record(b"b"), b"junk", record(b"c")]
+    (tmp_path / "damaged.warc.gz").write_bytes(b"".join(parts))
+    at = list(accumulate(map(len, parts), initial=0))
+    assert rows_of(read_warc(spark, tmp_path, split_bytes=7), "offset", "payload", "verified", "resumed_at") == [
+        (at[0], b"a", True, None),
+        (at[1], None, False, at[2]),
+        (at[2], b"b", False, None),
+        (at[3], None, False, at[4]),
+        (at[4], b"c", True, None),
+    ]
+
+
 def test_archives_of_other_writers(spark, tmp_path):
     (tmp_path / "other.warc.gz").write_bytes(gzip.compress(gzip.decompress(record(b"a") + record(b"b"))) + b"junk")
     records = read_warc(spark, tmp_path).selectExpr("record_type", "payload", "warc_headers['x-note']")
