@@ -10,22 +10,29 @@ from balancete.llm import toxicity
 from balancete.llm.byte_bpe import ByteBpe
 from balancete.llm.decontamination import flag_contamination
 from balancete.llm.frames import whole_text, with_fields
+from balancete.llm.hard_negatives import mine_hard_negatives
 from balancete.llm.language import fit_languages, identify_languages
+from balancete.llm.merkle import LEAF_FIELDS, build_manifest
+from balancete.llm.packing import cut_pieces, pack_pieces
 from balancete.llm.repeats import remove_repeats
 from balancete.llm.simhash import near_copy_groups
 from balancete.llm.tables import read_corpus_table, tokenizer_file
 from balancete.llm.token_counts import count_tokens
 from balancete.llm.token_files import read_token_files, write_token_files
-from balancete.llm.top_k import quantized, top_k
+from balancete.llm.top_k import top_k
+from balancete.llm.vectors import quantized
 from balancete.llm.warc import read_warc, write_warc
 
 PIECE_MODEL = "piece_bpe_32k.model"
 WORD_VOCABULARY = "word_bpe_49k.json"
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
+BYTE_VOCABULARY = "byte_bpe_50k.json"
 
 CONTEXT_TOKENS = 4096
 END_OF_DOCUMENT = 2
+END_OF_PACKED_DOCUMENT = 0
 VECTOR_SCALE = 1024
+MINING_SCALE = 256
 
 
 def _sql(name: str) -> str:
@@ -69,7 +76,7 @@ def token_files(
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language. A quarter of them is held out of training, to measure accuracy on."""
-    docs = read_corpus_table(spark, data_dir, "documents")
+    docs = read_corpus_table(spark, data_dir, "documents", "lang")
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
     identified = identify_languages(docs, fit_languages(docs.where(~held_out)))
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous")
@@ -121,3 +128,26 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     embeddings = read_corpus_table(spark, data_dir, "embeddings")
     vectors = embeddings.select("vec_id", quantized("embedding", VECTOR_SCALE).alias("vector"))
     return top_k(vectors, vectors.where(F.col("vec_id") % 100 == 0))
+
+
+def packed_documents(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each piece of each document with a checksum of its ids, and its place in a training sequence."""
+    docs, vocabulary = read_corpus_table(spark, data_dir, "documents"), tokenizer_file(BYTE_VOCABULARY, tokenizer_dir)
+    pieces = cut_pieces(docs, vocabulary, END_OF_PACKED_DOCUMENT)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def corpus_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corpus's Merkle root, and for each document its leaf and the proof that leads from there to the root."""
+    return build_manifest(read_corpus_table(spark, data_dir, "documents", *LEAF_FIELDS))
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth embedding and its five closest of the same label, five other-label rows just behind."""
+    return hard_negatives_of(read_corpus_table(spark, data_dir, "embeddings", "label"))
+
+
+def hard_negatives_of(embeddings: DataFrame) -> DataFrame:
+    """`hard_negatives` for any rows with `vec_id`, `embedding` and `label`."""
+    vectors = embeddings.select("vec_id", "label", quantized("embedding", MINING_SCALE).alias("vector"))
+    return mine_hard_negatives(vectors, vectors.where(F.col("vec_id") % 100 == 0))

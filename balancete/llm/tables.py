@@ -16,10 +16,10 @@ NEEDED_COLUMNS = {
 }
 
 
-def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+def read_corpus_table(spark: SparkSession, data_dir: str, table: str, *also_needed: str) -> DataFrame:
     """Read a table with all its columns, after checking that it has the needed ones."""
     rows = spark.read.parquet(table_path(data_dir, table))
-    missing = [name for name in NEEDED_COLUMNS[table] if name not in rows.columns]
+    missing = [name for name in dict.fromkeys([*NEEDED_COLUMNS[table], *also_needed]) if name not in rows.columns]
     if missing:
         raise SourceError(f"Table '{table}' in {data_dir} lacks the column(s) {', '.join(missing)}")
     return rows

@@ -3,15 +3,16 @@
 import json
 import re
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from balancete.llm.frames import BlockFunction
-from balancete.llm.text import TokenCache, Words, as_objects, byte_mapped
+from balancete.llm.text import SPACE, TokenCache, Words, as_objects, byte_mapped, distinct_pieces
 
 # The steps of lower-case, word-level BPE vocabularies. They drop white space and never look across it.
 WORD_LEVEL_STEPS = {
@@ -41,29 +42,32 @@ WORD_LEVEL_STEPS = {
 PUNCTUATION = string.punctuation.translate(str.maketrans("", "", "'<"))
 # Of those steps, only lower-casing and byte mapping change the letters of such a word.
 LATIN_WORD = f"^[A-Za-zÀ-ÖØ-öø-ÿ]+[{re.escape(PUNCTUATION)}]{{0,4}} $"
+# To a byte-level vocabulary this is a single pre-token.
+LATIN_PRE_TOKEN = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 
+Encode = Callable[[str], list[int]]
 
-def _works_word_by_word(definition: dict) -> bool:
+
+def _can_be_cut(definition: dict) -> bool:
+    """Whether a text always gets the same ids, and special tokens have a form that the cuts below leave whole."""
     stand_apart = all(
         re.fullmatch(r"<\|[a-z]+\|>", token["content"]) and not (token["normalized"] or token["single_word"])
         for token in definition["added_tokens"]
     )
-    has_the_steps = all(definition[step] == wanted for step, wanted in WORD_LEVEL_STEPS.items())
-    return has_the_steps and stand_apart and not definition["model"].get("dropout")
+    return stand_apart and not definition["model"].get("dropout")
 
 
-def text_encoder(definition: str) -> BlockFunction:
-    """From a tokenizer's JSON, a function that gives each whole text's ids, with no special tokens added."""
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
+def _is_word_level(definition: dict) -> bool:
+    return all(definition[step] == wanted for step, wanted in WORD_LEVEL_STEPS.items())
 
-    def encode(text: str) -> list[int]:
-        return tokenizer.encode(text, add_special_tokens=False).ids
 
-    if not _works_word_by_word(json.loads(definition)):
-        return lambda texts: pa.array(map(encode, as_objects(texts)), pa.list_(pa.int32()))
+def _is_byte_level(definition: dict) -> bool:
+    splitting = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
+    strips = any(token["lstrip"] or token["rstrip"] for token in definition["added_tokens"])
+    return splitting.items() <= (definition["pre_tokenizer"] or {}).items() and not (definition["normalizer"] or strips)
+
 
+def _word_level_encoder(tokenizer: Tokenizer, encode: Encode) -> BlockFunction:
     merge, encode_ending = tokenizer.model.tokenize, lru_cache(2**12)(encode)
 
     def encode_words(words: pa.Array) -> Iterator[list[int]]:
@@ -80,3 +84,41 @@ def text_encoder(definition: str) -> BlockFunction:
         return cache.join(vocabulary.view(pa.string()), which, words.bounds)
 
     return encode_block
+
+
+def _starts_pre_token(data: np.ndarray) -> np.ndarray:
+    """Where a byte-level pre-token surely starts: at a space after a visible character, or after a Latin word."""
+    ends_latin_1 = np.roll(data, 1) == 0xC3
+    is_letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
+    is_letter |= ends_latin_1 & (data != "×".encode()[1]) & (data != "÷".encode()[1])
+    is_visible = ((data > SPACE) & (data < 0x7F)) | ends_latin_1
+    ends_word = ~is_letter & (data < 0x80) & (data != ord("|"))
+    return (np.roll(is_letter, 1) & ends_word) | (np.roll(is_visible, 1) & (data == SPACE))
+
+
+def _byte_level_encoder(tokenizer: Tokenizer, encode: Encode) -> BlockFunction:
+    merge = tokenizer.model.tokenize
+
+    def encode_pieces(pieces: pa.Array) -> Iterator[list[int]]:
+        are_latin = as_objects(pc.match_substring_regex(pieces, LATIN_PRE_TOKEN))
+        for mapped, piece, is_latin in zip(byte_mapped(pieces), as_objects(pieces), are_latin):
+            yield [token.id for token in merge(mapped)] if is_latin else encode(piece)
+
+    cache = TokenCache(encode_pieces)
+    return lambda texts: cache.join(*distinct_pieces(texts, _starts_pre_token))
+
+
+def text_encoder(definition: str) -> BlockFunction:
+    """From a tokenizer's JSON, a function that gives each whole text's ids, with no special tokens added."""
+    tokenizer, steps = Tokenizer.from_str(definition), json.loads(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+
+    def encode(text: str) -> list[int]:
+        return tokenizer.encode(text, add_special_tokens=False).ids
+
+    if _can_be_cut(steps) and _is_word_level(steps):
+        return _word_level_encoder(tokenizer, encode)
+    if _can_be_cut(steps) and _is_byte_level(steps):
+        return _byte_level_encoder(tokenizer, encode)
+    return lambda texts: pa.array(map(encode, as_objects(texts)), pa.list_(pa.int32()))

@@ -1,36 +1,38 @@
 """Exact top-k search by inner product, with Fagin's threshold algorithm.
 
-Candidates and queries are dealt into blocks by hash, and one task takes one block of each. It sorts its
-candidates along every dimension and reads those lists from the end that a query favours, scoring in full each row
-that it meets. No unread row can score above the threshold, the inner product with the values at the current
-depth, so a query stops once that cannot beat its k-th result. The blocks' results are then merged.
+Candidates and queries are dealt into blocks by hash, and one task takes one block of each. It sorts its candidates
+along every dimension. Each query reads the lists of its own non-zero components from the end that it favours, and
+scores in full each row that it meets there. No unread row can score above the threshold, the inner product with the
+values at the current depth, so a query stops once that cannot beat its k-th result.
+
+A few blocks are searched first. Their k-th result is the one to beat in all the others, which so stop sooner and
+return little. The results are then merged.
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from balancete.functions.columns import ColumnLike
-from balancete.llm.arrays import from_lists
-from balancete.llm.frames import parts_for
+from balancete.llm.vectors import NO_SCORE, SCORE_CELLS, Grid, as_longs, checked_score, first_by_score, integer_matrices
+from balancete.storage import materialize
 
-NO_SCORE = -np.iinfo(np.int64).max
-# Queries that walk the lists together, and the most scores that are held at a time.
+# Queries that take their steps at the same time.
 QUERY_BATCH = 256
-SCORE_CELLS = 2**20
-
+# Where queries need this share of the rows that any of them has met, one matrix product is faster than row by row.
+SHARED_ROWS = 1 / 3
 
-def quantized(vector: ColumnLike, scale: int) -> Column:
-    """`floor(scale * x)` for each component. One that is null, not finite or too large for a long becomes null."""
+Scored = tuple[np.ndarray, np.ndarray, np.ndarray]
 
-    def component(value: Column) -> Column:
-        scaled = value.cast("double") * scale
-        return F.when(F.abs(scaled) < 2.0**63, F.floor(scaled))
 
-    return F.transform(vector, component)
+def _members(bitsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every set bit, as the number of its bitset and its place there."""
+    bitset, word = np.nonzero(bitsets)
+    which, bit = np.divmod(np.flatnonzero(np.unpackbits(bitsets[bitset, word].view(np.uint8), bitorder="little")), 64)
+    return bitset[which], word[which] * 64 + bit
 
 
 class SortedLists:
@@ -40,86 +42,96 @@ class SortedLists:
         self.ids, self._vectors = ids, vectors
         self._rows = np.argsort(vectors, axis=0)
         self._values = np.take_along_axis(vectors, self._rows, axis=0)
+        self._stretches = {}
         self.rows_scored = 0
 
-    def top(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Each query's `k` best scores and their rows, best first. Places that stay empty hold NO_SCORE."""
-        scores, rows = np.full((len(queries), k), NO_SCORE), np.zeros((len(queries), k), np.int64)
-        active, seen, depth = np.arange(len(queries)), np.zeros(len(self.ids), bool), 0
-        while len(active) and not seen.all():
-            start, depth = depth, min(max(2 * depth, k), len(seen))
-            fresh = self._sorted_access(queries[active], start, depth) & ~seen
-            seen |= fresh
-            for part in np.array_split(np.flatnonzero(fresh), 1 + fresh.sum() * len(active) // SCORE_CELLS):
-                found = (queries[active] @ self._vectors[part].T).astype(np.int64)
-                found[query_ids[active, None] == self.ids[part]] = NO_SCORE
-                scores[active], rows[active] = _merged(scores[active], rows[active], found, part)
-                self.rows_scored += found.size
-
-            weights = queries[active]
-            threshold = np.maximum(weights, 0) @ self._values[-depth] + np.minimum(weights, 0) @ self._values[depth - 1]
+    def top(
+        self, query_ids: np.ndarray, queries: np.ndarray, k: int, to_beat: tuple = (NO_SCORE, NO_SCORE)
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Each query's `k` best scores and their ids, best first. Places that stay empty hold NO_SCORE.
+
+        `to_beat` is a score and an id for each query. Only rows that rank before that are looked for.
+        """
+        first_scores, first_ids = (np.broadcast_to(values, len(queries))[:, None] for values in to_beat)
+        scores, ids = np.tile(first_scores, k), np.tile(first_ids, k)
+        # The last list is that by id, which ends ties.
+        needs = np.column_stack([queries > 0, queries < 0, np.ones(len(queries), bool)])
+        seen = np.zeros((len(queries), math.ceil(len(self.ids) / 64)), np.uint64)
+        active, depth = np.arange(len(queries)), 0
+        while len(active):
+            start, depth = depth, min(max(2 * depth, k), len(self.ids))
+            lists = self._stretch(start, depth)
+            fresh = np.stack([np.bitwise_or.reduce(lists[needed]) for needed in needs[active]]) & ~seen[active]
+            for query, row, score in self._random_access(queries, active, fresh, seen, scores[:, -1]):
+                found, last = self.ids[row], scores[query, -1]
+                better = ((score > last) | ((score == last) & (found < ids[query, -1]))) & (found != query_ids[query])
+                _insert(scores, ids, query[better], score[better], found[better])
+
+            active = active[np.bitwise_count(seen[active]).sum(axis=1) < len(self.ids)]
+            weights, last = queries[active], scores[active, -1]
+            edge = np.where(weights > 0, self._values[-depth], self._values[depth - 1])
+            threshold = as_longs((weights * edge).sum(axis=1))
             # An unread row that only equals the k-th score still wins if its id is smaller.
-            may_tie = (threshold == scores[active, -1]) & (seen.argmin() < rows[active, -1])
-            active = active[(threshold > scores[active, -1]) | may_tie]
-        return scores, rows
-
-    def _sorted_access(self, queries: np.ndarray, start: int, stop: int) -> np.ndarray:
-        """The rows between two depths of the lists that any query needs, and of the list by id, which ends ties."""
-        met = np.zeros(len(self.ids), bool)
-        met[self._rows[::-1][start:stop, (queries > 0).any(axis=0)]] = True
-        met[self._rows[start:stop, (queries < 0).any(axis=0)]] = True
-        met[start:stop] = True
-        return met
-
-
-def _merged(scores: np.ndarray, rows: np.ndarray, found: np.ndarray, part: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The best of the results so far and the scores `found` for the rows `part`; ties go to the earlier row."""
-    count, k = scores.shape
-    scores, rows = np.hstack([scores, found]), np.hstack([rows, np.broadcast_to(part, found.shape)])
-    query, column = np.nonzero(scores >= np.partition(scores, -k, axis=1)[:, -k, None])
-    scores, rows = scores[query, column], rows[query, column]
-    best = np.lexsort([rows, -scores, query])[np.searchsorted(query, np.arange(count))[:, None] + np.arange(k)]
-    return scores[best], rows[best]
-
-
-def _matrices(*tables: pa.Table) -> list[np.ndarray]:
-    """Two tables' vectors, padded with zeros, in the fastest number type that keeps their products exact."""
-    ragged = [from_lists(table["vector"].combine_chunks()) for table in tables]
-    width = max(np.diff(bounds).max() for _, bounds in ragged)
-    matrices = [np.zeros((table.num_rows, width), np.int64) for table in tables]
-    for matrix, (values, bounds) in zip(matrices, ragged):
-        matrix[np.arange(width) < np.diff(bounds)[:, None]] = values
-    one, other = (np.abs(matrix.astype(np.float64)).max(axis=0) for matrix in matrices)
-    exact = np.float64 if one @ other < 2**52 else np.int64 if one @ other < 2**62 else object
-    return [matrix.astype(exact) for matrix in matrices]
-
-
-def _search_cell(candidates: pa.Table, queries: pa.Table, k: int) -> pa.Table:
-    results = [np.zeros((4, 0), np.int64)]
-    if candidates.num_rows and queries.num_rows:
-        candidates = candidates.sort_by("id")
-        vectors, weights = _matrices(candidates, queries)
-        lists = SortedLists(candidates["id"].to_numpy(), vectors)
-        query_ids, query_hashes = queries["id"].to_numpy(), queries["hash"].to_numpy()
-        for first in range(0, len(weights), QUERY_BATCH):
-            batch = slice(first, first + QUERY_BATCH)
-            scores, rows = lists.top(query_ids[batch], weights[batch], k)
-            filled = scores != NO_SCORE
-            query = first + np.nonzero(filled)[0]
-            results.append(np.stack([query_ids[query], query_hashes[query], lists.ids[rows[filled]], scores[filled]]))
-    return pa.table(list(np.hstack(results)), ["query_id", "hash", "vec_id", "score"])
-
-
-def _usable(vectors: DataFrame) -> DataFrame:
-    rows = vectors.select(F.col("vec_id").cast("long").alias("id"), F.col("vector").cast("array<long>").alias("vector"))
-    complete = rows.where(F.isnotnull("id") & F.forall("vector", lambda component: component.isNotNull()))
-    return complete.withColumn("hash", F.xxhash64("id", "vector"))
-
-
-def _rankable_copies(rows: DataFrame, k: int) -> DataFrame:
-    """Equal rows share a block, and only `k` of them can be ranked. They are counted rather than gathered."""
-    copies = F.explode(F.sequence(F.lit(1), F.least("count", F.lit(k))))
-    return rows.groupBy(rows.columns).count().withColumn("copy", copies).select(rows.columns)
+            may_tie = (threshold == last) & (self.ids.take(depth, mode="clip") < ids[active, -1])
+            active = active[(threshold > last) | may_tie]
+        scores[(scores == first_scores) & (ids == first_ids)] = NO_SCORE
+        return scores, ids
+
+    def _stretch(self, start: int, stop: int) -> np.ndarray:
+        """The rows between two depths as a bitset per list: from the top, from the bottom, and by id."""
+        if (start, stop) not in self._stretches:
+            rows = np.column_stack([self._rows[::-1][start:stop], self._rows[start:stop], np.arange(start, stop)]).T
+            met = np.zeros((len(rows), math.ceil(len(self.ids) / 64) * 64), bool)
+            np.put_along_axis(met, rows, True, axis=1)
+            self._stretches[start, stop] = np.packbits(met, axis=1, bitorder="little").view(np.uint64)
+        return self._stretches[start, stop]
+
+    def _random_access(
+        self, queries: np.ndarray, active: np.ndarray, fresh: np.ndarray, seen: np.ndarray, enough: np.ndarray
+    ) -> Iterator[Scored]:
+        """Score the `fresh` rows of the active queries and mark them as seen. Scores below `enough` may be left out."""
+        shared = np.bitwise_or.reduce(fresh, keepdims=True)
+        _, rows = _members(shared)
+        if np.bitwise_count(fresh).sum() >= SHARED_ROWS * len(active) * len(rows):
+            for part in np.array_split(rows, 1 + len(rows) * len(active) // SCORE_CELLS):
+                scores = as_longs(queries[active] @ self._vectors[part].T)
+                at, column = np.nonzero(scores >= enough[active, None])
+                query, row = active[at], part[column]
+                is_new = seen.view(np.uint8)[query, row >> 3] >> (row & 7) & 1 == 0
+                self.rows_scored += scores.size
+                yield query[is_new], row[is_new], scores[at, column][is_new]
+            seen[active] |= shared
+        else:
+            pairs = np.stack(_members(fresh))
+            for at, row in np.array_split(pairs, 1 + pairs.shape[1] * queries.shape[1] // SCORE_CELLS, axis=1):
+                self.rows_scored += len(row)
+                yield active[at], row, as_longs((queries[active[at]] * self._vectors[row]).sum(axis=1))
+            seen[active] |= fresh
+
+
+def _insert(scores: np.ndarray, ids: np.ndarray, query: np.ndarray, score: np.ndarray, found: np.ndarray) -> None:
+    """Put new results among the queries' best; ties go to the smaller id."""
+    changed, k = np.unique(query), scores.shape[1]
+    query = np.append(np.repeat(changed, k), query)
+    score, found = np.append(scores[changed], score), np.append(ids[changed], found)
+    order = np.lexsort([found, ~score, query])
+    best = order[np.searchsorted(query[order], changed)[:, None] + np.arange(k)]
+    scores[changed], ids[changed] = score[best], found[best]
+
+
+def _search_cell(candidates: pa.Table, queries: pa.Table, k: int) -> Iterator[np.ndarray]:
+    vectors, weights, bound = integer_matrices(candidates, queries)
+    if bound < 2**52:
+        vectors, weights = vectors.astype(np.float64), weights.astype(np.float64)
+    lists = SortedLists(candidates["id"].to_numpy(), vectors)
+    for first in range(0, len(weights), QUERY_BATCH):
+        batch = slice(first, first + QUERY_BATCH)
+        query_ids, hashes, *to_beat = (
+            queries[name][batch].fill_null(NO_SCORE).to_numpy() for name in ("id", "hash", "score", "vec_id")
+        )
+        scores, ids = lists.top(query_ids, weights[batch], k, to_beat)
+        query, place = np.nonzero(scores != NO_SCORE)
+        yield np.stack([query_ids[query], hashes[query], ids[query, place], scores[query, place]])
 
 
 def top_k(
@@ -127,29 +139,23 @@ def top_k(
 ) -> DataFrame:
     """Each query's `k` candidates of highest inner product: `query_id`, `rank` from 1, `vec_id` and `score`.
 
-    Both inputs have `vec_id` and an integer `vector` (see `quantized`); other columns are ignored. A row with the
-    query's own id is no candidate, ties go to the smaller id, and with fewer candidates all are returned. Rows
-    whose id, vector or any component is null take no part, and a shorter vector counts as padded with zeros. A
+    Both inputs have `vec_id` and a `vector` of whole numbers (see `vectors.quantized`); other columns are ignored. A
+    row with the query's own id is no candidate, ties go to the smaller id, and with fewer candidates all are returned.
+    Rows whose id, vector or any component is null take no part, and a shorter vector counts as padded with zeros. A
     repeated candidate is ranked each time, and a repeated query answered once. If either input is empty, so is the
-    result. A score that does not fit a long is an error.
+    result. Components may have any size, but a result whose score does not fit a long is an error that names its rows.
 
     A task holds about `block_rows` candidates and `query_rows` queries. They do not affect the result.
     """
-    query_blocks = math.ceil(queries.count() / query_rows) or 1
-    per_id = candidates.where(F.isnotnull("vec_id")).groupBy("vec_id").count()
-    total, most_copies = per_id.agg(F.zeroifnull(F.sum("count")), F.zeroifnull(F.max("count"))).first()
-    blocks = parts_for(candidates, total, block_rows)
-    usable = _rankable_copies(_usable(candidates), k) if most_copies > k else _usable(candidates)
-
-    def dealt(rows: DataFrame, own: str, own_count: int, other: str, other_count: int) -> DataFrame:
-        every_other = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(other_count - 1)))
-        return rows.select("*", F.pmod("hash", F.lit(own_count)).alias(own), every_other.alias(other))
-
-    searched = dealt(usable, "block", blocks, "query_block", query_blocks)
-    asking = dealt(_usable(queries).distinct(), "query_block", query_blocks, "block", blocks)
-    cells = searched.groupBy("block", "query_block").cogroup(asking.groupBy("block", "query_block"))
-    per_cell = cells.applyInArrow(
-        lambda rows, asked: _search_cell(rows, asked, k), "query_id long, hash long, vec_id long, score long"
-    )
-    rank = F.row_number().over(Window.partitionBy("query_id", "hash").orderBy(F.desc("score"), "vec_id"))
-    return per_cell.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    grid = Grid(candidates, queries, rankable=k, block_rows=block_rows, query_rows=query_rows)
+    query, found, split = ["id", "hash"], ["vec_id", "score"], math.isqrt(len(grid.blocks))
+
+    def search(asking: DataFrame, blocks: range) -> DataFrame:
+        return grid.search(asking, blocks, lambda rows, asked: _search_cell(rows, asked, k), *query, *found)
+
+    unbounded = grid.queries.withColumns({name: F.lit(None).cast("long") for name in found})
+    early = materialize(first_by_score(search(unbounded, grid.blocks[:split]), query, k))
+    late = search(grid.queries.join(early.where(F.col("rank") == k), query, "left"), grid.blocks[split:])
+    best = first_by_score(early.drop("rank").unionByName(late), query, k)
+    score = checked_score("score", "id", "vec_id")
+    return best.select(F.col("id").alias("query_id"), "rank", "vec_id", score.alias("score"))

@@ -7,7 +7,8 @@ import pytest
 
 from balancete.llm import queries
 from balancete.llm import top_k as search
-from balancete.llm.top_k import SortedLists, quantized, top_k
+from balancete.llm.top_k import SortedLists, top_k
+from balancete.llm.vectors import NO_SCORE, quantized
 from tests.compare import assert_rows
 from tests.llm.corpus import with_clashing_columns
 
@@ -41,6 +42,28 @@ def test_the_search_stops_long_before_the_end_of_the_lists(query):
     assert lists.rows_scored < len(values) / 5
 
 
+def test_a_batch_of_sparse_queries_scores_no_more_than_they_do_singly():
+    rng = np.random.default_rng(0)
+    values, asked = rng.normal(0, 128, (20_000, 64)).astype(int), np.zeros((256, 64), int)
+    for query in asked:
+        query[rng.choice(64, 2, replace=False)] = rng.choice([-1, 1], 2) * rng.integers(50, 200, 2)
+    together, singly = (SortedLists(np.arange(len(values)), values) for _ in range(2))
+    _, ids = together.top(np.full(len(asked), -1), asked, 10)
+    for query in asked:
+        singly.top(np.array([-1]), query[None], 10)
+    assert (ids == np.argsort(-(asked.astype(float) @ values.T), axis=1, kind="stable")[:, :10]).all()
+    assert together.rows_scored <= 1.1 * singly.rows_scored < 0.1 * len(asked) * len(values)
+
+
+def test_a_result_to_beat_shortens_the_search_and_what_it_returns():
+    values, query = np.random.default_rng(0).normal(0, 128, (20_000, 4)).astype(int), np.array([[3, 1, -2, 2]])
+    unbounded, bounded = (SortedLists(np.arange(len(values)), values) for _ in range(2))
+    scores, ids = unbounded.top(np.array([-1]), query, 100)
+    better, better_ids = bounded.top(np.array([-1]), query, 100, (scores[:, 3], ids[:, 3]))
+    assert list(better_ids[better != NO_SCORE]) == list(ids[0, :3])
+    assert bounded.rows_scored < unbounded.rows_scored / 2
+
+
 def test_odd_rows(spark):
     usable = [(0, [1, 2]), (1, [5]), (2, []), (3, [1, 1, 9]), (3, [1, 1, 9]), (4, [2**62, 1])]
     unusable = [(5, None), (6, [9, None]), (None, [9, 9])]
@@ -68,7 +91,16 @@ def test_empty_sides(spark):
 
 def test_quantizing(spark):
     given = spark.createDataFrame([([0.5, -0.0001, math.nan, -math.inf, None, 1e30],)], "x array<float>")
-    assert given.select(quantized("x", 1024)).first()[0] == [512, -1, None, None, None, None]
+    assert given.select(quantized("x", 1024)).first()[0] == [512, -1, None, None, None, float(np.float32(1e30)) * 1024]
+
+
+def test_a_huge_component_is_ranked_exactly_and_only_a_returned_overflow_fails(spark):
+    rows = [(0, [1.0, 0.0]), (1, [2.0, 1e30]), (2, [1.5, 3.0]), (3, [0.0, -1.0]), (4, [0.0, 1.0])]
+    given = spark.createDataFrame(rows, "vec_id long, x array<double>").withColumn("vector", quantized("x", 2))
+    found = top_k(given, given.where("vec_id IN (0, 3)"), 2)
+    assert_rows(found, [(0, 1, 1, 8), (0, 2, 2, 6), (3, 1, 0, 0), (3, 2, 4, -4)])
+    with pytest.raises(Exception, match="vectors 4 and 1 does not fit"):
+        top_k(given, given.where("vec_id = 4"), 2).collect()
 
 
 def test_sample_embeddings(spark, sample_dir, sample_sql):
