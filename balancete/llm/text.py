@@ -48,8 +48,9 @@ def _runs(inside: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.diff(inside, prepend=False)).reshape(-1, 2).T.copy()
 
 
-def _span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each span of bytes."""
+def _span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, stem_bytes: int | None) -> np.ndarray:
+    """A 64-bit hash of each span of bytes, or of its first `stem_bytes`."""
+    ends = np.minimum(ends, starts + stem_bytes) if stem_bytes else ends
     eight_bytes_at, lengths = np.ndarray(len(data), "<u8", np.pad(data, (0, 8)), strides=1), ends - starts
     hashes, going = lengths.view(np.uint64) * ODD_MULTIPLIER, np.arange(len(starts))
     for offset in range(0, LONGEST_IN_STEP, 8):
@@ -91,9 +92,9 @@ class Words:
         encoded = to_binaries(self._spaced, self._cuts).dictionary_encode()
         return encoded.dictionary, encoded.indices.to_numpy()
 
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of every word."""
-        return _span_hashes(self._spaced, self._cuts[:-1], self._cuts[1:] - 1)
+    def hashes(self, stem_bytes: int | None = None) -> np.ndarray:
+        """A 64-bit hash of every word, or of its first `stem_bytes`."""
+        return _span_hashes(self._spaced, self._cuts[:-1], self._cuts[1:] - 1, stem_bytes)
 
     def phrases(self, starts: np.ndarray, stops: np.ndarray, step: int = 2**14) -> Iterator[bytes]:
         """For each pair, the words from `start` to before `stop`, joined by one space."""
@@ -120,18 +121,18 @@ def as_objects(strings: pa.Array) -> list:
     return strings.to_numpy(zero_copy_only=False).tolist()
 
 
-def _normalized_terms(runs: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _normalized_terms(runs: pa.Array, stem_bytes: int | None) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of the terms in some short strings, and how many each has. Equal strings are normalized once."""
     encoded = runs.dictionary_encode()
     # Arrow's own normalizer leaves accents decomposed, whichever form it is asked for.
     composed = [unicodedata.normalize("NFKC", run.decode()) for run in as_objects(encoded.dictionary)]
     spaced = pc.replace_substring_regex(pc.utf8_lower(pa.array(composed, pa.string())), NOT_IN_A_TERM, " ")
     parts, which = Words(pc.replace_substring_regex(spaced, UNSPACED_CHARACTER, r" \0 ")), encoded.indices.to_numpy()
-    return parts.hashes()[ranges(parts.bounds[which], parts.counts[which])], parts.counts[which]
+    return parts.hashes(stem_bytes)[ranges(parts.bounds[which], parts.counts[which])], parts.counts[which]
 
 
-def terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The 64-bit hashes of each text's terms, and their bounds.
+def terms(texts: pa.Array, stem_bytes: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The 64-bit hashes of each text's terms, or of their first `stem_bytes`, and their bounds.
 
     A term is a run of letters and digits, in lower case and compatibility form, so that case,
     punctuation, spacing and Unicode form make no difference.
@@ -146,9 +147,10 @@ def terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     is_plain = (data[leads] == 0xC3) & (data[leads + 1] >= "ß".encode()[1]) & (data[leads + 1] != "÷".encode()[1])
     others = np.flatnonzero(np.bincount(np.searchsorted(starts, leads[~is_plain], "right") - 1))
     lengths, counts = ends[others] - starts[others], np.ones(len(starts), np.int64)
-    found, counts[others] = _normalized_terms(to_binaries(data[ranges(starts[others], lengths)], bounds_of(lengths)))
+    runs = to_binaries(data[ranges(starts[others], lengths)], bounds_of(lengths))
+    found, counts[others] = _normalized_terms(runs, stem_bytes)
 
-    hashes, bounds = np.repeat(_span_hashes(data, starts, ends), counts), bounds_of(counts)
+    hashes, bounds = np.repeat(_span_hashes(data, starts, ends, stem_bytes), counts), bounds_of(counts)
     hashes[ranges(bounds[others], counts[others])] = found
     return hashes, bounds[np.searchsorted(starts, edges)]
 

@@ -1,14 +1,17 @@
 """Toxicity categories by a chain of linear classifiers, each of which also sees the earlier ones' probabilities.
 
+A link judges a text by its worst passage, in training as in scoring, so clean text around that does not hide it.
 A later link is trained on out-of-fold probabilities: for each example, those of models that have seen neither it
 nor its fold, not even to choose their terms. It so learns to trust them only as far as they hold on new text.
 
-Spark draws a bounded sample of the labelled documents, thins out copies and ranks the terms. The links are then
-fitted on the sample's counts of the chosen terms. Scoring is one pass over whole texts, with no shuffle.
+Spark draws a bounded sample of the labelled documents, thins out copies, finds all the terms that speak for a
+category, and picks each example's worst passage. The links are fitted on those passages' counts. Scoring is one pass
+over whole texts, with no shuffle.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,27 +21,53 @@ from pyspark.sql import functions as F
 
 from balancete import storage
 from balancete.functions.columns import ColumnLike, lot, unfold
-from balancete.llm.arrays import from_lists, owners, to_lists
+from balancete.llm.arrays import from_binaries, owners, to_binaries, to_lists
 from balancete.llm.frames import map_blocks, whole_text, with_fields
 from balancete.llm.logistic import LinearModel, SparseRows, fit_logistic
-from balancete.llm.text import ngrams, terms
+from balancete.llm.passages import Occurrences
+from balancete.llm.text import BLOCK_BYTES, ngrams, terms
 
 # Keeping a toxic document is taken to cost three times as much as losing a clean one.
 THRESHOLD = 0.25
-# A term is a candidate if so many examples of a category hold it, and its G statistic is at least this (p = 0.001).
+# A term is used if so many examples of a category hold it, and its G statistic is at least this (p = 0.001).
 MIN_EXAMPLES, MIN_EVIDENCE = 2, 10.83
 # Texts with the same smallest hash over their shingles of this many terms count as copies.
 FAMILY_SHINGLE = 5
-TYPICAL_TERMS = 300
+PASSAGE_TERMS = 100
+# A longer term also counts as its first so many bytes, so that other forms of a word are known too.
+STEM_BYTES = 6
+# Every passage is a chance for a stray word, so a text's odds are divided by this power of their number.
+CHANCE_EXPONENT = 0.15
+# Passages are picked by the terms' evidence, and then again by the weights that were fitted on those.
+PICKING_ROUNDS = 2
+# Terms and stems take twice the memory of terms alone.
+TEXT_BLOCK = BLOCK_BYTES // 2
 
+OCCURRENCE = np.dtype([("place", np.int32), ("column", np.int32)])
+CELL = np.dtype([("column", np.int32), ("value", np.float32)])
 
-def _features(hashes: np.ndarray, bounds: np.ndarray, vocabulary: np.ndarray) -> SparseRows:
-    """Damped counts of the vocabulary's terms, worth less in a long text."""
+WorstPassages = Callable[[np.ndarray], SparseRows]
+
+
+def _terms_and_stems(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hashes of the texts' terms and of the longer ones' stems, the place of each in its text, and their bounds."""
+    (whole, bounds), (stems, _) = terms(texts), terms(texts, STEM_BYTES)
+    listed = np.flatnonzero(np.column_stack([np.ones(len(whole), bool), stems != whole]))
+    hashes, places = np.column_stack([whole, stems]).take(listed), np.arange(len(whole)) - bounds[owners(bounds)]
+    return hashes.view(np.int64), places[listed // 2], listed.searchsorted(2 * bounds)
+
+
+def _occurrences(texts: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each OCCURRENCE of the vocabulary's terms, their bounds by text, and each text's number of terms."""
+    hashes, places, bounds = _terms_and_stems(texts)
     columns = pc.index_in(hashes, pa.array(vocabulary)).fill_null(-1).to_numpy()
-    cells, counts = np.unique((owners(bounds) * len(vocabulary) + columns)[columns >= 0], return_counts=True)
-    rows, columns = np.divmod(cells, len(vocabulary))
-    length = 1 + np.diff(bounds) / TYPICAL_TERMS
-    return SparseRows(rows, columns, np.sqrt(counts / np.sqrt(length[rows])), (len(length), len(vocabulary)))
+    known = np.flatnonzero(columns >= 0)
+    found = np.rec.fromarrays([places[known], columns[known]], OCCURRENCE)
+    return found, known.searchsorted(bounds), np.append(0, places + 1)[bounds[1:]] * (np.diff(bounds) > 0)
+
+
+def _passages(found: np.ndarray, bounds: np.ndarray) -> WorstPassages:
+    return Occurrences(found["place"], found["column"], bounds, PASSAGE_TERMS).worst_passages
 
 
 @dataclass(frozen=True)
@@ -52,53 +81,66 @@ class ClassifierChain:
     def probabilities(self, text: ColumnLike = "text") -> Column:
         """A struct with the probability `<category>_score` of each category."""
         fields = ", ".join(f"`{category}_score`: double" for category in self.categories)
-        return map_blocks(whole_text(text), lambda: self._score, f"struct<{fields}>")
+        return map_blocks(whole_text(text), lambda: self._score, f"struct<{fields}>", block_size=TEXT_BLOCK)
 
     def _score(self, texts: pa.Array) -> pa.Array:
-        hashes, bounds = terms(texts)
-        sparse = _features(hashes.view(np.int64), bounds, self.vocabulary)
-        dense = np.ones((len(texts), 1))
+        found, bounds, lengths = _occurrences(texts, self.vocabulary)
+        worst_passages, dense = _passages(found, bounds), np.ones((len(texts), 1))
         for link in self.links:
-            dense = np.column_stack([dense, _predict(link, sparse, dense)])
-        scores = dense[:, 1:].T * (np.diff(bounds) > 0)
-        return pa.StructArray.from_arrays(list(scores), [f"{category}_score" for category in self.categories])
-
-
-def _predict(link: LinearModel | None, sparse: SparseRows, dense: np.ndarray) -> np.ndarray:
-    return link.probabilities(sparse, dense) if link else np.zeros(len(dense))
+            scores = link.probabilities(worst_passages(link.sparse_weights), dense) if link else np.zeros(len(texts))
+            dense = np.column_stack([dense, scores])
+        worst, chances = dense[:, 1:].T * (lengths > 0), np.maximum(lengths / PASSAGE_TERMS, 1) ** CHANCE_EXPONENT
+        names = [f"{category}_score" for category in self.categories]
+        return pa.StructArray.from_arrays(list(worst / (worst + (1 - worst) * chances)), names)
+
+
+def _fit_link(
+    worst_passages: WorstPassages, dense: np.ndarray, labels: np.ndarray, evidence: np.ndarray
+) -> tuple[LinearModel | None, np.ndarray]:
+    """A model of the labels that are not NaN, and its probabilities for all examples."""
+    if not (labels == 1).any():
+        return None, np.zeros(len(labels))
+    weights = evidence
+    for _ in range(PICKING_ROUNDS):
+        passages = worst_passages(weights).only(evidence > 0)
+        link = fit_logistic(passages, dense, labels)
+        weights = link.sparse_weights
+    return link, link.probabilities(passages, dense)
 
 
 def fit_links(
-    sparse: SparseRows, dense: np.ndarray, targets: np.ndarray, fold_of: np.ndarray, allowed: np.ndarray
+    worst_passages: WorstPassages, dense: np.ndarray, targets: np.ndarray, fold_of: np.ndarray, evidence: np.ndarray
 ) -> tuple[LinearModel | None, ...]:
     """Fit one link per row of `targets`; None for a category without a positive example.
 
-    `allowed[category, fold]` marks the terms chosen without that fold. Its last fold is empty and gives the link.
+    `worst_passages` gives the examples' features under some weights. `evidence[category, fold]` is positive for the
+    terms chosen without that fold. Its last fold is empty and gives the link.
     """
     links = []
     for category, labels in enumerate(targets):
         out_of_fold = np.zeros(len(labels))
-        folds = range(allowed.shape[1])
+        folds = range(evidence.shape[1])
         for fold in folds if category < len(targets) - 1 else folds[-1:]:
-            own, seen = sparse.only(allowed[category, fold]), np.where(fold_of == fold, np.nan, labels)
-            link = fit_logistic(own, dense, seen) if (seen == 1).any() else None
-            out_of_fold = np.where(fold_of == fold, _predict(link, own, dense), out_of_fold)
+            seen = np.where(fold_of == fold, np.nan, labels)
+            link, probabilities = _fit_link(worst_passages, dense, seen, evidence[category, fold])
+            out_of_fold = np.where(fold_of == fold, probabilities, out_of_fold)
         links.append(link)
         dense = np.column_stack([dense, out_of_fold])
     return tuple(links)
 
 
-def _terms_and_family(texts: pa.Array) -> pa.Array:
+def _families(texts: pa.Array) -> pa.Array:
+    """A number that near copies are likely to share. That of a text too short for a shingle is the sum of its terms."""
     hashes, bounds = terms(texts)
     shingles, starts = ngrams(hashes, bounds, FAMILY_SHINGLE)
-    family = np.full(len(texts), np.iinfo(np.int64).max)
-    np.minimum.at(family, owners(bounds)[starts], shingles.view(np.int64))
-    fields = [to_lists(hashes.view(np.int64), bounds), pa.array(family, mask=np.diff(bounds) < FAMILY_SHINGLE)]
-    return pa.StructArray.from_arrays(fields, ["terms", "family"])
+    text, (smallest, total) = owners(bounds), np.full((2, len(texts)), np.iinfo(np.uint64).max)
+    np.minimum.at(smallest, text[starts], shingles)
+    np.add.at(total, text, hashes)
+    return pa.array(np.where(np.diff(bounds) < FAMILY_SHINGLE, total, smallest).view(np.int64))
 
 
-def _one_per(rows: DataFrame, keys: Sequence[str], content: str) -> DataFrame:
-    number = F.row_number().over(Window.partitionBy(*keys).orderBy(F.xxhash64(content)))
+def _one_per(rows: DataFrame, *keys: str) -> DataFrame:
+    number = F.row_number().over(Window.partitionBy(*keys).orderBy(F.xxhash64("text")))
     return rows.withColumn("number", number).where(F.col("number") == 1).drop("number")
 
 
@@ -113,15 +155,14 @@ def _examples(docs: DataFrame, labels: DataFrame, categories: Sequence[str], fol
     )
     labelled = storage.materialize(labelled)
     drawn = labelled.where(lot("doc_id") * labelled.count() < limit).orderBy(lot("doc_id")).limit(limit)
-    parsed = map_blocks(whole_text(), lambda: _terms_and_family, "struct<terms: array<long>, family: long>")
-    family = F.coalesce("family", F.xxhash64("terms"))
+    fold = F.pmod(F.xxhash64("family"), F.lit(folds))
     return storage.materialize(
-        docs.select("doc_id", "text")
+        docs.select("doc_id", whole_text().alias("text"))
         .join(F.broadcast(drawn), "doc_id")
-        .transform(_one_per, ["doc_id"], "text")
-        .transform(with_fields, parsed)
-        .select("labels", "terms", family.alias("family"), F.pmod(F.xxhash64(family), F.lit(folds)).alias("fold"))
-        .transform(_one_per, ["family", "labels"], "terms")
+        .transform(_one_per, "doc_id")
+        .withColumn("family", map_blocks(F.col("text"), lambda: _families, "long"))
+        .transform(_one_per, "family", "labels")
+        .select(F.xxhash64("family", "doc_id").alias("example"), "labels", "text", fold.alias("fold"))
     )
 
 
@@ -135,8 +176,13 @@ def _g_statistic(both: Column, holding: Column, positive: Column, total: Column)
     return 2 * (cells - entropy(holding, total - holding, positive, total - positive))
 
 
-def _chosen_terms(examples: DataFrame, categories: int, folds: int, limit: int) -> pa.Table:
-    """For each `category` and left-out `fold`, at most `limit` values of `term` that speak most for the category."""
+def _term_lists(texts: pa.Array) -> pa.Array:
+    hashes, _, bounds = _terms_and_stems(texts)
+    return to_lists(hashes, bounds)
+
+
+def _chosen_terms(examples: DataFrame, categories: int, folds: int) -> pa.Table:
+    """For each `category` and left-out `fold`, every `term` that speaks for the category, with its `evidence`."""
     models = [(category, fold) for category in range(categories) for fold in range(folds + 1)]
     seen = [F.when(F.col("fold") != fold, F.col("labels")[category]) for category, fold in models]
     tallies = [
@@ -150,72 +196,69 @@ def _chosen_terms(examples: DataFrame, categories: int, folds: int, limit: int)
     ]
     table = ["both", "holding", "positive", "total"]
     both, holding, positive, total = map(F.col, table)
-    strongest_first = Window.partitionBy("category", "fold").orderBy(F.desc("evidence"), "term")
+    listed = map_blocks(F.col("text"), lambda: _term_lists, "array<long>", block_size=TEXT_BLOCK)
     return (
-        examples.select("labels", "fold", F.explode(F.array_distinct("terms")).alias("term"))
+        examples.select("labels", "fold", F.explode(F.array_distinct(listed)).alias("term"))
         .groupBy("term")
         .agg(*tallies)
         .where(F.array_max("positives") >= MIN_EXAMPLES)
         .select("term", unfold(["category", "fold", *table], per_model))
         .withColumn("evidence", _g_statistic(both, holding, positive, total))
         .where((both >= MIN_EXAMPLES) & (both * total > holding * positive) & (F.col("evidence") >= MIN_EVIDENCE))
-        .select("category", "fold", "term", F.row_number().over(strongest_first).alias("rank"))
-        .where(F.col("rank") <= limit)
+        .select("category", "fold", "term", "evidence")
         .toArrow()
     )
 
 
-def _collected(examples: DataFrame, vocabulary: np.ndarray) -> tuple[pa.Table, SparseRows]:
-    """The examples' `labels` and `fold` in a fixed order, and their features: one number per chosen term at most."""
+def _picked_passages(occurrences: DataFrame, weights: np.ndarray) -> SparseRows:
+    """The features of each example's worst passage, in order of `example`. The passage's length bounds their number."""
 
-    def cells(lists: pa.Array) -> pa.Array:
-        sparse = _features(*from_lists(lists), vocabulary)
-        listed = pa.StructArray.from_arrays([sparse.columns, sparse.values], ["column", "value"])
-        return to_lists(listed, np.searchsorted(sparse.rows, np.arange(len(lists) + 1)))
+    def cells(packed: pa.Array) -> pa.Array:
+        worst = _passages(*from_binaries(packed, OCCURRENCE))(weights)
+        listed = np.rec.fromarrays([worst.columns, worst.values], CELL)
+        return to_binaries(listed, worst.rows.searchsorted(np.arange(len(packed) + 1)))
 
-    features = map_blocks(F.col("terms"), lambda: cells, "array<struct<column: long, value: double>>", block_size=2**20)
-    rows = examples.select(lot("family", "labels").alias("lot"), "labels", "fold", features.alias("cells"))
-    sample = rows.toArrow().sort_by("lot")
-    listed = sample["cells"].combine_chunks()
-    columns, values = (field.to_numpy() for field in listed.flatten().flatten())
-    shape = len(sample), len(vocabulary)
-    return sample, SparseRows(pc.list_parent_indices(listed).to_numpy(), columns, values, shape)
+    picked = occurrences.select("example", map_blocks(F.col("found"), lambda: cells, "binary").alias("cells"))
+    found, bounds = from_binaries(picked.toArrow().sort_by("example")["cells"].combine_chunks(), CELL)
+    columns, values = found["column"].astype(np.int64), found["value"].astype(np.float64)
+    return SparseRows(owners(bounds), columns, values, (len(bounds) - 1, len(weights)))
 
 
 def fit_chain(
-    docs: DataFrame,
-    labels: DataFrame,
-    categories: Sequence[str],
-    *,
-    folds: int = 3,
-    max_examples: int = 30_000,
-    max_terms: int = 2_000,
+    docs: DataFrame, labels: DataFrame, categories: Sequence[str], *, folds: int = 3, max_examples: int = 30_000
 ) -> ClassifierChain:
     """Learn the `categories`, in this order, from `labels`, which has `doc_id` and a 0/1 column for each.
 
-    At most `max_examples` labelled documents are used, drawn by hash, and each model has at most `max_terms` terms.
+    At most `max_examples` labelled documents are used, drawn by hash, and every term that they show to matter.
     A null label leaves the document out for that category alone, and of conflicting labels the positive one holds.
-    Labels without a document are ignored, and of rows that share an id one is used. A category with no positive
-    example gets the probability 0.
+    Labels without a document are ignored, and of rows that share an id one is used. Other columns are ignored. A
+    category with no positive example, as with empty tables, gets the probability 0.
     """
     with storage.scratch_scope():
         examples = _examples(docs, labels, categories, folds, max_examples)
-        chosen = _chosen_terms(examples, len(categories), folds, max_terms)
+        chosen = _chosen_terms(examples, len(categories), folds)
         vocabulary, column = np.unique(chosen["term"].to_numpy(), return_inverse=True)
-        sample, sparse = _collected(examples, vocabulary)
+        evidence = np.zeros((len(categories), folds + 1, len(vocabulary)))
+        evidence[chosen["category"].to_numpy(), chosen["fold"].to_numpy(), column] = chosen["evidence"]
 
-    allowed = np.zeros((len(categories), folds + 1, len(vocabulary)), bool)
-    allowed[chosen["category"].to_numpy(), chosen["fold"].to_numpy(), column] = True
-    targets = pc.list_flatten(sample["labels"]).cast(pa.float64()).to_numpy().reshape(-1, len(categories)).T
-    links = fit_links(sparse, np.ones((len(sample), 1)), targets, sample["fold"].to_numpy(), allowed)
+        def packed(texts: pa.Array) -> pa.Array:
+            return to_binaries(*_occurrences(texts, vocabulary)[:2])
+
+        found = map_blocks(F.col("text"), lambda: packed, "binary", block_size=TEXT_BLOCK).alias("found")
+        worst_passages = partial(_picked_passages, storage.materialize(examples.select("example", found)))
+        sample = examples.drop("text").toArrow().sort_by("example")
+        targets = pc.list_flatten(sample["labels"]).cast(pa.float64()).to_numpy().reshape(-1, len(categories)).T
+        links = fit_links(worst_passages, np.ones((len(sample), 1)), targets, sample["fold"].to_numpy(), evidence)
     return ClassifierChain(tuple(categories), vocabulary, links)
 
 
 def score_toxicity(docs: DataFrame, chain: ClassifierChain) -> DataFrame:
-    """Add the probability `<category>_score` of each of the chain's categories.
+    """Add the probability `<category>_score` of each of the chain's categories, replacing columns of those names.
 
-    A text without a letter or digit, null and empty ones included, scores 0. Rows are scored by their text alone,
-    so repeated rows and null ids make no difference, and an empty table gives an empty one.
+    A text is scored by its worst run of PASSAGE_TERMS terms, wherever that starts. Length matters little: 20,000 more
+    terms about halve the odds. A text is read in one task, which needs about 40 times its size in memory. One without
+    a letter or digit, null and empty ones included, scores 0. Rows are scored by their text alone, so repeated rows
+    and null ids make no difference, and an empty table gives an empty one.
     """
     return with_fields(docs, chain.probabilities())
 
@@ -223,6 +266,9 @@ def score_toxicity(docs: DataFrame, chain: ClassifierChain) -> DataFrame:
 def drop_toxic(
     docs: DataFrame, chain: ClassifierChain, rejected: Sequence[str], threshold: float = THRESHOLD
 ) -> DataFrame:
-    """The rows, unchanged, whose probability stays below the threshold in all the `rejected` categories."""
+    """The rows, unchanged, whose `score_toxicity` stays below the threshold in all the `rejected` categories.
+
+    One toxic passage is enough for a whole document to go, however long that is.
+    """
     scores = chain.probabilities()
     return docs.where(F.array_max(F.array(*(scores[f"{category}_score"] for category in rejected))) < threshold)

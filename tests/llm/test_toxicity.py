@@ -1,15 +1,19 @@
 """The chain finds toxic documents that it has not seen, and later links learn from honest probabilities."""
 
+import math
 import random
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from balancete.llm import queries
+from balancete.llm import queries, toxicity
 from balancete.llm.logistic import SparseRows
 from balancete.llm.tables import read_corpus_table
-from balancete.llm.toxicity import drop_toxic, fit_chain, fit_links, score_toxicity
+from balancete.llm.text import terms
+from balancete.llm.toxicity import PASSAGE_TERMS, STEM_BYTES, drop_toxic, fit_chain, fit_links, score_toxicity
 from tests.compare import in_order, rows_of
 from tests.llm.corpus import assert_passed_through, documents, odd_texts, prose, with_clashing_columns
 
@@ -42,6 +46,48 @@ def test_each_category_is_found_in_new_texts(spark, chain):
     assert [(row.doc_id, round(row.insult_score), round(row.threat_score)) for row in scored.collect()] == verdicts
 
 
+def plain_scores(chain, text):
+    words, scores = text.split(), [1.0]
+    forms = list({form for word in words for form in (word, word[:STEM_BYTES])})
+    columns = {term: column for column, term in enumerate(chain.vocabulary)}
+    known = {form: columns[term] for form, term in zip(forms, terms(pa.array(forms))[0].view(int)) if term in columns}
+    per_word = [[known[form] for form in {word, word[:STEM_BYTES]} if form in known] for word in words]
+    passages = [Counter(sum(per_word[at : at + PASSAGE_TERMS], [])) for at in range(len(words))]
+    for weights, earlier in chain.links:
+        worst = max(sum(weights[column] * math.sqrt(count) for column, count in one.items()) for one in passages)
+        scores.append(1 / (1 + math.exp(-worst - earlier @ scores)))
+    chances = max(len(words) / PASSAGE_TERMS, 1) ** toxicity.CHANCE_EXPONENT
+    return pytest.approx(tuple(1 / (1 + chances * (1 / score - 1)) for score in scores[1:]), abs=1e-4)
+
+
+def test_scores_equal_trying_every_passage(spark, chain):
+    rng = random.Random(0)
+    words = [*INSULTS, *THREATS, "mild", "harmless"]
+    mixtures = [[1] * 6 + [clean] * 2 for clean in range(0, 400, 20)]
+    texts = [" ".join(rng.choices(words, mixture, k=size)) for size in (1, 99, 400) for mixture in mixtures]
+    scored = score_toxicity(documents(spark, texts), chain).collect()
+    assert [(row.insult_score, row.threat_score) for row in scored] == [plain_scores(chain, text) for text in texts]
+
+
+def test_clean_text_does_not_hide_a_passage(spark, chain):
+    passage, padding = "zork and then wyxx", prose(20_000, seed=5)
+    texts = [passage, f"{passage} {padding}", f"{padding} {passage} {padding}", padding]
+    *toxic, clean = (row.insult_score for row in score_toxicity(documents(spark, texts), chain).collect())
+    assert clean < 0.05 < 0.9 < min(toxic)
+
+
+def test_thousands_of_toxic_words_are_all_learned_with_their_other_forms(spark):
+    # These words are made up too.
+    abusive = [f"{number:04d}xq" for number in range(2600)]
+    rng, common = random.Random(0), prose(300, seed=0).split()
+    marked = [(word, 1) for word in abusive * 4] + [("", 0)] * 40_000
+    docs = documents(spark, [" ".join([*rng.choices(common, k=6), word]) for word, _ in marked])
+    given = labels(spark, [(doc_id, toxic, None) for doc_id, (_, toxic) in enumerate(marked)])
+    fitted = fit_chain(docs, given, ["insult"], max_examples=len(marked))
+    new = [f"{word} {rng.choice(common)}" for word in abusive] + [f"{word}s " * 4 for word in abusive]
+    assert rows_of(drop_toxic(documents(spark, [" ".join(common), *new]), fitted, ["insult"]), "doc_id") == [(0,)]
+
+
 def test_odd_rows(spark, chain):
     clean = [*enumerate(odd_texts()), (None, "no id"), (4, "word"), (5, "qwak jykk")]
     toxic = [(None, "ZORK, Wyxx!"), (4, "ｚｏｒｋ-vozz"), (-1, f"{prose(5000, seed=1)} {' '.join(INSULTS * 20)}")]
@@ -69,7 +115,8 @@ def test_a_link_trusts_an_earlier_one_only_if_that_holds_out_of_fold(generalises
     sparse = SparseRows(positives, columns, np.full(len(positives), 5.0), (600, 600))
     only_first_has_terms = np.stack([np.ones((4, 600), bool), np.zeros((4, 600), bool)])
     constant = np.ones((600, 1))
-    first, second = fit_links(sparse, constant, np.stack([target, target]), np.arange(600) % 3, only_first_has_terms)
+    targets, fold_of = np.stack([target, target]), np.arange(600) % 3
+    first, second = fit_links(lambda weights: sparse, constant, targets, fold_of, only_first_has_terms)
     assert (first.probabilities(sparse, constant).round() == target).all()
     assert (second.dense_weights[-1] > 5) == generalises
 
@@ -81,6 +128,13 @@ def test_held_out_accuracy_on_the_sample_corpus(spark, larger_dir):
     rejected = dict(held_out.groupBy("toxic").agg(F.avg(F.round("toxic_score"))).collect())
     assert rejected[1] > 0.85 and rejected[0] < 0.01
 
+    texts = held_out.select("toxic", "text").collect()
+    clean_words = " ".join(text for toxic, text in texts if not toxic).split()
+    paddings = [" ".join(clean_words[at : at + 20_000]) for at in range(0, 200_000, 20_000)]
+    padded = [f"{text} {paddings[at % 10]}" for at, (toxic, text) in enumerate(texts) if toxic]
+    assert drop_toxic(documents(spark, padded), fitted, ["toxic"]).count() <= 0.1 * len(padded)
+    assert drop_toxic(documents(spark, paddings), fitted, ["toxic"]).count() == len(paddings)
+
 
 def test_sample_corpus(spark, sample_dir, sample_sql):
     rejected = dict(queries.toxic_documents(spark, sample_dir).select("doc_id", "toxic").collect())
