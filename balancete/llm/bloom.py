@@ -1,4 +1,4 @@
-"""A Bloom filter of a fixed 8 MiB, built by Spark and probed inside tasks.
+"""A Bloom filter of at most 64 MiB, built by Spark and probed inside tasks.
 
 It only spares a join the rows that cannot match. With too many values it lets more through, but never loses one.
 """
@@ -11,19 +11,20 @@ from pyspark.sql import functions as F
 
 from balancete.functions.columns import ColumnLike, as_column
 
-WORD_BITS = 20
+WORDS_PER_VALUE, MAX_WORD_BITS = 16, 23
 # The hash's top bits choose a 64-bit word, and the six bits from each of these places set one bit in it.
-BIT_PLACES = (32, 38)
+BIT_PLACES = (17, 23, 29, 35)
 
 
 class BloomFilter:
     """The set of a column of 64-bit hashes. Only its non-zero words travel to the tasks."""
 
     def __init__(self, rows: DataFrame, hashes: ColumnLike):
+        self._word_bits = min((WORDS_PER_VALUE * rows.count() + 1).bit_length(), MAX_WORD_BITS)
         bits = " | ".join(f"shiftleft(1L, int(shiftright(hash, {place}) & 63))" for place in BIT_PLACES)
         words = (
             rows.select(as_column(hashes).alias("hash"))
-            .groupBy(F.shiftrightunsigned("hash", 64 - WORD_BITS).alias("place"))
+            .groupBy(F.shiftrightunsigned("hash", 64 - self._word_bits).cast("int").alias("place"))
             .agg(F.bit_or(F.expr(bits)).alias("word"))
             .toArrow()
         )
@@ -31,15 +32,14 @@ class BloomFilter:
 
     def prober(self) -> Callable[[np.ndarray], np.ndarray]:
         """A function that gives the positions of the hashes that may be in the set."""
-        table = np.zeros(2**WORD_BITS, np.int64)
+        table = np.zeros(2**self._word_bits, np.int64)
         table[self._places] = self._words
+        is_used = table != 0
 
         def positions(hashes: np.ndarray) -> np.ndarray:
-            hashes = hashes.view(np.int64)
-            words = table[hashes >> (64 - WORD_BITS) & (2**WORD_BITS - 1)]
-            found = np.flatnonzero(words)
-            for place in BIT_PLACES:
-                found = found[words[found] >> (hashes[found] >> place & 63) & 1 == 1]
-            return found
+            places = (hashes.view(np.uint64) >> (64 - self._word_bits)).view(np.int64)
+            found = np.flatnonzero(is_used[places])
+            words, hashes = table[places[found]], hashes.view(np.int64)[found]
+            return found[np.bitwise_and.reduce([words >> (hashes >> place & 63) for place in BIT_PLACES]) & 1 == 1]
 
         return positions

@@ -61,7 +61,8 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds a copy of a benchmark item, and which item it comes closest to."""
     docs, benchmark = (read_corpus_table(spark, data_dir, table) for table in ("documents", "benchmark"))
-    return flag_contamination(docs, benchmark).select("doc_id", "contaminated", "n_items", "item_id", "similarity")
+    flagged = flag_contamination(docs, benchmark)
+    return flagged.select("doc_id", "contaminated", "n_items", "item_id", "similarity", "only_shared")
 
 
 def token_files(

@@ -6,11 +6,12 @@ import re
 import numpy as np
 import pytest
 
-from balancete.llm import queries
+from balancete.llm import decontamination, queries
 from balancete.llm.alignment import GAP, MATCH, MISMATCH, align
 from balancete.llm.arrays import bounds_of
 from balancete.llm.bloom import BloomFilter
 from balancete.llm.decontamination import benchmark_copies, drop_contaminated, flag_contamination
+from balancete.llm.tables import read_corpus_table
 from tests.compare import in_order, rows_of
 from tests.llm.corpus import assert_passed_through, documents, odd_texts, prose, with_clashing_columns
 
@@ -31,6 +32,10 @@ def plain_score(item, passage):
     return best
 
 
+def words_of(text):
+    return re.findall(r"[^\W_]+", text.lower())
+
+
 def embedded(words, seed):
     return f"{prose(80, seed)} {' '.join(words)} {prose(80, seed + 500)}"
 
@@ -83,12 +88,32 @@ def test_odd_rows_on_both_sides(spark):
     assert rows_of(drop_contaminated(docs, benchmark(spark, items)), "doc_id", "text") == in_order(clean)
 
 
-def test_an_item_that_is_everywhere_is_found_and_a_shared_template_is_not(spark, as_if_large):
+def test_an_item_that_is_everywhere_is_found_and_a_shared_template_is_marked(spark, as_if_large):
     template = prose(15, seed=2000)
     items = [(0, ITEM), *((number, f"{template} {prose(20, 2000 + number)}") for number in range(1, 30))]
     texts = [ITEM] * 3000 + [embedded(template.split(), seed=1), embedded(items[5][1].split(), seed=2)]
-    found = benchmark_copies(documents(spark, texts), benchmark(spark, items))
-    assert rows_of(found, "doc_id", "item_id") == [*((doc_id, 0) for doc_id in range(3000)), (3001, 5)]
+    found = flag_contamination(documents(spark, texts), benchmark(spark, items))
+    assert rows_of(found, "doc_id", "item_id", "n_items", "only_shared", "similarity") == [
+        *((doc_id, 0, 1, False, 1) for doc_id in range(3000)),
+        (3000, 1, 29, True, 15 / 35),
+        (3001, 5, 29, False, 1),
+    ]
+
+
+def test_shared_wording_is_aligned_once_and_judged_alike_however_many_items_hold_it(spark, monkeypatch):
+    passages = {holders: prose(60, seed=-holders) for holders in (1, 2, 16, 17, 1000)}
+    phrase = "which of the following statements is true"
+    openings = [passage for holders, passage in passages.items() for _ in range(holders)] + [phrase] * 400
+    items = [(number, f"{opening} {prose(70, 10_000 + number)}") for number, opening in enumerate(openings)]
+    quoting = [(-holders, embedded([passage], seed=5000 + holders)) for holders, passage in passages.items()]
+    clean = [(doc_id, embedded([phrase], seed=20_000 + doc_id)) for doc_id in range(1000)]
+
+    aligned, passages_of = [], decontamination._passages
+    monkeypatch.setattr(decontamination, "_passages", lambda *given: aligned.append(passages_of(*given)) or aligned[0])
+    found = flag_contamination(documents(spark, quoting + clean), benchmark(spark, items)).where("contaminated")
+    expected = [(-holders, holders, holders > 1, 60 / 130) for holders in passages]
+    assert rows_of(found, "doc_id", "n_items", "only_shared", "similarity") == in_order(expected)
+    assert aligned[0].where("key.doc_id < 0").count() < 2 * len(quoting) and aligned[0].count() < len(clean)
 
 
 def test_text_that_makes_up_many_items_is_a_copy_of_each(spark, as_if_large):
@@ -114,8 +139,48 @@ def test_a_template_counts_together_with_an_items_own_words(spark):
     planted = [template + seedless, template + seedless[:12], own[:13] + template, template]
     texts = [embedded(words, seed) for seed, words in enumerate(planted)]
     found = benchmark_copies(documents(spark, texts), benchmark(spark, items))
-    expected = [(doc_id, 0, plain_score(template + own, texts[doc_id].split())) for doc_id in range(3)]
-    assert rows_of(found, "doc_id", "item_id", "score") == expected
+    expected = [(doc_id, 0, plain_score(template + own, texts[doc_id].split())) for doc_id in range(2)]
+    assert rows_of(found.where("n_sharing = 1"), "doc_id", "item_id", "score") == expected
+    assert rows_of(found.where("n_sharing = 30"), "score") == [(MATCH * len(template),)] * (4 * 30 - 2)
+
+
+def edited(words, how, rng):
+    edits = {
+        "third replaced": lambda at, word: ["other"] if at % 3 == 2 else [word],
+        "third dropped": lambda at, word: [] if at % 3 == 0 else [word],
+        "third added": lambda at, word: [word, "extra"] if at % 2 else [word],
+        "second replaced": lambda at, word: ["other"] if at % 2 else [word],
+        "at random": lambda at, word: rng.choice([[], ["other"], [word, "extra"]]) if rng.random() < 0.4 else [word],
+    }
+    return [new for at, word in enumerate(words) for new in edits[how](at, word)]
+
+
+def test_recall_against_aligning_every_document_with_every_item(spark, larger_dir, sample_sql):
+    stored = read_corpus_table(spark, larger_dir, "benchmark")
+    items, rng = [words_of(text) for _, text in sorted(stored.collect())], random.Random(0)
+    corpus = [text for (text,) in sample_sql("SELECT text FROM documents ORDER BY doc_id")]
+    kinds = ["third replaced", "third dropped", "third added", "second replaced", "at random"]
+    texts = [words_of(rng.choice(corpus))[:10] + edited(item, how, rng) for how in kinds for item in items]
+
+    def ragged(sequences):
+        return np.array([hash(word) for words in sequences for word in words]), bounds_of(list(map(len, sequences)))
+
+    scores = np.array([align(ragged(items), ragged([text] * len(items)))[0] for text in texts])
+    needed = [MATCH * min(len(item), max(len(item) / 2, 7), 13) for item in items]
+    copies = {(doc_id, item_id, scores[doc_id, item_id]) for doc_id, item_id in np.argwhere(scores >= needed)}
+    found = benchmark_copies(documents(spark, [*map(" ".join, texts), *corpus]), stored)
+    found = set(rows_of(found.where(f"doc_id < {len(texts)}"), "doc_id", "item_id", "score"))
+    assert found <= copies
+    for number, how in enumerate(kinds):
+        recall = np.mean([copy in found for copy in copies if copy[0] // len(items) == number])
+        assert recall >= 0.95, how
+
+
+def test_a_very_long_item(spark):
+    words = prose(5000, seed=4000).split()
+    texts = [embedded(planted, seed) for seed, planted in enumerate([words, words[4000:4020], words[700:704]])]
+    found = benchmark_copies(documents(spark, texts), benchmark(spark, [(0, " ".join(words))]))
+    assert rows_of(found, "doc_id", "score", "start", "stop") == [(0, 10_000, 80, 5080), (1, 40, 80, 100)]
 
 
 @pytest.mark.parametrize(("texts", "items"), [([], [(1, ITEM)]), ([ITEM], [])])
@@ -126,7 +191,7 @@ def test_empty_tables(spark, texts, items):
 
 def test_sample_corpus(spark, sample_dir, sample_sql):
     def phrases(text, n):
-        words = re.findall(r"[^\W_]+", text.lower())
+        words = words_of(text)
         return {tuple(words[at : at + n]) for at in range(len(words) - n + 1)}
 
     def sharing(n):
