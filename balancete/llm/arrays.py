@@ -62,3 +62,49 @@ def to_lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array:
 def from_lists(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The inverse of `to_lists`; a null list is empty."""
     return lists.flatten().to_numpy(), bounds_of(lists.value_lengths().fill_null(0).to_numpy())
+
+
+def to_bits(flags: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Each sequence of booleans as one Arrow binary, eight to a byte."""
+    byte_bounds = bounds_of((np.diff(bounds) + 7) // 8)
+    padded = np.zeros(8 * byte_bounds[-1], bool)
+    padded[ranges(8 * byte_bounds[:-1], np.diff(bounds))] = flags
+    return to_binaries(np.packbits(padded), byte_bounds)
+
+
+def from_bits(binaries: pa.Array, bounds: np.ndarray) -> np.ndarray:
+    """The inverse of `to_bits`."""
+    data, byte_bounds = to_buffer(binaries)
+    return np.unpackbits(data).view(bool)[ranges(8 * byte_bounds[:-1], np.diff(bounds))]
+
+
+def to_gaps(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Each sequence of 64-bit integers as one Arrow binary of their differences, seven bits to a byte.
+
+    Any values can be stored; those that rise in small steps take a byte or two each.
+    """
+    gaps, firsts = np.diff(values, prepend=0), bounds[:-1][np.diff(bounds) > 0]
+    gaps[firsts] = values[firsts]
+    gaps = gaps.view(np.uint64)
+    ends = bounds_of(np.searchsorted(np.array([128**size for size in range(10)], np.uint64), gaps | 1, "right"))
+    data, at = np.empty(ends[-1], np.uint8), ends[:-1]
+    while len(gaps):
+        goes_on = gaps > 127
+        data[at] = gaps.astype(np.uint8) | goes_on.view(np.uint8) << 7
+        gaps, at = gaps[goes_on] >> 7, at[goes_on] + 1
+    return to_binaries(data, ends[bounds])
+
+
+def from_gaps(binaries: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The inverse of `to_gaps`."""
+    data, byte_bounds = to_buffer(binaries)
+    at = np.flatnonzero(data < 128)
+    gaps, bounds = data[at].astype(np.int64), np.searchsorted(at, byte_bounds)
+    longer = np.flatnonzero(data[at - 1] > 127)
+    at = at[longer] - 1
+    while len(longer):
+        gaps[longer] = gaps[longer] << 7 | data[at] & 127
+        goes_on = data[at - 1] > 127
+        longer, at = longer[goes_on], at[goes_on] - 1
+    totals = bounds_of(gaps)
+    return totals[1:] - np.repeat(totals[bounds[:-1]], np.diff(bounds)), bounds

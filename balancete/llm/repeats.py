@@ -8,12 +8,14 @@ Nearly all windows of consecutive words occur once, so grouping them all would b
    group are repeats.
 3. The words that a repeat covers are cut out.
 
-One sketch for the whole corpus would either fill up or outgrow every machine. So the sketch is sharded by window
-hash, with more shards for more text, and it is never collected or broadcast. A block sends each
-shard its part in sparse form, four bytes per window, and gets one bit per window back. Blocks count their own
-windows first, so a passage that is everywhere reaches its shard once per block. The texts are shuffled once.
+One sketch for the whole corpus would either fill up or outgrow every machine. So it is wider for more text, its
+counters are sharded, and it is never collected or broadcast. A block adds up its own counters, sends those that are
+not zero to their shards (see `exchange`), and learns which of them exceed 1 in the merged sketch. Suspects are pooled
+on their way too, so a passage that is everywhere reaches its shard once per sender. The texts are shuffled once.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -24,119 +26,128 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from balancete.functions.columns import lot
-from balancete.llm.arrays import from_binaries, owners, ranges, run_bounds, sums, to_binaries
+from balancete.llm.arrays import from_bits, from_gaps, owners, run_bounds, sums, to_binaries, to_gaps
+from balancete.llm.exchange import Entries, Exchange
 from balancete.llm.frames import document_key, parts_for, row_bytes, split_off_copies
 from balancete.llm.text import Words, ngrams
 
 WINDOW_WORDS = 20
 
-# One odd multiplier for each row of the sketch; these are the first three primes of XXH64.
-ROW_MULTIPLIERS = np.array([0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
-# With this many counters per row and window, about one unique window in a hundred is taken for repeated.
-COUNTERS_PER_WINDOW = 4
+# One odd multiplier for each row of the sketch; these are the first two primes of XXH64.
+ROW_MULTIPLIERS = np.array([0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F], np.uint64)
 
 DIGEST = np.dtype("V16")
 LAST_ID = np.iinfo(np.int64).max
-HALF = np.uint64(32)
 
 
-class _Block:
-    """Some documents in reading order. Every pass numbers their words alike."""
+class CountMin:
+    """A count-min sketch whose counters stop at 2, with its rows laid end to end and cut into shards.
 
-    def __init__(self, rows: pa.Table, window: int):
-        self.rows = rows.sort_by([("order", "ascending"), ("lot", "ascending")]).combine_chunks()
-        self.number, self.window = self.rows["block"][0].as_py(), window
-        self.words = Words(self.rows["text"].chunk(0))
+    A part of it lists the counters that are not zero, in order, each as twice its cell, plus 1 if it exceeds 1.
+    With a counter per row for every byte of text, about one unique window in fifty is taken for repeated.
+    """
 
-    def window_keys(self, shards: int) -> tuple[np.ndarray, np.ndarray]:
-        """Each window's shard and 31-bit code, as `shard << 32 | code << 1`, and its first word."""
-        hashes, starts = ngrams(self.words.hashes(), self.words.bounds, self.window)
-        return (hashes >> HALF) % np.uint64(shards) << HALF | hashes & np.uint64(0xFFFFFFFE), starts
+    columns = {"counters": np.dtype(np.int64)}
 
+    def __init__(self, width: int, shards: int):
+        self._multipliers, self._width, self.shards = ROW_MULTIPLIERS[:, None], max(width, 1), shards
+        self._shard_cells = math.ceil(len(self._multipliers) * self._width / shards)
 
-def _column(table: pa.Table, name: str, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    return from_binaries(table[name].combine_chunks(), dtype)
+    def cells(self, hashes: np.ndarray) -> np.ndarray:
+        """For each row, the cell of each hash."""
+        places = ((hashes ^ hashes >> 32) * self._multipliers % self._width).view(np.int64)
+        return places + self._width * np.arange(len(places))[:, None]
 
+    def count(self, hashes: np.ndarray) -> Entries:
+        """The sketch of some hashes."""
+        cells = np.sort(self.cells(hashes)).ravel()
+        bounds = run_bounds(cells)
+        return {"counters": 2 * cells[bounds[:-1]] + (np.diff(bounds) > 1)}
 
-def _sketch(rows: pa.Table, window: int, shards: int) -> pa.Table:
-    """A block's sparse sketch: the codes that determine its counters, with the lowest bit set for a count over 1."""
-    block = _Block(rows, window)
-    keys, counts = np.unique(block.window_keys(shards)[0], return_counts=True)
-    shard = (keys >> HALF).astype(np.int64)
-    bounds = run_bounds(shard)
-    codes = to_binaries(keys.astype(np.uint32) | (counts > 1), bounds)
-    return pa.table({"shard": shard[bounds[:-1]], "block": np.full(len(codes), block.number), "codes": codes})
+    def shard_of(self, entries: Entries) -> np.ndarray:
+        return entries["counters"] // (2 * self._shard_cells)
+
+    def pool(self, entries: Entries) -> tuple[Entries, np.ndarray, np.ndarray]:
+        """Merge sketches by adding their counters, and flag those whose sum exceeds 1."""
+        order = np.argsort(entries["counters"])
+        counters = entries["counters"][order]
+        bounds = run_bounds(counters >> 1)
+        merged, which = counters[bounds[:-1]] | (np.diff(bounds) > 1), np.empty_like(order)
+        which[order] = owners(bounds)
+        return {"counters": merged}, which, (merged & 1).astype(bool)[which]
+
+
+class Firsts:
+    """Windows by digest, of which all but the one in the earliest document are flagged."""
+
+    columns = {"digests": DIGEST, "doc_ids": np.dtype(np.int64)}
 
+    def __init__(self, shards: int):
+        self.shards = shards
 
-def count_min_estimates(codes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Add counts into a sketch, a row at a time, and return each code's smallest counter."""
-    width = np.uint64(COUNTERS_PER_WINDOW * len(codes))
-    estimates = np.full(len(codes), np.iinfo(np.uint32).max, np.uint32)
-    for multiplier in ROW_MULTIPLIERS:
-        cells = ((codes.astype(np.uint64) * multiplier >> HALF) * width >> HALF).view(np.int64)
-        counters = np.zeros(width, np.uint32)
-        np.add.at(counters, cells, counts)
-        np.minimum(estimates, counters[cells], out=estimates)
-    return estimates
+    def shard_of(self, entries: Entries) -> np.ndarray:
+        return entries["digests"].view(np.int64)[::2] % self.shards
 
+    def pool(self, entries: Entries) -> tuple[Entries, np.ndarray, np.ndarray]:
+        """Keep each digest's first window. Those of equal documents count in the order given."""
+        order = np.argsort(entries["doc_ids"], kind="stable")
+        digests = to_binaries(entries["digests"][order], np.arange(len(order) + 1))
+        # Digests are numbered as they first appear, so a first appearance is one that raises the highest number.
+        numbers = digests.dictionary_encode().indices.to_numpy()
+        firsts = order[np.diff(np.maximum.accumulate(numbers), prepend=-1) > 0]
+        which, is_later = np.empty_like(order), np.ones(len(order), bool)
+        which[order], is_later[firsts] = numbers, False
+        return {name: values[firsts] for name, values in entries.items()}, which, is_later
 
-def _merge_sketches(sketches: pa.Table) -> pa.Table:
-    """Merge one shard of all blocks' sketches, and tell each block which of its codes may repeat."""
-    codes, bounds = _column(sketches, "codes", np.uint32)
-    may_repeat = count_min_estimates(codes >> 1, 1 + (codes & 1)) > 1
-    flags = [np.packbits(part).tobytes() for part in np.split(may_repeat, bounds[1:-1])]
-    return pa.table({"block": sketches["block"], "shard": sketches["shard"], "flags": flags})
 
+class _Block:
+    """Some documents in reading order. Every pass numbers their words alike."""
+
+    def __init__(self, rows: pa.Table, window: int):
+        self.rows = rows.sort_by([("order", "ascending"), ("lot", "ascending")]).combine_chunks()
+        self.number, self.window = self.rows["block"][0].as_py(), window
+        self.words = Words(self.rows["text"].chunk(0))
 
-def _seen_before(digests: np.ndarray) -> np.ndarray:
-    """Values are numbered as they first appear, so a first appearance is one that raises the highest number."""
-    numbers = to_binaries(digests, np.arange(len(digests) + 1)).dictionary_encode().indices.to_numpy()
-    return np.diff(np.maximum.accumulate(numbers), prepend=-1) == 0
+    def windows(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each window's hash, and its first word."""
+        return ngrams(self.words.hashes(), self.words.bounds, self.window)
 
 
-def _suspects(rows: pa.Table, answers: pa.Table, window: int, shards: int) -> pa.Table:
-    """The block's first occurrence of each flagged window, by shard. Later ones are `known` to be repeats."""
+def _sketch(rows: pa.Table, window: int, counting: Exchange) -> pa.Table:
     block = _Block(rows, window)
-    keys, starts = block.window_keys(shards)
-    keys, which = np.unique(keys, return_inverse=True)
-    flags, byte_bounds = _column(answers.sort_by("shard"), "flags", np.uint8)
-    flagged = np.unpackbits(flags)[ranges(8 * byte_bounds[:-1], np.diff(run_bounds(keys >> HALF)))]
-    starts = starts[flagged.view(bool)[which]]
+    return counting.send(block.number, counting.tally.count(block.windows()[0]))
 
+
+def _may_repeat(hashes: np.ndarray, answers: pa.Table, counting: Exchange) -> np.ndarray:
+    """Which windows have an estimate over 1: in no row of the merged sketch is their counter lower."""
+    cells = counting.tally.cells(hashes)
+    own, which, _ = counting.tally.pool({"counters": 2 * cells.ravel()})
+    return counting.flags(own, answers)[which].reshape(cells.shape).all(axis=0)
+
+
+def _suspects(rows: pa.Table, answers: pa.Table, window: int, counting: Exchange, grouping: Exchange) -> pa.Table:
+    """Messages with the block's first occurrence of each suspect window. Later ones are `known` to be repeats."""
+    block = _Block(rows, window)
+    hashes, starts = block.windows()
+    starts = starts[_may_repeat(hashes, answers, counting)]
     digests = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, block.words.phrases(starts, starts + window))), DIGEST)
-    later, shard = _seen_before(digests), digests.view(np.int64)[::2] % shards
-    # A stable sort leaves each document's id in one run, which the shuffle's compression all but removes.
-    firsts = np.flatnonzero(~later)[np.argsort(shard[~later], kind="stable")]
-    doc_ids = block.rows["order"].to_numpy()[owners(block.words.bounds)[starts[firsts]]]
-    bounds = run_bounds(shard[firsts])
-    # Known repeats only pass through a shard, so they are spread evenly over the block's messages.
-    known_bounds = np.linspace(0, later.sum(), len(bounds), dtype=np.int64)
-    return pa.table(
-        {
-            "shard": shard[firsts[bounds[:-1]]],
-            "block": np.full(len(bounds) - 1, block.number),
-            "digests": to_binaries(digests[firsts], bounds),
-            "doc_ids": to_binaries(doc_ids, bounds),
-            "starts": to_binaries(starts[firsts].astype(np.uint32), bounds),
-            "known": to_binaries(starts[later].astype(np.uint32), known_bounds),
-        }
-    )
+    doc_ids = block.rows["order"].to_numpy()[np.searchsorted(block.words.bounds, starts, "right") - 1]
+    own_firsts, _, is_later = grouping.tally.pool({"digests": digests, "doc_ids": doc_ids, "starts": starts})
+    messages = grouping.send(block.number, own_firsts)
+    # Known repeats only ride along, so they are spread evenly over the block's messages.
+    known_bounds = np.linspace(0, is_later.sum(), len(messages) + 1, dtype=np.int64)
+    return messages.append_column("known", to_gaps(starts[is_later], known_bounds))
 
 
-def _group_suspects(messages: pa.Table) -> pa.Table:
-    """Tell each block which of its windows in this shard are not the first of their kind."""
-    messages = messages.sort_by("block")
-    digests, bounds = _column(messages, "digests", DIGEST)
-    in_order = np.argsort(_column(messages, "doc_ids", np.int64)[0], kind="stable")
-    later = np.sort(in_order[_seen_before(digests[in_order])])
-    found = to_binaries(_column(messages, "starts", np.uint32)[0][later], np.searchsorted(later, bounds))
-    starts = pc.binary_join_element_wise(found, messages["known"].cast(pa.binary()), b"")
-    return pa.table({"block": messages["block"], "starts": starts}).filter(pc.greater(pc.binary_length(starts), 0))
+def _repeats(answers: pa.Table) -> np.ndarray:
+    """The first word of each of a block's windows that starts earlier too."""
+    (asked, bounds), (known, _) = (from_gaps(answers[name].combine_chunks()) for name in ("starts", "known"))
+    return np.append(asked[from_bits(answers["flags"].combine_chunks(), bounds)], known)
 
 
-def _cut(rows: pa.Table, repeats: pa.Table, window: int) -> pa.Table:
+def _cut(rows: pa.Table, answers: pa.Table, window: int) -> pa.Table:
     block = _Block(rows, window)
-    starts, texts = _column(repeats, "starts", np.uint32)[0], block.rows["text"]
+    starts, texts = _repeats(answers), block.rows["text"]
     depth = np.zeros(len(block.words) + 1, np.int32)
     depth[starts] += 1
     depth[starts + window] -= 1
@@ -150,7 +161,9 @@ def _cut(rows: pa.Table, repeats: pa.Table, window: int) -> pa.Table:
     )
 
 
-def _cut_in_blocks(docs: DataFrame, window: int, count_columns: tuple[str, str], blocks: int, shards: int) -> DataFrame:
+def _cut_in_blocks(
+    docs: DataFrame, window: int, count_columns: tuple[str, str], blocks: int, sketch: CountMin
+) -> DataFrame:
     # The caller's columns travel under numbered names, clear of the working ones.
     carried = {name: "text" if name.lower() == "text" else f"_{at}" for at, name in enumerate(docs.columns)}
     place = lot("doc_id", "text")
@@ -164,26 +177,18 @@ def _cut_in_blocks(docs: DataFrame, window: int, count_columns: tuple[str, str],
             *(F.col(f"`{name.replace('`', '``')}`").alias(alias) for name, alias in carried.items()),
         ).groupBy("block")
 
-    answers = (
-        by_block()
-        .applyInArrow(lambda rows: _sketch(rows, window, shards), "shard long, block long, codes binary")
-        .groupBy("shard")
-        .applyInArrow(_merge_sketches, "block long, shard long, flags binary")
+    counting, grouping = Exchange(sketch), Exchange(Firsts(sketch.shards))
+    sketches = by_block().applyInArrow(
+        lambda rows: _sketch(rows, window, counting), "sender long, route long, counters binary"
     )
-    repeats = (
-        by_block()
-        .cogroup(answers.groupBy("block"))
-        .applyInArrow(
-            lambda rows, flags: _suspects(rows, flags, window, shards),
-            "shard long, block long, digests binary, doc_ids binary, starts binary, known binary",
-        )
-        .groupBy("shard")
-        .applyInArrow(_group_suspects, "block long, starts binary")
+    suspects = by_block().cogroup(counting.answers(sketches).groupBy("sender")).applyInArrow(
+        lambda rows, answers: _suspects(rows, answers, window, counting, grouping),
+        "sender long, route long, digests binary, doc_ids binary, starts binary, known binary",
     )
     schema = StructType([*docs.toDF(*carried.values()).schema, *StructType.fromDDL("n_words long, n_removed long")])
     # Timestamps reach the task in the session's zone, but have to come back in UTC.
     declared = to_arrow_schema(schema)
-    with_repeats = by_block().cogroup(repeats.groupBy("block"))
+    with_repeats = by_block().cogroup(grouping.answers(suspects).groupBy("sender"))
     cut = with_repeats.applyInArrow(lambda rows, found: _cut(rows, found, window).cast(declared), schema)
     return cut.toDF(*carried, *count_columns)
 
@@ -204,7 +209,7 @@ def remove_repeats(
     window: int = WINDOW_WORDS,
     count_columns: tuple[str, str] = ("n_words", "n_removed"),
     block_bytes: int = 4 * 2**20,
-    shard_bytes: int = 16 * 2**20,
+    shard_bytes: int = 8 * 2**20,
 ) -> DataFrame:
     """Cut from `text` every word covered by `window` consecutive words that also start earlier.
 
@@ -216,8 +221,8 @@ def remove_repeats(
     a repeated row is a later document, however many of it there are. An empty table gives an empty one.
 
     The last two parameters set how much text a task reads at a time, and how much one shard of the sketch covers.
-    They do not affect the result. A task needs about 20 times `block_bytes` or 8 times `shard_bytes` of memory;
-    raise both as far as that allows beyond a terabyte, where small messages would add to the shuffle.
+    They do not affect the result, and need not grow with the corpus. A task needs about 40 times `block_bytes` or 20
+    times `shard_bytes` of memory. A longer text is never cut, so its task needs 40 times its size.
     """
     docs = docs.drop(*count_columns)
     # Rows that repeat both id and text share a block. Where they would overfill it, only one of them is sent there.
@@ -225,9 +230,9 @@ def remove_repeats(
     is_crowd = (F.count("*") > 1) & (size > block_bytes)
     sizes = docs.groupBy(document_key().alias("key")).agg(size.alias("size"), is_crowd.alias("is_crowd"))
     total, has_crowds = sizes.agg(F.zeroifnull(F.sum("size")), F.bool_or("is_crowd")).first()
-    blocks, shards = parts_for(docs, total, block_bytes), parts_for(docs, total, shard_bytes)
+    blocks, sketch = parts_for(docs, total, block_bytes), CountMin(total, parts_for(docs, total, shard_bytes))
     if not has_crowds:
-        return _cut_in_blocks(docs, window, count_columns, blocks, shards)
+        return _cut_in_blocks(docs, window, count_columns, blocks, sketch)
     others, later = split_off_copies(docs, sizes.where("is_crowd"))
-    cut = _cut_in_blocks(others, window, count_columns, blocks, shards)
+    cut = _cut_in_blocks(others, window, count_columns, blocks, sketch)
     return cut.union(_cut_later_copies(later, window, count_columns))

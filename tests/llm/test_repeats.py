@@ -6,10 +6,14 @@ from datetime import datetime
 
 import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from balancete.llm import queries, repeats
-from balancete.llm.repeats import count_min_estimates, remove_repeats
+from balancete.llm import exchange, queries, repeats
+from balancete.llm.arrays import bounds_of, from_bits, from_gaps, to_bits, to_gaps
+from balancete.llm.exchange import Exchange
+from balancete.llm.repeats import CountMin, Firsts, remove_repeats
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpus import WORD, assert_passed_through, documents, odd_texts, prose, with_clashing_columns
 
@@ -52,13 +56,44 @@ def test_a_crowded_sketch_changes_nothing(spark, monkeypatch):
     assert_like_plain_removal(spark, [prose(30, seed % 7) for seed in range(10)], 20)
 
 
-def test_the_sketch_never_underestimates_and_clears_most_unique_windows():
-    codes = np.random.default_rng(0).integers(2**20, size=100_000).astype(np.uint32)
-    estimates, counts = count_min_estimates(codes, np.ones_like(codes)), np.bincount(codes)[codes]
-    assert (estimates >= counts).all()
+def test_the_merged_sketch_never_underestimates_and_clears_most_unique_windows():
+    rng = np.random.default_rng(0)
+    windows = rng.integers(2**20, size=100_000)
+    hashes, counts = rng.integers(2**64, size=2**20, dtype=np.uint64)[windows], np.bincount(windows)[windows]
+    sketch = CountMin(6 * len(windows), shards=1)
+    parts = [sketch.count(part)["counters"] for part in np.array_split(hashes, 7)]
+    merged = sketch.pool({"counters": np.concatenate(parts)})[0]["counters"]
+    assert np.array_equal(merged, sketch.count(hashes)["counters"])
+    estimates = (1 + merged[np.searchsorted(merged, 2 * sketch.cells(hashes))] % 2).min(axis=0)
+    assert (estimates >= np.minimum(counts, 2)).all()
     assert (estimates[counts == 1] > 1).mean() < 0.03
 
 
+@pytest.mark.parametrize("fan_out", [4, 8])
+def test_relays_change_nothing(spark, monkeypatch, fan_out):
+    monkeypatch.setattr(exchange, "FAN_OUT", fan_out)
+    rng = random.Random(4)
+    texts = [" ".join(rng.choices("abc", k=rng.randrange(60))) for _ in range(150)]
+    assert_like_plain_removal(spark, texts, 7, block_bytes=300, shard_bytes=500)
+
+
+@pytest.mark.parametrize("corpus_bytes", [10**9, 10**12, 10**14])
+def test_a_block_sends_few_messages_however_large_the_corpus(corpus_bytes):
+    rng, shards = np.random.default_rng(0), corpus_bytes // 2**23
+    hashes, sketch = rng.integers(2**64, size=600_000, dtype=np.uint64), CountMin(corpus_bytes, shards)
+    suspects = {"digests": hashes.view(repeats.DIGEST), "doc_ids": np.arange(len(hashes) // 2)}
+    counters, digests = Exchange(sketch).send(0, sketch.count(hashes)), Exchange(Firsts(shards)).send(0, suspects)
+    assert max(len(counters), len(digests)) <= exchange.FAN_OUT
+    assert counters.nbytes < 10 * len(hashes)
+
+
+@given(st.lists(st.lists(st.integers(-(2**63), 2**63 - 1) | st.integers(0, 300))))
+def test_gaps_and_bits_round_trip(sequences):
+    values, bounds = np.array(sum(sequences, []), np.int64), bounds_of(list(map(len, sequences)))
+    assert all(map(np.array_equal, from_gaps(to_gaps(values, bounds)), (values, bounds)))
+    assert np.array_equal(from_bits(to_bits(values > 99, bounds), bounds), values > 99)
+
+
 def test_layout_and_other_columns_are_kept(spark):
     docs = documents(spark, ["a b c", " x\ty a  b\nc\n\nz\n", None])
     docs = docs.withColumns({"seen": F.lit(datetime(2025, 9, 7, 2)), "tags": F.expr("map('k', array(1, NULL))")})
@@ -67,10 +102,12 @@ def test_layout_and_other_columns_are_kept(spark):
     assert cut.select("seen", "tags").collect() == docs.select("seen", "tags").collect()
 
 
-def test_null_ids_come_last_and_equal_ids_keep_one_copy_whatever_the_blocks(spark):
+def test_null_ids_come_last_and_equal_ids_keep_one_copy_whatever_the_blocks(spark, monkeypatch):
     rows = [(None, "a b c"), (9, "a b c"), (9, "a b c"), *((5, f"d e f {tail}") for tail in "uvwxyz")]
     few, many = (rows_of(remove_repeats(documents(spark, rows), window=3, block_bytes=size)) for size in (10**6, 20))
-    assert few == many
+    monkeypatch.setattr(exchange, "FAN_OUT", 3)
+    relayed = remove_repeats(documents(spark, rows), window=3, block_bytes=20)
+    assert few == many == rows_of(relayed)
     assert sorted(row[3] for row in few if row[0] == 9) == [0, 3]
     assert sorted(row[3] for row in few if row[0] == 5) == [0, 3, 3, 3, 3, 3]
     assert few[0] == (None, "", 3, 3)
@@ -97,7 +134,9 @@ def test_empty_table(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
 
 
-def test_sample_corpus_with_one_shuffle_of_the_texts(spark, sample_dir, sample_sql):
+@pytest.mark.parametrize("fan_out", [3, exchange.FAN_OUT])
+def test_sample_corpus_with_one_shuffle_of_the_texts(spark, sample_dir, sample_sql, monkeypatch, fan_out):
+    monkeypatch.setattr(exchange, "FAN_OUT", fan_out)
     found = queries.repeated_passages(spark, sample_dir)
     assert_rows(found, sample_sql(queries.REPEATED_PASSAGES_SQL))
     final_plan = found._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
