@@ -10,8 +10,9 @@ The classifiers are trained on executors, on a bounded sample in several parts w
 """
 
 import math
+from bisect import bisect_right
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,8 @@ from balancete.llm.logistic import sigmoid
 from balancete.llm.text import SPACE, Words
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 256
+# A codeword has at most this many positions for each bit that it takes to number the languages.
+POSITIONS_PER_BIT = 20
 NGRAM_BYTES = (2, 3, 4)
 FEATURE_BITS = 14
 FEATURES = 2**FEATURE_BITS
@@ -38,6 +40,14 @@ EPOCHS, MINIBATCH, LEARNING_RATE = 4, 32, 0.5
 # Each example is also shown as a random excerpt of up to this many words, so that short texts are learned too.
 EXCERPT_WORDS = 8
 
+# Codewords differ in about half their positions, so twice a difference in distance is one classifier's log odds.
+MIN_SHARPNESS = 2.0
+# Among many languages each classifier is unsure, though together they are not. Up to this many examples, and a tenth
+# of all, are kept out of training to measure that on.
+CALIBRATION_EXAMPLES = 500
+# The most distances from texts to codewords that are held at a time.
+DISTANCE_CELLS = 2**21
+
 PREDICTION_TYPE = "struct<lang_pred: string, score: double, ambiguous: boolean>"
 
 # ASCII other than letters only separates words.
@@ -45,17 +55,19 @@ _LETTERS = np.array([byte if byte > 0x7F or chr(byte).isalpha() else SPACE for b
 
 
 def codewords(count: int) -> np.ndarray:
-    """One row of signs per language: every split of up to six languages, else a Hadamard code.
+    """One row of signs per language: every split of up to six languages, else columns of a Hadamard code.
 
-    Either way, any two rows differ in over half their positions.
+    Up to 128 languages those are all its columns, and any two rows differ in over half their positions. Beyond that
+    a random choice of them, which grows with the logarithm of the count, still tells any two apart in about a third.
     """
-    languages = np.arange(count)[:, None]
+    languages = np.arange(count, dtype=np.int32)[:, None]
     if count <= 6:
         bits = np.arange(1, 2 ** max(count - 1, 0)) >> languages & 1
     else:
-        shared = np.arange(1, 2 ** (count - 1).bit_length()) & languages
-        bits = sum(shared >> place for place in range(count.bit_length())) & 1
-    return (2 * bits - 1).astype(np.float32)
+        width = (count - 1).bit_length()
+        columns = np.sort(np.random.default_rng(0).permutation(2**width - 1)[: POSITIONS_PER_BIT * width]) + 1
+        bits = np.bitwise_count(columns.astype(np.int32) & languages) & 1
+    return 2 * bits.astype(np.float32) - 1
 
 
 def _features(texts: pa.Array) -> np.ndarray:
@@ -88,20 +100,32 @@ def loss_weighted_distances(margins: np.ndarray, code: np.ndarray, reliability:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The classifiers' `weights` by feature and position, and their `reliability` by language and position."""
+    """The classifiers' `weights` by feature and position, and their `reliability` by language and position.
+
+    `sharpness` turns a difference in distance into log odds.
+    """
 
     languages: tuple[str, ...]
     weights: np.ndarray
     reliability: np.ndarray
+    sharpness: float = MIN_SHARPNESS
+
+    @cached_property
+    def code(self) -> np.ndarray:
+        """The languages' codewords."""
+        return codewords(len(self.languages))
 
     def predict(self, texts: pa.Array, min_lead: float) -> pa.Array:
         """The fields of PREDICTION_TYPE for a block of texts."""
+        step = DISTANCE_CELLS // (len(self.languages) + 1) + 1
+        return pa.concat_arrays([self._decode(texts[at : at + step], min_lead) for at in range(0, len(texts), step)])
+
+    def _decode(self, texts: pa.Array, min_lead: float) -> pa.Array:
         # The last column stands for "undetermined", and has no share.
         shares = np.zeros((len(texts), len(self.languages) + 1))
         if self.languages:
-            code, margins = codewords(len(self.languages)), _margins(texts, self.weights).astype(np.float64)
-            # Codewords differ in about half their positions, so twice a difference in distance is a log odds.
-            closeness = -2 * loss_weighted_distances(margins, code, self.reliability)
+            margins = _margins(texts, self.weights).astype(np.float64)
+            closeness = -self.sharpness * loss_weighted_distances(margins, self.code, self.reliability)
             shares[:, :-1] = np.exp(closeness - np.logaddexp.reduce(closeness, axis=1, keepdims=True))
         shares[~pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)] = 0
         score, runner_up = shares.max(axis=1), np.sort(shares, axis=1)[:, :-1].max(axis=1, initial=0)
@@ -142,41 +166,76 @@ def _mean_rows(rows: DataFrame, row: str, values: Column, shape: tuple[int, int]
     return pc.list_flatten(table["means"]).to_numpy().astype(np.float32).reshape(shape)
 
 
-def fit_languages(labelled: DataFrame, *, max_per_language: int = 4_000) -> LanguageModel:
-    """Learn from the `text` and `lang` of at most `max_per_language` different texts per language, drawn by hash.
+def _quotas(sizes: np.ndarray, max_per_language: int, max_examples: int) -> np.ndarray:
+    """How many examples each language gives: all that it has, up to the highest limit that the total allows."""
+    limits = range(1, max_per_language + 1)
+    return np.minimum(sizes, bisect_right(limits, max_examples, key=lambda limit: np.minimum(sizes, limit).sum()))
+
+
+def _sample(usable: DataFrame, sizes: pa.Table, quotas: np.ndarray) -> DataFrame:
+    """Each language's quota of different texts, with the `language` by number and the `part` to train in, if any."""
+    plan = {"language": np.arange(len(sizes)), "quota": quotas, "first": bounds_of(quotas)[:-1]}
+    plan = usable.sparkSession.createDataFrame(pa.table({"lang": sizes["lang"], "size": sizes["size"], **plan}))
+    place, stride = F.col("first") + F.col("number"), max(10, math.ceil(quotas.sum() / CALIBRATION_EXAMPLES))
+    part = F.when((F.col("number") == 1) | (lot(place) * stride >= 1), place % math.ceil(quotas.sum() / PART_EXAMPLES))
+    return (
+        usable.join(F.broadcast(plan), "lang")
+        .where(F.col("lot") * F.col("size") < F.col("quota") + 50)
+        .distinct()
+        .withColumn("number", F.row_number().over(Window.partitionBy("language").orderBy("lot")))
+        .where(F.col("number") <= F.col("quota"))
+        .select("language", "text", "lot", part.alias("part"))
+    )
 
-    Rows with a null language or without a letter are ignored. With one language, every text is given that one;
-    with none, every text is undetermined. More than MAX_LANGUAGES are an error.
+
+def _sharpness(distances: np.ndarray, truth: np.ndarray) -> float:
+    """The lowest sharpness that explains some examples' true languages about as well as any."""
+    choices, true_distances = MIN_SHARPNESS * 1.25 ** np.arange(25), distances[np.arange(len(truth)), truth]
+    losses = [(one * true_distances + np.logaddexp.reduce(-one * distances, axis=1)).sum() for one in choices]
+    return float(choices[np.argmax(losses <= min(losses) + 0.05 * len(truth))])
+
+
+def fit_languages(labelled: DataFrame, *, max_per_language: int = 4_000, max_examples: int = 200_000) -> LanguageModel:
+    """Learn from the `text` and `lang` of at most `max_examples` different texts, drawn by hash.
+
+    No language gives more than `max_per_language`, and the largest ones give fewer where the total demands it. So every
+    value of `lang` is learned, unless there are more values than `max_examples`; then the commonest give one each.
+    Rows with a null language or without a letter are ignored, as are other columns. With one language, every text is
+    given that one; with none, every text is undetermined.
     """
     usable = (
         labelled.select("lang", whole_text().alias("text"), lot("lang", "text").alias("lot"))
         .where(F.isnotnull("lang"))
         .where(F.col("text").rlike(r"\p{L}"))
     )
-    sizes = dict(usable.groupBy("lang").agg(F.approx_count_distinct("lot")).limit(MAX_LANGUAGES + 1).collect())
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"There are more than {MAX_LANGUAGES} different values of lang.")
-    languages, code = tuple(sorted(sizes)), codewords(len(sizes))
+    counted = usable.groupBy("lang").agg(F.approx_count_distinct("lot").alias("size"), F.count("*").alias("rows"))
+    sizes = counted.orderBy(F.desc("size"), "lang").limit(max_examples).toArrow().sort_by("lang")
+    languages, code = tuple(sizes["lang"].to_pylist()), codewords(len(sizes))
     if len(languages) < 2:
         return LanguageModel(languages, np.zeros((FEATURES, 0), np.float32), code)
 
-    language = F.array_position(F.lit(list(languages)), F.col("lang")).cast("int") - 1
-    size = F.lit([float(sizes[name]) for name in languages])[language]
-    parts = math.ceil(sum(min(count, max_per_language) for count in sizes.values()) / PART_EXAMPLES)
-    drawn = usable.where(F.col("lot") * size < max_per_language + 50).select(language.alias("language"), "text", "lot")
-    numbered = drawn.distinct().withColumn("number", F.row_number().over(Window.partitionBy("language").orderBy("lot")))
+    quotas = _quotas(sizes["rows"].to_numpy(), max_per_language, max_examples)
     with storage.scratch_scope():
-        sample = storage.materialize(numbered.where(F.col("number") <= max_per_language))
-        trained = sample.groupBy(F.col("number") % parts).applyInArrow(
+        sample = storage.materialize(_sample(usable, sizes, quotas))
+        trained = storage.spread_if_small(sample.dropna(), "part").groupBy("part").applyInArrow(
             lambda examples: _train_part(examples, code), "feature long, weights array<float>"
         )
         weights = _mean_rows(trained, "feature", F.col("weights"), (FEATURES, code.shape[1]))
 
-        def votes(texts: pa.Array) -> pa.Array:
-            return to_lists(sigmoid(_margins(texts, weights)).ravel(), bounds_of(np.full(len(texts), code.shape[1])))
+        def of_block(texts: pa.Array) -> pa.Array:
+            return to_lists(_margins(texts, weights).ravel(), bounds_of(np.full(len(texts), code.shape[1])))
+
+        judged = sample.withColumn("margins", map_blocks(F.col("text"), lambda: of_block, "array<float>"))
+        plus = _mean_rows(judged, "language", F.transform("margins", lambda one: 1 / (1 + F.exp(-one))), code.shape)
+        unseen = judged.where(F.isnull("part")).select("lot", "language", "margins").toArrow().sort_by("lot")
 
-        plus = _mean_rows(sample, "language", map_blocks(F.col("text"), lambda: votes, "array<float>"), code.shape)
-    return LanguageModel(languages, weights, np.where(code > 0, plus, 1 - plus))
+    # No position counts for less than a coin toss would. Otherwise a stray label on a few texts of another language
+    # would ignore just the positions that tell the two apart, and be as near to all its texts.
+    reliability = np.maximum(np.where(code > 0, plus, 1 - plus), 0.5)
+    unseen = unseen[: DISTANCE_CELLS // len(languages)]
+    margins = pc.list_flatten(unseen["margins"]).to_numpy().reshape(-1, code.shape[1])
+    sharpness = _sharpness(loss_weighted_distances(margins, code, reliability), unseen["language"].to_numpy())
+    return LanguageModel(languages, weights, reliability, sharpness)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, *, min_lead: float = 0.5) -> DataFrame:
@@ -184,6 +243,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, *, min_lead: float
 
     Only the text is looked at, all of it. One that is null or has no letter is `und`, scores 0 and is ambiguous.
     A tie goes to the first language by name. Repeated rows get the same answer, and an empty table gives an empty one.
+    A text is read in one task, which needs about 60 times its size in memory.
     """
     predict = partial(model.predict, min_lead=min_lead)
     return with_fields(docs, map_blocks(whole_text(), lambda: predict, PREDICTION_TYPE))

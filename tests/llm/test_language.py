@@ -1,12 +1,18 @@
 """Languages are told apart on held-out texts, and the code corrects wrong classifiers."""
 
+import math
+import random
+import string
+from collections import Counter
+from dataclasses import replace
 from itertools import combinations
 
 import numpy as np
 import pytest
 
-from balancete.llm import queries
+from balancete.llm import language, queries
 from balancete.llm.language import codewords, fit_languages, identify_languages, loss_weighted_distances
+from balancete.sources.tables import SourceError
 from tests.compare import rows_of
 from tests.llm.corpus import assert_passed_through, documents, odd_texts, prose, with_clashing_columns
 
@@ -32,6 +38,67 @@ def test_codewords_differ_in_over_half_their_positions(count):
     assert all((one != other).mean() > 0.5 for one, other in combinations(code, 2))
 
 
+@pytest.mark.parametrize("count", [129, 1000, 4000])
+def test_codewords_of_many_languages_are_short_and_far_apart(count):
+    code = codewords(count)
+    agreement = code @ code.T / code.shape[1] - np.eye(count)
+    assert code.shape[1] == 20 * math.ceil(math.log2(count)) and (1 - agreement.max()) / 2 > 1 / 3
+
+
+def test_a_thousand_languages(spark):
+    alphabets = {f"{number:03d}": random.Random(number).sample(string.ascii_lowercase, 7) for number in range(1000)}
+    rows = [(lang, prose(60, 5 * int(lang) + at, letters)) for at in range(5) for lang, letters in alphabets.items()]
+    model = fit_languages(labelled(spark, rows[1000:]), max_examples=3000)
+    found = identify_languages(labelled(spark, rows[:1000]), model).collect()
+    assert model.languages == tuple(alphabets)
+    assert np.mean([row.lang_pred == row.lang for row in found]) > 0.98
+    assert np.mean([row.ambiguous for row in found]) < 0.5
+
+
+def test_stray_labels_do_not_take_texts_from_real_languages(spark):
+    rows = [(lang, prose(30, seed, letters)) for lang, letters in ALPHABETS.items() for seed in range(80)]
+    strays = [(f"typo {seed}", prose(30, seed, ALPHABETS["abcdefgh"[seed % 8]])) for seed in range(100, 360)]
+    new = [(lang, prose(size, 900 + size, letters)) for lang, letters in ALPHABETS.items() for size in (4, 50)]
+    found = identify_languages(labelled(spark, new), fit_languages(labelled(spark, rows + strays))).collect()
+    assert [row.lang_pred for row in found] == [row.lang for row in found]
+
+
+def plain_prediction(model, text):
+    letters = bytes(byte if byte > 0x7F or chr(byte).isalpha() else 32 for byte in f" {text.lower()}   ".encode())
+    counts = Counter(
+        (int.from_bytes(bytes(4 - n) + letters[at : at + n], "little") + n) * int(language.ODD_MULTIPLIER) % 2**32
+        >> (32 - language.FEATURE_BITS)
+        for at in range(len(letters) - 3)
+        for n in language.NGRAM_BYTES
+        if letters[at : at + 2] != b"  "
+    )
+    margins = sum(math.sqrt(count / counts.total()) * model.weights[feature] for feature, count in counts.items())
+    odds = {
+        name: math.exp(-model.sharpness * np.average(np.log1p(np.exp(-signs * margins)), weights=trust))
+        for name, signs, trust in zip(model.languages, codewords(len(model.languages)), model.reliability)
+    }
+    return max(odds, key=odds.get), pytest.approx(max(odds.values()) / sum(odds.values()), abs=1e-4)
+
+
+def test_predictions_equal_decoding_each_text_plainly(spark, model):
+    rng = random.Random(0)
+    texts = [prose(seed, seed, "".join(rng.sample(list(ALPHABETS.values()), 2)) + "K,1") for seed in range(3, 60)]
+    found = identify_languages(documents(spark, texts), model).collect()
+    assert [(row.lang_pred, row.score) for row in found] == [plain_prediction(model, text) for text in texts]
+
+
+def test_a_tie_goes_to_the_first_language(spark, model):
+    clueless = replace(model, weights=0 * model.weights[:, :1], languages=("a", "b"), reliability=np.ones((2, 1)))
+    found = identify_languages(documents(spark, ["text"]), clueless)
+    assert rows_of(found, "lang_pred", "score", "ambiguous") == [("a", pytest.approx(0.5), True)]
+
+
+def test_a_corpus_without_languages_fails_clearly(spark, tmp_path):
+    documents(spark, ["text"]).write.parquet(str(tmp_path / "documents.parquet"))
+    with pytest.raises(SourceError, match="lacks the column.* lang"):
+        queries.document_languages(spark, str(tmp_path))
+
+
 def test_decoding_corrects_a_wrong_position_and_discounts_unreliable_ones():
     code, reliability = codewords(4), np.ones((4, 7))
     one_wrong = 3 * code[2] * (1 - 2 * np.eye(7))
