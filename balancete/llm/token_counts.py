@@ -1,11 +1,11 @@
 """Counting the tokens of a sentencepiece BPE model by merging whole batches of pre-tokens in step.
 
-The different pre-tokens of a block of texts lie in one ragged array of symbols. In each step every
-sequence merges its lowest-ranked pair at once; a sequence that has none left is counted and retired.
-No token is ever spelled out, and nothing is shuffled.
+The different pre-tokens of a block of texts lie in one ragged array of symbols, cut further wherever no piece could
+reach across. In each step every sequence merges its lowest-ranked pair, at all its places at once; a sequence that
+has none left is counted and retired. No token is ever spelled out, and nothing is shuffled.
 """
 
-import heapq
+from itertools import pairwise
 from os import PathLike
 from pathlib import Path
 
@@ -16,14 +16,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
-from balancete.llm.arrays import bounds_of, sums, to_buffer
+from balancete.llm.arrays import bounds_of, owners, run_bounds, sums, to_buffer
 from balancete.llm.frames import map_blocks, whole_text
 from balancete.llm.text import as_objects, distinct_pieces
 
 SPACE_MARK = "▁"
 NO_MERGE = np.iinfo(np.int32).max
-# A step passes over whole sequences, so their cost is quadratic. Longer ones keep their pairs in a heap.
-LONGEST_IN_STEP = 256
 
 
 class TokenCounter:
@@ -46,15 +44,17 @@ class TokenCounter:
         longer = {piece: self.FIRST_PIECE + number for number, piece in enumerate(scores) if len(piece) > 1}
         symbols = {character: ord(character) for piece in scores for character in piece} | longer
         rank_of = {score: rank for rank, score in enumerate(sorted(set(scores.values()), reverse=True))}
-        self._merges = {
+        merges = {
             symbols[piece[:cut]] << 32 | symbols[piece[cut:]]: (rank_of[scores[piece]], symbol)
             for piece, symbol in longer.items()
             for cut in range(1, len(piece))
             if piece[:cut] in symbols and piece[cut:] in symbols
         }
-        self._pairs = pd.Index(list(self._merges), dtype=np.int64)
+        self._pairs = pd.Index(list(merges), dtype=np.int64)
         # A pair that is not found has the index -1, which is the last entry.
-        self._ranks, self._merged = np.array([*self._merges.values(), (NO_MERGE, 0)], np.int64).T.copy()
+        self._ranks, self._merged = np.array([*merges.values(), (NO_MERGE, 0)], np.int64).T.copy()
+        self._neighbours = pd.Index(list({ord(a) << 32 | ord(b) for piece in longer for a, b in pairwise(piece)}))
+        self._longest_piece, self._blank_period = max(map(len, scores)), _blank_period(library, list(scores))
 
         # A character without a piece falls back to one token per UTF-8 byte.
         self._tokens = np.ones(self.FIRST_PIECE + len(scores), np.int8)
@@ -71,14 +71,23 @@ class TokenCounter:
         normalized = pa.array([self._library.normalize(text) for text in as_objects(texts)], pa.string())
         pre_tokens, which, bounds = distinct_pieces(normalized, _starts_word)
         symbols = np.frombuffer(to_buffer(pre_tokens)[0].tobytes().decode().encode("utf-32-le"), "<i4")
-        lengths = pc.utf8_length(pre_tokens).to_numpy()
-        edges, short = bounds_of(lengths), lengths <= LONGEST_IN_STEP
-        counts = np.zeros(len(lengths), np.int64)
-        counts[short] = self._count_in_step(symbols[np.repeat(short, lengths)].astype(np.int64), lengths[short])
-        for long in np.flatnonzero(~short):
-            counts[long] = self._count_by_heap(symbols[edges[long] : edges[long + 1]].tolist())
+        symbols, edges = symbols.astype(np.int64), bounds_of(pc.utf8_length(pre_tokens).to_numpy())
+        cuts = self._exact_cuts(symbols, edges)
+        counts = sums(self._count_in_step(symbols, np.diff(cuts)), np.searchsorted(cuts, edges))
         return pa.array(sums(counts[which], bounds))
 
+    def _exact_cuts(self, symbols: np.ndarray, edges: np.ndarray) -> np.ndarray:
+        """The pre-tokens' edges, the places between characters that no piece joins, and the seams of long blanks."""
+        is_cut = np.zeros(len(symbols) + 1, bool)
+        is_cut[1:-1] = self._neighbours.get_indexer(symbols[:-1] << 32 | symbols[1:]) < 0
+        is_cut[edges] = True
+        if self._blank_period:
+            blanks = np.flatnonzero(symbols == ord(SPACE_MARK))
+            runs = np.searchsorted(blanks, edges)
+            start, stop, at = runs[owners(runs)], runs[owners(runs) + 1], np.arange(len(blanks))
+            is_cut[blanks[((at - start) % self._blank_period == 0) & (stop - at > self._longest_piece)]] = True
+        return np.flatnonzero(is_cut)
+
     def _find(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         return self._pairs.get_indexer(left << 32 | right)
 
@@ -89,42 +98,50 @@ class TokenCounter:
         while len(active):
             bounds = bounds_of(lengths)
             pairs[bounds[1:] - 1] = -1
-            lowest = np.minimum.reduceat(self._ranks[pairs] << 32 | np.arange(len(pairs)), bounds[:-1])
-            merging = lowest >> 32 != NO_MERGE
+            ranks = self._ranks[pairs]
+            lowest = np.minimum.reduceat(ranks, bounds[:-1])
+            merging = lowest != NO_MERGE
             kept = np.repeat(merging, lengths)
             counts[active[~merging]] = sums(self._tokens[symbols[~kept]], bounds_of(lengths[~merging]))
 
-            at = lowest[merging] & 0xFFFFFFFF
-            symbols[at] = self._merged[pairs[at]]
-            pairs[at] = self._find(symbols[at], symbols.take(at + 2, mode="clip"))
-            pairs[at - 1] = self._find(symbols[at - 1], symbols[at])
-            kept[at + 1] = False
-            symbols, pairs, lengths, active = symbols[kept], pairs[kept], lengths[merging] - 1, active[merging]
+            is_lowest = kept & (ranks == np.repeat(lowest, lengths))
+            merged_at = self._merge(symbols, pairs, np.flatnonzero(is_lowest), bounds)
+            kept[merged_at + 1] = False
+            lengths = lengths - np.diff(np.searchsorted(merged_at, bounds))
+            symbols, pairs, lengths, active = symbols[kept], pairs[kept], lengths[merging], active[merging]
         return counts
 
-    def _count_by_heap(self, symbols: list[int]) -> int:
-        """The same merges in the same order, for one long sequence. A merged-away symbol becomes -1."""
-        size = len(symbols)
-        symbols.append(-1)
-        following, preceding, heap = list(range(1, size + 2)), list(range(-1, size)), []
-
-        def offer(at: int) -> None:
-            pair = symbols[at] << 32 | symbols[following[at]]
-            if pair in self._merges:
-                heapq.heappush(heap, (self._merges[pair][0], at, pair))
-
-        for at in range(size):
-            offer(at)
-        while heap:
-            _, at, pair = heapq.heappop(heap)
-            right = following[at]
-            if symbols[at] << 32 | symbols[right] == pair:
-                symbols[at], symbols[right] = self._merges[pair][1], -1
-                following[at], preceding[following[right]] = following[right], at
-                offer(at)
-                if at:
-                    offer(preceding[at])
-        return int(self._tokens[[symbol for symbol in symbols if symbol >= 0]].sum())
+    def _merge(self, symbols: np.ndarray, pairs: np.ndarray, at: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Merge in place as many of the pairs `at` as would merge one after the other from the left, and return those.
+
+        Of overlapping pairs, as in "aaaa", that is every other one. A merge that makes a pair of no higher rank is the
+        last of its sequence in this step, since that pair goes next.
+        """
+        runs = run_bounds(at - np.arange(len(at)))
+        at = at[(at - at[runs[owners(runs)]]) % 2 == 0]
+        sequences = np.searchsorted(at, bounds)
+        first, merged = sequences[owners(sequences)], self._merged[pairs[at]]
+        follows = (at - np.roll(at, 1) == 2) & (at != at[first])
+        with_left = self._find(np.where(follows, np.roll(merged, 1), symbols[at - 1]), merged)
+        with_right = self._find(merged, symbols.take(at + 2, mode="clip"))
+        stops_before = bounds_of(np.minimum(self._ranks[with_left], self._ranks[with_right]) <= self._ranks[pairs[at]])
+        made = stops_before[:-1] == stops_before[first]
+        symbols[at[made]], pairs[at[made]] = merged[made], with_right[made]
+        pairs[(at - 1 - follows)[made]] = with_left[made]
+        return at[made]
+
+
+def _blank_period(library: SentencePieceProcessor, pieces: list[str]) -> int:
+    """The length of the longest piece of spaces, if that always splits off the front of a longer run; else 0.
+
+    Tokens are a text's encoding exactly if every two neighbours are that of their own text, so pairs tell.
+    """
+    blanks = sorted((piece for piece in pieces if set(piece) == {SPACE_MARK}), key=len)
+    added = len(library.normalize("a")) - 1
+    for blank in blanks:
+        if library.encode(" " * (len(blanks[-1] + blank) - added), out_type=str) != [blanks[-1], blank]:
+            return 0
+    return max(map(len, blanks), default=0)
 
 
 def _starts_word(data: np.ndarray) -> np.ndarray:
@@ -138,7 +155,9 @@ def count_tokens(docs: DataFrame, model_file: str | PathLike) -> DataFrame:
     """Add `n_tokens`: how many tokens sentencepiece makes of the whole text, without begin or end token.
 
     A null or empty text has 0. Strings such as `<s>` are ordinary text. Every row is counted on its own,
-    so repeated rows and null ids stay as they are, and an empty table gives an empty one.
+    so repeated rows and null ids stay as they are, and an empty table gives an empty one. A text is counted in one
+    task, which needs about 20 times its size in memory, or 100 times if it has no spaces. A run that cannot be cut is
+    passed over once for each different merge in it.
     """
     counter = TokenCounter(Path(model_file).read_bytes())
     return docs.withColumn("n_tokens", map_blocks(whole_text(), lambda: counter, "long"))

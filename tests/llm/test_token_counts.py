@@ -1,15 +1,21 @@
 """Token counts equal sentencepiece's own."""
 
+import random
+
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
-from balancete.llm import queries, token_counts
+from balancete.llm import queries
 from balancete.llm.byte_bpe import ByteBpe
 from balancete.llm.tables import tokenizer_file
 from balancete.llm.token_counts import TokenCounter, count_tokens
 from tests.compare import assert_rows
-from tests.llm.corpus import assert_passed_through, documents, odd_texts, with_clashing_columns
+from tests.llm.corpus import FRAGMENTS, assert_passed_through, documents, odd_texts, with_clashing_columns
+
+RUNS = st.builds(lambda part, times: part * times, st.sampled_from([*FRAGMENTS, *"-=e"]), st.integers(1, 50))
 
 
 @pytest.fixture(scope="module")
@@ -30,11 +36,23 @@ def test_odd_rows_are_counted_as_the_library_does(spark, model_file, library_cou
     assert_passed_through(counted)
 
 
-@pytest.mark.parametrize("longest_in_step", [0, 10_000])
-def test_merging_in_step_and_by_heap_agree(monkeypatch, model_file, library_count, longest_in_step):
-    monkeypatch.setattr(token_counts, "LONGEST_IN_STEP", longest_in_step)
-    texts = [text[:700] for text in odd_texts() if text is not None]
-    assert TokenCounter(model_file.read_bytes())(pa.array(texts)).to_pylist() == list(map(library_count, texts))
+@pytest.fixture(scope="module")
+def counter(model_file):
+    return TokenCounter(model_file.read_bytes())
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.lists(RUNS).map("".join)))
+def test_runs_of_equal_pairs_merge_as_they_would_one_by_one(counter, library_count, texts):
+    assert counter(pa.array(["", *texts])).to_pylist() == [0, *map(library_count, texts)]
+
+
+@pytest.mark.parametrize("letters", ["今天的气非常好我们一起去公园散步，。", "acgt", "etaoinshr", "a", " "])
+def test_long_unspaced_texts_are_counted_in_few_steps(monkeypatch, counter, library_count, letters):
+    text, steps, merge = "".join(random.Random(0).choices(letters, k=100_000)) + "end", [], counter._merge
+    monkeypatch.setattr(counter, "_merge", lambda *arrays: steps.append(1) or merge(*arrays))
+    assert counter(pa.array([text])).to_pylist() == [library_count(text)]
+    assert 0 < len(steps) < len(text) / 50
 
 
 @pytest.mark.parametrize("texts", [[], [None], ["", ""]])
