@@ -37,7 +37,9 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 # Extension fields that carry the ids of the table of pages.
 PAGE_ID, REFERS_TO_PAGE_ID = "WARC-Page-ID", "WARC-Refers-To-Page-ID"
 
-READ_BYTES = 2**14
+READ_BYTES, INFLATE_BYTES = 2**14, 2**18
+# What a record counts for beside its block, so that a batch of empty records is bounded too.
+HEADER_BYTES = 1024
 # Deflate keeps at most this many bytes verbatim before it puts in a block header of its own.
 STORED_BLOCK_BYTES = 2**16
 
@@ -156,10 +158,63 @@ def _number(headers: dict[str, str], name: str) -> int | None:
     return int(text) if re.fullmatch("-?[0-9]{1,19}", text) and -(2**63) <= int(text) < 2**63 else None
 
 
+Record = tuple[dict[str, str], bytes]
+
+
+class _Damage(Exception):
+    """A member does not inflate, with the right checksum, to nothing but whole records."""
+
+
+class _Inflating:
+    """One pass over a gzip member, which inflates little more than the record at hand."""
+
+    def __init__(self, read: Callable[[int], bytes], at: int):
+        self._read, self._at = read, at
+        self._inflater, self._data = zlib.decompressobj(GZIP_FORMAT), bytearray()
+
+    @property
+    def end(self) -> int:
+        """The offset after the member, once all its records have been read."""
+        return self._at - len(self._inflater.unused_data)
+
+    def _holds(self, size: int) -> bool:
+        """Inflate until that many bytes are at hand, unless the member ends first."""
+        while len(self._data) < size and not self._inflater.eof:
+            if not (chunk := self._inflater.unconsumed_tail):
+                chunk = self._read(self._at)
+                self._at += len(chunk)
+            if not chunk:
+                raise _Damage
+            try:
+                self._data += self._inflater.decompress(chunk, INFLATE_BYTES)
+            except zlib.error as error:
+                raise _Damage from error
+        return len(self._data) >= size
+
+    def _take(self, size: int) -> bytes:
+        """So many bytes, dropping the blank line that follows them."""
+        if not self._holds(size + len(BLANK_LINE)) and len(self._data) < size:
+            raise _Damage
+        taken = bytes(memoryview(self._data)[:size])
+        del self._data[: size + len(BLANK_LINE)]
+        return taken
+
+    def records(self) -> Iterator[Record]:
+        while self._holds(READ_BYTES) or self._data:
+            if not VERSION_LINE.match(self._data):
+                raise _Damage
+            while (head_end := self._data.find(BLANK_LINE)) < 0 and not self._inflater.eof:
+                self._holds(2 * len(self._data))
+            headers = _parse_headers(self._take(max(head_end, 0)))
+            if (length := _number(headers, "Content-Length")) is None or length < 0:
+                raise _Damage
+            yield headers, self._take(length)
+
+
 class _Member(NamedTuple):
     """A gzip member, or a stretch of damage, which has no records and counts as false."""
 
-    records: list[tuple[dict[str, str], bytes]]
+    records: Iterable[Record]
     end: int
     verified: bool = False
 
@@ -168,7 +223,7 @@ class _Member(NamedTuple):
 
 
 class Archive:
-    """Random access to the members of one .warc.gz file. One member is held in memory at a time."""
+    """Random access to the members of one .warc.gz file. Memory follows the largest record, not the largest member."""
 
     def __init__(self, file: pa.NativeFile):
         self._file, self._size = file, file.size()
@@ -221,29 +276,16 @@ class Archive:
         return True
 
     def _member_at(self, at: int) -> _Member | None:
-        """The member at an offset, if it inflates with the right checksum to nothing but whole records."""
-        inflater, data = zlib.decompressobj(GZIP_FORMAT), bytearray()
-        while not inflater.eof:
-            chunk = self._read(at)
-            at += len(chunk)
-            try:
-                data += inflater.decompress(chunk)
-            except zlib.error:
-                return None
-            if not chunk or not b"WARC/".startswith(data[:5]):
-                return None
-        records, start = [], 0
-        while start < len(data):
-            head_end = data.find(BLANK_LINE, start)
-            if head_end < 0 or not VERSION_LINE.match(data, start):
-                return None
-            headers, block_start = _parse_headers(data[start:head_end]), head_end + len(BLANK_LINE)
-            length = _number(headers, "Content-Length")
-            if length is None or not 0 <= length <= len(data) - block_start:
-                return None
-            records.append((headers, bytes(data[block_start : block_start + length])))
-            start = block_start + length + len(BLANK_LINE)
-        return _Member(records, at - len(inflater.unused_data)) if records else None
+        """The member at an offset, unless it is damaged. A large one is checked first, and inflated again if read."""
+        inflating, held, size = _Inflating(self._read, at), [], 0
+        try:
+            for record in inflating.records():
+                size += len(record[1]) + HEADER_BYTES
+                if size <= BLOCK_BYTES:
+                    held.append(record)
+        except _Damage:
+            return None
+        return _Member(held if size <= BLOCK_BYTES else _Inflating(self._read, at).records(), inflating.end) or None
 
 
 def _describe(headers: dict[str, str], block: bytes) -> dict:
@@ -274,10 +316,10 @@ def _read_ranges(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 damage = {"record_type": "damaged", "resumed_at": member.end}
                 for row in starmap(_describe, member.records) if member else [damage]:
                     rows.append({"file": part["file"], "offset": offset, "verified": member.verified, **row})
-                    held += len(row.get("payload", b"")) + 1024
-                if held >= BLOCK_BYTES:
-                    yield pa.RecordBatch.from_pylist(rows, RECORD_SCHEMA)
-                    rows, held = [], 0
+                    held += len(row.get("payload", b"")) + HEADER_BYTES
+                    if held >= BLOCK_BYTES:
+                        yield pa.RecordBatch.from_pylist(rows, RECORD_SCHEMA)
+                        rows, held = [], 0
     if rows:
         yield pa.RecordBatch.from_pylist(rows, RECORD_SCHEMA)
 
@@ -291,7 +333,8 @@ def read_warc(spark: SparkSession, path: str, *, split_bytes: int = 32 * 2**20)
 
     Records after damage are `verified` if sound ones run on for 64 KiB or to the end of the file. The others are
     returned too, but may be those of an archive held in the damaged record's payload. The result does not depend on
-    `split_bytes`. A folder without archives gives no rows.
+    `split_bytes`. A folder without archives gives no rows. A task needs a few times its largest record in memory. A
+    file that was gzipped as a whole is read record by record too, but by one task.
     """
     listing = spark.read.format("binaryFile").options(pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
     files = listing.load(str(path)).select(F.col("path").alias("file"), "length")

@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 import random
+import tracemalloc
 from itertools import accumulate
 
 import pyarrow as pa
@@ -113,6 +114,23 @@ def test_archives_of_other_writers(spark, tmp_path):
     assert rows_of(records) == [("damaged", None, None), ("resource", b"a", "one two"), ("resource", b"b", "one two")]
 
 
+@pytest.mark.parametrize("is_sound", [True, False])
+def test_a_file_gzipped_whole_is_held_one_record_at_a_time(is_sound):
+    data = gzip.compress(gzip.decompress(record(bytes(2**19))) * 200)
+    # The damage is made up for the test: a wrong checksum, which only the member's end can show.
+    archive = Archive(pa.BufferReader(data if is_sound else data[:-8] + bytes(8)))
+    tracemalloc.start()
+    sizes = [len(block) for _, member in archive.members(0, len(data)) for _, block in member.records]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sizes == [2**19] * 200 * is_sound and peak < 2**23
+
+
+@pytest.mark.parametrize("head", [b"Content-Length: 9\r\n\r\n", b"\r\n", b"Content-Length: 0", b""])
+def test_a_member_without_whole_records_is_damage(head):
+    assert read_in_ranges(gzip.compress(b"WARC/1.0\r\n" + head), 1000) == [(0, False)]
+
+
 def test_empty_table(spark, tmp_path):
     assert write_warc(pages(spark, []), tmp_path).collect() == read_warc(spark, tmp_path).collect() == []
 
