@@ -19,17 +19,29 @@ from balancete.storage import Passes
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a chain learned from the folder's labels rejects."""
+    """Drop the documents that a chain learned from the folder's labels rejects.
+
+    A text of any length is judged by its worst passage. Repeated rows share a verdict, columns pass through whatever
+    their names, and an empty table stays empty.
+    """
     return drop_toxic(docs, fit_toxicity_chain(spark, sf_dir), ["toxic"])
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
+    """Keep the first document of each group of near copies.
+
+    Texts of any length are fingerprinted whole. Of repeated rows one stays, columns pass through whatever their names,
+    and an empty table stays empty.
+    """
     return drop_near_copies(docs)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages that occurred earlier and update `n_chars`. A document that loses all its words goes."""
+    """Cut out passages that occurred earlier and update `n_chars`. A document that loses all its words goes.
+
+    A long text may repeat itself, and a repeated row counts as a later document. Other columns pass through whatever
+    their names, and an empty table stays empty.
+    """
     words, removed = unused_name(docs, "n_words"), unused_name(docs, "n_removed")
     was_cut = F.col(removed) > 0
     cut = remove_repeats(docs, count_columns=(words, removed)).where(~was_cut | (F.col(removed) < F.col(words)))
@@ -40,12 +52,20 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def without_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a copy of a benchmark item."""
+    """Drop the documents that hold a copy of a benchmark item, or of wording that several items share.
+
+    A copy counts anywhere in a text of any length. Repeated rows share a verdict, columns pass through whatever their
+    names, and an empty table stays empty.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def with_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its byte-level `token_ids`, their number, and the digest of what they decode to."""
+    """Replace each text by its byte-level `token_ids`, their number, and the digest of what they decode to.
+
+    Texts of any length are encoded whole, and repeated rows each time. Columns named `token_ids`, `n_tokens` or
+    `decoded_sha256` are replaced and all others pass through. An empty table stays empty.
+    """
     both = unused_name(docs, "_round_trip")
     encoded = docs.withColumn(both, ByteBpe(tokenizer_file(BYTE_RANKS)).round_trip())
     ids, decoded = F.col(both)["ids"], F.col(both)["decoded"]

@@ -60,5 +60,11 @@ def test_the_ids_decode_to_the_clean_texts(results):
     assert rows_of(results[-1].where("doc_id = 300"), "n_chars", "n_tokens") == [(12, 2)]
 
 
+def test_encoding_replaces_columns_named_like_its_own(spark):
+    docs = with_clashing_columns(documents(spark, [(1, "Hello")] * 2), "n_tokens", "token_ids", "_round_trip")
+    encoded = corpus_pipeline.with_token_ids(spark, docs, "unused")
+    assert rows_of(encoded, "n_tokens", "token_ids", "_round_trip") == [(1, [15496], "_round_trip")] * 2
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_folder(spark, tmp_path, [])).collect() == []
