@@ -17,6 +17,8 @@ from balancete.sinks.keyed import Keyed, KeyedTable
 
 SUCCESS_LOG = "success_log"
 ERROR_LOG = "error_log"
+# Where the versions of tables go that later runs have replaced. Nothing reads them.
+SUPERSEDED = "_superseded"
 LOG_SCHEMA = (
     "run_id string, report string, shop_id bigint, period string, logged_at timestamp_ntz, cause string"
 )
@@ -70,17 +72,32 @@ class Run:
         folders = storage.glob(self.spark, storage.child(self.path(table), f"{column}=*"))
         return [folder.rpartition("=")[2] for folder in folders]
 
+    def _write_anew(self, rows: DataFrame, table: str, *part: str, partition_by: Sequence[str] = ()) -> str:
+        """Write a table or a part of it, and return its folder. An earlier version stays until this one is complete."""
+        folder, writer = storage.child(self.path(table), *part), rows.write.partitionBy(*partition_by)
+        if not storage.exists(self.spark, folder):
+            writer.parquet(folder)
+            return folder
+        version = storage.child(self.folder, SUPERSEDED, table, *part, uuid.uuid4().hex)
+        draft = f"{version}-draft"
+        writer.parquet(draft)
+        storage.move(self.spark, folder, version)
+        try:
+            storage.move(self.spark, draft, folder)
+        except Exception:
+            storage.move(self.spark, version, folder)
+            raise
+        return folder
+
     def replace(self, table: str, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Write a table in place of its earlier version, without moving rows, and return it as stored."""
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "STATIC")
-        writer.partitionBy(*partition_by).parquet(self.path(table))
+        self._write_anew(rows, table, partition_by=partition_by)
         logger.info("%s wrote table %s", self.name, table)
         return self.read(table, rows.schema)
 
     def replace_part(self, table: str, rows: DataFrame, column: str, value: str) -> DataFrame:
         """Replace a table's folder `column=value`, even by no rows, and return that folder as stored."""
-        folder = storage.child(self.path(table), f"{column}={value}")
-        rows.write.mode("overwrite").parquet(folder)
+        folder = self._write_anew(rows, table, f"{column}={value}")
         logger.info("%s wrote part %s of table %s", self.name, value, table)
         return self.spark.read.schema(rows.schema).parquet(folder)
 
@@ -94,9 +111,10 @@ class Run:
     def publish(self, table: str, rows: DataFrame, column: str, periods: Sequence | None = None) -> DataFrame:
         """Store a report with one folder per value of `column`, stamped with the run's id, and return it.
 
-        It replaces the whole table, or else just the given `periods`: also those that it has no rows for.
+        It replaces the whole table, or else just the given `periods`: also those that it has no rows for. Rows that
+        have a `run_id` already keep it.
         """
-        stamped = rows.withColumn("run_id", F.lit(self.id))
+        stamped = rows if "run_id" in rows.columns else rows.withColumn("run_id", F.lit(self.id))
         if periods is None:
             return self.replace(table, storage.gathered_by(stamped, column), column).drop("run_id")
         stamped = storage.materialize(stamped)

@@ -50,6 +50,14 @@ def make_folder(spark: SparkSession, path: str) -> str:
     return qualified(spark, path)
 
 
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a folder a new place on the same file system, where nothing may be yet."""
+    (file_system, location), (_, target) = _locate(spark, path), _locate(spark, new_path)
+    file_system.mkdirs(target.getParent())
+    if file_system.exists(target) or not file_system.rename(location, target):
+        raise OSError(f"{path} could not be moved to {new_path}")
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a pattern."""
     file_system, location = _locate(spark, pattern)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from balancete import storage
 from balancete.sinks import keyed
 from balancete.sinks.keyed import Keyed, KeyedTable
+from balancete.sinks.run import Run
 from tests.compare import rows_of
 
 SCHEMA = "key string, version int, value string"
@@ -115,3 +116,24 @@ def test_an_iteration_keeps_only_its_latest_pass(spark):
     second = passes.store(first.where("id > 0"))
     assert rows_of(second) == [(1,), (2,)]
     assert not any(storage.exists(spark, path) for path in first.inputFiles())
+
+
+@pytest.mark.parametrize(
+    "write",
+    [
+        lambda run, rows: run.replace("table", rows),
+        lambda run, rows: run.publish("table", rows, "period"),
+        lambda run, rows: run.replace_part("table", rows, "part", "one"),
+    ],
+)
+def test_a_failed_write_leaves_the_earlier_version_readable(spark, tmp_path, write):
+    def run_with(value):
+        with Run(spark, "job", tmp_path) as run:
+            write(run, spark.sql(f"SELECT 2025 AS period, CAST({value} AS int) AS value"))
+
+    run_with(1)
+    with pytest.raises(Exception, match="disk full"):
+        run_with("raise_error('disk full')")
+    assert rows_of(spark.read.parquet(str(tmp_path / "table")), "value") == [(1,)]
+    run_with(2)
+    assert rows_of(spark.read.parquet(str(tmp_path / "table")), "value") == [(2,)]
