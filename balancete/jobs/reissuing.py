@@ -1,20 +1,27 @@
-"""Bringing the stored annual and monthly reports into line with corrected purchases, one period at a time."""
+"""Bringing the stored annual and monthly reports into line with corrected purchases, one shop and period at a time.
 
-from collections.abc import Callable, Sequence
+Each new edit makes the reports pending that held its entry before, or hold it now. A pending report is made again
+and spliced into its period's folder, and only then is it struck off. So a run that stops, or that covers only some
+periods, leaves the rest to a later one, and a run with nothing new writes nothing.
+"""
+
+from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from balancete.functions.columns import ColumnLike, stack
+from balancete.functions.columns import ColumnLike, stack, unfold
 from balancete.functions.periods import month_period, year_period
 from balancete.operators.feeds import winning_edits
-from balancete.operators.filters import Periods, dated, during
+from balancete.operators.filters import Periods, dated, in_years
+from balancete.operators.joins import matching
 from balancete.operators.statements import CASH_MEASURES
 from balancete.operators.totals import month_key
 from balancete.plans import annual, catalogue, monthly
+from balancete.sinks.keyed import Keyed
 from balancete.sinks.run import Run
+from balancete.sinks.seen import SeenIds
 from balancete.sources.ledger import entry_fields, read_ledger, read_purchases
 from balancete.sources.sheets import COSTS, PURCHASES, RECEIPTS
 from balancete.sources.tables import read_table
@@ -22,9 +29,17 @@ from balancete.storage import materialize
 
 SHOP_PERIOD = ["shop_id", "period"]
 
+PENDING_REPORTS = Keyed("pending_reports", "shop_id bigint, report string, period string, year int", key=SHOP_PERIOD)
+REISSUED_CLOSINGS = Keyed(
+    "reissued_closings",
+    "shop_id bigint, period string, action string, balance_before decimal(18,2), purchases decimal(18,2), "
+    "costs decimal(18,2), receipts decimal(18,2), balance decimal(18,2)",
+    key=SHOP_PERIOD,
+)
+
 
 def _annual_closings(report: DataFrame) -> DataFrame:
-    period = F.format_string("%04d", "year").alias("period")
+    period = year_period(F.make_date("year", F.lit(1), F.lit(1))).alias("period")
     return report.where(F.col("month") == annual.WHOLE_YEAR).select("shop_id", period, *CASH_MEASURES)
 
 
@@ -47,63 +62,129 @@ class StoredReport:
     def table(self) -> str:
         return f"report_{self.name}"
 
-    def made_for(self, ledger: DataFrame, periods: Sequence[str]) -> DataFrame:
-        """The report for some periods, given in order. The years that they span reach the scan."""
-        first, last = (int(periods[at][:4]) for at in (0, -1))
-        within = during(date(first, 1, 1), date(last + 1, 1, 1)) & self.period_of("ts").isin(*periods)
-        return materialize(self.statement(ledger.where(within)))
-
-
-ANNUAL = StoredReport("annual", "year", year_period, annual.statement, _annual_closings)
-MONTHLY = StoredReport("monthly", "period", month_period, monthly.statement, _monthly_closings)
-
-
-def _periods(rows: DataFrame, column: str = "period") -> list:
-    """The periods that occur, in order. The calendar bounds their number."""
-    return sorted(period for (period,) in rows.select(column).distinct().collect())
-
-
-def _publish(run: Run, report: StoredReport, rows: DataFrame, periods: list) -> None:
-    written = run.publish(report.table, rows.where(F.col(report.column).isin(*periods)), report.column, periods)
-    run.log_written(report.closings(written), period="period", report=F.lit(report.name))
-
-
-def _stored(run: Run, report: StoredReport, ledger: DataFrame) -> DataFrame:
-    nothing = report.statement(ledger).limit(0)
-    return run.read(report.table, nothing.schema) if run.parts(report.table, report.column) else nothing
-
-
-def _store_missing(run: Run, report: StoredReport, ledger: DataFrame, owed: Sequence[str]) -> None:
-    """Store the owed periods that have no folder yet. A withdrawn period keeps an empty one."""
-    present = {part.zfill(4) for part in run.parts(report.table, report.column)}
-    if missing := [period for period in owed if period not in present]:
-        rows = report.made_for(ledger, missing)
-        _publish(run, report, rows, _periods(rows, report.column))
-
-
-def _rebuild(run: Run, report: StoredReport, ledger: DataFrame, affected: Sequence[str]) -> None:
-    """Make the affected periods again, and replace those in which any line has changed."""
-    rebuilt = report.made_for(ledger, affected)
-    stored = _stored(run, report, ledger).where(F.col(report.column).isin(*affected))
-    if changed := _periods(stack([rebuilt.exceptAll(stored), stored.exceptAll(rebuilt)]), report.column):
-        withdrawn = materialize(report.closings(stored).join(report.closings(rebuilt), SHOP_PERIOD, "left_anti"))
-        _publish(run, report, rebuilt, changed)
-        run.log_withdrawn(withdrawn, period="period", report=F.lit(report.name))
-
-
-def _actions(earlier: DataFrame, standing: DataFrame, touched: DataFrame) -> DataFrame:
-    action = (
-        F.when(F.isnull("balance_before"), "issued")
-        .when(F.isnull("balance"), "withdrawn")
-        .when(F.col("is_touched"), "reissued")
-        .otherwise("kept")
-    )
-    return (
-        earlier.select(*SHOP_PERIOD, F.col("balance").alias("balance_before"))
-        .join(standing, SHOP_PERIOD, "full")
-        .join(touched.withColumn("is_touched", F.lit(True)), SHOP_PERIOD, "left")
-        .select(*SHOP_PERIOD, action.alias("action"), "balance_before", *CASH_MEASURES)
-    )
+    def folders(self, periods: list) -> list:
+        """The values of `column` for those of the `_periods` that are this report's."""
+        return [period[self.column] for period in periods if period.report == self.name]
+
+
+REPORTS = (
+    StoredReport("annual", "year", year_period, annual.statement, _annual_closings),
+    StoredReport("monthly", "period", month_period, monthly.statement, _monthly_closings),
+)
+
+
+def _reports_holding(entries: DataFrame, *keys: str) -> DataFrame:
+    """Per key, the `report`, `period` and `year` of the annual and monthly reports that the entries fall in."""
+    reports = unfold(["report", "period"], [(report.name, report.period_of("month_start")) for report in REPORTS])
+    months = dated(entries).select(*keys, month_key()).distinct()
+    return months.select(*keys, reports, F.year("month_start").alias("year")).distinct()
+
+
+def _periods(reports: DataFrame) -> list:
+    """The periods that occur. The calendar bounds their number."""
+    return reports.select("report", "period", "year").distinct().collect()
+
+
+def _years_of(periods: list) -> Column:
+    """True for the entries of the years that the periods span. This reaches the scan."""
+    return in_years(min(period.year for period in periods), max(period.year for period in periods))
+
+
+def _as_purchases(winners: DataFrame) -> DataFrame:
+    return winners.where(~F.col("is_delete")).withColumn("source", F.lit(PURCHASES.table))
+
+
+class _Reissue:
+    """The inputs of one run, and the tables in which runs hand over to each other."""
+
+    def __init__(self, run: Run, data_dir: str):
+        self.run, self.edits = run, read_table(run.spark, data_dir, "compra_edits")
+        self.typed = read_purchases(run.spark, data_dir)
+        self.others = read_ledger(run.spark, data_dir, [COSTS, RECEIPTS])
+        self.pending, self.closings = run.keyed(PENDING_REPORTS), run.keyed(REISSUED_CLOSINGS)
+        self.noted = SeenIds(run, "noted_edits", F.col("edit_id"))
+
+    def _versions(self) -> DataFrame:
+        """Every purchase as typed, and as each of its edits would have it."""
+        return stack([self.typed, self.edits.select("entry_id", "shop_id", *entry_fields(self.edits, PURCHASES))])
+
+    def take_on(self, periods: list) -> None:
+        """Record the closings of new periods as typed, and store their reports, unless some run has done that."""
+        ledger, names = stack([self.typed, self.others]).where(_years_of(periods)), [row.period for row in periods]
+        closings = materialize(catalogue.owed_closings(ledger).where(F.col("period").isin(names)))
+        for report in REPORTS:
+            stored = self.run.parts(report.table, report.column)
+            missing = [row for row in periods if row.report == report.name and str(row[report.column]) not in stored]
+            if made := [row.period for row in missing]:
+                rows = report.statement(ledger.where(report.period_of("ts").isin(made)))
+                self.run.publish(report.table, rows, report.column, report.folders(missing))
+                self.run.log_written(closings.where(F.col("period").isin(made)), period="period", report="report")
+        if self.noted.table.next_batch():
+            # Edits may have been noted before the entries that they correct had arrived.
+            edited = _reports_holding(matching(self._versions(), self.edits, ["entry_id"]), "shop_id")
+            self.pending.upsert(edited.where(F.col("period").isin(names)))
+        self.closings.upsert(closings.withColumns({"action": F.lit("kept"), "balance_before": F.col("balance")}))
+
+    def note_new_edits(self) -> None:
+        """Make the reports pending that new edits affect. An edit that an earlier one outranks affects none."""
+        if (news := self.noted.news(self.edits)) is None:
+            return
+        new = materialize(self.noted.new_rows(self.edits, news).select("edit_id", "entry_id").distinct())
+        rivals = matching(self.edits, new, ["entry_id"])
+        winners = materialize(winning_edits(rivals).join(new, "edit_id", "left_semi"))
+        earlier = winning_edits(rivals.join(new, "edit_id", "left_anti"))
+        before = stack([self.typed.join(earlier, "entry_id", "left_anti"), _as_purchases(earlier)])
+        changed = stack([before.join(winners, "entry_id", "left_semi"), _as_purchases(winners)])
+        self.pending.upsert(_reports_holding(changed, "shop_id"))
+        self.noted.table.upsert(news)
+
+    def _corrected(self, due: DataFrame, periods: list) -> tuple[DataFrame, DataFrame]:
+        """The corrected ledger of the due reports' shops and years, and the reports that hold an edited entry."""
+
+        def concerned(entries: DataFrame) -> DataFrame:
+            in_span = entries.where(_years_of(periods)).withColumn("year", F.year("ts"))
+            return matching(in_span, due, ["shop_id", "year"]).drop("year")
+
+        winners = materialize(winning_edits(matching(self.edits, concerned(self._versions()), ["entry_id"])))
+        typed, edited = concerned(self.typed), concerned(_as_purchases(winners))
+        ledger = stack([typed.join(winners, "entry_id", "left_anti"), edited, concerned(self.others)])
+        touched = _reports_holding(stack([typed.join(winners, "entry_id", "left_semi"), edited]), "shop_id")
+        return materialize(ledger.select("source", "shop_id", "kind", "ts", "category", "millis", "cents")), touched
+
+    def _splice(self, report: StoredReport, due: DataFrame, ledger: DataFrame, folders: list) -> DataFrame:
+        """Make the due reports again and store them among their periods' other rows. Returns their closings."""
+        entries = matching(ledger.withColumn("period", report.period_of("ts")), due, SHOP_PERIOD).drop("period")
+        rows = made = materialize(report.statement(entries).withColumn("run_id", F.lit(self.run.id)))
+        if self.run.parts(report.table, report.column):
+            stored = self.run.read(report.table, made.schema).where(F.col(report.column).isin(folders))
+            rows = stack([made, stored.join(due, ["shop_id", report.column], "left_anti")])
+        self.run.publish(report.table, rows, report.column, folders)
+        return report.closings(made)
+
+    def settle(self, due: DataFrame) -> None:
+        """Issue, reissue or withdraw some of the pending reports."""
+        if not (periods := _periods(due)):
+            return
+        due = materialize(due)
+        ledger, touched = self._corrected(due, periods)
+        standing = stack(
+            self._splice(report, due.where(F.col("report") == report.name), ledger, folders)
+            for report in REPORTS
+            if (folders := report.folders(periods))
+        )
+        earlier = self.closings.read(due.select(SHOP_PERIOD))
+        is_new, is_gone = F.isnull("balance_before"), F.isnull("balance")
+        action = F.when(is_new, "issued").when(is_gone, "withdrawn").when(F.col("is_touched"), "reissued")
+        outcomes = materialize(
+            due.join(earlier.selectExpr(*SHOP_PERIOD, "balance_before", "balance AS last_balance"), SHOP_PERIOD, "left")
+            .join(standing, SHOP_PERIOD, "left")
+            .join(touched.selectExpr(*SHOP_PERIOD, "true AS is_touched"), SHOP_PERIOD, "left")
+            .withColumn("action", action.otherwise("kept"))
+        )
+        self.run.log_written(outcomes.where(~is_gone), period="period", report="report")
+        self.run.log_withdrawn(outcomes.where(is_gone & F.isnotnull("last_balance")), period="period", report="report")
+        self.closings.upsert(outcomes, delete_if=is_new & is_gone)
+        self.pending.upsert(due, delete_if=True)
 
 
 def reissue_corrected_periods(
@@ -116,34 +197,18 @@ def reissue_corrected_periods(
 ) -> DataFrame:
     """Remake the annual and monthly reports that edits of purchases affect, and withdraw those left without any.
 
-    Periods not stored yet are first made from the purchases as typed. Other periods' files, and those in which
-    nothing changes, are left alone. A `year` limits the run to its reports, and a `month` to that one report.
-    Returns what became of each shop's closings, against the purchases as typed.
+    Periods not stored yet are first made from the purchases as typed. After that, only the shops and periods that a new
+    edit affects are computed and logged again; other periods' files are left alone. A `year` limits the run to its
+    reports, and a `month` to that one report. Returns what became of each shop's closings, against the purchases as
+    first typed.
     """
     with Run(spark, "reissue_corrected_periods", output_dir) as run:
-        asked = Periods(year, month)
-        typed = asked.entries(read_purchases(spark, data_dir))
-        others = asked.entries(read_ledger(spark, data_dir, [COSTS, RECEIPTS]))
-        edits = read_table(spark, data_dir, "compra_edits")
-        winners = materialize(winning_edits(edits))
-        edited = asked.entries(winners.where(~F.col("is_delete")).withColumn("source", F.lit(PURCHASES.table)))
-        corrected = stack([typed.join(winners, "entry_id", "left_anti"), edited, others])
-        versions = dated(stack([typed.join(winners, "entry_id", "left_semi"), edited]))
-        months = materialize(versions.select("shop_id", month_key()).distinct())
-        # An earlier run may have reported an edit that has been superseded since, so every edit's period is checked.
-        proposed = dated(asked.entries(edits.select(entry_fields(edits, PURCHASES)))).select(month_key())
-        suspect = stack([months.select("month_start"), proposed])
-        owed = materialize(catalogue.owed_closings(stack([typed, others])))
-
-        outcomes = []
-        for report in [MONTHLY] if month else [ANNUAL, MONTHLY]:
-            earlier = owed.where(F.col("report") == report.name)
-            touched = months.select("shop_id", report.period_of("month_start").alias("period")).distinct()
-            _store_missing(run, report, stack([typed, others]), _periods(earlier))
-            if affected := _periods(suspect.select(report.period_of("month_start").alias("period"))):
-                _rebuild(run, report, corrected, affected)
-            standing = report.closings(_stored(run, report, others))
-            if year is not None:
-                standing = standing.where(F.col("period").isin(f"{year:04d}", *asked.months))
-            outcomes.append(_actions(earlier, standing, touched))
-        return run.replace("reissue_actions", stack(outcomes))
+        asked, job = Periods(year, month), _Reissue(run, data_dir)
+        whole_year = [f"{year:04d}"] if year is not None and month is None else []
+        is_asked = F.lit(True) if year is None else F.col("period").isin(whole_year + asked.months)
+        owed = _reports_holding(asked.entries(job.typed)).where(is_asked)
+        if new_periods := _periods(owed.join(job.closings.read().select("period").distinct(), "period", "left_anti")):
+            job.take_on(new_periods)
+        job.note_new_edits()
+        job.settle(job.pending.read().where(is_asked))
+        return job.closings.read().where(is_asked)

@@ -32,7 +32,7 @@ def forecast(sales: DataFrame, start: date, history_days: int = PATTERN_DAYS) ->
     """
     if history_days < LEVEL_DAYS:
         raise ValueError(f"A forecast needs at least {LEVEL_DAYS} days of history")
-    known = sales.where(during(start - timedelta(history_days), start + timedelta(HORIZON_DAYS)))
+    known = sales.where(during(instant(start - timedelta(history_days)), f"{history_days + HORIZON_DAYS} days"))
     is_past = F.col("day") < start
     past = F.when(is_past, F.col("cents") / 100)
     recent = F.when(F.col("day") >= start - timedelta(LEVEL_DAYS), past)

@@ -28,24 +28,29 @@ def named_items(purchases: DataFrame) -> DataFrame:
     return purchases.withColumn("item", trimmed("item")).where(F.col("item") != "")
 
 
-def during(first: date, stop: date) -> Column:
-    """True from the start of day `first` up to, but not including, day `stop`."""
-    return (F.col("ts") >= instant(first)) & (F.col("ts") < instant(stop))
+def during(start: Column, length: str) -> Column:
+    """True from `start` for a length such as '7 days'. Spark works out the end, which may lie beyond year 9999."""
+    return (F.col("ts") >= start) & (F.col("ts") < start + F.expr(f"INTERVAL {length}"))
+
+
+def in_years(first: int, last: int) -> Column:
+    """True for the entries of some calendar years, both named ones included."""
+    return during(F.make_timestamp_ntz(*map(F.lit, (first, 1, 1, 0, 0, 0))), f"{last - first + 1} years")
 
 
 def in_year(year: int) -> Column:
     """True for the entries of a calendar year."""
-    return during(date(year, 1, 1), date(year + 1, 1, 1))
+    return in_years(year, year)
 
 
 def in_month(year: int, month: int) -> Column:
     """True for the entries of a calendar month."""
-    return during(date(year, month, 1), date(year + month // 12, month % 12 + 1, 1))
+    return during(instant(date(year, month, 1)), "1 month")
 
 
 def in_week(first_day: date) -> Column:
     """True for the entries of seven days, starting on any day of the week."""
-    return during(first_day, first_day + timedelta(days=7))
+    return during(instant(first_day), "7 days")
 
 
 @dataclass(frozen=True)
@@ -101,8 +106,8 @@ class DateRange:
 
     def covers_week(self) -> Column:
         """True for the entries of every Monday-to-Sunday week that the range touches."""
-        first, last = self.start.date(), self.end.date()
-        return during(first - timedelta(days=first.weekday()), last + timedelta(days=7 - last.weekday()))
+        monday = self.start.date() - timedelta(days=self.start.weekday())
+        return during(instant(monday), f"{(self.end.date() - monday).days // 7 + 1} weeks")
 
 
 # The bounds of the date-range report when none are given.

@@ -1,7 +1,11 @@
 """Corrections reach the stored reports of the periods that they affect, and no others."""
 
+import pytest
+from pyspark.sql import functions as F
+
 from balancete.jobs.reissuing import reissue_corrected_periods
 from balancete.jobs.reports import report_annual, report_monthly
+from balancete.sinks.run import Run
 from tests.books import add_rows, entry, purchase, write_tables
 from tests.compare import assert_rows, rows_of
 
@@ -56,3 +60,37 @@ def test_a_period_that_only_a_superseded_edit_reached_is_withdrawn(spark, tmp_pa
     add_rows(data_dir, "compra_edits", [edit(2, "update", MISTYPED | {"data_mov": "2025-03-02"})])
     assert rows_of(reissue_corrected_periods(spark, data_dir, out, year=2025, month=2)) == []
     assert spark.read.parquet(str(out / "report_monthly")).isEmpty()
+
+
+def test_only_the_reports_that_a_new_edit_affects_are_made_and_logged_again(spark, tmp_path):
+    typed = [purchase(f"2025-0{at}-02", 10, entry_id=shop * at, shop_id=shop) for shop in (1, 2) for at in (1, 3)]
+    data_dir, out = write_tables(tmp_path / "in", compras=typed), tmp_path / "out"
+    reissue_corrected_periods(spark, data_dir, out)
+
+    def after(new_edit):
+        """What a run logs, which stored months it writes, and what it returns as changed."""
+        earlier = F.col("run_id").isin([row.run_id for row in spark.read.parquet(str(out / "success_log")).collect()])
+        add_rows(data_dir, "compra_edits", [new_edit])
+        changed = reissue_corrected_periods(spark, data_dir, out).where("action != 'kept'")
+        stored = (spark.read.parquet(str(out / table)).where(~earlier) for table in ("success_log", "report_monthly"))
+        return [sorted(set(rows_of(rows, "shop_id", "period"))) for rows in (*stored, changed)]
+
+    both, last = [(1, "2025"), (1, "2025-01"), (2, "2025"), (2, "2025-03")], edit(9, "update", typed[0])
+    assert after(edit(5, "update", typed[3] | {"entry_id": 1})) == [both, [(2, "2025-03")], both]
+    assert after(last) == [both, both[1::2], both[:2]]
+    assert after(edit(7, "delete", typed[0])) == [[], [], both[:2]]
+    files = set(out.rglob("*"))
+    assert after(last) == [[], [], both[:2]] and set(out.rglob("*")) == files
+    rebuilt = report_monthly(spark, data_dir)
+    assert rows_of(spark.read.parquet(str(out / "report_monthly")), *rebuilt.columns) == rows_of(rebuilt)
+
+
+def test_a_stopped_run_is_completed_by_the_next_even_in_the_last_year_of_the_calendar(spark, tmp_path, monkeypatch):
+    placeholder = purchase("9999-12-31", 20, entry_id=1)
+    edits, out = [edit(1, "update", placeholder | {"total": 30})], tmp_path / "out"
+    data_dir = write_tables(tmp_path / "in", compras=[placeholder], compra_edits=edits)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Run, "log_withdrawn", lambda *given, **named: 1 / 0)
+        reissue_corrected_periods(spark, data_dir, out, year=9999, month=12)
+    actions = rows_of(reissue_corrected_periods(spark, data_dir, out), "period", "action", "balance_before", "balance")
+    assert actions == [(period, "reissued", -20, -30) for period in ("9999", "9999-12")]
