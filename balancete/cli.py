@@ -28,6 +28,8 @@ def _add_options(command: argparse.ArgumentParser, query: Query) -> None:
         kind = (typing.get_args(parameter.annotation) or [parameter.annotation])[0]
         if kind is bool:
             command.add_argument(flag, action="store_true")
+        elif typing.get_origin(parameter.annotation) is Sequence:
+            command.add_argument(flag, type=kind, nargs="+", default=parameter.default)
         else:
             parse = PARSERS.get(kind, kind)
             command.add_argument(flag, type=parse, default=parameter.default, help="default: %(default)s")

@@ -1,5 +1,6 @@
 """Reading dates from spreadsheet cells, without guessing and whatever the session's time zone."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column
@@ -10,6 +11,9 @@ from balancete.functions.columns import ColumnLike, as_column
 # The accepted spellings: yyyy-MM-dd with an optional HH:mm:ss, and slash dates with a four-digit year.
 ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}([ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?\z"
 SLASH_DATE = r"\A([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4})\z"
+# What a lenient reading also accepts: yyyy/MM/dd, and HH:mm or HH:mm:ss after any date.
+YEAR_FIRST_SLASHES = r"\A([0-9]{4})/([0-9]{2})/([0-9]{2})\z"
+TIME_OF_DAY = r"[ T]([01][0-9]|2[0-3]):([0-5][0-9])(?::([0-5][0-9]))?\z"
 
 # Serial days in Excel's 1900 system: the 29 February it invents, 1904-01-01, and the day after year 9999.
 PHANTOM_LEAP_DAY = 60
@@ -22,17 +26,34 @@ def instant(moment: date) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
-def date_from_text(text: ColumnLike, day_first: Column | bool = False) -> Column:
+def _in_formats(text: Column, formats: Sequence[str]) -> list[Column]:
+    """The text as read by each of Spark's datetime patterns. Only the zoned parser can be tried without failing."""
+    patterns = map(F.lit, formats)
+    return [F.when(F.isnotnull(F.try_to_timestamp(text, one)), F.to_timestamp_ntz(text, one)) for one in patterns]
+
+
+def date_from_text(text: ColumnLike, day_first: Column | bool = False, formats: Sequence[str] = ()) -> Column:
     """Trimmed date text as timestamp_ntz; null for other text and for days that don't exist.
 
-    Slash dates are month-first unless `day_first` is true. The other order is never tried.
+    Slash dates are month-first unless `day_first` is true. The other order is never tried. Text that is still unread
+    is given to the `formats` in turn, which are Spark's datetime patterns, such as 'dd.MM.yyyy'.
     """
     text = as_column(text)
     reordered = F.when(F.lit(day_first), "$3-$2-$1").otherwise("$3-$1-$2")
     iso = F.when(text.rlike(ISO_DATE), text).when(
         text.rlike(SLASH_DATE), F.regexp_replace(text, F.lit(SLASH_DATE), reordered)
     )
-    return iso.try_cast("timestamp_ntz")
+    return F.coalesce(iso.try_cast("timestamp_ntz"), *_in_formats(text, formats))
+
+
+def lenient_date(text: ColumnLike, day_first: Column | bool = False, formats: Sequence[str] = ()) -> Column:
+    """Like `date_from_text`, but also for yyyy/MM/dd, and with HH:mm or HH:mm:ss after a date in any spelling."""
+    text = as_column(text)
+    day = F.regexp_replace(text, TIME_OF_DAY, "")
+    midnight = date_from_text(F.regexp_replace(day, YEAR_FIRST_SLASHES, "$1-$2-$3"), day_first, formats)
+    clock = (F.zeroifnull(F.nullif(F.regexp_extract(text, TIME_OF_DAY, at), F.lit("")).cast("int")) for at in (1, 2, 3))
+    timed = F.when(~day.contains(":"), midnight + F.make_dt_interval(F.lit(0), *clock))
+    return F.coalesce(timed, *_in_formats(text, formats))
 
 
 def is_ambiguous(text: ColumnLike) -> Column:

@@ -15,6 +15,8 @@ QUANTITY_SCALE = 3
 
 # Sign, digits, decimal point and exponent, with plain spaces around. '1,50' and 'R$ 9,00' don't match.
 NUMERIC_TEXT = r"\A *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
+# Money as Brazilians write it: 'R$ -1.234,5'. Only the digits and the decimal comma are required.
+BRAZILIAN_MONEY = r"\A(R\$)? *-?([0-9]+|[0-9]{1,3}(\.[0-9]{3})+),[0-9]{1,2}\z"
 
 
 def _scaled(approximate: Column, exact: Column, scale: int) -> Column:
@@ -37,6 +39,13 @@ def scaled_text(text: ColumnLike, scale: int) -> Column:
     return F.when(text.rlike(NUMERIC_TEXT), _scaled(text.try_cast("double"), text, scale))
 
 
+def lenient_cents(text: ColumnLike) -> Column:
+    """The cents of numeric text or of money in Brazilian style; null for anything else."""
+    text = as_column(text)
+    plain = F.when(text.rlike(BRAZILIAN_MONEY), F.translate(text, ",.R$ ", ".")).otherwise(text)
+    return scaled_text(plain, MONEY_SCALE)
+
+
 def reais(cents: ColumnLike) -> Column:
     """Cents as decimal(18,2) reais."""
     return (as_column(cents) * F.expr("0.01BD")).cast("decimal(18,2)")

@@ -1,5 +1,6 @@
 """Jobs that load entries into stored tables, and keep those tables current."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,9 +16,10 @@ from balancete.operators.totals import months_side_by_side
 from balancete.sinks.keyed import Keyed, KeyedTable
 from balancete.sinks.run import Run
 from balancete.sinks.seen import SeenIds
-from balancete.sources.exported import exported_entries
+from balancete.sources.exported import ORIGIN, exported_entries
 from balancete.sources.headed import read_csv_sheet
 from balancete.sources.ledger import published_fields, read_ledger, read_purchases
+from balancete.sources.repairs import repaired_cells, reread_entries
 from balancete.sources.sheets import ALL_SHEETS, CASH_SHEETS, Sheet
 from balancete.sources.tables import has_table, read_table
 from balancete.storage import materialize
@@ -62,22 +64,41 @@ def load_ledger(
         return run.replace("ledger", ledger)
 
 
-def load_exported_sheets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_exported_sheets(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, date_formats: Sequence[str] = ()
+) -> DataFrame:
     """Load sheets exported as text, returning every row's outcome.
 
     Loaded rows go to `exported_ledger`, and refused ones to `exported_quarantine` with their raw cells.
+    `date_formats` are further spellings to accept, as Spark's datetime patterns.
     """
     with Run(spark, "load_exported_sheets", output_dir) as run:
         is_loaded = F.col("status") == "loaded"
-        rows = exported_entries(read_table(spark, data_dir, "sheet_rows"))
+        rows = exported_entries(read_table(spark, data_dir, "sheet_rows"), date_formats)
         rows = materialize(rows.withColumn("cells", F.when(~is_loaded, F.col("cells"))))
-        origin = ["sheet_id", "row_no", "shop_id"]
-        outcomes = rows.select(*origin, "status", "kind", *published_fields())
+        outcomes = rows.select(*ORIGIN, "status", "kind", *published_fields())
         run.replace("exported_ledger", outcomes.where(is_loaded).drop("status"))
-        run.replace("exported_quarantine", rows.where(~is_loaded).select(*origin, "sheet_name", "status", "cells"))
+        run.replace("exported_quarantine", rows.where(~is_loaded).select(*ORIGIN, "sheet_name", "status", "cells"))
         return outcomes
 
 
+def repair_exported_cells(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, date_formats: Sequence[str] = ()
+) -> DataFrame:
+    """Recover other date spellings, unflagged day-first dates and Brazilian-style money, listing every repair.
+
+    The rows that `load_exported_sheets` loads, or refuses for their date alone, are read again and go to
+    `repaired_ledger`. Those whose date stays unreadable go to `unresolved_rows` with their raw cells; an unreadable
+    amount only leaves its entry unpriced. `date_formats` are further spellings, as Spark's datetime patterns.
+    """
+    with Run(spark, "repair_exported_cells", output_dir) as run:
+        rows = reread_entries(read_table(spark, data_dir, "sheet_rows"), date_formats)
+        has_bad_date = F.isnotnull("date") & F.isnull("ts")
+        run.replace("repaired_ledger", rows.where(~has_bad_date).select(*ORIGIN, "kind", *published_fields()))
+        run.replace("unresolved_rows", rows.where(has_bad_date).select(*ORIGIN, "sheet_name", "cells"))
+        return run.replace("cell_repairs", repaired_cells(rows))
+
+
 def merge_edits(purchases: KeyedTable, edits: DataFrame) -> None:
     """Merge one batch of edits. The table keeps the later edit of an entry, whichever came first."""
     winners = winning_edits(edits).select("entry_id", "shop_id", *published_fields(), *EDIT_ORDER, "is_delete")

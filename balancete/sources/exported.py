@@ -1,5 +1,7 @@
 """Sheets exported as rows of text cells, in which row 1 holds the headers."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from balancete.functions.labels import phrase
 from balancete.functions.text import trimmed, trimmed_or_null, unless_blank
 from balancete.sources.sheets import ALL_SHEETS, FIELDS, match_headers
 
+ORIGIN = ("sheet_id", "row_no", "shop_id")
+
 
 def _header_rows(exported: DataFrame) -> DataFrame:
     headers = exported.where(F.col("row_no") == 1)
@@ -36,7 +40,7 @@ def clean_headers(exported: DataFrame) -> DataFrame:
     )
 
 
-def date_cells(exported: DataFrame, strict: bool = False) -> DataFrame:
+def date_cells(exported: DataFrame, strict: bool = False, date_formats: Sequence[str] = ()) -> DataFrame:
     """Each row's cell in the sheet's leftmost date column, parsed: 'ok', 'blank' or 'bad'.
 
     With `strict`, a bad date fails the query and is named in the error.
@@ -54,7 +58,7 @@ def date_cells(exported: DataFrame, strict: bool = False) -> DataFrame:
         .join(date_columns, "sheet_id")
         .withColumn("raw_text", _cell("date_at"))
         .withColumn("text", trimmed_or_null("raw_text"))
-        .withColumn("ts", date_from_text("text", F.col("day_first")))
+        .withColumn("ts", date_from_text("text", F.col("day_first"), date_formats))
         .withColumns({"status": status, "ambiguous": is_ambiguous("text")})
         .select("sheet_id", "row_no", "raw_text", "status", "ts", "ambiguous")
     )
@@ -66,11 +70,11 @@ def date_cells(exported: DataFrame, strict: bool = False) -> DataFrame:
     return parsed.where(F.assert_true(F.col("status") != "bad", complaint).isNull())
 
 
-def exported_entries(exported: DataFrame) -> DataFrame:
-    """Every row below the headers with its raw `cells`, its `status` and, if 'loaded', its ledger fields.
+def exported_fields(exported: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
+    """Every row below the headers with its `status`, its non-blank cells by field, and the values read from them.
 
-    The other statuses are 'unknown_sheet', 'bad_header', 'empty' and 'bad_date'. Headers are matched
-    once per sheet, and only the column positions are joined to the rows.
+    The status is 'unknown_sheet', 'bad_header', 'empty', 'bad_date' or 'loaded'. Headers are matched once per sheet,
+    and only the column positions are joined to the rows.
     """
     known_names = [sheet.name for sheet in ALL_SHEETS]
     sheets = exported.select("sheet_id", "sheet_name").distinct().join(_header_rows(exported), "sheet_id")
@@ -86,18 +90,23 @@ def exported_entries(exported: DataFrame) -> DataFrame:
         .when(F.isnotnull("date") & F.isnull("ts"), "bad_date")
         .otherwise("loaded")
     )
-    fields = {
-        **{name: F.col(name) for name in ("kind", "ts", "category", "item")},
+    values = {
+        "ts": date_from_text("date_text", F.col("day_first"), date_formats),
         "millis": money.scaled_text("quantity", money.QUANTITY_SCALE),
         "cents": money.scaled_text("amount", money.MONEY_SCALE),
     }
-    loaded = [F.when(F.col("status") == "loaded", value).alias(name) for name, value in fields.items()]
     return (
         _body_rows(exported, "shop_id", "sheet_name")
         .join(layouts, ["sheet_id", "sheet_name"], "left")
         .withColumns({field: unless_blank(_cell(f"{field}_at")) for field in FIELDS})
-        .withColumn("date", trimmed("date"))
-        .withColumn("ts", date_from_text("date", F.col("day_first")))
-        .withColumn("status", status)
-        .select("sheet_id", "row_no", "shop_id", "sheet_name", "cells", "status", *loaded)
+        .withColumn("date_text", trimmed("date"))
+        .withColumns(values)
+        .select(*ORIGIN, "sheet_name", "day_first", "cells", status.alias("status"), "kind", *FIELDS, *values)
     )
+
+
+def exported_entries(exported: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
+    """Every row below the headers with its raw `cells`, its `status` and, if 'loaded', its ledger fields."""
+    fields = ("kind", "ts", "category", "item", "millis", "cents")
+    loaded = [F.when(F.col("status") == "loaded", F.col(name)).alias(name) for name in fields]
+    return exported_fields(exported, date_formats).select(*ORIGIN, "sheet_name", "cells", "status", *loaded)

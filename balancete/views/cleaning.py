@@ -1,5 +1,7 @@
 """What cleaning does to typed headers, dates, amounts and item names, each beside the raw text."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,12 +19,15 @@ def trim_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     return exported.clean_headers(read_table(spark, data_dir, "sheet_rows"))
 
 
-def parse_dates(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
+def parse_dates(
+    spark: SparkSession, data_dir: str, *, strict: bool = False, date_formats: Sequence[str] = ()
+) -> DataFrame:
     """The date cells of exported sheets as timestamps, exposing bad and ambiguous ones.
 
-    With `strict`, a bad date fails the query and is named in the error.
+    With `strict`, a bad date fails the query and is named in the error. `date_formats` are further spellings to accept,
+    as Spark's datetime patterns.
     """
-    return exported.date_cells(read_table(spark, data_dir, "sheet_rows"), strict)
+    return exported.date_cells(read_table(spark, data_dir, "sheet_rows"), strict, date_formats)
 
 
 def coerce_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
