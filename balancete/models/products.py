@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from balancete.analysis.prices import has_unit_price
 from balancete.functions import money
 from balancete.functions.columns import ColumnLike
-from balancete.functions.text import folded
+from balancete.functions.text import folded, trimmed
 from balancete.operators import spelling
 from balancete.operators.filters import dated, named_items
 from balancete.operators.joins import look_up
@@ -19,6 +19,7 @@ from balancete.operators.ordered import exact_medians
 from balancete.operators.totals import sums, totals_by
 from balancete.sinks.run import Run
 from balancete.sources.ledger import read_purchases
+from balancete.sources.tables import has_table, read_table
 from balancete.storage import materialize
 
 # A remark is in brackets, or follows a semicolon, an arrow, a spaced dash or a line break.
@@ -144,6 +145,37 @@ def match_items(purchases: DataFrame) -> DataFrame:
     )
 
 
+def judged_pairs(checks: DataFrame, matches: DataFrame) -> DataFrame:
+    """Each pair of trimmed names that people have judged: their verdict `same_product`, and the products matched.
+
+    A pair counts once, in either order, with the verdict that most gave. Left out are pairs on which people were unsure
+    or evenly split, and those whose names are equal, null or not among the matches.
+    """
+    one, other = trimmed("item_a"), trimmed("item_b")
+    lead = F.count_if("same_product") - F.count_if(~F.col("same_product"))
+    pairs = (
+        checks.where(one != other)
+        .groupBy(F.least(one, other).alias("item_a"), F.greatest(one, other).alias("item_b"))
+        .agg((F.nullifzero(lead) > 0).alias("same_product"))
+        .dropna()
+    )
+    for side in "ab":
+        products = matches.selectExpr(f"item AS item_{side}", f"product AS product_{side}")
+        pairs = look_up(pairs, products, [f"item_{side}"])
+    return pairs.select("item_a", "item_b", "same_product", "product_a", "product_b")
+
+
+def match_accuracy(judged: DataFrame) -> DataFrame:
+    """One row with the number of `judged_pairs`, and the matching's `precision` and `recall`, where they have any."""
+    is_same, is_joined = F.col("same_product"), F.col("product_a") == F.col("product_b")
+    right = F.count_if(is_same & is_joined)
+    return judged.agg(
+        F.count("*").alias("pairs"),
+        F.try_divide(right, F.count_if(is_joined)).alias("precision"),
+        F.try_divide(right, F.count_if(is_same)).alias("recall"),
+    )
+
+
 def price_comparison(purchases: DataFrame, matches: DataFrame) -> DataFrame:
     """Each shop's yearly price for a kilo, litre or piece of a product, whatever the pack, beside the median shop's."""
     market = ["product", "unit", "year"]
@@ -170,10 +202,18 @@ def price_comparison(purchases: DataFrame, matches: DataFrame) -> DataFrame:
 
 
 def match_items_to_products(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Match every item name to a shared product, seeing through brands, packs, lots, remarks and typos."""
+    """Match every item name to a shared product, seeing through brands, packs, lots, remarks and typos.
+
+    If the input has `item_checks`, the matching is scored on those verdicts, which it never learns from. The score goes
+    to `match_accuracy`, and the pairs on which people disagree with it to `disputed_matches`.
+    """
     with Run(spark, "match_items_to_products", output_dir) as run:
         matches = run.replace("item_products", match_items(read_purchases(spark, data_dir)))
         run.replace("products", matches.groupBy("product").agg(F.count("*").alias("spellings"), *sums("entries")))
+        if has_table(spark, data_dir, "item_checks"):
+            judged = materialize(judged_pairs(read_table(spark, data_dir, "item_checks"), matches))
+            run.replace("match_accuracy", match_accuracy(judged))
+            run.replace("disputed_matches", judged.where("same_product != (product_a = product_b)"))
         return matches
 
 

@@ -39,6 +39,7 @@ SCHEMAS = {
         "run_id bigint, shop_id bigint, report string, ano int, mes int, outcome string, "
         "logged_at timestamp_ntz, log_text string"
     ),
+    "item_checks": "check_id bigint, item_a string, item_b string, same_product boolean, checked_at timestamp_ntz",
 }
 
 # How much input one micro-batch takes for each core of the cluster.
