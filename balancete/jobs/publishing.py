@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from balancete.functions.dates import instant
 from balancete.jobs.loading import DEFAULT_CUT_OFF
-from balancete.operators.filters import DEFAULT_END, DEFAULT_START, DateRange
+from balancete.operators.filters import DEFAULT_END, DEFAULT_START, DateRange, Periods
 from balancete.operators.statements import CASH_MEASURES
 from balancete.plans import catalogue, documents, pages
 from balancete.plans.catalogue import REPORT
@@ -114,16 +114,25 @@ def print_report(
     output_dir: str | None = None,
     *,
     report: str = "annual",
+    year: int | None = None,
+    month: int | None = None,
     lines_per_page: int = 40,
     start: datetime = DEFAULT_START,
     end: datetime = DEFAULT_END,
     prior_sunday: bool = False,
 ) -> DataFrame:
-    """Set one of the twelve reports as numbered pages of text, ready to send to each shop."""
+    """Set one of the twelve reports as numbered pages of text, ready to send to each shop.
+
+    A report by year or month can be printed for one `year`, and one by month for one `month` of it. Only those
+    entries are read, and the pages go to a table of their own, such as `pages_2025_04`, instead of to `pages`.
+    """
     with Run(spark, "print_report", output_dir) as run:
         known = {document.name: document for document in documents.all_documents(DateRange(start, end), prior_sunday)}
         if report not in known:
             raise ValueError(f"There is no report '{report}'. Choose from: {', '.join(known)}")
-        lines = materialize(known[report].lines(read_ledger(spark, data_dir, optional=OPTIONAL_SHEETS)))
-        printed = pages.paginate(lines, lines_per_page).drop("report")
-        return run.replace_part("pages", printed, "report", report)
+        document, periods = known[report], Periods(year, month)
+        if (year and not document.grain) or (month and document.grain != "month"):
+            raise ValueError(f"The report '{report}' is not made by {'month' if month else 'year'}")
+        lines = materialize(document.lines(periods.entries(read_ledger(spark, data_dir, optional=OPTIONAL_SHEETS))))
+        table = "_".join(["pages", *(f"{number:02d}" for number in (year, month) if number)])
+        return run.replace_part(table, pages.paginate(lines, lines_per_page).drop("report"), "report", report)

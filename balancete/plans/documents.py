@@ -267,11 +267,15 @@ def _overall_spend(ledger: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Document:
-    """A report's name, what drafts its lines, and its outline: the parts in order, each with its sections."""
+    """A report's name, what drafts its lines, and its outline: the parts in order, each with its sections.
+
+    `grain` is 'year' or 'month' if the report is a document for each of those.
+    """
 
     name: str
     draft: Callable[[DataFrame], DataFrame]
     outline: Sequence[Sequence[str]]
+    grain: str | None = None
 
     def lines(self, ledger: DataFrame) -> DataFrame:
         """The lines of this report for every shop and period, in `LINE_SCHEMA`."""
@@ -286,15 +290,15 @@ def all_documents(span: DateRange, prior_sunday: bool = False) -> list[Document]
     item_parts = [["total", "top_item", "top_category"], ["week_total", "week_item"], ["category"]]
     range_parts = [["purchase", "week_total", "cost", "receipt"], ["closing"]]
     return [
-        Document("monthly_items", _monthly_items, item_parts),
+        Document("monthly_items", _monthly_items, item_parts, "month"),
         Document("weekly_spend", partial(_weekly_spend, prior_sunday=prior_sunday), [["total", "category", "item"]]),
         Document("overall_spend", _overall_spend, [["total", "category", "item"]]),
-        Document("monthly", _monthly, [["week"], ["cost", "receipt", "closing"]]),
-        Document("monthly_outflow", _monthly_outflow, [["week"], ["cost", "closing"]]),
-        Document("monthly_categories", _monthly_categories, [["total", "category"]]),
-        Document("annual", _annual, [["month", "comment"], ["summary", "growth"], ["closing"]]),
+        Document("monthly", _monthly, [["week"], ["cost", "receipt", "closing"]], "month"),
+        Document("monthly_outflow", _monthly_outflow, [["week"], ["cost", "closing"]], "month"),
+        Document("monthly_categories", _monthly_categories, [["total", "category"]], "month"),
+        Document("annual", _annual, [["month", "comment"], ["summary", "growth"], ["closing"]], "year"),
         Document("range", partial(_date_range, span=span), range_parts),
-        Document("dashboard", _dashboard, [["purchases", "costs", "receipts"]]),
+        Document("dashboard", _dashboard, [["purchases", "costs", "receipts"]], "year"),
         Document("profit_highlights", _profit_highlights, [["month"], ["outflow"], ["peak", "closing"]]),
         Document("profit", _profit, [["month"], ["closing"]]),
         Document("sales_vs_expenses", _sales_vs_expenses, [["week"], ["month"]]),

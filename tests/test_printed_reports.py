@@ -2,8 +2,10 @@
 
 import pytest
 
+from balancete.jobs import publishing
 from balancete.jobs.publishing import print_report
 from tests.books import entry, purchase, write_tables
+from tests.compare import rows_of
 
 APRIL = ["Total Comprado: R$ 30,00", "Total Custos: R$ 20,00", "Total Recebido: R$ 100,00"]
 MAY = ["Total Comprado: R$ 0,00", "Total Custos: R$ 0,00", "Total Recebido: R$ 25,00"]
@@ -134,3 +136,23 @@ def test_whole_text(spark, book, report):
 def test_weeks_can_be_named_by_the_sunday_before_them(spark, book):
     printed = print_report(spark, book, report="weekly_spend", prior_sunday=True).first().text
     assert printed == page(*EXPECTED["weekly_spend"]).replace("2025-04-27", "2025-04-20")
+
+
+def test_one_year_or_month_is_printed_from_its_entries_alone(spark, tmp_path, monkeypatch):
+    bought = [purchase(day, 10, "Frios") for day in ("2024-04-02", "2025-04-02", "2025-05-02")]
+    data_dir, out = write_tables(tmp_path / "in", compras=bought), tmp_path / "out"
+    whole = dict(rows_of(print_report(spark, data_dir, out, report="monthly_categories"), "period", "text"))
+    assert rows_of(print_report(spark, data_dir, out, year=2024), "period") == [("2024",)]
+
+    stored = []
+    monkeypatch.setattr(publishing, "materialize", lambda lines: stored.append(lines) or lines)
+    april = print_report(spark, data_dir, out, report="monthly_categories", year=2025, month=4)
+    assert rows_of(april, "period", "text") == [("2025-04", whole["2025-04"])]
+    assert "GreaterThanOrEqual(data_mov,2025-04-01" in stored[0]._jdf.queryExecution().executedPlan().toString()
+    assert spark.read.parquet(str(out / "pages")).count() == 3
+
+
+@pytest.mark.parametrize(("report", "month"), [("annual", 4), ("overall_spend", None)])
+def test_a_period_that_the_report_does_not_have_is_refused(spark, book, report, month):
+    with pytest.raises(ValueError, match="is not made by"):
+        print_report(spark, book, report=report, year=2025, month=month)
