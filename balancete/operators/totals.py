@@ -1,6 +1,7 @@
 """Sums of ledger entries. Each is a single hash aggregate, combined inside tasks before the shuffle."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,19 @@ from balancete.sources.sheets import RECEIPTS, Sheet
 SHOP = ("shop_id",)
 
 
+def per_book(plan: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Give a plan that works per shop the option `by`: other columns that tell books apart, which may hold nulls."""
+
+    @wraps(plan)
+    def for_books(rows: DataFrame, *options: object, by: Sequence[str] = SHOP, **named: object) -> DataFrame:
+        if tuple(by) == SHOP:
+            return plan(rows, *options, **named)
+        report = plan(rows.withColumn("shop_id", F.struct(*by)), *options, **named)
+        return report.select("shop_id.*", *report.drop("shop_id", *by).columns)
+
+    return for_books
+
+
 def total(value: ColumnLike) -> Column:
     """A sum that is 0, not null, when there is nothing to add."""
     return F.coalesce(F.sum(value), F.lit(0))

@@ -8,7 +8,7 @@ from balancete.functions.labels import brl
 from balancete.operators import statements
 from balancete.operators.filters import dated, is_from
 from balancete.operators.statements import CASH_MEASURES
-from balancete.operators.totals import totals_by_month
+from balancete.operators.totals import per_book, totals_by_month
 from balancete.sources.sheets import CASH_SHEETS, PURCHASES
 
 
@@ -22,6 +22,7 @@ def monthly_series(ledger: DataFrame) -> DataFrame:
     return months.withColumn("series", F.concat("kind", F.lit("s")))
 
 
+@per_book
 def selectable_series(ledger: DataFrame) -> DataFrame:
     """The series of every year that can be chosen: those with a purchase. The latest `is_default`."""
     months = monthly_series(ledger).withColumn("bought", is_from(PURCHASES)).repartition("shop_id")
@@ -35,6 +36,7 @@ def chosen_series(series: DataFrame, year: int | None = None) -> DataFrame:
     return series.where(F.col("is_default") if year is None else F.col("year") == year).drop("is_default")
 
 
+@per_book
 def year_selector(ledger: DataFrame) -> DataFrame:
     """The years that each shop can choose from."""
     years = dated(ledger, [PURCHASES]).select("shop_id", F.year("ts").alias("year")).distinct()
@@ -56,6 +58,7 @@ def requested_series(series: DataFrame, requests: DataFrame) -> DataFrame:
     return asked.join(offers, "choice", "left").drop("choice")
 
 
+@per_book
 def cards(ledger: DataFrame) -> DataFrame:
     """Each purchase year's totals and balance, as figures and as printed."""
     years = statements.purchase_years(ledger).select(

@@ -13,7 +13,7 @@ from balancete.operators.filters import DateRange, dated, is_from
 from balancete.operators.joins import matching
 from balancete.operators.ordered import scan_groups
 from balancete.operators.statements import CASH_MEASURES
-from balancete.operators.totals import SHOP, side_by_side, sums, total
+from balancete.operators.totals import SHOP, per_book, side_by_side, sums, total
 from balancete.sources.sheets import CASH_SHEETS, COSTS, PURCHASES, RECEIPTS
 
 WEEK = ("shop_id", "week_start")
@@ -48,6 +48,7 @@ def closing(ledger: DataFrame, span: DateRange) -> DataFrame:
     return statements.with_balance(totals.where("has_purchases"))
 
 
+@per_book
 def statement(ledger: DataFrame, span: DateRange, clip_weeks: bool = False) -> DataFrame:
     """Each week's purchase shares and total, its costs and receipts, and the range's closing.
 

@@ -16,7 +16,7 @@ from balancete.operators import statements
 from balancete.operators.breakdowns import labelled_shares, numbered, with_week_no
 from balancete.operators.filters import dated, is_from
 from balancete.operators.ordered import ranked
-from balancete.operators.totals import month_key, sums
+from balancete.operators.totals import month_key, per_book, sums
 from balancete.sources.sheets import CASH_SHEETS, COSTS, OUTFLOW_SHEETS, PURCHASES, Sheet
 
 MONTH = ("shop_id", "month_start")
@@ -68,6 +68,7 @@ def _report(sections: Sequence[DataFrame], week: str | None, *figures: ColumnLik
     return stack(sections).select("shop_id", period, "section", *weeks, "seq", "label", *figures)
 
 
+@per_book
 def statement(ledger: DataFrame, weeks_by_date: bool = False) -> DataFrame:
     """Numbered weeks with ranked purchase categories, the cost and receipt mix, and the closing balance.
 
@@ -77,6 +78,7 @@ def statement(ledger: DataFrame, weeks_by_date: bool = False) -> DataFrame:
     return _report([_mix_sections(totals, statements.CASH_MEASURES)], "week_no", money.amount(), "pct")
 
 
+@per_book
 def outflow(ledger: DataFrame) -> DataFrame:
     """The purchase mix of each week, the cost mix, and the total that went out."""
     totals = _by_week_and_category(ledger, OUTFLOW_SHEETS, iso_week())
@@ -84,6 +86,7 @@ def outflow(ledger: DataFrame) -> DataFrame:
     return _report([lines], "iso_week", money.amount(), "pct")
 
 
+@per_book
 def categories(ledger: DataFrame) -> DataFrame:
     """The month's purchases, and each category's share of the labelled ones, in label order."""
     totals = dated(ledger, [PURCHASES]).groupBy("shop_id", month_key(), "category").agg(*sums("cents"))
@@ -135,6 +138,7 @@ def _money_sections(weekly_categories: DataFrame) -> DataFrame:
     )
 
 
+@per_book
 def items(ledger: DataFrame) -> DataFrame:
     """The total, the most-bought item, the costliest category, each week's items, and the categories."""
     # A filter on the summed `millis` cannot be pushed into the aggregate, so all branches share its one scan.

@@ -12,7 +12,7 @@ from balancete.operators import statements
 from balancete.operators.breakdowns import numbered
 from balancete.operators.filters import dated
 from balancete.operators.statements import PEAK_NAMES, PROFIT_MEASURES
-from balancete.operators.totals import SHOP, month_key, side_by_side, sums, with_month_names
+from balancete.operators.totals import SHOP, month_key, per_book, side_by_side, sums, with_month_names
 from balancete.sources.sheets import PROFIT_SHEETS, SIMPLE_BOOK
 
 ALL_TIME = "all"
@@ -23,6 +23,7 @@ def _with_all_time(months: DataFrame) -> DataFrame:
     return lines.withColumn("is_month", F.col("period") != ALL_TIME)
 
 
+@per_book
 def highlights(ledger: DataFrame) -> DataFrame:
     """Each purchase month's profit and share of outflow, flags on the peak months, and a closing."""
     months, is_month = ["shop_id", "is_month"], F.col("is_month")
@@ -40,6 +41,7 @@ def highlights(ledger: DataFrame) -> DataFrame:
     )
 
 
+@per_book
 def months_checked_for_sales(ledger: DataFrame) -> DataFrame:
     """The purchase months, with `keeps_sales`: whether the shop has any sales row, even an undated one."""
     months = side_by_side(ledger, PROFIT_SHEETS, "shop_id", month_key())
@@ -48,6 +50,7 @@ def months_checked_for_sales(ledger: DataFrame) -> DataFrame:
     return statements.with_profit(with_month_names(listed))
 
 
+@per_book
 def plain(months: DataFrame) -> DataFrame:
     """From `months_checked_for_sales`: the profit per month and in total, for the shops that keep sales."""
     is_month = F.col("is_month")
@@ -59,6 +62,7 @@ def plain(months: DataFrame) -> DataFrame:
     ).withColumn("profit_text", amount_line(caption, "profit", brl_plain))
 
 
+@per_book
 def shops_without_sales(months: DataFrame) -> DataFrame:
     """From `months_checked_for_sales`: the shops that `plain` refuses."""
     return months.where(~F.col("keeps_sales")).select("shop_id").distinct()
@@ -94,6 +98,7 @@ def net_by_period(ledger: DataFrame) -> DataFrame:
     )
 
 
+@per_book
 def sales_vs_expenses(ledger: DataFrame) -> DataFrame:
     """`net_by_period` in reais, with each grain's periods numbered by date."""
     lines = numbered(net_by_period(ledger), ["shop_id", "grain"], "first_day")

@@ -11,7 +11,7 @@ from balancete.functions.periods import prior_sunday_week, sunday_week
 from balancete.functions.text import trimmed
 from balancete.operators.filters import dated, is_from
 from balancete.operators.ordered import ranked
-from balancete.operators.totals import SHOP, sums
+from balancete.operators.totals import SHOP, per_book, sums
 from balancete.sources.sheets import PURCHASES
 
 
@@ -38,6 +38,7 @@ def breakdown(purchases: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+@per_book
 def overall(ledger: DataFrame) -> DataFrame:
     """Each shop's spend over all time, undated purchases included."""
     return breakdown(ledger.where(is_from(PURCHASES)), SHOP).select(
@@ -45,6 +46,7 @@ def overall(ledger: DataFrame) -> DataFrame:
     )
 
 
+@per_book
 def weekly(ledger: DataFrame, prior_sunday: bool = False) -> DataFrame:
     """Each shop's spend per Sunday-to-Saturday week, named `week_start`.
 
