@@ -76,7 +76,8 @@ def _starts_chunk(data: np.ndarray) -> np.ndarray:
 class ByteBpe:
     """A byte-level vocabulary as the column functions `encode` and `decode`.
 
-    They work row by row without a shuffle, so repeated rows, other columns and empty tables are unaffected.
+    They work row by row without a shuffle, so repeated rows, other columns and empty tables are unaffected. A text is
+    encoded in one task, which needs about 20 times its size in memory.
     """
 
     def __init__(self, rank_file: str | PathLike):

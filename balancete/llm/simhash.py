@@ -140,7 +140,7 @@ def near_copy_groups(docs: DataFrame, *, shingle_words: int = SHINGLE_WORDS, rad
 
     Fingerprints link at `radius` or fewer differing bits. Null and blank texts are copies of each other. Every
     row is returned, repeated ones too; `component_id` is null only in a group with no id at all. An empty
-    table gives an empty one.
+    table gives an empty one. A text is fingerprinted in one task, which needs about 20 times its size in memory.
     """
     members = _members(docs, shingle_words, radius)
     return attach(docs, members.select("key", "fingerprint", F.col("first.doc_id").alias("component_id")))

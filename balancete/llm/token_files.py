@@ -134,6 +134,7 @@ def write_token_files(
     The texts are shuffled once, into ranges of about `shard_bytes`, and each task streams its range into a file.
     A null or empty text is just the end id. Null ids come last, rows with the same id are ordered by a hash of
     their text, and repeated rows are all written. Other columns are ignored. An empty table gives no shards.
+    A long text spans many sequences, but is encoded in one task, which needs about 20 times its size in memory.
     """
     spark = docs.sparkSession
     definition = Path(tokenizer_file).read_text(encoding="utf-8")

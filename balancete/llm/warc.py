@@ -110,7 +110,8 @@ def write_warc(
     Of the pages with the same payload of at least `min_revisit_bytes`, that with the smallest id is a response,
     and the others are revisits of it, without a body. A null html is an empty payload, and a null or empty URL is
     `about:blank`. A page without an id is never revisited, and rows that repeat the first page's id and payload
-    are responses too. Other columns are ignored. An empty table gives no archives.
+    are responses too. Other columns are ignored. An empty table gives no archives. A page is one record, so its task
+    needs a few times its size in memory.
     """
     spark = pages.sparkSession
     folder = new_folder(spark, folder)
