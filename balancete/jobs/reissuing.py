@@ -1,8 +1,8 @@
 """Bringing the stored annual and monthly reports into line with corrected purchases, one shop and period at a time.
 
-Each new edit makes the reports pending that held its entry before, or hold it now. A pending report is made again
-and spliced into its period's folder, and only then is it struck off. So a run that stops, or that covers only some
-periods, leaves the rest to a later one, and a run with nothing new writes nothing.
+Each new edit makes the reports pending that held its entry before, or hold it now, and so does an entry typed late.
+A pending report is made again and spliced into its period's folder, and only then is it struck off. So a run that
+stops, or that covers only some periods, leaves the rest to a later one, and a run with nothing new writes nothing.
 """
 
 from collections.abc import Callable
@@ -102,11 +102,17 @@ class _Reissue:
         self.typed = read_purchases(run.spark, data_dir)
         self.others = read_ledger(run.spark, data_dir, [COSTS, RECEIPTS])
         self.pending, self.closings = run.keyed(PENDING_REPORTS), run.keyed(REISSUED_CLOSINGS)
-        self.noted = SeenIds(run, "noted_edits", F.col("edit_id"))
+        self.noted_edits = SeenIds(run, "noted_edits", F.col("edit_id"))
+        self.noted_entries = SeenIds(run, "noted_entries", F.col("entry_id"), F.col("source"))
 
-    def _versions(self) -> DataFrame:
-        """Every purchase as typed, and as each of its edits would have it."""
-        return stack([self.typed, self.edits.select("entry_id", "shop_id", *entry_fields(self.edits, PURCHASES))])
+    def note_new_entries(self) -> None:
+        """Make the reports pending that have gained entries since closings were first recorded."""
+        ledger = stack([self.typed, self.others])
+        if (news := self.noted_entries.news(ledger)) is None:
+            return
+        if self.closings.next_batch():
+            self.pending.upsert(_reports_holding(self.noted_entries.new_rows(ledger, news), "shop_id"))
+        self.noted_entries.table.upsert(news)
 
     def take_on(self, periods: list) -> None:
         """Record the closings of new periods as typed, and store their reports, unless some run has done that."""
@@ -119,37 +125,35 @@ class _Reissue:
                 rows = report.statement(ledger.where(report.period_of("ts").isin(made)))
                 self.run.publish(report.table, rows, report.column, report.folders(missing))
                 self.run.log_written(closings.where(F.col("period").isin(made)), period="period", report="report")
-        if self.noted.table.next_batch():
-            # Edits may have been noted before the entries that they correct had arrived.
-            edited = _reports_holding(matching(self._versions(), self.edits, ["entry_id"]), "shop_id")
-            self.pending.upsert(edited.where(F.col("period").isin(names)))
         self.closings.upsert(closings.withColumns({"action": F.lit("kept"), "balance_before": F.col("balance")}))
 
     def note_new_edits(self) -> None:
         """Make the reports pending that new edits affect. An edit that an earlier one outranks affects none."""
-        if (news := self.noted.news(self.edits)) is None:
+        if (news := self.noted_edits.news(self.edits)) is None:
             return
-        new = materialize(self.noted.new_rows(self.edits, news).select("edit_id", "entry_id").distinct())
+        new = materialize(self.noted_edits.new_rows(self.edits, news).select("edit_id", "entry_id").distinct())
         rivals = matching(self.edits, new, ["entry_id"])
         winners = materialize(winning_edits(rivals).join(new, "edit_id", "left_semi"))
         earlier = winning_edits(rivals.join(new, "edit_id", "left_anti"))
         before = stack([self.typed.join(earlier, "entry_id", "left_anti"), _as_purchases(earlier)])
         changed = stack([before.join(winners, "entry_id", "left_semi"), _as_purchases(winners)])
         self.pending.upsert(_reports_holding(changed, "shop_id"))
-        self.noted.table.upsert(news)
+        self.noted_edits.table.upsert(news)
 
-    def _corrected(self, due: DataFrame, periods: list) -> tuple[DataFrame, DataFrame]:
-        """The corrected ledger of the due reports' shops and years, and the reports that hold an edited entry."""
+    def _entries(self, due: DataFrame, periods: list) -> DataFrame:
+        """The entries of the due reports' shops and years. A purchase as typed `is_replaced` by one that `is_edit`."""
 
         def concerned(entries: DataFrame) -> DataFrame:
             in_span = entries.where(_years_of(periods)).withColumn("year", F.year("ts"))
-            return matching(in_span, due, ["shop_id", "year"]).drop("year")
+            return matching(in_span, due, ["shop_id", "year"])
 
-        winners = materialize(winning_edits(matching(self.edits, concerned(self._versions()), ["entry_id"])))
-        typed, edited = concerned(self.typed), concerned(_as_purchases(winners))
-        ledger = stack([typed.join(winners, "entry_id", "left_anti"), edited, concerned(self.others)])
-        touched = _reports_holding(stack([typed.join(winners, "entry_id", "left_semi"), edited]), "shop_id")
-        return materialize(ledger.select("source", "shop_id", "kind", "ts", "category", "millis", "cents")), touched
+        proposed = self.edits.select("entry_id", "shop_id", *entry_fields(self.edits, PURCHASES))
+        edits = matching(self.edits, concerned(stack([self.typed, proposed])), ["entry_id"])
+        winners = materialize(winning_edits(edits))
+        typed = concerned(self.typed).join(winners.selectExpr("entry_id", "true AS is_replaced"), "entry_id", "left")
+        edited = concerned(_as_purchases(winners)).withColumn("is_edit", F.lit(True))
+        kept = ["source", "shop_id", "ts", "saved_at", "category", "cents", "is_replaced", "is_edit"]
+        return materialize(stack([typed, edited, concerned(self.others)]).select(kept).fillna(False))
 
     def _splice(self, report: StoredReport, due: DataFrame, ledger: DataFrame, folders: list) -> DataFrame:
         """Make the due reports again and store them among their periods' other rows. Returns their closings."""
@@ -166,17 +170,19 @@ class _Reissue:
         if not (periods := _periods(due)):
             return
         due = materialize(due)
-        ledger, touched = self._corrected(due, periods)
+        ledger, is_edit, is_replaced = self._entries(due, periods), F.col("is_edit"), F.col("is_replaced")
         standing = stack(
-            self._splice(report, due.where(F.col("report") == report.name), ledger, folders)
+            self._splice(report, due.where(F.col("report") == report.name), ledger.where(~is_replaced), folders)
             for report in REPORTS
             if (folders := report.folders(periods))
         )
-        earlier = self.closings.read(due.select(SHOP_PERIOD))
+        as_typed, last = catalogue.owed_closings(ledger.where(~is_edit)), self.closings.read(due.select(SHOP_PERIOD))
+        touched = _reports_holding(ledger.where(is_edit | is_replaced), "shop_id")
         is_new, is_gone = F.isnull("balance_before"), F.isnull("balance")
         action = F.when(is_new, "issued").when(is_gone, "withdrawn").when(F.col("is_touched"), "reissued")
         outcomes = materialize(
-            due.join(earlier.selectExpr(*SHOP_PERIOD, "balance_before", "balance AS last_balance"), SHOP_PERIOD, "left")
+            due.join(as_typed.selectExpr(*SHOP_PERIOD, "balance AS balance_before"), SHOP_PERIOD, "left")
+            .join(last.selectExpr(*SHOP_PERIOD, "balance AS last_balance"), SHOP_PERIOD, "left")
             .join(standing, SHOP_PERIOD, "left")
             .join(touched.selectExpr(*SHOP_PERIOD, "true AS is_touched"), SHOP_PERIOD, "left")
             .withColumn("action", action.otherwise("kept"))
@@ -198,14 +204,15 @@ def reissue_corrected_periods(
     """Remake the annual and monthly reports that edits of purchases affect, and withdraw those left without any.
 
     Periods not stored yet are first made from the purchases as typed. After that, only the shops and periods that a new
-    edit affects are computed and logged again; other periods' files are left alone. A `year` limits the run to its
-    reports, and a `month` to that one report. Returns what became of each shop's closings, against the purchases as
-    first typed.
+    edit or a late entry affects are computed and logged again; other periods' files are left alone. A `year` limits the
+    run to its reports, and a `month` to that one report. Returns what became of each shop's closings, against the
+    purchases as typed.
     """
     with Run(spark, "reissue_corrected_periods", output_dir) as run:
         asked, job = Periods(year, month), _Reissue(run, data_dir)
         whole_year = [f"{year:04d}"] if year is not None and month is None else []
         is_asked = F.lit(True) if year is None else F.col("period").isin(whole_year + asked.months)
+        job.note_new_entries()
         owed = _reports_holding(asked.entries(job.typed)).where(is_asked)
         if new_periods := _periods(owed.join(job.closings.read().select("period").distinct(), "period", "left_anti")):
             job.take_on(new_periods)

@@ -7,7 +7,7 @@ from balancete.jobs.reissuing import reissue_corrected_periods
 from balancete.jobs.reports import report_annual, report_monthly
 from balancete.sinks.run import Run
 from tests.books import add_rows, entry, purchase, write_tables
-from tests.compare import assert_rows, rows_of
+from tests.compare import assert_matches_sql, assert_rows, rows_of
 
 MISTYPED, UNTOUCHED = purchase("2013-03-02", 20, "Frios", entry_id=1), purchase("2024-06-01", 7, "Frios")
 OTHERS = {"recebimentos": [entry("2025-03-05", 100, "Pix")]}
@@ -94,3 +94,15 @@ def test_a_stopped_run_is_completed_by_the_next_even_in_the_last_year_of_the_cal
         reissue_corrected_periods(spark, data_dir, out, year=9999, month=12)
     actions = rows_of(reissue_corrected_periods(spark, data_dir, out), "period", "action", "balance_before", "balance")
     assert actions == [(period, "reissued", -20, -30) for period in ("9999", "9999-12")]
+
+
+def test_late_entries_reach_stored_periods_and_meet_the_edits_that_came_before_them(spark, tmp_path):
+    early_edit, out = edit(1, "update", MISTYPED | {"data_mov": "2024-06-09"}), tmp_path / "out"
+    data_dir = write_tables(tmp_path / "in", compras=[UNTOUCHED], compra_edits=[early_edit])
+    reissue_corrected_periods(spark, data_dir, out)
+
+    add_rows(data_dir, "compras", [MISTYPED, purchase("2024-06-03", 4, shop_id=2)])
+    add_rows(data_dir, "recebimentos", [entry("2024-06-05", 100, "Pix")])
+    assert_matches_sql(reissue_corrected_periods(spark, data_dir, out), reissue_corrected_periods, data_dir)
+    balances = spark.read.parquet(str(out / "report_monthly")).where("label = 'balance'")
+    assert rows_of(balances, "shop_id", "period", "amount") == [(1, "2024-06", 73), (2, "2024-06", -4)]
