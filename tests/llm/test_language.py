@@ -142,6 +142,12 @@ def test_fewer_than_two_languages(spark, rows, expected):
     assert rows_of(found, "lang_pred", "score", "ambiguous") == [expected]
 
 
+def test_one_text_per_language_is_enough(spark):
+    rows = [(lang, prose(30, 1, ALPHABETS[lang])) for lang in "fg"]
+    found = identify_languages(labelled(spark, rows), fit_languages(labelled(spark, rows)))
+    assert rows_of(found, "lang", "lang_pred") == [("f", "f"), ("g", "g")]
+
+
 def test_held_out_accuracy_on_the_sample_corpus(spark, sample_dir, sample_sql):
     truth = dict(sample_sql("SELECT doc_id, lang FROM documents"))
     held_out = queries.document_languages(spark, sample_dir).where("held_out").collect()
