@@ -104,11 +104,6 @@ def row_bytes() -> Column:
     return F.zeroifnull(F.octet_length("text")) + ROW_BYTES
 
 
-def text_bytes(docs: DataFrame) -> int:
-    """The size of a corpus, for choosing into how many parts to deal it."""
-    return docs.agg(F.sum(row_bytes())).first()[0] or 0
-
-
 def parts_for(rows: DataFrame, total: int, per_part: int) -> int:
     """Enough parts that each gets about `per_part` of the total at most, and that no core stays idle."""
     return max(math.ceil(total / per_part), rows.sparkSession.sparkContext.defaultParallelism)

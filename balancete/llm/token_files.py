@@ -28,7 +28,7 @@ from tokenizers import Tokenizer
 from balancete import storage
 from balancete.llm.arrays import from_lists, to_binaries, to_lists
 from balancete.llm.files import new_folder, open_for_reading, published
-from balancete.llm.frames import limit_batches, parts_for, text_bytes, whole_text
+from balancete.llm.frames import limit_batches, parts_for, row_bytes, whole_text
 from balancete.llm.text import blocks
 from balancete.llm.token_ids import text_encoder
 
@@ -119,6 +119,26 @@ class TokenShard:
                 doc_ids, starts, held = doc_ids[complete:], starts[-1:], [unfinished]
 
 
+def _in_even_ranges(docs: DataFrame, range_bytes: int) -> DataFrame:
+    """`doc_id` and `text` in order, in ranges of about `range_bytes`. Rows whose text is null are only ballast.
+
+    Spark gives each range equally many rows, so a run of long texts would crowd into one. A text therefore comes with
+    an empty row for every mean size that it holds. That at most doubles the rows, and none stands for over that size.
+    """
+    total, count = docs.agg(F.zeroifnull(F.sum(row_bytes())), F.count("*")).first()
+    ballast = F.floor(row_bytes() / (total // max(count, 1) + 1))
+    order = [F.asc_nulls_last("doc_id"), "hash"]
+    return (
+        docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
+        .withColumn("hash", F.xxhash64("text"))
+        .withColumn("copy", F.explode(F.sequence(F.lit(0), ballast)))
+        .select("doc_id", "hash", F.when(F.col("copy") == 0, F.col("text")).alias("text"))
+        .repartitionByRange(parts_for(docs, total, range_bytes), *order)
+        .sortWithinPartitions(*order)
+        .drop("hash")
+    )
+
+
 def write_token_files(
     docs: DataFrame,
     tokenizer_file: str | PathLike,
@@ -132,6 +152,7 @@ def write_token_files(
     """Encode every whole text, append `end_id`, write shards into a new folder and return its manifest.
 
     The texts are shuffled once, into ranges of about `shard_bytes`, and each task streams its range into a file.
+    Where long texts have neighbouring ids, a range is about twice that size at most.
     A null or empty text is just the end id. Null ids come last, rows with the same id are ordered by a hash of
     their text, and repeated rows are all written. Other columns are ignored. An empty table gives no shards.
     A long text spans many sequences, but is encoded in one task, which needs about 20 times its size in memory.
@@ -144,7 +165,7 @@ def write_token_files(
     limit_batches()
 
     def write_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = iter(batches)
+        batches = filter(len, (batch.filter(batch["text"].is_valid()) for batch in batches))
         if (first := next(batches, None)) is None:
             return
         shard, encode = TaskContext.get().partitionId(), text_encoder(definition)
@@ -167,13 +188,7 @@ def write_token_files(
             }
         )
 
-    order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
-    shards = (
-        docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
-        .repartitionByRange(parts_for(docs, text_bytes(docs), shard_bytes), *order)
-        .sortWithinPartitions(*order)
-        .mapInArrow(write_shard, SHARD_SCHEMA)
-    )
+    shards = _in_even_ranges(docs, shard_bytes).mapInArrow(write_shard, SHARD_SCHEMA)
     earlier_shards = Window.partitionBy(F.lit(0)).orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     shards.withColumns(
         {

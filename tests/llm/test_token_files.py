@@ -53,6 +53,16 @@ def test_sequences_have_equal_length_and_are_not_copied(spark, tmp_path, monkeyp
     assert stream == sum(library_ids(queries.WORD_VOCABULARY, texts), [])
 
 
+def test_a_run_of_long_texts_is_spread_over_many_shards(spark, tmp_path):
+    texts = [prose(2000 if 500 <= number < 560 else 3, number) for number in range(1500)]
+    path, size = tokenizer_file(queries.WORD_VOCABULARY), sum(map(len, texts))
+    manifest = write_token_files(documents(spark, texts), path, tmp_path, END, shard_bytes=size // 16)
+    tokens = [shard.n_tokens for shard in manifest.collect()]
+    assert max(tokens) < 3 * sum(tokens) / 16
+    found = read_token_files(spark, tmp_path).orderBy("start").collect()
+    assert [row.ids for row in found] == library_ids(queries.WORD_VOCABULARY, texts)
+
+
 def test_a_full_cache_changes_no_id(monkeypatch):
     monkeypatch.setattr(TokenCache, "MAX_BYTES", 2000)
     encode = text_encoder(tokenizer_file(queries.WORD_VOCABULARY).read_text(encoding="utf-8"))
