@@ -39,6 +39,8 @@ REFRESHED_TOTALS = Keyed(
     "balance_before decimal(18,2), purchases decimal(18,2), costs decimal(18,2), receipts decimal(18,2), "
     "balance decimal(18,2)",
     key=MONTH_KEY,
+    period="period",
+    split_batches=False,
 )
 
 # Where the entries of a first run end and the late ones begin, when no other instant is given.

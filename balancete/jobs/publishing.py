@@ -30,6 +30,8 @@ RESUMED_CLOSINGS = Keyed(
     "purchases decimal(18,2), costs decimal(18,2), receipts decimal(18,2), balance decimal(18,2), "
     "last_saved_at timestamp_ntz",
     key=REPORT,
+    period="period",
+    split_batches=False,
 )
 
 

@@ -35,6 +35,8 @@ REISSUED_CLOSINGS = Keyed(
     "shop_id bigint, period string, action string, balance_before decimal(18,2), purchases decimal(18,2), "
     "costs decimal(18,2), receipts decimal(18,2), balance decimal(18,2)",
     key=SHOP_PERIOD,
+    period="period",
+    split_batches=False,
 )
 
 

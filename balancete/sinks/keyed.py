@@ -3,7 +3,8 @@
 A batch writes only the rows that it changes, into a folder of its own, and counts once Spark has marked
 that folder as complete. So a stop in mid-write leaves the table as it was, and applying a batch again
 does nothing. Reading picks each key's standing rows. Every few batches these are written out as a
-snapshot, after which the older folders are no longer needed.
+snapshot, which takes the place of the older folders. In a table with periods, a snapshot holds only the
+periods that have changed, and an index beside it says in which older folders the others still lie.
 
 Folders are nested by the digits of their number, as in `00/00/01/23-changes`, so that finding the latest
 ones takes a few short listings however many there have been.
@@ -12,6 +13,8 @@ ones takes a few short listings however many there have been.
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,6 +26,11 @@ from balancete.operators.joins import matching
 
 BATCHES_PER_SNAPSHOT = 16
 PARENT_LEVELS = 3
+PERIOD = "_period"
+INDEX = ".index"
+
+# The folders that together hold one batch or one snapshot, and so one version of each key.
+Layer = list[str]
 
 
 def newest(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
@@ -31,6 +39,12 @@ def newest(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataF
     return rows.withColumn("_age", F.rank().over(window)).where(F.col("_age") == 1).drop("_age")
 
 
+def _period_of(folder: str) -> str | None:
+    """The one period that a folder holds, or None if it may hold any."""
+    column, _, value = folder.rpartition("/")[2].partition("=")
+    return unquote(value) if column == PERIOD else None
+
+
 @dataclass(frozen=True)
 class Keyed:
     """The definition of a keyed table. Rows that share a key, which is never null, are replaced together.
@@ -39,7 +53,9 @@ class Keyed:
     versions those of the last batch. A batch must hold only one version of each key. A table without a key
     is only ever appended to, and so needs no snapshots.
 
-    If `period` names a date among the key, each period has its own files, and a lookup reads no others.
+    If `period` names a day, week, month or year among the key, each period has its own files. A lookup reads no
+    others, and a snapshot leaves the unchanged ones alone. Without `split_batches` only snapshots are split
+    like that, which spares a table that is seldom looked up many small files.
     """
 
     name: str
@@ -47,22 +63,28 @@ class Keyed:
     key: Sequence[str]
     version: Sequence[str] = ()
     period: str | None = None
+    split_batches: bool = True
 
     def read(self, spark: SparkSession, output_dir: str) -> DataFrame:
         """The table as it stands in an output folder. This is safe while a job is writing to it."""
         return KeyedTable(spark, storage.child(output_dir, self.name), self).read()
 
+    def superseded_folders(self, spark: SparkSession, output_dir: str) -> list[str]:
+        """The table's folders in an output folder that may be expired. Age alone does not tell."""
+        return KeyedTable(spark, storage.child(output_dir, self.name), self).superseded_folders()
+
 
 class KeyedTable:
     """A keyed table in its folder."""
 
     def __init__(self, spark: SparkSession, path: str, definition: Keyed):
         self.spark = spark
-        self.path = path
+        self.path = storage.qualified(spark, path)
         self.columns = StructType.fromDDL(definition.schema).names
         self.key = list(definition.key)
         self.version = list(definition.version)
         self.period = definition.period
+        self._split_batches = definition.split_batches
         self._schema = f"{definition.schema}, _batch bigint, _deleted boolean"
 
     def _newest_first(self, *parents: str) -> Iterator[tuple[int, str]]:
@@ -71,7 +93,7 @@ class KeyedTable:
             digits, _, content = path.rpartition("/")[2].partition("-")
             if len(parents) < PARENT_LEVELS:
                 yield from self._newest_first(*parents, digits)
-            elif storage.exists(self.spark, storage.child(path, "_SUCCESS")):
+            elif not path.endswith(INDEX) and storage.exists(self.spark, storage.child(path, "_SUCCESS")):
                 yield int("".join([*parents, digits])), content
 
     def _folder(self, batch: int, content: str) -> str:
@@ -87,25 +109,42 @@ class KeyedTable:
                     break
         return folders[::-1]
 
-    def _stored(self, folders: list[str], keys: DataFrame | None) -> DataFrame:
-        if keys is not None and self.period:
-            days = keys.select(F.col(self.period).cast("string")).distinct().collect()
-            wanted = {f"_period={day}" for (day,) in days}
-            parts = (part for folder in folders for part in storage.glob(self.spark, storage.child(folder, "*")))
-            folders = [part for part in parts if part.rpartition("/")[2] in wanted]
-        if not folders:
+    def _layer(self, folder: str) -> Layer:
+        """A folder, or its periods' folders, and the older ones that its index names."""
+        if not self.period:
+            return [folder]
+        own, index = storage.glob(self.spark, storage.child(folder, f"{PERIOD}=*")), f"{folder}{INDEX}"
+        older = storage.read_text(self.spark, index).splitlines() if storage.exists(self.spark, index) else []
+        return [*(own or [folder]), *(storage.child(self.path, name) for name in older)]
+
+    def _layers(self, before: int | None = None) -> list[Layer]:
+        return [self._layer(folder) for folder in self._live_folders(before)]
+
+    def _in_periods_of(self, rows: DataFrame, layers: list[Layer]) -> list[Layer]:
+        """The layers without the folders of periods that `rows` lack. The calendar bounds the number of periods."""
+        if self.period not in rows.columns or not any(map(_period_of, chain(*layers))):
+            return layers
+        periods = rows.select(F.col(self.period).cast("string")).distinct().collect()
+        wanted = {None, *(period for (period,) in periods)}
+        return [[folder for folder in layer if _period_of(folder) in wanted] for layer in layers]
+
+    def _stored(self, layers: list[Layer]) -> DataFrame:
+        if not any(layers):
             return self.spark.createDataFrame([], self._schema).limit(0)
-        rows = self.spark.read.schema(self._schema).option("recursiveFileLookup", True).parquet(*folders)
-        return rows if keys is None else matching(rows, keys, keys.columns)
-
-    def _standing(self, folders: list[str], keys: DataFrame | None = None) -> DataFrame:
-        rows, age = self._stored(folders, keys), [*self.version, "_batch"]
-        if len(folders) <= 1 or not self.key:
+        return self.spark.read.schema(self._schema).option("recursiveFileLookup", True).parquet(*chain(*layers))
+
+    def _standing(self, layers: list[Layer], keys: DataFrame | None = None) -> DataFrame:
+        if keys is None:
+            rows = self._stored(layers)
+        else:
+            rows = matching(self._stored(self._in_periods_of(keys, layers)), keys, keys.columns)
+        if len(layers) <= 1 or not self.key:
             return rows
+        age = [*self.version, "_batch"]
         if keys is not None or storage.fits_in_tasks(rows, 1):
             return newest(rows, self.key, age)
-        # Most of a large table is in its oldest folder and unchanged, and needs no sorting by version.
-        oldest, later = self._stored(folders[:1], None), self._stored(folders[1:], None)
+        # Most of a large table is in its oldest layer and unchanged, and needs no sorting by version.
+        oldest, later = self._stored(layers[:1]), self._stored(layers[1:])
         changed = later.select(*self.key).distinct()
         contested = oldest.join(changed, self.key, "left_semi").unionByName(later)
         return oldest.join(changed, self.key, "left_anti").unionByName(newest(contested, self.key, age))
@@ -113,24 +152,40 @@ class KeyedTable:
     def _visible(self, rows: DataFrame) -> DataFrame:
         return rows.where(~F.col("_deleted")).select(*self.columns)
 
-    def _write(self, rows: DataFrame, folder: str) -> None:
-        by_period = ["_period"] if self.period else []
+    def _write(self, rows: DataFrame, folder: str, split: bool) -> None:
+        by_period = [PERIOD] if self.period and split else []
         if by_period:
-            rows = storage.gathered_by(rows.withColumn("_period", F.col(self.period)), *by_period)
+            rows = storage.gathered_by(rows.withColumn(PERIOD, F.col(self.period)), *by_period)
         writer = rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.option("partitionOverwriteMode", "STATIC").partitionBy(*by_period).parquet(folder)
 
+    def _snapshot(self, batch: int) -> None:
+        """Write out the standing rows of the changed periods. The index goes first, and counts once they are there."""
+        folder, layers = self._folder(batch, "snapshot"), self._layers()
+        changed = self._in_periods_of(self._stored(layers[1:]), layers)
+        if unchanged := sorted(set(layers[0]) - set(changed[0])):
+            names = (path.removeprefix(f"{self.path}/") for path in unchanged)
+            storage.write_text(self.spark, f"{folder}{INDEX}", "\n".join(names))
+        self._write(self._standing(changed), folder, split=True)
+
     def next_batch(self) -> int:
         """The number that follows the last complete batch; 0 for a new table."""
         return next((batch + 1 for batch, _ in self._newest_first()), 0)
 
     def read(self, keys: DataFrame | None = None, before: int | None = None) -> DataFrame:
         """The table's rows, optionally only those that match `keys`, or as they were `before` a batch."""
-        return self._visible(self._standing(self._live_folders(before), keys))
+        return self._visible(self._standing(self._layers(before), keys))
 
     def changes(self, batch: int) -> DataFrame:
         """The rows that one batch added or replaced."""
-        return self._visible(self._standing([self._folder(batch, "changes")]))
+        return self._visible(self._stored([[self._folder(batch, "changes")]]))
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that are read neither for the table as it stands, nor for it before its last batch."""
+        last = max(self.next_batch() - 1, 0)
+        live = {*self._live_folders(), *self._live_folders(before=last), self._folder(last, "changes")}
+        in_use = live | {part.rpartition("/")[0] for folder in live for part in self._layer(folder)}
+        return sorted({self._folder(*stored) for stored in self._newest_first()} - in_use)
 
     def upsert(self, changes: DataFrame, batch: int | None = None, delete_if: Column | bool = False) -> None:
         """Apply a batch, by default under the next number.
@@ -143,6 +198,6 @@ class KeyedTable:
         if batch < following:
             return
         marked = changes.withColumns({"_batch": F.lit(batch), "_deleted": F.lit(delete_if)})
-        self._write(conform(marked, self._schema), self._folder(batch, "changes"))
-        if self.key and len(folders := self._live_folders()) > BATCHES_PER_SNAPSHOT:
-            self._write(self._standing(folders), self._folder(batch, "snapshot"))
+        self._write(conform(marked, self._schema), self._folder(batch, "changes"), self._split_batches)
+        if self.key and len(self._live_folders()) > BATCHES_PER_SNAPSHOT:
+            self._snapshot(batch)

@@ -27,6 +27,8 @@ MONTHLY_BALANCE = Keyed(
     "shop_id bigint, period string, entries bigint, purchases decimal(18,2), costs decimal(18,2), "
     "receipts decimal(18,2), balance decimal(18,2)",
     key=["shop_id", "period"],
+    period="period",
+    split_batches=False,
 )
 WEEKLY_SPEND = Keyed(
     "live_weekly_spend",
@@ -39,6 +41,8 @@ ROLLING_PROFIT = Keyed(
     "live_rolling_profit",
     "shop_id bigint, window_start date, sales decimal(18,2), expenses decimal(18,2), profit decimal(18,2)",
     key=["shop_id", "window_start"],
+    period="window_start",
+    split_batches=False,
 )
 
 

@@ -1,9 +1,12 @@
 """Keyed tables, and the shared folder that intermediate tables go to."""
 
+import random
+import shutil
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -67,6 +70,83 @@ def test_a_lookup_reads_only_the_files_of_its_periods(spark, tmp_path, monkeypat
     assert rows_of(weekly.read()) == list(zip(weeks, [2, 3, 3]))
 
 
+MONTHLY_SCHEMA = "shop int, month string, version int, value int"
+
+
+@pytest.fixture(params=[True, False], ids=["split batches", "whole batches"])
+def monthly(request, spark, tmp_path, monkeypatch) -> KeyedTable:
+    monkeypatch.setattr(keyed, "BATCHES_PER_SNAPSHOT", 2)
+    definition = Keyed("monthly", MONTHLY_SCHEMA, ["shop", "month"], ["version"], "month", request.param)
+    return KeyedTable(spark, str(tmp_path / "café e pão"), definition)
+
+
+def months_in(folder: Path) -> list[str]:
+    return sorted(part.name.partition("=")[2] for part in folder.glob("_period=*"))
+
+
+def apply_months(table: KeyedTable, *rows: tuple) -> None:
+    changes = table.spark.createDataFrame(pa.table(list(map(list, zip(*rows))), table.columns), MONTHLY_SCHEMA)
+    table.upsert(changes, delete_if=F.isnull("value"))
+
+
+def test_a_snapshot_rewrites_only_the_periods_that_changed(monthly, tmp_path):
+    apply_months(monthly, *((shop, f"2025-0{month}", 0, 0) for shop in (1, 2) for month in (1, 2, 3)))
+    for version, month in enumerate([3, 3, 2, 3, 3, 3, 3], 1):
+        apply_months(monthly, (1, f"2025-0{month}", version, version))
+    snapshots = sorted(tmp_path.rglob("*-snapshot"))
+    assert [months_in(folder) for folder in snapshots[1:]] == [["2025-02", "2025-03"], ["2025-03"]]
+    expected = [(1, "2025-01", 0), (1, "2025-02", 3), (1, "2025-03", 7), *((2, f"2025-0{m}", 0) for m in (1, 2, 3))]
+    assert rows_of(monthly.read(), "shop", "month", "value") == expected
+
+    superseded, earlier = monthly.superseded_folders(), rows_of(monthly.read(before=7))
+    assert len(superseded) == 7
+    for folder in superseded:
+        shutil.rmtree(folder.removeprefix("file:"))
+    assert rows_of(monthly.read(), "shop", "month", "value") == expected
+    assert rows_of(monthly.read(before=7)) == earlier and monthly.superseded_folders() == []
+
+
+def test_partial_snapshots_equal_a_dictionary_under_late_versions_and_deletes(monthly, as_if_large):
+    rng, standing = random.Random(0), {}
+    keys = [(shop, month) for shop in (1, 2) for month in ("2025", "2025-01", "02/2025", "9999-12")]
+    for _ in range(7):
+        rows = [(*key, rng.randrange(4), rng.choice([None, 1, 2, 3])) for key in rng.sample(keys, 2)]
+        apply_months(monthly, *rows)
+        standing |= {row[:2]: row for row in rows if row[2] >= standing.get(row[:2], row)[2]}
+    expected = sorted(row for row in standing.values() if row[3] is not None)
+    assert rows_of(monthly.read()) == expected
+    asked = monthly.spark.sql("SELECT '02/2025' AS month")
+    assert rows_of(monthly.read(asked)) == [row for row in expected if row[1] == "02/2025"]
+
+
+def test_a_failed_snapshot_loses_nothing_and_is_made_up_for(monthly, tmp_path, monkeypatch):
+    def write_index_then_stop(*arguments):
+        write_text(*arguments)
+        raise OSError("disk full")
+
+    write_text = storage.write_text
+    apply_months(monthly, (1, "2025-01", 0, 0), (1, "2025-02", 0, 0))
+    for version in (1, 2, 3):
+        apply_months(monthly, (1, "2025-02", version, version))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="disk full"):
+        patch.setattr(storage, "write_text", write_index_then_stop)
+        apply_months(monthly, (1, "2025-02", 4, 4))
+    assert rows_of(monthly.read(), "value") == [(0,), (4,)]
+    apply_months(monthly, (1, "2025-02", 5, 5))
+    assert rows_of(monthly.read(), "value") == [(0,), (5,)]
+    assert months_in(next(tmp_path.rglob("05-snapshot"))) == ["2025-02"]
+
+
+def test_a_table_can_be_given_periods_later(spark, monthly):
+    plain = KeyedTable(spark, monthly.path, Keyed("monthly", MONTHLY_SCHEMA, monthly.key, monthly.version))
+    for month in (1, 2, 3):
+        apply_months(plain, (1, f"2025-0{month}", 0, month))
+    assert rows_of(monthly.read(spark.sql("SELECT '2025-01' AS month")), "value") == [(1,)]
+    for value in (4, 5):
+        apply_months(monthly, (1, "2025-03", 0, value))
+    assert rows_of(monthly.read(), "value") == [(1,), (2,), (5,)]
+
+
 def test_a_table_without_a_key_is_never_rewritten(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(keyed, "BATCHES_PER_SNAPSHOT", 1)
     log = KeyedTable(spark, str(tmp_path), Keyed("log", SCHEMA, key=()))
