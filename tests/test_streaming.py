@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from balancete.sinks import keyed
 from balancete.sinks.keyed import KeyedTable
 from balancete.sources.tables import SourceError
 from balancete.streaming.alerts import stream_duplicate_alerts
@@ -72,6 +73,18 @@ def test_a_moved_entry_empties_its_month_and_a_late_update_does_not_undo_a_delet
     assert edit(4, "insert", "2025-01-05") == [(1, "2025-01", 1, 7)]
 
 
+def test_a_closed_month_is_not_written_again_with_every_snapshot(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "BATCHES_PER_SNAPSHOT", 1)
+    data_dir, out = write_tables(tmp_path / "in"), tmp_path / "out"
+    for day in ("2025-01-05", "2025-02-05", "2025-02-06"):
+        add_rows(data_dir, "compras", [purchase(day, 10)])
+        months = stream_monthly_balance(spark, data_dir, out)
+    assert rows_of(months, "period", "balance") == [("2025-01", -10), ("2025-02", -20)]
+    assert [len(list(out.rglob(f"_period={period}"))) for period in ("2025-01", "2025-02")] == [1, 2]
+    superseded = MONTHLY_BALANCE.superseded_folders(spark, out)
+    assert [folder.rpartition("/")[2] for folder in superseded] == ["01-changes", "02-changes"]
+
+
 def test_a_stream_left_running_picks_up_new_files(spark, tmp_path):
     data_dir, out = write_tables(tmp_path / "in", compras=[purchase("2025-01-05", 10)]), tmp_path / "out"
 
