@@ -166,7 +166,9 @@ class KeyedTable:
         if unchanged := sorted(set(layers[0]) - set(changed[0])):
             names = (path.removeprefix(f"{self.path}/") for path in unchanged)
             storage.write_text(self.spark, f"{folder}{INDEX}", "\n".join(names))
-        self._write(self._standing(changed), folder, split=True)
+        standing = self._standing(changed)
+        # Without versions a later batch always wins, so there is nothing that a delete would have to hold off.
+        self._write(standing if self.version else standing.where(~F.col("_deleted")), folder, split=True)
 
     def next_batch(self) -> int:
         """The number that follows the last complete batch; 0 for a new table."""

@@ -137,6 +137,18 @@ def test_a_failed_snapshot_loses_nothing_and_is_made_up_for(monthly, tmp_path, m
     assert months_in(next(tmp_path.rglob("05-snapshot"))) == ["2025-02"]
 
 
+def test_a_table_without_versions_sheds_its_deleted_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "BATCHES_PER_SNAPSHOT", 2)
+    table = KeyedTable(spark, str(tmp_path), Keyed("monthly", MONTHLY_SCHEMA, ["shop", "month"], period="month"))
+    apply_months(table, (1, "2025-01", 0, 1), (1, "2025-02", 0, 2), (2, "2025-02", 0, 3))
+    for shop in (1, 2):
+        apply_months(table, (shop, "2025-02", 0, None))
+    assert months_in(next(tmp_path.rglob("*-snapshot"))) == [] and rows_of(table.read(), "value") == [(1,)]
+    for value in (4, 5):
+        apply_months(table, (1, "2025-02", 0, value))
+    assert rows_of(table.read(), "value") == [(1,), (5,)]
+
+
 def test_a_table_can_be_given_periods_later(spark, monthly):
     plain = KeyedTable(spark, monthly.path, Keyed("monthly", MONTHLY_SCHEMA, monthly.key, monthly.version))
     for month in (1, 2, 3):
