@@ -1,14 +1,19 @@
 """One job for each report, from the sheet tables.
 
 Given a `year` or a `month`, a job reads and replaces that period alone. Otherwise it replaces its whole table.
+
+A report is made for each shop, unless `by` names other columns that tell books apart (see `read_ledger`). It then goes
+to tables of its own, such as `report_annual_by_city`.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from balancete.operators.filters import DEFAULT_END, DEFAULT_START, DateRange, Periods
+from balancete.operators.totals import SHOP
 from balancete.plans import annual, dashboard, date_range, monthly, profit, spend
 from balancete.sinks.run import Run
 from balancete.sources.ledger import read_ledger, read_purchases
@@ -16,30 +21,47 @@ from balancete.sources.sheets import CASH_SHEETS, OUTFLOW_SHEETS, PROFIT_SHEETS,
 from balancete.storage import materialize
 
 
+def _run(spark: SparkSession, name: str, output_dir: str | None, by: Sequence[str]) -> Run:
+    if isinstance(by, str) or not by or not all(map(str.isidentifier, by)):
+        raise ValueError("Books are told apart by a list of one or more plain column names")
+    return Run(spark, name, output_dir, suffix="" if tuple(by) == SHOP else "_".join(["_by", *by]))
+
+
 def report_annual(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, year: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    year: int | None = None,
+    by: Sequence[str] = SHOP,
 ) -> DataFrame:
     """Each shop's monthly cash totals, balance, growth and comment, and each year's closing."""
-    with Run(spark, "annual", output_dir) as run:
+    with _run(spark, "annual", output_dir, by) as run:
         periods = Periods(year)
-        report = annual.statement(periods.entries(read_ledger(spark, data_dir, CASH_SHEETS)))
+        report = annual.statement(periods.entries(read_ledger(spark, data_dir, CASH_SHEETS, by=by)), by=by)
         written = run.publish("report_annual", report, "year", periods.years)
         run.log_written(written.where(F.col("month") == annual.WHOLE_YEAR), period="year")
         return written
 
 
 def report_annual_composition(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, year: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    year: int | None = None,
+    by: Sequence[str] = SHOP,
 ) -> DataFrame:
     """How purchases, costs, receipts and balance compare within each month and year.
 
     Periods in which they sum to 0 have no shares, and are listed in `skipped_compositions`.
     """
-    with Run(spark, "annual_composition", output_dir) as run:
+    with _run(spark, "annual_composition", output_dir, by) as run:
         periods = Periods(year)
-        closings = materialize(annual.closings(periods.entries(read_ledger(spark, data_dir, CASH_SHEETS))))
-        run.publish("skipped_compositions", annual.without_composition(closings), "year", periods.years)
-        written = run.publish("report_annual_composition", annual.composition(closings), "year", periods.years)
+        entries = periods.entries(read_ledger(spark, data_dir, CASH_SHEETS, by=by))
+        closings = materialize(annual.closings(entries, by=by))
+        run.publish("skipped_compositions", annual.without_composition(closings, by=by), "year", periods.years)
+        written = run.publish("report_annual_composition", annual.composition(closings, by=by), "year", periods.years)
         run.log_written(written, period="year")
         return written
 
@@ -52,11 +74,13 @@ def report_monthly(
     year: int | None = None,
     month: int | None = None,
     weeks_by_date: bool = False,
+    by: Sequence[str] = SHOP,
 ) -> DataFrame:
     """Each month's numbered weeks with ranked categories, its cost and receipt mix, and its balance."""
-    with Run(spark, "monthly", output_dir) as run:
+    with _run(spark, "monthly", output_dir, by) as run:
         periods = Periods(year, month)
-        report = monthly.statement(periods.entries(read_ledger(spark, data_dir, CASH_SHEETS)), weeks_by_date)
+        entries = periods.entries(read_ledger(spark, data_dir, CASH_SHEETS, by=by))
+        report = monthly.statement(entries, weeks_by_date, by=by)
         written = run.publish("report_monthly", report, "period", periods.months)
         run.log_written(written.where((F.col("section") == "closing") & (F.col("seq") == 1)), period="period")
         return written
@@ -69,11 +93,12 @@ def report_monthly_outflow(
     *,
     year: int | None = None,
     month: int | None = None,
+    by: Sequence[str] = SHOP,
 ) -> DataFrame:
     """Each month's purchase mix per ISO week, its cost mix, and the total that went out."""
-    with Run(spark, "monthly_outflow", output_dir) as run:
+    with _run(spark, "monthly_outflow", output_dir, by) as run:
         periods = Periods(year, month)
-        report = monthly.outflow(periods.entries(read_ledger(spark, data_dir, OUTFLOW_SHEETS)))
+        report = monthly.outflow(periods.entries(read_ledger(spark, data_dir, OUTFLOW_SHEETS, by=by)), by=by)
         return run.publish("report_monthly_outflow", report, "period", periods.months)
 
 
@@ -84,11 +109,12 @@ def report_monthly_items(
     *,
     year: int | None = None,
     month: int | None = None,
+    by: Sequence[str] = SHOP,
 ) -> DataFrame:
     """Each month's total, most-bought item, costliest category, weekly item detail and categories."""
-    with Run(spark, "monthly_items", output_dir) as run:
+    with _run(spark, "monthly_items", output_dir, by) as run:
         periods = Periods(year, month)
-        report = monthly.items(periods.entries(read_purchases(spark, data_dir)))
+        report = monthly.items(periods.entries(read_purchases(spark, data_dir, by)), by=by)
         return run.publish("report_monthly_items", report, "period", periods.months)
 
 
@@ -99,11 +125,12 @@ def report_monthly_categories(
     *,
     year: int | None = None,
     month: int | None = None,
+    by: Sequence[str] = SHOP,
 ) -> DataFrame:
     """Each month's purchases, and each category's share of them."""
-    with Run(spark, "monthly_categories", output_dir) as run:
+    with _run(spark, "monthly_categories", output_dir, by) as run:
         periods = Periods(year, month)
-        report = monthly.categories(periods.entries(read_purchases(spark, data_dir)))
+        report = monthly.categories(periods.entries(read_purchases(spark, data_dir, by)), by=by)
         return run.publish("report_monthly_categories", report, "period", periods.months)
 
 
@@ -115,77 +142,93 @@ def report_date_range(
     start: datetime = DEFAULT_START,
     end: datetime = DEFAULT_END,
     clip_weeks: bool = False,
+    by: Sequence[str] = SHOP,
 ) -> DataFrame:
     """Weekly purchase, cost and receipt breakdowns between two instants, and the range's closing.
 
     It is stored under the range's full dates, so the same days of another year don't replace it.
     """
-    with Run(spark, "range", output_dir) as run:
+    with _run(spark, "range", output_dir, by) as run:
         span = DateRange(start, end)
-        report = date_range.statement(read_ledger(spark, data_dir, CASH_SHEETS), span, clip_weeks)
+        report = date_range.statement(read_ledger(spark, data_dir, CASH_SHEETS, by=by), span, clip_weeks, by=by)
         written = run.replace_part("report_date_range", report, "period", span.period)
         run.log_written(written, period=F.lit(span.period))
         return written
 
 
 def report_dashboard(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, year: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    year: int | None = None,
+    by: Sequence[str] = SHOP,
 ) -> DataFrame:
     """Monthly purchases, costs and receipts for one year, by default each shop's latest with a purchase.
 
     The years that each shop can choose from go to `dashboard_years`.
     """
-    with Run(spark, "dashboard", output_dir) as run:
-        ledger = read_ledger(spark, data_dir, CASH_SHEETS)
-        run.replace("dashboard_years", dashboard.year_selector(ledger))
-        series = dashboard.selectable_series(Periods(year).entries(ledger))
+    with _run(spark, "dashboard", output_dir, by) as run:
+        ledger = read_ledger(spark, data_dir, CASH_SHEETS, by=by)
+        run.replace("dashboard_years", dashboard.year_selector(ledger, by=by))
+        series = dashboard.selectable_series(Periods(year).entries(ledger), by=by)
         return run.replace("report_dashboard", dashboard.chosen_series(series, year))
 
 
-def report_profit_highlights(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def report_profit_highlights(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, by: Sequence[str] = SHOP
+) -> DataFrame:
     """Monthly profit, shares of outflow, peak months and a closing. Missing sales count as zero."""
-    with Run(spark, "profit_highlights", output_dir) as run:
-        ledger = read_ledger(spark, data_dir, PROFIT_SHEETS, optional=[SALES])
-        return run.replace("report_profit_highlights", profit.highlights(ledger))
+    with _run(spark, "profit_highlights", output_dir, by) as run:
+        ledger = read_ledger(spark, data_dir, PROFIT_SHEETS, optional=[SALES], by=by)
+        return run.replace("report_profit_highlights", profit.highlights(ledger, by=by))
 
 
-def report_profit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def report_profit(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, by: Sequence[str] = SHOP
+) -> DataFrame:
     """Monthly and total profit. Shops that keep no sales are refused, and listed in `shops_without_sales`."""
-    with Run(spark, "profit", output_dir) as run:
-        months = materialize(profit.months_checked_for_sales(read_ledger(spark, data_dir, PROFIT_SHEETS)))
-        run.replace("shops_without_sales", profit.shops_without_sales(months))
-        return run.replace("report_profit", profit.plain(months))
+    with _run(spark, "profit", output_dir, by) as run:
+        months = materialize(profit.months_checked_for_sales(read_ledger(spark, data_dir, PROFIT_SHEETS, by=by), by=by))
+        run.replace("shops_without_sales", profit.shops_without_sales(months, by=by))
+        return run.replace("report_profit", profit.plain(months, by=by))
 
 
-def report_sales_vs_expenses(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def report_sales_vs_expenses(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, by: Sequence[str] = SHOP
+) -> DataFrame:
     """Sales, expenses and profit of the simple books, as a weekly and a monthly summary."""
-    with Run(spark, "sales_vs_expenses", output_dir) as run:
-        report = profit.sales_vs_expenses(read_ledger(spark, data_dir, SIMPLE_BOOK))
+    with _run(spark, "sales_vs_expenses", output_dir, by) as run:
+        report = profit.sales_vs_expenses(read_ledger(spark, data_dir, SIMPLE_BOOK, by=by), by=by)
         return run.replace("report_sales_vs_expenses", report, "grain")
 
 
-def report_weekly_spend(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def report_weekly_spend(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, by: Sequence[str] = SHOP
+) -> DataFrame:
     """Each Sunday-to-Saturday week's total, ranked category shares and ranked items.
 
     The long item lists are stored apart from the totals and categories, as `output=items` and
     `output=summary`.
     """
-    with Run(spark, "weekly_spend", output_dir) as run:
+    with _run(spark, "weekly_spend", output_dir, by) as run:
         output = F.when(F.col("section") == "item", "items").otherwise("summary")
-        report = spend.weekly(read_purchases(spark, data_dir)).withColumn("output", output)
+        report = spend.weekly(read_purchases(spark, data_dir, by), by=by).withColumn("output", output)
         return run.replace("report_weekly_spend", report, "output").drop("output")
 
 
 def report_weekly_spend_prior_sunday(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, by: Sequence[str] = SHOP
 ) -> DataFrame:
     """The weekly spend report for Monday-to-Sunday weeks, each named by the Sunday before it."""
-    with Run(spark, "weekly_spend_prior_sunday", output_dir) as run:
-        report = spend.weekly(read_purchases(spark, data_dir), prior_sunday=True)
+    with _run(spark, "weekly_spend_prior_sunday", output_dir, by) as run:
+        report = spend.weekly(read_purchases(spark, data_dir, by), prior_sunday=True, by=by)
         return run.replace("report_weekly_spend_prior_sunday", report)
 
 
-def report_overall_spend(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def report_overall_spend(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, by: Sequence[str] = SHOP
+) -> DataFrame:
     """Each shop's all-time total, ranked category shares and ranked items."""
-    with Run(spark, "overall_spend", output_dir) as run:
-        return run.replace("report_overall_spend", spend.overall(read_purchases(spark, data_dir)))
+    with _run(spark, "overall_spend", output_dir, by) as run:
+        return run.replace("report_overall_spend", spend.overall(read_purchases(spark, data_dir, by), by=by))

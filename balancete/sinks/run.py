@@ -29,12 +29,14 @@ logger = logging.getLogger(__name__)
 class Run:
     """Writes named tables below `output_dir`. As a context manager it logs a failure and passes it on.
 
-    Without an output folder the tables go to scratch space and last as long as the application.
+    Without an output folder the tables go to scratch space and last as long as the application. A `suffix` goes
+    on the names of the run and its tables, which keeps a variant of a job apart. The logs are shared.
     """
 
-    def __init__(self, spark: SparkSession, name: str, output_dir: str | None = None):
+    def __init__(self, spark: SparkSession, name: str, output_dir: str | None = None, suffix: str = ""):
         self.spark = spark
-        self.name = name
+        self.name = name + suffix
+        self._suffix = suffix
         self.id = uuid.uuid4().hex
         self.folder = str(output_dir) if output_dir else storage.scratch_folder(spark)
         self.started_at = F.lit(datetime.now(timezone.utc)).cast("timestamp_ntz")
@@ -55,6 +57,7 @@ class Run:
 
     def path(self, table: str) -> str:
         """The folder of one of the run's tables. A folder that something else made is never taken over."""
+        table += "" if table in (SUCCESS_LOG, ERROR_LOG) else self._suffix
         path, claim = storage.child(self.folder, table), storage.child(self.folder, "_tables", table)
         with self._claiming:
             if not storage.exists(self.spark, claim):

@@ -18,7 +18,7 @@ from pyspark.sql.types import StringType
 from balancete.functions import money
 from balancete.functions.columns import conform, stack
 from balancete.sources.sheets import ALL_SHEETS, FIELDS, PURCHASES, Sheet
-from balancete.sources.tables import SCHEMAS, read_optional_table, read_table, stream_table
+from balancete.sources.tables import SCHEMAS, SourceError, read_optional_table, read_table, stream_table
 
 
 def entry_fields(rows: DataFrame, sheet: Sheet) -> list[Column]:
@@ -70,18 +70,35 @@ def to_sheet_table(entries: DataFrame, sheet: Sheet) -> DataFrame:
 
 
 def read_ledger(
-    spark: SparkSession, data_dir: str, sheets: Sequence[Sheet] = ALL_SHEETS, optional: Sequence[Sheet] = ()
+    spark: SparkSession,
+    data_dir: str,
+    sheets: Sequence[Sheet] = ALL_SHEETS,
+    optional: Sequence[Sheet] = (),
+    by: Sequence[str] = (),
 ) -> DataFrame:
-    """The ledger of the given sheets' tables. Only those among them that are `optional` may be missing."""
-    return stack(
-        to_ledger((read_optional_table if sheet in optional else read_table)(spark, data_dir, sheet.table), sheet)
-        for sheet in sheets
-    )
+    """The ledger of the given sheets' tables. Only those among them that are `optional` may be missing.
+
+    `by` names columns that tell books apart: further ones of the sheet tables, such as an outlet, or else those of
+    `shops`, such as the city. They are null in a sheet that lacks them, and for a shop that is not listed.
+    """
+    extra = [name for name in by if name != "shop_id"]
+
+    def entries(sheet: Sheet) -> DataFrame:
+        rows = (read_optional_table if sheet in optional else read_table)(spark, data_dir, sheet.table, extra)
+        return to_ledger(rows, sheet, *(F.col(name) for name in extra if name in rows.columns))
+
+    ledger = stack(map(entries, sheets))
+    if not (of_shops := [name for name in extra if name not in ledger.columns]):
+        return ledger
+    shops = read_table(spark, data_dir, "shops", of_shops)
+    if unknown := [name for name in of_shops if name not in shops.columns]:
+        raise SourceError(f"Neither the sheet tables nor 'shops' have the column(s) {', '.join(unknown)}")
+    return ledger.join(shops.select("shop_id", *of_shops), "shop_id", "left")
 
 
-def read_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_purchases(spark: SparkSession, data_dir: str, by: Sequence[str] = ()) -> DataFrame:
     """The ledger of purchases alone."""
-    return read_ledger(spark, data_dir, [PURCHASES])
+    return read_ledger(spark, data_dir, [PURCHASES], by=by)
 
 
 def stream_ledger(spark: SparkSession, data_dir: str, sheets: Sequence[Sheet]) -> DataFrame:

@@ -1,5 +1,7 @@
 """The input tables: one Parquet file or folder each, read with a declared schema."""
 
+from collections.abc import Sequence
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -73,18 +75,22 @@ def _require_columns(spark: SparkSession, path: str, table: str) -> None:
         raise SourceError(f"Table '{table}' at {path} lacks the column(s) {', '.join(missing)}")
 
 
-def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read a table, after checking that it is there and has its columns."""
+def read_table(spark: SparkSession, data_dir: str, table: str, extra: Sequence[str] = ()) -> DataFrame:
+    """Read a table, after checking that it is there and has its columns, with those of the `extra` ones that it has."""
     _require_table(spark, data_dir, table)
     path = table_path(data_dir, table)
     _require_columns(spark, path, table)
-    return spark.read.schema(SCHEMAS[table]).parquet(path)
+    declared = StructType.fromDDL(SCHEMAS[table])
+    # A column that was added later is only in the newer files.
+    stored = spark.read.option("mergeSchema", True).parquet(path).schema if extra else ()
+    further = [field for field in stored if field.name in extra and field.name not in declared.names]
+    return spark.read.schema(StructType([*declared, *further])).parquet(path)
 
 
-def read_optional_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+def read_optional_table(spark: SparkSession, data_dir: str, table: str, extra: Sequence[str] = ()) -> DataFrame:
     """Read a table that may be absent, in which case it has no rows."""
     if has_table(spark, data_dir, table):
-        return read_table(spark, data_dir, table)
+        return read_table(spark, data_dir, table, extra)
     return spark.createDataFrame([], SCHEMAS[table]).limit(0)
 
 
