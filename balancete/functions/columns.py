@@ -41,12 +41,13 @@ def stack(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), parts)
 
 
-def conform(rows: DataFrame, schema: str) -> DataFrame:
-    """The rows with just the columns of a schema, cast to its types; those that they lack are null."""
+def conform(rows: DataFrame, schema: str, *leading: str) -> DataFrame:
+    """The `leading` columns as they are, then those of a schema, cast to its types and null if the rows lack them."""
     present = set(rows.columns)
     return rows.select(
-        [
+        *leading,
+        *(
             (F.col(field.name) if field.name in present else F.lit(None)).cast(field.dataType).alias(field.name)
             for field in StructType.fromDDL(schema)
-        ]
+        ),
     )

@@ -1,5 +1,6 @@
 """Jobs that publish many reports at once: all of them, some periods of them, or just those that are due."""
 
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 
@@ -12,6 +13,7 @@ from balancete.functions.dates import instant
 from balancete.jobs.loading import DEFAULT_CUT_OFF
 from balancete.operators.filters import DEFAULT_END, DEFAULT_START, DateRange, Periods
 from balancete.operators.statements import CASH_MEASURES
+from balancete.operators.totals import SHOP
 from balancete.plans import catalogue, documents, pages
 from balancete.plans.catalogue import REPORT
 from balancete.sinks.keyed import Keyed
@@ -85,25 +87,27 @@ def regenerate_all_reports(
     start: datetime = DEFAULT_START,
     end: datetime = DEFAULT_END,
     prior_sunday: bool = False,
+    by: Sequence[str] = SHOP,
 ) -> DataFrame:
     """Load the books once and rebuild all twelve reports as printable lines in one table, logging each.
 
     A few reports run side by side, so that one's small last stages don't idle the cluster. If one
     fails, the others are still written and logged before the job fails. The tables of sales and of simple
-    books may be missing.
+    books may be missing. With `by`, other columns than the shop tell books apart, as in `reports_by_city`.
     """
-    with Run(spark, "regenerate_all_reports", output_dir) as run:
+    with Run.for_books(spark, "regenerate_all_reports", output_dir, by) as run:
         reports = documents.all_documents(DateRange(start, end), prior_sunday)
-        ledger = materialize(read_ledger(spark, data_dir, optional=OPTIONAL_SHEETS).drop("entry_id", "saved_at"))
+        ledger = materialize(read_ledger(spark, data_dir, optional=OPTIONAL_SHEETS, by=by).drop("entry_id", "saved_at"))
 
         def write(report: documents.Document) -> None:
-            run.replace_part("reports", report.lines(ledger).drop("report"), "report", report.name)
+            run.replace_part("reports", report.lines(ledger, by).drop("report"), "report", report.name)
 
         with ThreadPoolExecutor(CONCURRENT_REPORTS) as pool:
             writes = {report.name: pool.submit(inheritable_thread_target(spark)(write), report) for report in reports}
         finished = [name for name, outcome in writes.items() if outcome.exception() is None]
         if finished:
-            lines = run.read("reports", StructType.fromDDL(documents.LINE_SCHEMA))
+            fields = [*ledger.select(*by).schema, *StructType.fromDDL(documents.LINE_SCHEMA)]
+            lines = run.read("reports", StructType(fields))
             run.log_written(lines.where(F.col("report").isin(finished)), period="period", report="report")
         for outcome in writes.values():
             outcome.result()
@@ -122,19 +126,22 @@ def print_report(
     start: datetime = DEFAULT_START,
     end: datetime = DEFAULT_END,
     prior_sunday: bool = False,
+    by: Sequence[str] = SHOP,
 ) -> DataFrame:
     """Set one of the twelve reports as numbered pages of text, ready to send to each shop.
 
     A report by year or month can be printed for one `year`, and one by month for one `month` of it. Only those
-    entries are read, and the pages go to a table of their own, such as `pages_2025_04`, instead of to `pages`.
+    entries are read, and the pages go to a table of their own, such as `pages_2025_04`, instead of to `pages`. So do
+    those of books told apart `by` other columns than the shop, such as `pages_by_city`.
     """
-    with Run(spark, "print_report", output_dir) as run:
+    with Run.for_books(spark, "print_report", output_dir, by) as run:
         known = {document.name: document for document in documents.all_documents(DateRange(start, end), prior_sunday)}
         if report not in known:
             raise ValueError(f"There is no report '{report}'. Choose from: {', '.join(known)}")
         document, periods = known[report], Periods(year, month)
         if (year and not document.grain) or (month and document.grain != "month"):
             raise ValueError(f"The report '{report}' is not made by {'month' if month else 'year'}")
-        lines = materialize(document.lines(periods.entries(read_ledger(spark, data_dir, optional=OPTIONAL_SHEETS))))
+        entries = periods.entries(read_ledger(spark, data_dir, optional=OPTIONAL_SHEETS, by=by))
+        printed = pages.paginate(materialize(document.lines(entries, by)), lines_per_page, by=by)
         table = "_".join(["pages", *(f"{number:02d}" for number in (year, month) if number)])
-        return run.replace_part(table, pages.paginate(lines, lines_per_page).drop("report"), "report", report)
+        return run.replace_part(table, printed.drop("report"), "report", report)

@@ -21,12 +21,6 @@ from balancete.sources.sheets import CASH_SHEETS, OUTFLOW_SHEETS, PROFIT_SHEETS,
 from balancete.storage import materialize
 
 
-def _run(spark: SparkSession, name: str, output_dir: str | None, by: Sequence[str]) -> Run:
-    if isinstance(by, str) or not by or not all(map(str.isidentifier, by)):
-        raise ValueError("Books are told apart by a list of one or more plain column names")
-    return Run(spark, name, output_dir, suffix="" if tuple(by) == SHOP else "_".join(["_by", *by]))
-
-
 def report_annual(
     spark: SparkSession,
     data_dir: str,
@@ -36,7 +30,7 @@ def report_annual(
     by: Sequence[str] = SHOP,
 ) -> DataFrame:
     """Each shop's monthly cash totals, balance, growth and comment, and each year's closing."""
-    with _run(spark, "annual", output_dir, by) as run:
+    with Run.for_books(spark, "annual", output_dir, by) as run:
         periods = Periods(year)
         report = annual.statement(periods.entries(read_ledger(spark, data_dir, CASH_SHEETS, by=by)), by=by)
         written = run.publish("report_annual", report, "year", periods.years)
@@ -56,7 +50,7 @@ def report_annual_composition(
 
     Periods in which they sum to 0 have no shares, and are listed in `skipped_compositions`.
     """
-    with _run(spark, "annual_composition", output_dir, by) as run:
+    with Run.for_books(spark, "annual_composition", output_dir, by) as run:
         periods = Periods(year)
         entries = periods.entries(read_ledger(spark, data_dir, CASH_SHEETS, by=by))
         closings = materialize(annual.closings(entries, by=by))
@@ -77,7 +71,7 @@ def report_monthly(
     by: Sequence[str] = SHOP,
 ) -> DataFrame:
     """Each month's numbered weeks with ranked categories, its cost and receipt mix, and its balance."""
-    with _run(spark, "monthly", output_dir, by) as run:
+    with Run.for_books(spark, "monthly", output_dir, by) as run:
         periods = Periods(year, month)
         entries = periods.entries(read_ledger(spark, data_dir, CASH_SHEETS, by=by))
         report = monthly.statement(entries, weeks_by_date, by=by)
@@ -96,7 +90,7 @@ def report_monthly_outflow(
     by: Sequence[str] = SHOP,
 ) -> DataFrame:
     """Each month's purchase mix per ISO week, its cost mix, and the total that went out."""
-    with _run(spark, "monthly_outflow", output_dir, by) as run:
+    with Run.for_books(spark, "monthly_outflow", output_dir, by) as run:
         periods = Periods(year, month)
         report = monthly.outflow(periods.entries(read_ledger(spark, data_dir, OUTFLOW_SHEETS, by=by)), by=by)
         return run.publish("report_monthly_outflow", report, "period", periods.months)
@@ -112,7 +106,7 @@ def report_monthly_items(
     by: Sequence[str] = SHOP,
 ) -> DataFrame:
     """Each month's total, most-bought item, costliest category, weekly item detail and categories."""
-    with _run(spark, "monthly_items", output_dir, by) as run:
+    with Run.for_books(spark, "monthly_items", output_dir, by) as run:
         periods = Periods(year, month)
         report = monthly.items(periods.entries(read_purchases(spark, data_dir, by)), by=by)
         return run.publish("report_monthly_items", report, "period", periods.months)
@@ -128,7 +122,7 @@ def report_monthly_categories(
     by: Sequence[str] = SHOP,
 ) -> DataFrame:
     """Each month's purchases, and each category's share of them."""
-    with _run(spark, "monthly_categories", output_dir, by) as run:
+    with Run.for_books(spark, "monthly_categories", output_dir, by) as run:
         periods = Periods(year, month)
         report = monthly.categories(periods.entries(read_purchases(spark, data_dir, by)), by=by)
         return run.publish("report_monthly_categories", report, "period", periods.months)
@@ -148,7 +142,7 @@ def report_date_range(
 
     It is stored under the range's full dates, so the same days of another year don't replace it.
     """
-    with _run(spark, "range", output_dir, by) as run:
+    with Run.for_books(spark, "range", output_dir, by) as run:
         span = DateRange(start, end)
         report = date_range.statement(read_ledger(spark, data_dir, CASH_SHEETS, by=by), span, clip_weeks, by=by)
         written = run.replace_part("report_date_range", report, "period", span.period)
@@ -168,7 +162,7 @@ def report_dashboard(
 
     The years that each shop can choose from go to `dashboard_years`.
     """
-    with _run(spark, "dashboard", output_dir, by) as run:
+    with Run.for_books(spark, "dashboard", output_dir, by) as run:
         ledger = read_ledger(spark, data_dir, CASH_SHEETS, by=by)
         run.replace("dashboard_years", dashboard.year_selector(ledger, by=by))
         series = dashboard.selectable_series(Periods(year).entries(ledger), by=by)
@@ -179,7 +173,7 @@ def report_profit_highlights(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, by: Sequence[str] = SHOP
 ) -> DataFrame:
     """Monthly profit, shares of outflow, peak months and a closing. Missing sales count as zero."""
-    with _run(spark, "profit_highlights", output_dir, by) as run:
+    with Run.for_books(spark, "profit_highlights", output_dir, by) as run:
         ledger = read_ledger(spark, data_dir, PROFIT_SHEETS, optional=[SALES], by=by)
         return run.replace("report_profit_highlights", profit.highlights(ledger, by=by))
 
@@ -188,7 +182,7 @@ def report_profit(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, by: Sequence[str] = SHOP
 ) -> DataFrame:
     """Monthly and total profit. Shops that keep no sales are refused, and listed in `shops_without_sales`."""
-    with _run(spark, "profit", output_dir, by) as run:
+    with Run.for_books(spark, "profit", output_dir, by) as run:
         months = materialize(profit.months_checked_for_sales(read_ledger(spark, data_dir, PROFIT_SHEETS, by=by), by=by))
         run.replace("shops_without_sales", profit.shops_without_sales(months, by=by))
         return run.replace("report_profit", profit.plain(months, by=by))
@@ -198,7 +192,7 @@ def report_sales_vs_expenses(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, by: Sequence[str] = SHOP
 ) -> DataFrame:
     """Sales, expenses and profit of the simple books, as a weekly and a monthly summary."""
-    with _run(spark, "sales_vs_expenses", output_dir, by) as run:
+    with Run.for_books(spark, "sales_vs_expenses", output_dir, by) as run:
         report = profit.sales_vs_expenses(read_ledger(spark, data_dir, SIMPLE_BOOK, by=by), by=by)
         return run.replace("report_sales_vs_expenses", report, "grain")
 
@@ -211,7 +205,7 @@ def report_weekly_spend(
     The long item lists are stored apart from the totals and categories, as `output=items` and
     `output=summary`.
     """
-    with _run(spark, "weekly_spend", output_dir, by) as run:
+    with Run.for_books(spark, "weekly_spend", output_dir, by) as run:
         output = F.when(F.col("section") == "item", "items").otherwise("summary")
         report = spend.weekly(read_purchases(spark, data_dir, by), by=by).withColumn("output", output)
         return run.replace("report_weekly_spend", report, "output").drop("output")
@@ -221,7 +215,7 @@ def report_weekly_spend_prior_sunday(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, by: Sequence[str] = SHOP
 ) -> DataFrame:
     """The weekly spend report for Monday-to-Sunday weeks, each named by the Sunday before it."""
-    with _run(spark, "weekly_spend_prior_sunday", output_dir, by) as run:
+    with Run.for_books(spark, "weekly_spend_prior_sunday", output_dir, by) as run:
         report = spend.weekly(read_purchases(spark, data_dir, by), prior_sunday=True, by=by)
         return run.replace("report_weekly_spend_prior_sunday", report)
 
@@ -230,5 +224,5 @@ def report_overall_spend(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, by: Sequence[str] = SHOP
 ) -> DataFrame:
     """Each shop's all-time total, ranked category shares and ranked items."""
-    with _run(spark, "overall_spend", output_dir, by) as run:
+    with Run.for_books(spark, "overall_spend", output_dir, by) as run:
         return run.replace("report_overall_spend", spend.overall(read_purchases(spark, data_dir, by), by=by))

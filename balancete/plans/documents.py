@@ -1,6 +1,6 @@
 """The twelve reports as printable lines of one shape, with their Portuguese titles and sentences.
 
-A document is one shop, report and period, and reads in the order of `part`, `bucket` (the week or month,
+A document is one book, report and period, and reads in the order of `part`, `bucket` (the week or month,
 if any), `section_no` and `seq`. A line keeps its figures beside its `text`, so that a renderer can draw
 charts as well as print.
 """
@@ -20,14 +20,15 @@ from balancete.functions.sentences import MoneyStyle, amount_line
 from balancete.operators import statements
 from balancete.operators.filters import DateRange
 from balancete.operators.statements import PEAK_NAMES
+from balancete.operators.totals import SHOP, per_book
 from balancete.plans import annual, dashboard, date_range, monthly, profit, spend
 from balancete.plans.charts import MONTHLY_SERIES
 from balancete.plans.profit import ALL_TIME
 
+# What follows the columns that name a line's book.
 LINE_SCHEMA = (
-    "shop_id bigint, report string, period string, title string, part int, bucket string, section_no int, "
-    "section string, heading string, seq int, label string, quantity decimal(18,3), amount decimal(18,2), "
-    "pct double, text string"
+    "report string, period string, title string, part int, bucket string, section_no int, section string, "
+    "heading string, seq int, label string, quantity decimal(18,3), amount decimal(18,2), pct double, text string"
 )
 
 # The captions that the closings print before each measure.
@@ -277,12 +278,15 @@ class Document:
     outline: Sequence[Sequence[str]]
     grain: str | None = None
 
-    def lines(self, ledger: DataFrame) -> DataFrame:
-        """The lines of this report for every shop and period, in `LINE_SCHEMA`."""
+    def lines(self, ledger: DataFrame, by: Sequence[str] = SHOP) -> DataFrame:
+        """The lines of this report for every book and period: the columns `by`, then those of `LINE_SCHEMA`."""
+        return per_book(self._lines_per_shop)(ledger, by=by)
+
+    def _lines_per_shop(self, ledger: DataFrame) -> DataFrame:
         parts = {section: part for part, sections in enumerate(self.outline, 1) for section in sections}
         section_no = F.array_position(F.lit(list(parts)), F.col("section"))
         placed = _document(self.draft(ledger), report=self.name, part=_choose("section", parts), section_no=section_no)
-        return conform(placed, LINE_SCHEMA)
+        return conform(placed, LINE_SCHEMA, *SHOP)
 
 
 def all_documents(span: DateRange, prior_sunday: bool = False) -> list[Document]:

@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from balancete.functions.labels import phrase
 from balancete.operators.ordered import scan_groups
+from balancete.operators.totals import per_book
 from balancete.plans.profit import ALL_TIME
 
 DOCUMENT = ("shop_id", "report", "period")
 READING_ORDER = ("part", "bucket", "section_no", "seq")
 
 
+@per_book
 def paginate(lines: DataFrame, lines_per_page: int) -> DataFrame:
     """One row per document and `page`, whose `text` has the title, lines under their headings, and a footer.
 

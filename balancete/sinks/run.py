@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from balancete import storage
 from balancete.functions.columns import ColumnLike, as_column, conform
+from balancete.operators.totals import SHOP
 from balancete.sinks.keyed import Keyed, KeyedTable
 
 SUCCESS_LOG = "success_log"
@@ -42,6 +43,13 @@ class Run:
         self.started_at = F.lit(datetime.now(timezone.utc)).cast("timestamp_ntz")
         self._claiming = threading.Lock()
 
+    @classmethod
+    def for_books(cls, spark: SparkSession, name: str, output_dir: str | None, by: Sequence[str]) -> "Run":
+        """A run that tells books apart `by` some columns. Unless that is the shop, its suffix names them."""
+        if isinstance(by, str) or not by or not all(map(str.isidentifier, by)):
+            raise ValueError("Books are told apart by a list of one or more plain column names")
+        return cls(spark, name, output_dir, suffix="" if tuple(by) == SHOP else "_".join(["_by", *by]))
+
     def __enter__(self) -> "Run":
         return self
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from balancete import cli
 from balancete.catalog import queries_of
-from balancete.jobs import reports
+from balancete.jobs import publishing, reports
 from balancete.sources.tables import SourceError
 from tests.books import entry, messy_tables, purchase, write_tables
 from tests.compare import assert_matches_sql, rows_of
@@ -17,14 +17,20 @@ NO_OWNER = -1
 
 
 @pytest.fixture(scope="module")
-def outcomes(spark, tmp_path_factory):
+def folders(tmp_path_factory):
+    """The books as they are, and with each owner's shops merged into one."""
     tables = messy_tables()
     owner_of = {shop["shop_id"]: shop["parent_id"] for shop in tables["shops"]}
     merged = {
         table: [{**row, "shop_id": owner_of.get(row.get("shop_id", 1)) or NO_OWNER} for row in rows]
         for table, rows in tables.items()
     }
-    data_dir, merged_dir = (write_tables(tmp_path_factory.mktemp("books"), **books) for books in (tables, merged))
+    return [write_tables(tmp_path_factory.mktemp("books"), **books) for books in (tables, merged)]
+
+
+@pytest.fixture(scope="module")
+def outcomes(spark, folders):
+    data_dir, merged_dir = folders
 
     def check(job):
         by_owner = job(spark, data_dir, by=["parent_id"]).fillna(NO_OWNER, ["parent_id"])
@@ -40,6 +46,13 @@ def test_a_report_by_owner_equals_that_of_the_merged_books(outcomes, name):
     outcomes[name].result()
 
 
+@pytest.mark.parametrize("job", [publishing.regenerate_all_reports, publishing.print_report])
+def test_documents_by_owner_equal_those_of_the_merged_books(spark, folders, job):
+    data_dir, merged_dir = folders
+    by_owner = job(spark, data_dir, by=["parent_id"]).fillna(NO_OWNER, ["parent_id"])
+    assert rows_of(by_owner) == rows_of(job(spark, merged_dir)) != []
+
+
 def test_an_outlet_column_may_be_missing_from_older_files_and_other_sheets(spark, tmp_path):
     data_dir = write_tables(tmp_path, compras=[purchase("2025-01-05", 10)], recebimentos=[entry("2025-01-06", 25)])
     newer = spark.read.parquet(f"{data_dir}/compras.parquet").withColumn("outlet", F.lit("kiosk"))
@@ -54,6 +67,7 @@ def test_a_report_by_city_is_stored_and_logged_apart_from_the_shops_own(spark, t
     data_dir, out = write_tables(tmp_path / "in", compras=bought, shops=shops), tmp_path / "out"
     for options in ([], ["--year", "2025", "--by", "city"]):
         assert cli.main(["report_annual", "--input", data_dir, "--output", str(out), *options]) == 0
+    assert cli.main(["print_report", "--input", data_dir, "--output", str(out), "--year", "2025", "--by", "city"]) == 0
 
     def stored(table):
         return spark.read.parquet(str(out / table))
@@ -62,6 +76,7 @@ def test_a_report_by_city_is_stored_and_logged_apart_from_the_shops_own(spark, t
     by_city = stored("report_annual_by_city").where("month = 0")
     assert rows_of(by_city, "city", "purchases") == [(None, 40), ("Natal", 30)]
     assert rows_of(stored("success_log").where("shop_id IS NULL"), "report", "period") == [("annual_by_city", "2025")]
+    assert "Total Comprado: R$ 30,00" in stored("pages_2025_by_city").where("city = 'Natal'").first().text
 
 
 def test_columns_that_cannot_tell_books_apart_are_refused(spark, tmp_path):
