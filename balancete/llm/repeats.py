@@ -26,41 +26,48 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from balancete.functions.columns import lot
-from balancete.llm.arrays import from_bits, from_gaps, owners, run_bounds, sums, to_binaries, to_gaps
+from balancete.llm.arrays import from_bits, from_gaps, owners, ranges, run_bounds, sums, to_binaries, to_gaps
 from balancete.llm.exchange import Entries, Exchange
 from balancete.llm.frames import document_key, parts_for, row_bytes, split_off_copies
-from balancete.llm.text import Words, ngrams
+from balancete.llm.text import ODD_MULTIPLIER, Words, ngrams
 
 WINDOW_WORDS = 20
 
 # One odd multiplier for each row of the sketch; these are the first two primes of XXH64.
 ROW_MULTIPLIERS = np.array([0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F], np.uint64)
+# Only counters that are not zero are ever held, so a wider sketch costs next to nothing.
+COUNTERS_PER_BYTE = 8
+# A bucket of the sketch has 2 ** BUCKET_BITS counters of each row.
+BUCKET_BITS = 8
+# Hashes that differ only in so many of their lowest bits share a bucket.
+LOCAL_BITS = 16
 
 DIGEST = np.dtype("V16")
 LAST_ID = np.iinfo(np.int64).max
 
 
 class CountMin:
-    """A count-min sketch whose counters stop at 2, with its rows laid end to end and cut into shards.
+    """A count-min sketch whose counters stop at 2. It is cut into shards, and those into buckets that span all rows.
 
-    A part of it lists the counters that are not zero, in order, each as twice its cell, plus 1 if it exceeds 1.
-    With a counter per row for every byte of text, about one unique window in fifty is taken for repeated.
+    A part of it lists the counters that are not zero, in order, each as twice its cell, plus 1 if it exceeds 1. They
+    travel as the gaps between them, so all but the first in a bucket take about a byte, however wide the sketch is.
     """
 
     columns = {"counters": np.dtype(np.int64)}
 
     def __init__(self, width: int, shards: int):
-        self._multipliers, self._width, self.shards = ROW_MULTIPLIERS[:, None], max(width, 1), shards
-        self._shard_cells = math.ceil(len(self._multipliers) * self._width / shards)
+        self._multipliers, self._buckets, self.shards = ROW_MULTIPLIERS[:, None], (width >> BUCKET_BITS) + 1, shards
+        self._shard_cells = (math.ceil(self._buckets / shards) * len(self._multipliers)) << BUCKET_BITS
 
     def cells(self, hashes: np.ndarray) -> np.ndarray:
         """For each row, the cell of each hash."""
-        places = ((hashes ^ hashes >> 32) * self._multipliers % self._width).view(np.int64)
-        return places + self._width * np.arange(len(places))[:, None]
+        buckets = ((hashes >> LOCAL_BITS) % self._buckets).view(np.int64)
+        places = ((hashes * self._multipliers) >> (64 - BUCKET_BITS)).view(np.int64)
+        return ((buckets * len(places) + np.arange(len(places))[:, None]) << BUCKET_BITS) | places
 
     def count(self, hashes: np.ndarray) -> Entries:
         """The sketch of some hashes."""
-        cells = np.sort(self.cells(hashes)).ravel()
+        cells = np.sort(self.cells(hashes), axis=None)
         bounds = run_bounds(cells)
         return {"counters": 2 * cells[bounds[:-1]] + (np.diff(bounds) > 1)}
 
@@ -100,6 +107,28 @@ class Firsts:
         return {name: values[firsts] for name, values in entries.items()}, which, is_later
 
 
+def _sliding_minimum(values: np.ndarray, length: int) -> np.ndarray:
+    """The smallest of every `length` consecutive values."""
+    covered = 1
+    while covered < length:
+        step = min(covered, length - covered)
+        values, covered = np.minimum(values[:-step], values[step:]), covered + step
+    return values
+
+
+def window_hashes(words: Words, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each window's hash, and its first word. Equal windows hash alike, and neighbours mostly share a bucket.
+
+    The bucket comes from the window's minimizer: the smallest hash among its phrases of half its length. For windows
+    of 20 words that stays the same about six times in a row.
+    """
+    half, starts = (window + 1) // 2, ranges(words.bounds[:-1], np.maximum(words.counts - window + 1, 0))
+    halves, _ = ngrams(words.hashes(), np.array([0, len(words)]), half)
+    whole = halves[starts] * ODD_MULTIPLIER ^ halves[starts + window - half]
+    minimizers = _sliding_minimum(halves, window - half + 1)[starts]
+    return (minimizers << LOCAL_BITS) | (whole >> (64 - LOCAL_BITS)), starts
+
+
 class _Block:
     """Some documents in reading order. Every pass numbers their words alike."""
 
@@ -110,7 +139,7 @@ class _Block:
 
     def windows(self) -> tuple[np.ndarray, np.ndarray]:
         """Each window's hash, and its first word."""
-        return ngrams(self.words.hashes(), self.words.bounds, self.window)
+        return window_hashes(self.words, self.window)
 
 
 def _sketch(rows: pa.Table, window: int, counting: Exchange) -> pa.Table:
@@ -230,7 +259,8 @@ def remove_repeats(
     is_crowd = (F.count("*") > 1) & (size > block_bytes)
     sizes = docs.groupBy(document_key().alias("key")).agg(size.alias("size"), is_crowd.alias("is_crowd"))
     total, has_crowds = sizes.agg(F.zeroifnull(F.sum("size")), F.bool_or("is_crowd")).first()
-    blocks, sketch = parts_for(docs, total, block_bytes), CountMin(total, parts_for(docs, total, shard_bytes))
+    blocks = parts_for(docs, total, block_bytes)
+    sketch = CountMin(total * COUNTERS_PER_BYTE, parts_for(docs, total, shard_bytes))
     if not has_crowds:
         return _cut_in_blocks(docs, window, count_columns, blocks, sketch)
     others, later = split_off_copies(docs, sizes.where("is_crowd"))

@@ -5,6 +5,7 @@ from collections import Counter
 from datetime import datetime
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -13,11 +14,18 @@ from pyspark.sql import functions as F
 from balancete.llm import exchange, queries, repeats
 from balancete.llm.arrays import bounds_of, from_bits, from_gaps, to_bits, to_gaps
 from balancete.llm.exchange import Exchange
-from balancete.llm.repeats import CountMin, Firsts, remove_repeats
+from balancete.llm.repeats import COUNTERS_PER_BYTE, CountMin, Firsts, remove_repeats, window_hashes
+from balancete.llm.text import Words
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpus import WORD, assert_passed_through, documents, odd_texts, prose, with_clashing_columns
 
 
+@pytest.fixture(scope="module")
+def full_block():
+    """The words of 4 MB of text."""
+    return Words(pa.array([prose(500, seed) for seed in range(1250)]))
+
+
 def plain_removal(texts, window):
     seen = set()
     for text in texts:
@@ -56,6 +64,11 @@ def test_a_crowded_sketch_changes_nothing(spark, monkeypatch):
     assert_like_plain_removal(spark, [prose(30, seed % 7) for seed in range(10)], 20)
 
 
+def test_a_phrase_that_fills_its_bucket_changes_nothing(spark):
+    texts = [f"{prose(12, seed)} {prose(19, seed=-1)} {prose(12, 5000 + seed % 1990)}" for seed in range(2, 2002)]
+    assert_like_plain_removal(spark, texts, 20)
+
+
 def test_the_merged_sketch_never_underestimates_and_clears_most_unique_windows():
     rng = np.random.default_rng(0)
     windows = rng.integers(2**20, size=100_000)
@@ -87,6 +100,28 @@ def test_a_block_sends_few_messages_however_large_the_corpus(corpus_bytes):
     assert counters.nbytes < 10 * len(hashes)
 
 
+@pytest.mark.parametrize("corpus_bytes", [10**9, 10**12, 10**14])
+def test_a_full_blocks_counters_take_about_three_bytes_a_window_however_large_the_corpus(full_block, corpus_bytes):
+    hashes, _ = window_hashes(full_block, 20)
+    sketch = CountMin(corpus_bytes * COUNTERS_PER_BYTE, corpus_bytes // 2**23)
+    assert Exchange(sketch).send(0, sketch.count(hashes))["counters"].nbytes < 3.1 * len(hashes)
+
+
+@given(st.lists(st.text("ab ", max_size=60), max_size=6), st.integers(1, 8))
+def test_equal_windows_hash_alike_wherever_they_stand(texts, window):
+    words, hash_of = [word for text in texts for word in text.split()], {}
+    hashes, starts = window_hashes(Words(pa.array(texts, pa.string())), window)
+    assert len(starts) == sum(max(len(text.split()) - window + 1, 0) for text in texts)
+    assert all(hash_of.setdefault(tuple(words[at : at + window]), own) == own for own, at in zip(hashes, starts))
+
+
+def test_windows_that_share_buckets_are_still_told_apart():
+    texts = pa.array([prose(500, seed) for seed in range(200)])
+    (hashes, _), sketch = window_hashes(Words(texts), 20), CountMin(texts.nbytes * COUNTERS_PER_BYTE, shards=1)
+    counters = sketch.count(hashes)["counters"]
+    assert (counters[np.searchsorted(counters, 2 * sketch.cells(hashes))] % 2).all(axis=0).mean() < 0.01
+
+
 @given(st.lists(st.lists(st.integers(-(2**63), 2**63 - 1) | st.integers(0, 300))))
 def test_gaps_and_bits_round_trip(sequences):
     values, bounds = np.array(sum(sequences, []), np.int64), bounds_of(list(map(len, sequences)))
