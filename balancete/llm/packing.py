@@ -1,8 +1,8 @@
 """Packing documents into as few training sequences as possible, cutting only those that no sequence could hold.
 
 Texts are encoded and cut where they are read. Only the pieces' lengths are then dealt into blocks, and each block
-is packed by best fit and improved by local search (see `bins`). Full sequences are settled. The underfull ones of all
-blocks are dealt anew, whole, and searched again, so that the room which each block has left over is pooled too.
+is packed by best fit and improved by local search (see `bins`). That gathers a block's free room in its lightest
+sequences. Those of all blocks are dealt anew, whole, and searched again until one block holds them all.
 """
 
 import math
@@ -24,8 +24,8 @@ from balancete.llm.token_ids import text_encoder
 from balancete.storage import materialize
 
 SEQUENCE_TOKENS = 2048
-# A pass that leaves more than this share of its pieces in underfull sequences is the last: they fit no better.
-LAST_PASS_SHARE = 0.8
+# At most this share of a block's pieces goes on to the next pass, so all passes together cost twice the first.
+CARRIED_SHARE = 0.5
 
 
 def _cut(doc_ids: pa.Array, encoded: pa.Array, end_id: int, capacity: int) -> pa.RecordBatch:
@@ -70,6 +70,13 @@ def cut_pieces(
     return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
+def _carried(fills: np.ndarray, pieces: np.ndarray, capacity: int) -> np.ndarray:
+    """Which of a block's sequences are searched again: the underfull ones, from the lightest up to CARRIED_SHARE."""
+    lightest_first, pieces_up_to = np.argsort(fills, kind="stable"), np.empty_like(pieces)
+    pieces_up_to[lightest_first] = np.cumsum(pieces[lightest_first])
+    return (fills < capacity) & (pieces_up_to <= CARRIED_SHARE * pieces.sum())
+
+
 def _pack_block(block: pa.Table, capacity: int) -> pa.Table:
     """Search on from the block's sequences, or from best fit if that needs fewer. Each is named by its first piece."""
     block = block.sort_by("number")
@@ -86,26 +93,27 @@ def _pack_block(block: pa.Table, capacity: int) -> pa.Table:
             "length": lengths,
             "sequence_id": numbers[bounds[sequence]],
             "offset": before[:-1] - before[bounds[sequence]],
-            "is_full": np.diff(before[bounds])[sequence] == capacity,
+            "is_carried": _carried(np.diff(before[bounds]), np.diff(bounds), capacity)[sequence],
         }
     )
 
 
 def _places(loose: DataFrame, capacity: int, block_pieces: int) -> DataFrame:
-    """Pack in passes, until one block holds all underfull sequences or their number hardly falls."""
-    settled, count = [], loose.count()
+    """Pack in passes, until one block holds all the sequences that are still carried."""
+    settled = []
     while True:
-        block = F.pmod(F.xxhash64("sequence_id", F.lit(len(settled))), F.lit(math.ceil(count / block_pieces) or 1))
+        n_blocks = math.ceil(loose.count() / block_pieces) or 1
+        block = F.pmod(F.xxhash64("sequence_id", F.lit(len(settled))), F.lit(n_blocks))
         packed = materialize(
             loose.groupBy(block).applyInArrow(
                 lambda rows: _pack_block(rows, capacity),
-                "number long, length long, sequence_id long, offset long, is_full boolean",
+                "number long, length long, sequence_id long, offset long, is_carried boolean",
             )
         )
-        loose = packed.where(~F.col("is_full"))
-        if count <= block_pieces or (left := loose.count()) > count * LAST_PASS_SHARE:
+        if n_blocks == 1:
             return stack([*settled, packed])
-        settled, count = [*settled, packed.where("is_full")], left
+        settled.append(packed.where(~F.col("is_carried")))
+        loose = packed.where("is_carried")
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, *, block_pieces: int = 2**13) -> DataFrame:

@@ -110,10 +110,16 @@ def test_later_passes_pool_the_room_of_all_blocks(spark, monkeypatch):
         return count_sequences(packed, 100) - math.ceil(sum(lengths) / 100)
 
     after_all_passes = spare_sequences()
-    monkeypatch.setattr(packing, "LAST_PASS_SHARE", 0)
+    monkeypatch.setattr(packing, "CARRIED_SHARE", 0)
     assert after_all_passes < spare_sequences() / 2
 
 
+def test_room_is_pooled_even_where_no_sequence_can_be_full(spark):
+    copies = spark.range(40_000, numPartitions=2).selectExpr("3 AS length")
+    packed = pack_pieces(copies, block_pieces=3000).collect()
+    assert len(packed) == 40_000 and count_sequences(packed, 2048) == math.ceil(40_000 / (2048 // 3))
+
+
 def test_pieces_that_fit_nowhere_or_only_alone(spark):
     lengths = [None, -1, 0, 11, 10, 10, *[6] * 40]
     pieces = spark.createDataFrame([(length,) for length in lengths], "length int")
