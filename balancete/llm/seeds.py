@@ -6,6 +6,9 @@ million times is still rare by that measure, which it would not be if the n-gram
 A seed that one item holds leads to that item. A seed that several hold leads to their common wording around it, with
 all else blanked. Items with the same such wording are a class, which is aligned once for them all. Wording that could
 not score enough even if copied unchanged is left out: a copy must then match more, and is found by the seeds of that.
+
+Where items combine shared parts freely, a part's seeds lead to many classes. The index lists such parts, so that the
+same two savings can be made on the side of the documents (see `quotes`).
 """
 
 import math
@@ -23,7 +26,7 @@ from balancete.llm.arrays import to_binaries, to_lists
 from balancete.llm.bloom import BloomFilter
 from balancete.llm.frames import BlockFunction, map_blocks, whole_text, with_fields
 from balancete.llm.text import ODD_MULTIPLIER, blocks, terms
-from balancete.operators.joins import look_up
+from balancete.operators.joins import look_up, matching
 from balancete.storage import materialize
 
 # The places of an n-gram's terms. Shapes with equally many terms hash alike, which forgives a dropped or added word.
@@ -38,7 +41,13 @@ PRIOR_TERMS = 100_000
 
 SEQUENCE_TYPE = "struct<terms: binary, ngrams: array<struct<ngram: long, at: int, shape: int>>>"
 WORDING_SCHEMA = pa.schema(
-    {"item": pa.int64(), "terms": pa.binary(), "ngram": pa.list_(pa.int64()), "at": pa.list_(pa.int32())}
+    {
+        "item": pa.int64(),
+        "terms": pa.binary(),
+        "ngram": pa.list_(pa.int64()),
+        "at": pa.list_(pa.int32()),
+        "all_ngrams": pa.list_(pa.int64()),
+    }
 )
 
 
@@ -48,11 +57,18 @@ class SeedIndex(NamedTuple):
     seeds    per `ngram` and `target`: its first place `target_at`, `target_terms`, and how many targets are `holders`
     targets  per `target`: its packed `terms`, and whether it is `shared` wording
     members  per `target` and `item` that holds it: `item_id`, `item_terms`, and the score `needed` for a copy
+    parts    per `ngram` in classes that have a seed in common with another: the lowest score `needed` by their items
     """
 
     seeds: DataFrame
     targets: DataFrame
     members: DataFrame
+    parts: DataFrame
+
+
+def terms_between(start: Column, stop: Column) -> Column:
+    """A stretch of a row's packed `terms`."""
+    return F.substr("terms", start * TERM_BYTES + 1, (stop - start) * TERM_BYTES)
 
 
 def _ngram_hashes(hashes: np.ndarray, shape: list[int]) -> np.ndarray:
@@ -154,10 +170,15 @@ def _wordings(item: dict) -> Iterator[dict]:
         for number, shape in enumerate(SHAPES):
             is_shared[starts[(levels == level) & (shapes == number), None] + shape] = True
         for stretch in _alignable_stretches(is_shared, item["needed"]):
-            inside = (levels == level) & (starts >= stretch.start) & (starts < stretch.stop)
-            if inside.any():
-                blanked, places = packed[stretch] * is_shared[stretch], (starts[inside] - stretch.start).tolist()
-                yield {"item": item["item"], "terms": blanked.tobytes(), "ngram": grams[inside], "at": places}
+            inside = (levels >= level) & (starts >= stretch.start) & (starts < stretch.stop)
+            if (leading := inside & (levels == level)).any():
+                yield {
+                    "item": item["item"],
+                    "terms": (packed[stretch] * is_shared[stretch]).tobytes(),
+                    "ngram": grams[leading],
+                    "at": (starts[leading] - stretch.start).tolist(),
+                    "all_ngrams": grams[inside],
+                }
 
 
 def _shared_wordings(items: DataFrame, shared_seeds: DataFrame) -> DataFrame:
@@ -179,6 +200,12 @@ def _with_holders(seeds: DataFrame, holder: str) -> DataFrame:
     return look_up(seeds, seeds.groupBy("ngram").agg(F.count_distinct(holder).alias("holders")), ["ngram"])
 
 
+def _combined_parts(wordings: DataFrame, items: DataFrame, seeds: DataFrame) -> DataFrame:
+    overlapping = matching(wordings, seeds.where(F.col("holders") > 1), ["target"])
+    listed = overlapping.join(items.select("item", "needed"), "item").withColumn("ngram", F.explode("all_ngrams"))
+    return listed.groupBy("ngram").agg(F.min("needed").alias("needed"))
+
+
 def index_benchmark(benchmark: DataFrame, docs: DataFrame, needed: Column, max_chance: float) -> SeedIndex:
     """Index the items (`item_id`, `text`) for a corpus. `needed` is the score of a copy, by an item's `item_terms`."""
     texts = benchmark.groupBy(whole_text().alias("text")).agg(F.min("item_id").alias("item_id"))
@@ -204,4 +231,5 @@ def index_benchmark(benchmark: DataFrame, docs: DataFrame, needed: Column, max_c
         .agg(F.min("at").alias("target_at"))
         .join(targets.selectExpr("target", f"length(terms) div {TERM_BYTES} AS target_terms"), "target")
     )
-    return SeedIndex(materialize(_with_holders(materialize(seeds), "target")), targets, members)
+    seeds = materialize(_with_holders(materialize(seeds), "target"))
+    return SeedIndex(seeds, targets, members, _combined_parts(wordings, items, seeds))

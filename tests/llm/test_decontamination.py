@@ -2,6 +2,7 @@
 
 import random
 import re
+from itertools import product
 
 import numpy as np
 import pytest
@@ -40,6 +41,25 @@ def embedded(words, seed):
     return f"{prose(80, seed)} {' '.join(words)} {prose(80, seed + 500)}"
 
 
+def all_pairs(texts, items):
+    """`doc_id`, `item_id` and score of the copies, from aligning every whole text with every item."""
+
+    def ragged(sequences):
+        return np.array([hash(word) for words in sequences for word in words]), bounds_of(list(map(len, sequences)))
+
+    scores = np.array([align(ragged(items), ragged([text] * len(items)))[0] for text in texts])
+    needed = [MATCH * min(len(item), max(len(item) / 2, 7), 13) for item in items]
+    return {(doc_id, item_id, scores[doc_id, item_id]) for doc_id, item_id in np.argwhere(scores >= needed)}
+
+
+@pytest.fixture
+def aligned(monkeypatch):
+    """The tables of passages that are aligned during a test. Those of documents come after those of quotes."""
+    tables, passages_of = [], decontamination._passages
+    monkeypatch.setattr(decontamination, "_passages", lambda *given: tables.append(passages_of(*given)) or tables[-1])
+    return tables
+
+
 def test_alignment_equals_the_plain_recurrence():
     rng = random.Random(0)
     items, passages = ([rng.choices(range(4), k=rng.randint(1, most)) for _ in range(300)] for most in (20, 50))
@@ -100,7 +120,7 @@ def test_an_item_that_is_everywhere_is_found_and_a_shared_template_is_marked(spa
     ]
 
 
-def test_shared_wording_is_aligned_once_and_judged_alike_however_many_items_hold_it(spark, monkeypatch):
+def test_shared_wording_is_aligned_once_and_judged_alike_however_many_items_hold_it(spark, aligned):
     passages = {holders: prose(60, seed=-holders) for holders in (1, 2, 16, 17, 1000)}
     phrase = "which of the following statements is true"
     openings = [passage for holders, passage in passages.items() for _ in range(holders)] + [phrase] * 400
@@ -108,12 +128,27 @@ def test_shared_wording_is_aligned_once_and_judged_alike_however_many_items_hold
     quoting = [(-holders, embedded([passage], seed=5000 + holders)) for holders, passage in passages.items()]
     clean = [(doc_id, embedded([phrase], seed=20_000 + doc_id)) for doc_id in range(1000)]
 
-    aligned, passages_of = [], decontamination._passages
-    monkeypatch.setattr(decontamination, "_passages", lambda *given: aligned.append(passages_of(*given)) or aligned[0])
     found = flag_contamination(documents(spark, quoting + clean), benchmark(spark, items)).where("contaminated")
     expected = [(-holders, holders, holders > 1, 60 / 130) for holders in passages]
     assert rows_of(found, "doc_id", "n_items", "only_shared", "similarity") == in_order(expected)
-    assert aligned[0].where("key.doc_id < 0").count() < 2 * len(quoting) and aligned[0].count() < len(clean)
+    assert aligned[-1].where("key.doc_id < 0").count() < 2 * len(quoting)
+    assert sum(table.count() for table in aligned) < len(clean)
+
+
+def test_a_part_that_items_combine_freely_is_not_aligned_with_each_of_them(spark, aligned, as_if_large):
+    def parts(count, words, seed):
+        return [prose(words, seed + number) for number in range(count)]
+
+    clauses, instructions = [parts(10, 7, seed) for seed in (7000, 7100, 7200)], parts(3, 15, 7300)
+    items = list(map(" ".join, [*product(*clauses), *product(instructions, parts(3, 20, 7400), parts(3, 5, 7500))]))
+    clean = [embedded([clauses[number % 3][number % 10]], seed=20_000 + number) for number in range(1000)]
+    quoting = [embedded(instructions[1:2], seed=30_000 + number) for number in range(200)]
+    copied = [(-item_id, embedded([items[item_id]], seed=40_000 + item_id)) for item_id in (345, 1020, 1020)]
+    found = flag_contamination(documents(spark, quoting + clean + copied), benchmark(spark, list(enumerate(items))))
+    assert rows_of(found.where("contaminated"), "doc_id", "item_id", "similarity") == in_order(
+        [*((doc_id, -doc_id, 1) for doc_id, _ in copied), *((doc_id, 1009, 15 / 40) for doc_id in range(200))]
+    )
+    assert sum(passages.count() for passages in aligned) < 1000
 
 
 def test_text_that_makes_up_many_items_is_a_copy_of_each(spark, as_if_large):
@@ -161,13 +196,7 @@ def test_recall_against_aligning_every_document_with_every_item(spark, larger_di
     corpus = [text for (text,) in sample_sql("SELECT text FROM documents ORDER BY doc_id")]
     kinds = ["third replaced", "third dropped", "third added", "second replaced", "at random"]
     texts = [words_of(rng.choice(corpus))[:10] + edited(item, how, rng) for how in kinds for item in items]
-
-    def ragged(sequences):
-        return np.array([hash(word) for words in sequences for word in words]), bounds_of(list(map(len, sequences)))
-
-    scores = np.array([align(ragged(items), ragged([text] * len(items)))[0] for text in texts])
-    needed = [MATCH * min(len(item), max(len(item) / 2, 7), 13) for item in items]
-    copies = {(doc_id, item_id, scores[doc_id, item_id]) for doc_id, item_id in np.argwhere(scores >= needed)}
+    copies = all_pairs(texts, items)
     found = benchmark_copies(documents(spark, [*map(" ".join, texts), *corpus]), stored)
     found = set(rows_of(found.where(f"doc_id < {len(texts)}"), "doc_id", "item_id", "score"))
     assert found <= copies
@@ -176,6 +205,26 @@ def test_recall_against_aligning_every_document_with_every_item(spark, larger_di
         assert recall >= 0.95, how
 
 
+def test_recall_where_items_have_no_wording_of_their_own(spark, sample_sql):
+    stored, rng = [words_of(text) for (text,) in sample_sql("SELECT text FROM benchmark ORDER BY 1")], random.Random(0)
+    corpus = [text for (text,) in sample_sql("SELECT text FROM documents ORDER BY doc_id")]
+    layout = [(stored[:2], 9), (stored[2:8], 7), (stored[8:14], 12)]
+    items = [sum(parts, []) for parts in product(*([words[:size] for words in some] for some, size in layout))]
+    kinds = ["third replaced", "third dropped", "third added", "at random"]
+    planted = [*(edited(item, how, rng) for how in kinds for item in items), *(item[:13] for item in items)]
+    texts = [words_of(rng.choice(corpus))[:10] + words for words in planted]
+    copies = all_pairs(texts, items)
+
+    docs = documents(spark, [*map(" ".join, texts), *corpus])
+    given, is_planted = benchmark(spark, list(enumerate(map(" ".join, items)))), f"doc_id < {len(texts)}"
+    found = set(rows_of(benchmark_copies(docs, given).where(is_planted), "doc_id", "item_id", "score"))
+    kept = {row.doc_id for row in drop_contaminated(docs, given).where(is_planted).collect()}
+    assert found <= copies and kept == set(range(len(texts))) - {doc_id for doc_id, *_ in found}
+    for number, how in enumerate([*kinds, "opening"]):
+        recall = np.mean([copy in found for copy in copies if copy[0] // len(items) == number])
+        assert recall >= 0.95, how
+
+
 def test_a_very_long_item(spark):
     words = prose(5000, seed=4000).split()
     texts = [embedded(planted, seed) for seed, planted in enumerate([words, words[4000:4020], words[700:704]])]
