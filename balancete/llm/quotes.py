@@ -1,48 +1,100 @@
 """The stretches of documents that are made of parts which a benchmark's items combine freely.
 
 Ten instructions times a hundred passages are a thousand different wordings, and each instruction is in a hundred of
-them. So before such a part leads anywhere, it is measured in the document. A quote that is too short to be a copy of
-any holder is left out: a copy must then match more, and is found by the seeds of that. Equal quotes get one name, so
-that they can be aligned once for all the documents that hold them.
+them. So before such a part leads anywhere, it is measured in the document, as if every term that those wordings hold
+were a match. No alignment can score more than that. A quote goes on as far as that score could gain, and is left out
+only if it could be a copy of no holder. Equal quotes get one name, so that they can be aligned once for all the
+documents that hold them.
 """
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from balancete.llm.alignment import MATCH
-from balancete.llm.seeds import SHAPES, terms_between
+from balancete.llm.alignment import MATCH, MISMATCH
+from balancete.llm.arrays import bounds_of, from_binaries, to_lists
+from balancete.llm.bloom import BloomFilter
+from balancete.llm.seeds import SHAPES, best_scores, terms_between
+from balancete.llm.text import ODD_MULTIPLIER
 from balancete.operators.joins import look_up
 from balancete.storage import materialize
 
-# A quote ends where no part's n-gram starts for more than this many terms.
+# Parts whose n-grams start at most this many terms apart are always in one quote.
 QUOTE_GAP = 32
 
 
-def find_quotes(texts: DataFrame, parts: DataFrame) -> DataFrame:
+def _as_hashes(packed: np.ndarray) -> np.ndarray:
+    return (packed.astype(np.uint64) * ODD_MULTIPLIER).view(np.int64)
+
+
+def _vocabulary(wordings: DataFrame) -> BloomFilter:
+    def listed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch({"term": _as_hashes(np.unique(from_binaries(batch["terms"], np.uint32)[0]))})
+
+    return BloomFilter(materialize(wordings.select("terms").mapInArrow(listed, "term long").distinct()), "term")
+
+
+def _spans_around(points: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """For each place, the start, stop and best score of its span. Spans end where one side has nothing to add."""
+    before, after = best_scores(points), best_scores(points[::-1])[::-1]
+    bounds = np.concatenate([[0], np.flatnonzero((before[:-1] == 0) | (after[1:] == 0)) + 1, [len(points)]])
+    spans = np.stack([bounds[:-1], bounds[1:], np.maximum.reduceat(before, bounds[:-1])])
+    return spans[:, np.searchsorted(bounds, places, "right") - 1]
+
+
+def _spans(vocabulary: BloomFilter) -> Column:
+    """For each of a text's `ngrams`, where an alignment through it could `start` and `stop`, and its `best` score."""
+
+    @F.arrow_udf("array<struct<start: long, stop: long, best: long>>")
+    def spans(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        select = vocabulary.prober()
+        for texts, places in batches:
+            found = []
+            for text, at in zip(texts, places):
+                hashes = _as_hashes(np.frombuffer(text.as_py(), np.uint32))
+                points = np.full(len(hashes), MISMATCH)
+                points[select(hashes)] = MATCH
+                found.append(_spans_around(points, at.values.to_numpy()))
+            listed = pa.StructArray.from_arrays(list(np.hstack(found)), ["start", "stop", "best"])
+            yield to_lists(listed, bounds_of([of_text.shape[1] for of_text in found]))
+
+    return spans.asNondeterministic()("terms", F.col("ngrams.at"))
+
+
+def find_quotes(texts: DataFrame, parts: DataFrame, wordings: DataFrame) -> DataFrame:
     """The quotes of `SeedIndex.parts` in texts that have a `key`, packed `terms` and `ngrams`. Equal keys count once.
 
-    Each has its text's `key`, its `start` there, its `ngrams` placed from that start, its `terms`, and their digest
-    as its name `quote`.
+    `wordings` has the `terms` of the targets that the quotes will be aligned with. Each quote has its text's `key`, its
+    `start` there, its `ngrams` placed from that start, its `terms`, and their digest as its name `quote`.
     """
-    found = look_up(texts.select("key", F.inline("ngrams")), parts, ["ngram"]).distinct()
-    in_order, at = Window.partitionBy("key").orderBy("at"), F.col("at")
+    found = look_up(texts.select("key", F.inline("ngrams")), parts, ["ngram"])
+    per_text = found.groupBy("key").agg(F.collect_set(F.struct("ngram", "at", "shape", "needed")).alias("ngrams"))
+    quoting = look_up(texts.select("key", "terms"), per_text, ["key"]).dropDuplicates(["key"])
+    quoting = materialize(quoting.withColumn("spans", _spans(_vocabulary(wordings))))
+    in_order, at, start, stop = Window.partitionBy("key").orderBy("at"), F.col("at"), F.col("start"), F.col("stop")
+    follows_gap = (at - F.lag(at).over(in_order) > QUOTE_GAP) & (start > F.lag(start).over(in_order))
     stretches = (
-        found.withColumn("follows_gap", at - F.lag(at).over(in_order) > QUOTE_GAP)
+        quoting.select("key", F.inline(F.arrays_zip("ngrams", "spans")))
+        .select("key", "ngrams.*", "spans.*")
+        .withColumn("follows_gap", follows_gap)
         .withColumn("number", F.count_if("follows_gap").over(in_order))
         .groupBy("key", "number")
         .agg(
-            F.min(at).alias("start"),
-            F.max(at + F.array_max(F.lit(SHAPES)[F.col("shape")]) + 1).alias("stop"),
+            F.min(start).alias("start"),
+            F.max(F.greatest(stop, at + F.array_max(F.lit(SHAPES)[F.col("shape")]) + 1)).alias("stop"),
+            F.max("best").alias("best"),
             F.min("needed").alias("needed"),
             F.collect_list(F.struct("ngram", "at")).alias("ngrams"),
         )
     )
-    start, stop = F.col("start"), F.col("stop")
     from_start = F.transform("ngrams", lambda gram: gram.withField("at", gram["at"] - start))
     return materialize(
-        stretches.where(MATCH * (stop - start) >= F.col("needed"))
-        .transform(lambda long_enough: look_up(texts.select("key", "terms"), long_enough, ["key"]))
+        stretches.where(F.col("best") >= F.col("needed"))
+        .join(quoting.select("key", "terms"), "key")
         .select("key", "start", from_start.alias("ngrams"), terms_between(start, stop).alias("terms"))
-        .dropDuplicates(["key", "start"])
         .withColumn("quote", F.unhex(F.sha2("terms", 256)))
     )

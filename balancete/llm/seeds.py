@@ -145,7 +145,7 @@ def _rare_ngrams(items: DataFrame, docs: DataFrame, max_chance: float) -> DataFr
     return materialize(items.join(surprises, "item").select("item", F.inline(F.filter("ngrams", is_seed))))
 
 
-def _best_scores(points: np.ndarray) -> np.ndarray:
+def best_scores(points: np.ndarray) -> np.ndarray:
     """For each place, the highest sum of a run of points that ends there, or 0."""
     totals = np.cumsum(points)
     return totals - np.minimum.accumulate(np.minimum(totals, 0))
@@ -154,10 +154,10 @@ def _best_scores(points: np.ndarray) -> np.ndarray:
 def _alignable_stretches(is_shared: np.ndarray, needed: int) -> Iterator[slice]:
     """The stretches whose shared terms could score `needed`. They end at gaps that are never worth crossing."""
     points, at = np.where(is_shared, MATCH, MISMATCH), np.flatnonzero(is_shared)
-    before, after = _best_scores(points)[at[:-1]], _best_scores(points[::-1])[::-1][at[1:]]
+    before, after = best_scores(points)[at[:-1]], best_scores(points[::-1])[::-1][at[1:]]
     cuts = np.flatnonzero(-MISMATCH * (np.diff(at) - 1) >= np.minimum(np.minimum(before, after), needed))
     for start, stop in zip(at[np.append(0, cuts + 1)], at[np.append(cuts, -1)] + 1):
-        if MATCH * (stop - start) >= needed and _best_scores(points[start:stop]).max() >= needed:
+        if MATCH * (stop - start) >= needed and best_scores(points[start:stop]).max() >= needed:
             yield slice(start, stop)
 
 

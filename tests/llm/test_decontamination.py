@@ -151,6 +151,27 @@ def test_a_part_that_items_combine_freely_is_not_aligned_with_each_of_them(spark
     assert sum(passages.count() for passages in aligned) < 1000
 
 
+def test_verdicts_on_combined_parts_equal_aligning_every_pair(spark):
+    def part(name, size):
+        return [f"{name}w{at}" for at in range(size)]
+
+    layout = [[part(f"{name}{number}", size) for number in range(3)] for name, size in (("a", 15), ("b", 20), ("c", 5))]
+    items = [*(sum(parts, []) for parts in product(*layout)), part("own", 30)]
+    # Terms that are this common make no seeds in twos and threes.
+    common = [word for word in layout[1][2] for _ in range(500)]
+    seedless = edited(layout[1][2], "second replaced", None)
+    planted = [items[13], items[0][:15] + items[-1], items[0][:15] + seedless, items[0][7:15] + seedless, items[0][:9]]
+    texts = [words_of(embedded(words, seed)) for seed, words in enumerate([*planted, common])]
+    copies, expected = all_pairs(texts, items), []
+    for doc_id in sorted({doc_id for doc_id, *_ in copies}):
+        found = [(-score / (MATCH * len(items[item])), item) for doc, item, score in copies if doc == doc_id]
+        expected.append((doc_id, len(found), min(found)[1], -min(found)[0]))
+
+    docs = documents(spark, list(map(" ".join, texts)))
+    flagged = flag_contamination(docs, benchmark(spark, list(enumerate(map(" ".join, items))))).where("contaminated")
+    assert len(expected) == 4 and rows_of(flagged, "doc_id", "n_items", "item_id", "similarity") == expected
+
+
 def test_text_that_makes_up_many_items_is_a_copy_of_each(spark, as_if_large):
     passage, words = prose(200, seed=3000).split(), ITEM.split()
     questions = {number: passage + prose(20, 3001 + number).split() for number in range(17)}
