@@ -12,8 +12,9 @@ from pyspark.sql.types import StructType
 from balancete.functions.dates import instant
 from balancete.jobs.loading import DEFAULT_CUT_OFF
 from balancete.operators.filters import DEFAULT_END, DEFAULT_START, DateRange, Periods
+from balancete.operators.ordered import GROUP_ROWS
 from balancete.operators.statements import CASH_MEASURES
-from balancete.operators.totals import SHOP
+from balancete.operators.totals import SHOP, monthly_subtotals
 from balancete.plans import catalogue, documents, pages
 from balancete.plans.catalogue import REPORT
 from balancete.sinks.keyed import Keyed
@@ -96,11 +97,15 @@ def regenerate_all_reports(
     books may be missing. With `by`, other columns than the shop tell books apart, as in `reports_by_city`.
     """
     with Run.for_books(spark, "regenerate_all_reports", output_dir, by) as run:
-        reports = documents.all_documents(DateRange(start, end), prior_sunday)
+        span = DateRange(start, end)
         ledger = materialize(read_ledger(spark, data_dir, optional=OPTIONAL_SHEETS, by=by).drop("entry_id", "saved_at"))
+        subtotals = materialize(monthly_subtotals(ledger, *by))
+        months_fit = subtotals.where(F.col("entries") > GROUP_ROWS).isEmpty()
+        reports = documents.all_documents(span, prior_sunday, months_fit)
 
         def write(report: documents.Document) -> None:
-            run.replace_part("reports", report.lines(ledger, by).drop("report"), "report", report.name)
+            drafted = report.lines(subtotals if report.from_subtotals else ledger, by)
+            run.replace_part("reports", drafted.drop("report"), "report", report.name)
 
         with ThreadPoolExecutor(CONCURRENT_REPORTS) as pool:
             writes = {report.name: pool.submit(inheritable_thread_target(spark)(write), report) for report in reports}

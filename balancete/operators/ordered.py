@@ -17,6 +17,8 @@ from balancete.functions.columns import ColumnLike, as_column, lot
 MAX_CUT_BITS = 14
 # Slices vary in size and are dealt out by hash, so it takes many of them to fill partitions evenly.
 CUTS_PER_PARTITION = 32
+# How many rows of one group a task sorts with ease.
+GROUP_ROWS = 2_000_000
 
 Measures = Mapping[str, ColumnLike]
 
@@ -85,6 +87,7 @@ def scan_groups(
     running: Measures | None = None,
     overall: Measures | None = None,
     highest_before: Measures | None = None,
+    groups_fit: bool = False,
 ) -> DataFrame:
     """Walk through each group in ascending `order` and add the named columns.
 
@@ -95,11 +98,11 @@ def scan_groups(
 
     Negate a number to walk downwards. `rows` must be deterministic, and is best the result of an
     aggregate or a stored table, as it is read four times. An input so small that one task could
-    take all of it is not sliced.
+    take all of it is not sliced, nor is one of which the caller knows that all its `groups_fit` a task.
     """
     running = {**({position: F.lit(1)} if position else {}), **(running or {})}
     overall, highest = dict(overall or {}), dict(highest_before or {})
-    if storage.fits_in_tasks(rows, 1):
+    if groups_fit or storage.fits_in_tasks(rows, 1):
         return rows.withColumns(_windows(group, order, running, overall, highest))
 
     sliced, slice_keys = _sliced(rows, group, order), [*group, "_slice"]

@@ -54,7 +54,7 @@ def _choose(key: ColumnLike, choices: Mapping[str, object]) -> Column:
 
 def _line(caption: Column, style: MoneyStyle) -> Column:
     """A caption and the row's amount, followed by its share if it has one."""
-    return F.coalesce(sentences.share_line(caption, "amount", "pct", style), amount_line(caption, "amount", style))
+    return phrase(amount_line(caption, "amount", style), F.coalesce(sentences.share_note("pct"), F.lit("")))
 
 
 def _captioned(style: MoneyStyle, **captions: object) -> Column:
@@ -63,7 +63,7 @@ def _captioned(style: MoneyStyle, **captions: object) -> Column:
 
 
 def _week_bucket(week: str) -> Column:
-    return F.when(F.col(week) > 0, F.format_string("%02d", week))
+    return F.when(F.col(week) > 0, F.lpad(F.col(week).cast("string"), 2, "0"))
 
 
 def _document(rows: DataFrame, **columns: object) -> DataFrame:
@@ -134,7 +134,7 @@ def _monthly_outflow(ledger: DataFrame) -> DataFrame:
     return _monthly_mix(monthly.outflow(ledger), title, "iso_week", heading)
 
 
-def _monthly_items(ledger: DataFrame) -> DataFrame:
+def _monthly_items(ledger: DataFrame, months_fit: bool) -> DataFrame:
     week = phrase("Semana ", F.col("iso_week"))
     closing = phrase("Fechamento do Mês ", labels.short_month_label("period"))
     special = {
@@ -144,7 +144,7 @@ def _monthly_items(ledger: DataFrame) -> DataFrame:
     }
     figure = _captioned(brl_plain, total="Total Comprado", week_total="Total da Semana")
     return _document(
-        monthly.items(ledger).withColumn("pct", F.lit(None)),
+        monthly.items(ledger, months_fit).withColumn("pct", F.lit(None)),
         title=sentences.numeric_monthly_title("period"),
         bucket=_week_bucket("iso_week"),
         heading=_choose("section", {"week_total": week, "week_item": week, "category": closing}),
@@ -244,10 +244,11 @@ def _sales_vs_expenses(ledger: DataFrame) -> DataFrame:
     )
 
 
-def _weekly_spend(ledger: DataFrame, prior_sunday: bool) -> DataFrame:
+def _weekly_spend(ledger: DataFrame, prior_sunday: bool, months_fit: bool) -> DataFrame:
     section = _choose("section", {"category": "Resumo por Tipo", "item": "Totais por Item"})
+    weeks = spend.weekly(ledger, prior_sunday, months_fit).withColumnRenamed("week_key", "week_start")
     return _document(
-        spend.weekly(ledger, prior_sunday).withColumnRenamed("week_key", "week_start"),
+        weeks.withColumn("week_start", F.col("week_start").cast("string")),
         period=ALL_TIME,
         title="Relatório de Gastos Semanais",
         bucket=F.col("week_start"),
@@ -270,13 +271,15 @@ def _overall_spend(ledger: DataFrame) -> DataFrame:
 class Document:
     """A report's name, what drafts its lines, and its outline: the parts in order, each with its sections.
 
-    `grain` is 'year' or 'month' if the report is a document for each of those.
+    `grain` is 'year' or 'month' if the report is a document for each of those. One that is `from_subtotals` is the
+    same on a ledger's `monthly_subtotals` as on its entries.
     """
 
     name: str
     draft: Callable[[DataFrame], DataFrame]
     outline: Sequence[Sequence[str]]
     grain: str | None = None
+    from_subtotals: bool = False
 
     def lines(self, ledger: DataFrame, by: Sequence[str] = SHOP) -> DataFrame:
         """The lines of this report for every book and period: the columns `by`, then those of `LINE_SCHEMA`."""
@@ -289,21 +292,26 @@ class Document:
         return conform(placed, LINE_SCHEMA, *SHOP)
 
 
-def all_documents(span: DateRange, prior_sunday: bool = False) -> list[Document]:
-    """The twelve reports, the costliest first. `span` is for the range report, `prior_sunday` for the weekly one."""
+def all_documents(span: DateRange, prior_sunday: bool = False, months_fit: bool = False) -> list[Document]:
+    """The twelve reports, the costliest first. `span` is for the range report, `prior_sunday` for the weekly one.
+
+    Knowing that all books' `months_fit` a task saves work, and changes no line.
+    """
+    weekly_spend = partial(_weekly_spend, prior_sunday=prior_sunday, months_fit=months_fit)
     item_parts = [["total", "top_item", "top_category"], ["week_total", "week_item"], ["category"]]
     range_parts = [["purchase", "week_total", "cost", "receipt"], ["closing"]]
+    summed = partial(Document, from_subtotals=True)
     return [
-        Document("monthly_items", _monthly_items, item_parts, "month"),
-        Document("weekly_spend", partial(_weekly_spend, prior_sunday=prior_sunday), [["total", "category", "item"]]),
+        Document("monthly_items", partial(_monthly_items, months_fit=months_fit), item_parts, "month"),
+        Document("weekly_spend", weekly_spend, [["total", "category", "item"]]),
         Document("overall_spend", _overall_spend, [["total", "category", "item"]]),
         Document("monthly", _monthly, [["week"], ["cost", "receipt", "closing"]], "month"),
         Document("monthly_outflow", _monthly_outflow, [["week"], ["cost", "closing"]], "month"),
         Document("monthly_categories", _monthly_categories, [["total", "category"]], "month"),
-        Document("annual", _annual, [["month", "comment"], ["summary", "growth"], ["closing"]], "year"),
+        summed("annual", _annual, [["month", "comment"], ["summary", "growth"], ["closing"]], "year"),
         Document("range", partial(_date_range, span=span), range_parts),
-        Document("dashboard", _dashboard, [["purchases", "costs", "receipts"]], "year"),
-        Document("profit_highlights", _profit_highlights, [["month"], ["outflow"], ["peak", "closing"]]),
-        Document("profit", _profit, [["month"], ["closing"]]),
+        summed("dashboard", _dashboard, [["purchases", "costs", "receipts"]], "year"),
+        summed("profit_highlights", _profit_highlights, [["month"], ["outflow"], ["peak", "closing"]]),
+        summed("profit", _profit, [["month"], ["closing"]]),
         Document("sales_vs_expenses", _sales_vs_expenses, [["week"], ["month"]]),
     ]

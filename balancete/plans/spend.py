@@ -13,14 +13,17 @@ from balancete.operators.filters import dated, is_from
 from balancete.operators.ordered import ranked
 from balancete.operators.totals import SHOP, per_book, sums
 from balancete.sources.sheets import PURCHASES
+from balancete.storage import spread_by_size
 
 
-def breakdown(purchases: DataFrame, keys: Sequence[str]) -> DataFrame:
+def breakdown(purchases: DataFrame, keys: Sequence[str], keys_fit: bool = False) -> DataFrame:
     """Per key, the sections 'total', 'category' and 'item', ranked by `cents` and then `label`.
 
     Items are trimmed, categories are not. A category has two shares: `pct_of_all` counts unlabelled
-    money in the whole, and `pct_of_labelled` does not.
+    money in the whole, and `pct_of_labelled` does not. If all `keys_fit` a task, one shuffle serves sums and ranks.
     """
+    if keys_fit:
+        purchases = spread_by_size(purchases, *keys)
     labels = [("total", None), ("category", F.col("category")), ("item", trimmed("item"))]
     lines = purchases.select(*keys, "cents", unfold(["section", "label"], labels))
     section, cents, is_labelled = F.col("section"), F.col("cents"), F.isnotnull("label")
@@ -29,6 +32,7 @@ def breakdown(purchases: DataFrame, keys: Sequence[str]) -> DataFrame:
         [*keys, "section"],
         [~is_labelled, -cents, "label"],
         overall={"whole": cents, "labelled": F.when(is_labelled, cents)},
+        groups_fit=keys_fit,
     )
     return lines.where(is_labelled | (section == "total")).withColumns(
         {
@@ -47,12 +51,13 @@ def overall(ledger: DataFrame) -> DataFrame:
 
 
 @per_book
-def weekly(ledger: DataFrame, prior_sunday: bool = False) -> DataFrame:
+def weekly(ledger: DataFrame, prior_sunday: bool = False, months_fit: bool = False) -> DataFrame:
     """Each shop's spend per Sunday-to-Saturday week, named `week_start`.
 
     With `prior_sunday`, weeks run Monday to Sunday instead, and `week_key` is the Sunday before them.
+    Knowing that all shops' `months_fit` a task saves work, and changes no result.
     """
     name, week = ("week_key", prior_sunday_week()) if prior_sunday else ("week_start", sunday_week())
-    lines = breakdown(dated(ledger, [PURCHASES]).withColumn(name, week), ["shop_id", name])
+    lines = breakdown(dated(ledger, [PURCHASES]).withColumn(name, week), ["shop_id", name], months_fit)
     pct = F.col("pct_of_all").alias("pct")
     return lines.select("shop_id", name, "section", "seq", "label", money.amount(), pct)

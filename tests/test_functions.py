@@ -77,6 +77,27 @@ def test_printed_percentages_are_exact(spark, pairs):
     assert evaluate(spark, column, "struct<part: bigint, whole: bigint>", pairs) == [printed(*p) for p in pairs]
 
 
+def test_labels_equal_those_of_sparks_formatters(spark):
+    cents = spark.range(-101, 102).select("id", F.explode(F.lit([0, 10**5, -(10**5), 10**8, -(10**8)])).alias("edge"))
+    rows = cents.select(
+        money.reais(F.col("id") + F.col("edge")).alias("reais"),
+        ((F.col("id") + F.col("edge")) / 40).alias("pct"),
+        F.make_date(F.col("id") * 100, F.pmod("id", 12) + 1, F.lit(15)).alias("ts"),
+    )
+    tenths = F.replace(F.format_number(F.col("pct").cast("decimal(38,17)"), 1), F.lit(","))
+    pairs = [
+        (labels.grouped("reais"), F.format_number("reais", 2)),
+        (labels.grouped(F.col("reais") / 2), F.format_number(F.col("reais") / 2, 2)),
+        (labels.brl("reais"), labels.phrase("R$ ", F.translate(F.format_number("reais", 2), ",.", ".,"))),
+        (labels.percent_text("pct"), labels.phrase(tenths, "%")),
+        (labels.short_month_label("ts"), F.date_format("ts", "M/yyyy")),
+        (periods.month_period(), F.date_format("ts", "yyyy-MM")),
+        (periods.year_period(), F.date_format("ts", "yyyy")),
+    ]
+    ours, sparks = zip(*pairs)
+    assert rows.select(*ours).collect() == rows.select(*sparks).collect()
+
+
 def test_month_names(spark):
     check(spark, labels.month_name("x"), "int", {3: "Março", 12: "Dezembro", 13: "Mês 13", 0: "Mês 0", None: None})
 

@@ -1,6 +1,7 @@
 """What the physical plans must look like for the queries to hold up on a cluster."""
 
 import re
+from collections import Counter
 from datetime import datetime
 
 import pytest
@@ -54,6 +55,14 @@ def test_a_reports_sections_share_their_scans(spark, small_dir, as_if_large, pla
     assert plan_of(frame).count("FileScan") == scans
 
 
+@pytest.mark.parametrize("report", [monthly.items, spend.weekly])
+def test_months_that_fit_a_task_are_shuffled_once_for_the_same_rows(spark, small_dir, as_if_large, plan_of, report):
+    ledger = read_ledger(spark, small_dir)
+    frame = report(ledger, months_fit=True)
+    assert Counter(frame.collect()) == Counter(report(ledger).collect())
+    assert plan_of(frame).count("- Exchange") == 1
+
+
 def test_views_need_no_python_no_nested_loop_and_no_single_task(spark, small_dir, plan_of):
     for name, query in all_queries().items():
         if ".views." in query.__module__:
