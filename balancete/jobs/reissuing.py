@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from balancete.functions.columns import ColumnLike, stack, unfold
 from balancete.functions.periods import month_period, year_period
-from balancete.operators.feeds import winning_edits
+from balancete.operators.feeds import is_known_edit, winning_edits
 from balancete.operators.filters import Periods, dated, in_years
 from balancete.operators.joins import matching
 from balancete.operators.statements import CASH_MEASURES
-from balancete.operators.totals import month_key
+from balancete.operators.totals import month_key, monthly_subtotals
 from balancete.plans import annual, catalogue, monthly
 from balancete.sinks.keyed import Keyed
 from balancete.sinks.run import Run
@@ -52,13 +52,17 @@ def _monthly_closings(report: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class StoredReport:
-    """A report that is kept with one folder per value of `column`, and how to read its closings back."""
+    """A report that is kept with one folder per value of `column`, and how to read its closings back.
+
+    One that is `from_subtotals` is the same on a ledger's `monthly_subtotals` as on its entries.
+    """
 
     name: str
     column: str
     period_of: Callable[[ColumnLike], Column]
     statement: Callable[[DataFrame], DataFrame]
     closings: Callable[[DataFrame], DataFrame]
+    from_subtotals: bool = False
 
     @property
     def table(self) -> str:
@@ -70,7 +74,7 @@ class StoredReport:
 
 
 REPORTS = (
-    StoredReport("annual", "year", year_period, annual.statement, _annual_closings),
+    StoredReport("annual", "year", year_period, annual.statement, _annual_closings, from_subtotals=True),
     StoredReport("monthly", "period", month_period, monthly.statement, _monthly_closings),
 )
 
@@ -119,12 +123,14 @@ class _Reissue:
     def take_on(self, periods: list) -> None:
         """Record the closings of new periods as typed, and store their reports, unless some run has done that."""
         ledger, names = stack([self.typed, self.others]).where(_years_of(periods)), [row.period for row in periods]
-        closings = materialize(catalogue.owed_closings(ledger).where(F.col("period").isin(names)))
+        subtotals = materialize(monthly_subtotals(ledger.drop("millis"), "shop_id"))
+        closings = materialize(catalogue.owed_closings(subtotals).where(F.col("period").isin(names)))
         for report in REPORTS:
             stored = self.run.parts(report.table, report.column)
             missing = [row for row in periods if row.report == report.name and str(row[report.column]) not in stored]
             if made := [row.period for row in missing]:
-                rows = report.statement(ledger.where(report.period_of("ts").isin(made)))
+                entries = subtotals if report.from_subtotals else ledger
+                rows = report.statement(entries.where(report.period_of("ts").isin(made)))
                 self.run.publish(report.table, rows, report.column, report.folders(missing))
                 self.run.log_written(closings.where(F.col("period").isin(made)), period="period", report="report")
         self.closings.upsert(closings.withColumns({"action": F.lit("kept"), "balance_before": F.col("balance")}))
@@ -150,11 +156,11 @@ class _Reissue:
             return matching(in_span, due, ["shop_id", "year"])
 
         proposed = self.edits.select("entry_id", "shop_id", *entry_fields(self.edits, PURCHASES))
-        edits = matching(self.edits, concerned(stack([self.typed, proposed])), ["entry_id"])
-        winners = materialize(winning_edits(edits))
-        typed = concerned(self.typed).join(winners.selectExpr("entry_id", "true AS is_replaced"), "entry_id", "left")
+        winners = materialize(winning_edits(matching(self.edits, concerned(proposed), ["entry_id"])))
+        replaced = materialize(self.edits.where(is_known_edit()).select("entry_id").distinct())
+        typed = concerned(self.typed).join(replaced.withColumn("is_replaced", F.lit(True)), "entry_id", "left")
         edited = concerned(_as_purchases(winners)).withColumn("is_edit", F.lit(True))
-        kept = ["source", "shop_id", "ts", "saved_at", "category", "cents", "is_replaced", "is_edit"]
+        kept = ["source", "kind", "shop_id", "ts", "category", "cents", "is_replaced", "is_edit"]
         return materialize(stack([typed, edited, concerned(self.others)]).select(kept).fillna(False))
 
     def _splice(self, report: StoredReport, due: DataFrame, ledger: DataFrame, folders: list) -> DataFrame:
@@ -173,19 +179,20 @@ class _Reissue:
             return
         due = materialize(due)
         ledger, is_edit, is_replaced = self._entries(due, periods), F.col("is_edit"), F.col("is_replaced")
-        standing = stack(
-            self._splice(report, due.where(F.col("report") == report.name), ledger.where(~is_replaced), folders)
-            for report in REPORTS
-            if (folders := report.folders(periods))
-        )
-        as_typed, last = catalogue.owed_closings(ledger.where(~is_edit)), self.closings.read(due.select(SHOP_PERIOD))
-        touched = _reports_holding(ledger.where(is_edit | is_replaced), "shop_id")
+        subtotals = materialize(monthly_subtotals(ledger, "shop_id", "is_edit", "is_replaced"))
+        spliced = []
+        for report in REPORTS:
+            if folders := report.folders(periods):
+                corrected = (subtotals if report.from_subtotals else ledger).where(~is_replaced)
+                spliced.append(self._splice(report, due.where(F.col("report") == report.name), corrected, folders))
+        as_typed, last = catalogue.owed_closings(subtotals.where(~is_edit)), self.closings.read(due.select(SHOP_PERIOD))
+        touched = _reports_holding(subtotals.where(is_edit | is_replaced), "shop_id")
         is_new, is_gone = F.isnull("balance_before"), F.isnull("balance")
         action = F.when(is_new, "issued").when(is_gone, "withdrawn").when(F.col("is_touched"), "reissued")
         outcomes = materialize(
             due.join(as_typed.selectExpr(*SHOP_PERIOD, "balance AS balance_before"), SHOP_PERIOD, "left")
             .join(last.selectExpr(*SHOP_PERIOD, "balance AS last_balance"), SHOP_PERIOD, "left")
-            .join(standing, SHOP_PERIOD, "left")
+            .join(stack(spliced), SHOP_PERIOD, "left")
             .join(touched.selectExpr(*SHOP_PERIOD, "true AS is_touched"), SHOP_PERIOD, "left")
             .withColumn("action", action.otherwise("kept"))
         )

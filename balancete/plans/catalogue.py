@@ -39,8 +39,9 @@ def names(ledger: DataFrame, span: DateRange) -> DataFrame:
 
 
 def owed_closings(ledger: DataFrame) -> DataFrame:
-    """The 'annual' and 'monthly' closing of every period with a purchase, and its `last_saved_at`."""
-    months = months_side_by_side(ledger, CASH_SHEETS, last_saved_at=F.max("saved_at")).drop("period")
+    """The 'annual' and 'monthly' closing of every period with a purchase; given `saved_at`, its `last_saved_at`."""
+    times = {"last_saved_at": F.max("saved_at")} if "saved_at" in ledger.columns else {}
+    months = months_side_by_side(ledger, CASH_SHEETS, **times).drop("period")
     reports = [("annual", year_period("month_start")), ("monthly", month_period("month_start"))]
     return (
         with_balance(months)
@@ -48,11 +49,11 @@ def owed_closings(ledger: DataFrame) -> DataFrame:
         .groupBy(*REPORT)
         .agg(
             F.bool_or("has_purchases").alias("is_owed"),
-            F.max("last_saved_at").alias("last_saved_at"),
+            *(F.max(name).alias(name) for name in times),
             *sums(*CASH_MEASURES),
         )
         .where("is_owed")
-        .select(*REPORT, *in_reais(*CASH_MEASURES), "last_saved_at")
+        .select(*REPORT, *in_reais(*CASH_MEASURES), *times)
     )
 
 

@@ -128,11 +128,16 @@ class Run:
         stamped = rows if "run_id" in rows.columns else rows.withColumn("run_id", F.lit(self.id))
         if periods is None:
             return self.replace(table, storage.gathered_by(stamped, column), column).drop("run_id")
-        stamped = storage.materialize(stamped)
+
+        def files(period: str) -> set[str]:
+            return set(storage.glob(self.spark, storage.child(self.path(table), f"{column}={period}", "*")))
+
+        # Every write names its files anew, so a folder that keeps its files has got no rows.
+        before = {period: files(period) for period in set(map(str, periods)) & set(self.parts(table, column))}
         self.replace_periods(table, stamped, column)
-        unwritten = set(periods) - {period for (period,) in stamped.select(column).distinct().collect()}
-        for period in set(map(str, unwritten)) & set(self.parts(table, column)):
-            self.replace_part(table, stamped.drop(column).limit(0), column, period)
+        for period, earlier in before.items():
+            if files(period) == earlier:
+                self.replace_part(table, stamped.drop(column).limit(0), column, period)
         return self.read(table, rows.schema).where(F.col(column).isin(*periods))
 
     def keyed(self, definition: Keyed) -> KeyedTable:

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from balancete import storage
 from balancete.jobs.reissuing import reissue_corrected_periods
 from balancete.jobs.reports import report_annual, report_monthly
 from balancete.sinks.run import Run
@@ -106,3 +107,12 @@ def test_late_entries_reach_stored_periods_and_meet_the_edits_that_came_before_t
     assert_matches_sql(reissue_corrected_periods(spark, data_dir, out), reissue_corrected_periods, data_dir)
     balances = spark.read.parquet(str(out / "report_monthly")).where("label = 'balance'")
     assert rows_of(balances, "shop_id", "period", "amount") == [(1, "2024-06", 73), (2, "2024-06", -4)]
+
+
+def test_only_the_lines_made_again_pass_through_scratch_space(spark, tmp_path, monkeypatch):
+    typed = [purchase("2025-03-02", 10, "Frios", entry_id=shop, shop_id=shop) for shop in (1, 2, 3)]
+    data_dir = write_tables(tmp_path, compras=typed, compra_edits=[edit(1, "update", typed[0] | {"total": 30})])
+    staged, store = [], storage._stored
+    monkeypatch.setattr(storage, "_stored", lambda *given: staged.append(store(*given)) or staged[-1])
+    assert_matches_sql(reissue_corrected_periods(spark, data_dir), reissue_corrected_periods, data_dir)
+    assert [set(rows_of(lines, "shop_id")) for lines in staged if "section" in lines.columns] == [{(1,)}]
