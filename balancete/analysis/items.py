@@ -1,12 +1,13 @@
 """What shops buy: the items that matter most, their many spellings, and those bought together."""
 
 import math
+from collections.abc import Iterator
 
-from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from balancete.functions import money
+from balancete.functions.columns import stack
 from balancete.functions.periods import day
 from balancete.functions.text import folded
 from balancete.operators import spelling
@@ -15,7 +16,7 @@ from balancete.operators.ordered import ranked
 from balancete.operators.totals import sums
 from balancete.sinks.run import Run
 from balancete.sources.ledger import read_purchases
-from balancete.storage import materialize
+from balancete.storage import materialize, spread_by_size
 
 # An item is in a class while the items before it hold less than this percentage of the spend.
 CLASS_A_BELOW = 80
@@ -68,36 +69,56 @@ def item_name_clusters(spark: SparkSession, data_dir: str, output_dir: str | Non
         return run.replace("item_spellings", spelling_clusters(read_purchases(spark, data_dir)))
 
 
+def _frequent_sets(baskets: DataFrame, frequent: DataFrame, needed: int, max_size: int) -> Iterator[DataFrame]:
+    """Size by size, the sets of `items` that are in the `needed` number of `baskets`, given as ascending `codes`.
+
+    Each pass streams the baskets and extends the frequent sets that they hold by one later item. A task keeps only a
+    counter per set and the smaller frequent sets, whose number goes by the share needed and not by the baskets.
+    """
+    sets = frequent.select(F.col("code").alias("set"), F.array("item").alias("items"), "baskets")
+    held = baskets.select("codes", F.posexplode("codes").alias("at", "prefix"))
+    yield sets
+    for _ in range(1, max_size):
+        later = F.slice("codes", F.col("at") + 2, F.size("codes"))
+        longer = held.select("*", F.posexplode(later).alias("skipped", "code"))
+        counts = longer.groupBy("prefix", "code").agg(F.count("*").alias("baskets")).where(F.col("baskets") >= needed)
+        sets = materialize(
+            counts.join(sets.select(F.col("set").alias("prefix"), "items"), "prefix")
+            .join(frequent.select("code", "item"), "code")
+            .select("prefix", "code", "baskets", F.array_append("items", F.col("item")).alias("items"))
+            .withColumn("set", F.monotonically_increasing_id())
+        )
+        yield sets
+        held = longer.join(F.broadcast(sets.select("prefix", "code", "set")), ["prefix", "code"])
+        held = held.select("codes", (F.col("at") + F.col("skipped") + 1).alias("at"), F.col("set").alias("prefix"))
+
+
 def bought_together(
     purchases: DataFrame, min_support_pct: float = 0.5, min_baskets: int = 10, max_size: int = 4
 ) -> DataFrame:
     """The sets of two to `max_size` folded items found in enough baskets, a basket being a shop's day.
 
     Rare items are removed before a basket is gathered, so even a chain's is no larger than the list of
-    frequent items. Each is then mined as a sequence of one set: unlike FP-growth, PrefixSpan stops at a
-    given size, where large baskets would otherwise yield exponentially many sets.
+    frequent items. Sets are then counted one size at a time, which stops at `max_size` where large baskets
+    would yield exponentially many, and never gathers the baskets that share an item. Rarer items come first
+    in a basket, so that few are left to extend a frequent set with.
     """
     basket = ["shop_id", "day"]
     named = spelling.with_folded(dated(purchases).select("shop_id", day().alias("day"), "item"), "item")
-    contents = materialize(named.where(F.col("item") != "").distinct())
-    all_baskets = contents.select(*basket).distinct().count()
+    contents = materialize(spread_by_size(named.where(F.col("item") != ""), *basket, "item").distinct())
+    all_baskets = spread_by_size(contents.select(*basket), *basket).distinct().count()
     needed = max(min_baskets, math.ceil(all_baskets * min_support_pct / 100))
 
-    frequent = contents.groupBy("item").count().where(F.col("count") >= needed).select("item")
-    baskets = contents.join(materialize(frequent), "item").groupBy(*basket)
-    sequences = materialize(baskets.agg(F.array(F.collect_list("item")).alias("sequence")).select("sequence"))
-    mined = sequences.count()
-    if mined == 0:
-        patterns = sequences.withColumn("freq", F.lit(0).cast("bigint"))
-    else:
-        miner = PrefixSpan(minSupport=(needed - 0.5) / mined, maxPatternLength=max_size)
-        patterns = miner.findFrequentSequentialPatterns(sequences)
-    items = F.array_sort(F.flatten("sequence"))
-    return patterns.where(F.size(items) > 1).select(
-        F.array_join(items, " | ").alias("item_set"),
-        F.size(items).alias("set_size"),
-        F.col("freq").alias("baskets"),
-        money.percent("freq", F.lit(all_baskets)).alias("support_pct"),
+    frequent = contents.groupBy("item").agg(F.count("*").alias("baskets")).where(F.col("baskets") >= needed)
+    frequent = materialize(frequent.orderBy("baskets", "item").withColumn("code", F.monotonically_increasing_id()))
+    coded = spread_by_size(contents.join(frequent, "item").select(*basket, "code"), *basket)
+    baskets = materialize(coded.groupBy(*basket).agg(F.sort_array(F.collect_list("code")).alias("codes")).drop(*basket))
+    sets = stack(_frequent_sets(baskets, frequent, needed, max_size))
+    return sets.where(F.size("items") > 1).select(
+        F.array_join(F.array_sort("items"), " | ").alias("item_set"),
+        F.size("items").alias("set_size"),
+        "baskets",
+        money.percent("baskets", F.lit(all_baskets)).alias("support_pct"),
     )
 
 

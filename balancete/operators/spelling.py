@@ -10,14 +10,16 @@ from pyspark.sql import functions as F
 from balancete.functions.text import folded
 from balancete.operators.components import connected_components
 from balancete.operators.joins import look_up
-from balancete.storage import materialize, spread_if_small
+from balancete.storage import fits_in_tasks, materialize, spread_if_small
 
 
 def with_folded(rows: DataFrame, column: str) -> DataFrame:
     """Replace a column by its `folded` text. That is costly, so each spelling is folded once and joined back."""
     typed = rows.withColumn("_typed", F.coalesce(column, F.lit(""))).drop(column)
     spellings = materialize(typed.select("_typed").distinct().withColumn(column, folded("_typed")))
-    return typed.join(spellings, "_typed").drop("_typed")
+    # Spellings that are too many to broadcast are hashed, so that the rows of a common one are never sorted.
+    lookup = spellings if fits_in_tasks(spellings, 1 / 8) else spellings.hint("shuffle_hash")
+    return typed.join(lookup, "_typed").drop("_typed")
 
 
 def by_popularity(names: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ from itertools import combinations
 
 import pytest
 
+from balancete import storage
+from balancete.analysis import items as item_analysis
 from balancete.analysis import sketches
 from balancete.analysis.items import frequent_purchase_sets
 from balancete.analysis.quality import audit_sample, draw_per_month
@@ -107,3 +109,14 @@ def test_a_large_standing_order_gives_sets_of_four_and_no_more(spark, tmp_path):
     order = [purchase(f"2025-01-{day}", 1, item=f"item {n}") for day in range(10, 20) for n in range(24)]
     data_dir = write_tables(tmp_path, compras=order[1:])
     assert_rows(frequent_purchase_sets(spark, data_dir), expected_sets(data_dir))
+
+
+def test_item_sets_are_counted_without_gathering_baskets_in_few_tasks(spark, tmp_path, monkeypatch):
+    bought = [(shop, n) for shop in range(200) for n in range(6) if shop % (n + 2)]
+    data_dir = write_tables(tmp_path, compras=[purchase("2025-01-10", 1, item=str(n), shop_id=at) for at, n in bought])
+    stored, store = [], storage.materialize
+    monkeypatch.setattr(storage, "SORT_BYTES", 100)
+    monkeypatch.setattr(item_analysis, "materialize", lambda rows: stored.append(store(rows)) or stored[-1])
+    assert_rows(frequent_purchase_sets(spark, data_dir), expected_sets(data_dir))
+    (baskets,) = (table for table in stored if table.columns == ["codes"])
+    assert max(size for _, size in baskets.groupBy("_metadata.file_path").count().collect()) < 25
